@@ -1,0 +1,116 @@
+"""Deciding which deliveries may load, and taking their records in a defined order.
+
+The order of a load is by folder name, then by position in the file. It decides staging ids and
+which record of a customer or currency wins.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.parsing import number_text, parse_number, written_amount
+from tallyhouse.functions.text import exceeds_width
+from tallyhouse.operators.constraints import apply_defaults
+from tallyhouse.operators.merging import latest_per_key
+from tallyhouse.schemas import (
+    CUSTOMERS_FILE,
+    DELIVERY_FILES,
+    RATES_FILE,
+    RAW_TRANSACTIONS,
+    TRANSACTIONS_FILE,
+    FileSpec,
+)
+from tallyhouse.sources.landing import DeliveredFiles
+
+LOAD_ORDER = ("folder", "record_no")
+
+# A delivery gets the first verdict that applies to it.
+VERDICTS = ("missing_file", "missing_column", "too_long", "bad_rate", "ok")
+
+
+def judge_deliveries(required_files: DataFrame, files: DeliveredFiles) -> DataFrame:
+    """Each `folder` with its `verdict`. One fault refuses a delivery and spares the others."""
+    findings = [
+        ("ok", required_files),
+        ("missing_file", required_files.where(~F.col("present"))),
+        *(finding for spec in DELIVERY_FILES for finding in _file_faults(files, spec)),
+        ("bad_rate", files.rows(RATES_FILE).where(number_text(F.col("rate_to_usd")).isNull())),
+    ]
+    return _first_verdict(findings)
+
+
+def judge_files(files: DeliveredFiles, spec: FileSpec) -> DataFrame:
+    """Like `judge_deliveries`, but on one kind of file alone."""
+    return _first_verdict([("ok", files.headers_of(spec)), *_file_faults(files, spec)])
+
+
+def accepted_files(files: DeliveredFiles, verdicts: DataFrame) -> DeliveredFiles:
+    """Only the files of the folders found 'ok'."""
+    accepted = verdicts.where(F.col("verdict") == "ok")
+    return DeliveredFiles(files.records, files.headers.join(accepted, "folder", "left_semi"))
+
+
+def stage_transactions(files: DeliveredFiles, run_time: datetime) -> DataFrame:
+    """Every transaction record, bad and repeated ones too, with `id` from 1 in load order."""
+    earlier_files = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.headers_of(TRANSACTIONS_FILE).select(
+        "folder", F.zeroifnull(F.sum("record_count").over(earlier_files)).alias("offset")
+    )
+    records = files.rows(TRANSACTIONS_FILE).join(offsets, "folder")
+    numbered = records.withColumn("id", F.col("offset") + F.col("record_no"))
+    return apply_defaults(numbered, RAW_TRANSACTIONS, run_time)
+
+
+def scan_fx_rates(files: DeliveredFiles) -> DataFrame:
+    """The last delivered `rate_to_usd` of each `currency`. A rate that is no number is an error."""
+    text = F.col("rate_to_usd")
+    complaint = F.format_string("%s has a rate that is no number: '%s'", "folder", text)
+    rates = files.rows(RATES_FILE).withColumn(
+        "rate_to_usd", F.coalesce(parse_number(text), F.raise_error(complaint))
+    )
+    return latest_per_key(rates, ["currency"], LOAD_ORDER, ["rate_to_usd"])
+
+
+def type_violations(files: DeliveredFiles) -> DataFrame:
+    """Count, per file and column, the values 'too_long' for it and the amounts that 'overflow'."""
+
+    def finding(applies: Column, column: str, kind: str) -> Column:
+        return F.when(applies, F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("kind")))
+
+    def violations(spec: FileSpec, *further: Column) -> DataFrame:
+        too_long = [
+            finding(exceeds_width(F.col(column), width), column, "too_long")
+            for column, width in spec.widths.items()
+        ]
+        return files.rows(spec, include_incomplete=True).select(
+            "folder",
+            F.lit(spec.name).alias("file_name"),
+            F.inline(F.array_compact(F.array(*too_long, *further))),
+        )
+
+    number = number_text(F.col("amount"))
+    overflow = finding(number.isNotNull() & written_amount(number).isNull(), "amount", "overflow")
+    found = violations(TRANSACTIONS_FILE, overflow).union(violations(CUSTOMERS_FILE))
+    return found.groupBy(*found.columns).agg(F.count("*").alias("n"))
+
+
+def _file_faults(files: DeliveredFiles, spec: FileSpec) -> list[tuple[str, DataFrame]]:
+    faults = [("missing_column", files.headers_of(spec).where(~F.col("has_columns")))]
+    if spec.widths:
+        too_long = (exceeds_width(F.col(column), width) for column, width in spec.widths.items())
+        faults.append(("too_long", files.rows(spec).where(reduce(or_, too_long))))
+    return faults
+
+
+def _first_verdict(findings: list[tuple[str, DataFrame]]) -> DataFrame:
+    ranked = (
+        rows.select("folder", F.lit(VERDICTS.index(verdict)).alias("rank"))
+        for verdict, rows in findings
+    )
+    first = F.lit(list(VERDICTS))[F.min("rank")]
+    return reduce(DataFrame.union, ranked).groupBy("folder").agg(first.alias("verdict"))

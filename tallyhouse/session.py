@@ -1,0 +1,30 @@
+"""Starting a Spark session, and sharing it between jobs that do not depend on each other."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def open_session(name: str) -> SparkSession:
+    """A session for the command line. Master and sizes are left to `spark-submit`."""
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle can keep busy: its partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    Returns their results in order. If one fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

@@ -1,0 +1,108 @@
+"""Small-file operations on whichever file system a path names (HDFS, object store, local)."""
+
+from __future__ import annotations
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers treat every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Files:
+    """The Hadoop file system that holds `location`, with the session's settings."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def find_files(self, folder: str, pattern: str) -> list[str]:
+        """The qualified paths of the files that match a pattern below `folder`, sorted."""
+        return sorted(s.getPath().toString() for s in self._glob(folder, pattern) if s.isFile())
+
+    def find_folders(self, folder: str, pattern: str) -> list[str]:
+        """The qualified paths of the folders that match a pattern below `folder`, sorted."""
+        matches = self._glob(folder, pattern)
+        return sorted(s.getPath().toString() for s in matches if s.isDirectory())
+
+    def describe_files(self, folder: str, pattern: str) -> list[tuple[str, int, int]]:
+        """Path, size and modification time of everything that matches, sorted."""
+        return sorted(
+            (s.getPath().toString(), s.getLen(), s.getModificationTime())
+            for s in self._glob(folder, pattern)
+        )
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Write a small file so that readers see either all of it or none."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path, overwrite)
+
+    def rename(self, source: str, target: str, overwrite: bool = False) -> None:
+        """Rename in one step. Without `overwrite`, an existing target is an error."""
+        if not self.exists(target):
+            if not self._fs.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not rename {source} to {target}")
+        elif overwrite:
+            self._rename_over(source, target)
+        else:
+            raise FileExistsError(target)
+
+    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """A folder below `parent` under a name that nobody else has."""
+        return OwnFolder(self._fs, self._path(self.qualified(f"{parent}/{prefix}{uuid4().hex}")))
+
+    def _glob(self, folder: str, pattern: str) -> list:
+        return list(self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or [])
+
+    def _rename_over(self, source: str, target: str) -> None:
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        context.rename(self._path(source), self._path(target), options)
+
+
+class OwnFolder:
+    """A folder that this run named itself, and the only kind that the library ever removes."""
+
+    def __init__(self, file_system, path):
+        self._fs = file_system
+        self._path = path
+        self.path: str = path.toString()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now and have it removed when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

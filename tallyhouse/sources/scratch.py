@@ -1,0 +1,77 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.sources.files import Files, escape_glob
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path below `spark.checkpoint.dir` that lasts as long as the application."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch data when it ends, so that a stream does not pile it up."""
+    parent = _application_folder(spark)
+    folder = Files(spark, parent).new_folder(parent, "batch-")
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a scratch table and return a scan of it.
+
+    Besides cutting the lineage, this tells Spark the true size of the result, so that a join
+    broadcasts it if it is small and shuffles it if it is not.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(escape_glob(path))
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows taken during the write."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        folder = Files(spark, shared).new_folder(shared, "tallyhouse-")
+        folder.remove_at_exit()
+        _application_folders[owner] = folder.path
+    return _application_folders[owner]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] == "local":
+        return f"file:{tempfile.gettempdir()}"
+    raise TallyhouseError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
