@@ -50,11 +50,15 @@ def spend_by_country_and_account_type(fact: DataFrame, customers: DataFrame) ->
     """Spend and active customers per country and account type, with subtotals both ways."""
     traits = ["country", "account_type"]
     grain = F.lit(["both", "country", "account_type", "all"])[F.grouping_id().cast("int")]
+    # Unlike SQL's, Spark's cube has no grand total when there are no rows.
+    nothing = fact.sparkSession.range(1).select(F.lit(0).alias("total_txns"))
     return (
         spend_by(fact, "customer_id")
         .join(customers.select("customer_id", *traits), "customer_id", "left")
+        .unionByName(nothing, allowMissingColumns=True)
         .cube(*traits)
         .agg(grain.alias("grain"), *spend_rolled_up(), F.count("customer_id").alias("customers"))
+        .where((F.col("total_txns") > 0) | (F.col("grain") == "all"))
         .select("grain", *traits, "total_txns", "total_amount_usd", "customers")
     )
 

@@ -38,6 +38,7 @@ def judge_deliveries(required_files: DataFrame, files: DeliveredFiles) -> DataFr
     findings = [
         ("ok", required_files),
         ("missing_file", required_files.where(~F.col("present"))),
+        ("missing_column", required_files.join(files.headers, ["folder", "file_name"], "left_anti")),
         *(finding for spec in DELIVERY_FILES for finding in _file_faults(files, spec)),
         ("bad_rate", files.rows(RATES_FILE).where(number_text(F.col("rate_to_usd")).isNull())),
     ]

@@ -42,6 +42,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        return [key for key in (self.primary_key, self.unique_key) if key]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())

@@ -46,8 +46,9 @@ def split_fields(record: Column) -> Column:
     """The values of a record. Quoted fields may hold commas, doubled quotes and line breaks."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        # From the opening quote on, each match halves a doubled quote or drops the closing one.
+        value = F.regexp_replace(field, r'(?:\A"|\G)([^"]*+)(?:"(")|"?((?s:.*)))', "$1$2$3")
+        return F.when(field.startswith('"'), value).otherwise(field)
 
     each_field = F.lit(rf',((?:"{_IN_QUOTES}"?)?[^,]*+)')
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), each_field), unquote)

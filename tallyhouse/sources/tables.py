@@ -107,7 +107,10 @@ class Table:
         touched = self._folders_holding(changes.select(*keys), base.folders)
         merged = self.clustered(combine(self._scan(touched), changes))
         untouched = sorted(set(base.folders) - set(touched))
-        self._publish(base, [*untouched, *self._write(merged)], load)
+        # Only a key that does not include the merge keys can clash with an untouched row.
+        may_clash = any(not set(keys) <= set(key) for key in self.spec.keys)
+        written = self._write(merged, beside=untouched if may_clash else ())
+        self._publish(base, [*untouched, *written], load)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Put `changes` in place of all stored rows with the same keys; null matches null."""
