@@ -36,6 +36,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def log_amount(column: str = "amount_usd") -> Column:
+    """The size of an amount on a scale where ratios count and not differences."""
+    return F.log1p(F.abs(F.col(column).cast("double")))
+
+
 def or_zero(total: Column) -> Column:
     """A money total in which nothing counts as 0."""
     return F.coalesce(total, F.lit(0)).cast(TOTAL)

@@ -13,6 +13,8 @@ from tallyhouse.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
 
+_NAME = ("city", "full_name")
+
 
 def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs of customers in one city whose names are at most `max_edits` edits apart.
@@ -22,15 +24,22 @@ def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     share such a remainder are compared, so the work follows the number of near matches and not
     the size of the city. Namesakes go through the search as one name.
     """
-    tidied = (ascii_lower(F.trim(column)).alias(column) for column in ("city", "full_name"))
-    people = customers.select("customer_id", *tidied).where(filled("city", "full_name"))
-    names = people.groupBy("city", "full_name").agg(F.count("*").alias("bearers"))
-    with_itself = names.where(F.col("bearers") > 1).select("city", "full_name", "full_name", F.lit(0))
-    name_pairs = _close_names(names.drop("bearers"), max_edits).union(with_itself)
+    tidied = (ascii_lower(F.trim(column)).alias(column) for column in _NAME)
+    people = customers.select("customer_id", *tidied).where(filled(*_NAME))
+    names = materialize(
+        people.groupBy(*_NAME)
+        .agg(F.count("*").alias("bearers"))
+        .withColumn("name_id", F.monotonically_increasing_id())
+    )
+    with_itself = names.where(F.col("bearers") > 1).select(*_NAME, "full_name", F.lit(0))
+    name_pairs = _close_names(names, max_edits).union(with_itself)
 
-    common_names = HotKeys.find(people, ["city", "full_name"])
+    common_names = HotKeys.find(people, _NAME)
     one_side = common_names.join(people, name_pairs, "customer_id").select(
-        "city", F.col("other_name").alias("full_name"), F.col("customer_id").alias("other_id"), "edits"
+        "city",
+        F.col("other_name").alias("full_name"),
+        F.col("customer_id").alias("other_id"),
+        "edits",
     )
     ids = ("customer_id", "other_id")
     return (
@@ -41,53 +50,69 @@ def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
-    """Each customer with the cluster that chains of shared emails and phone numbers put them in.
+    """Each customer with the cluster that chains of shared emails and phone numbers put them in."""
+    components = connected_components(_shared_contact_edges(customers))
+    members = materialize(components.withColumnRenamed("node", "customer_id"))
+    clusters = members.groupBy("component").agg(
+        F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    linked = salted_join(members, clusters, ["component"], "customer_id")
+    return customers.join(linked, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
+
 
-    Everyone with a given contact is tied to its first holder only, so a placeholder address that
-    many share gives as many edges as it has users, not all their pairs.
+def _shared_contact_edges(customers: DataFrame) -> DataFrame:
+    """Tie everyone with a given contact to its first holder only.
+
+    A placeholder address that many share thus gives as many edges as it has users, not all their
+    pairs.
     """
     email = ascii_lower(F.trim("email"))
     phone = F.regexp_replace("phone", "[^0-9]", "")
-    usable = F.array(F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
+    usable = F.array(
+        F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
+    )
     contacts = customers.select("customer_id", F.explode(usable).alias("contact")).dropna()
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = salted_join(contacts, shared, ["contact"], "customer_id").select("customer_id", "first_holder")
+    ties = salted_join(contacts, shared, ["contact"], "customer_id")
+    return ties.select("customer_id", "first_holder")
 
-    members = materialize(connected_components(edges).withColumnRenamed("node", "customer_id"))
-    clusters = members.groupBy("component").agg(
-        F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+
+def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
+    """Each pair of different, close names once: `city`, `full_name`, `other_name` and `edits`."""
+    remainders = _remainder_hashes(names, max_edits)
+    candidates = (
+        remainders.join(remainders.toDF("remainder", "other_name_id"), "remainder")
+        .where(F.col("name_id") < F.col("other_name_id"))
+        .select("name_id", "other_name_id")
+        .distinct()
     )
-    linked = salted_join(members, clusters, ["component"], "customer_id")
-    return customers.join(linked, "customer_id", "left").select(
-        "customer_id",
-        F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    others = names.select("name_id", *_NAME).toDF("other_name_id", "city", "other_name")
+    edits = F.levenshtein("full_name", "other_name", max_edits)
+    return (
+        candidates.join(names, "name_id")
+        .join(others, ["other_name_id", "city"])
+        .select(*_NAME, "other_name", edits.alias("edits"))
+        .where(F.col("edits") > 0)
     )
 
 
-def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
-    """`city`, `full_name`, a greater `other_name` and their `edits`, for distinct names."""
-    # Each name grows to a hundred or more rows, so spread the names before Spark packs them tight.
-    remainders = names.repartition(shuffle_width(names.sparkSession), "city", "full_name").withColumns(
+def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
+    # Each name grows to a hundred or more rows, so even a small file of names is spread out.
+    remainders = names.repartition(shuffle_width(names.sparkSession), "name_id").withColumns(
         {"remainder": F.col("full_name"), "deleted_at": F.length("full_name") + 1}
     )
-    for _ in range(max_edits):
+    for _ in range(deletions):
         # Deleting from right to left visits each set of positions once; position 0 stops.
         further_left = F.sequence(F.lit(0), F.greatest(F.col("deleted_at") - 1, F.lit(0)))
         remainders = remainders.withColumn("deleted_at", F.explode(further_left)).withColumn(
             "remainder", without_character(F.col("remainder"), F.col("deleted_at"))
         )
-    keyed = remainders.select(F.xxhash64("remainder").alias("key"), "city", "full_name")
-    return (
-        keyed.hint("shuffle_hash")
-        .join(keyed.withColumnRenamed("full_name", "other_name"), ["key", "city"])
-        .where(F.col("full_name") < F.col("other_name"))
-        .select("city", "full_name", "other_name")
-        .distinct()
-        .withColumn("edits", F.levenshtein("full_name", "other_name", max_edits))
-        .where(F.col("edits") > 0)
-    )
+    return remainders.select(F.xxhash64("city", "remainder").alias("remainder"), "name_id")

@@ -2,7 +2,8 @@
 
 A transaction is measured against the customer's other transactions, never against itself.
 Customers with little history borrow from what is usual for everyone, so that their first
-payments do not all look odd.
+payments do not all look odd. Each surprise is 0 for the customer's most usual behaviour and is
+scaled like a log-likelihood ratio against it, which makes the sum of them meaningful.
 """
 
 from __future__ import annotations
@@ -13,111 +14,131 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.text import filled, null_as_empty
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.scratch import materialize
 
-SURPRISES = {
-    aspect: f"{aspect}_surprise" for aspect in ("amount", "merchant", "channel", "currency", "timing")
-}
+ASPECTS = ("amount", "merchant", "channel", "currency", "timing")
+SURPRISES = tuple(f"{aspect}_surprise" for aspect in ASPECTS)
 
 # How many transactions' worth of weight the habits of all customers have in each one's own.
 PRIOR_ROWS = 3.0
 
+# Trying a merchant once is common, so its surprise stays below this however long the history is.
+MAX_MERCHANT_SURPRISE = 2.0
+
 _HABITS = ("channel", "currency")
+_MOMENTS = ("rows", "sizes", "squares")
 _MIN_VARIANCE = 0.01
 
 
-def log_amount() -> Column:
-    """The size of a transaction on a scale where ratios count and not differences."""
-    return F.log1p(F.abs(F.col("amount_usd").cast("double")))
-
+def anomaly_scores(fact: DataFrame) -> DataFrame:
+    """Every transaction with its surprises, their sum, and the aspect that adds most to it."""
+    contenders = (
+        F.struct(F.col(column).alias("surprise"), F.lit(aspect).alias("aspect"))
+        for aspect, column in zip(ASPECTS, SURPRISES)
+    )
+    return with_surprises(fact, fact, "customer_id", "txn_date", "amount_usd").withColumns(
+        {
+            "anomaly_score": reduce(add, map(F.col, SURPRISES)),
+            "main_reason": F.greatest(*contenders)["aspect"],
+        }
+    )
 
-def with_surprises(fact: DataFrame, *keep: str) -> DataFrame:
-    """`txn_id`, the `keep` columns and the five `SURPRISES`, each in nats and at least 0.
 
-    Rows without a customer are each taken as a customer of their own.
-    """
-    rows = fact.select(
-        "txn_id",
-        F.struct(*keep).alias("kept"),
-        F.when(filled("customer_id"), F.xxhash64("customer_id")).otherwise(F.xxhash64("txn_id", F.lit(0))).alias("customer"),
-        F.xxhash64("merchant_name").alias("merchant"),
-        *map(null_as_empty, _HABITS),
-        "txn_date",
-        log_amount().alias("size"),
-    )
-    visits = rows.groupBy("customer", "merchant").agg(F.count("*").alias("merchant_rows"))
-    joined = rows
-    for lookup, keys, how in (
-        (_habits(rows), ["customer", *_HABITS], "inner"),
-        (visits.where(F.col("merchant_rows") > 1), ["customer", "merchant"], "left"),
-        (_busy_days(rows), ["customer", "txn_date"], "left"),
-    ):
-        joined = HotKeys.find(rows, keys).join(joined, lookup, "txn_id", how)
+def with_surprises(chosen: DataFrame, fact: DataFrame, *keep: str) -> DataFrame:
+    """`txn_id`, the `keep` columns and the `SURPRISES` of some `chosen` rows of `fact`."""
+    history = fact.select(*_traits())
+    lookups = {
+        ("customer", *_HABITS): _habits(history),
+        ("customer", "merchant"): _repeat_visits(history),
+        ("customer", "txn_date"): _busy_days(history),
+    }
+    joined = rows = chosen.select("txn_id", F.struct(*keep).alias("kept"), *_traits())
+    for keys, lookup in lookups.items():
+        joined = HotKeys.find(rows, keys).join(joined, lookup, "txn_id", "left")
 
     others = F.col("rows") - 1
-    surprises = {
-        "amount": _amount_surprise(others),
-        "merchant": _merchant_surprise(others),
-        **{habit: _habit_surprise(habit, others) for habit in _HABITS},
-        "timing": F.coalesce("burst", F.lit(0.0)),
-    }
-    return joined.select("txn_id", "kept.*", *(surprises[aspect].alias(name) for aspect, name in SURPRISES.items()))
+    visits = F.coalesce("visits", F.lit(1))
+    surprises = (
+        _amount_surprise(others),
+        MAX_MERCHANT_SURPRISE * others / (others + PRIOR_ROWS) / visits,
+        *map(_habit_surprise, _HABITS),
+        F.coalesce("burst", F.lit(0.0)),
+    )
+    named = (surprise.alias(column) for surprise, column in zip(surprises, SURPRISES))
+    return joined.select("txn_id", "kept.*", *named)
 
 
-def anomaly_scores(fact: DataFrame) -> DataFrame:
-    """Every transaction with its surprises, their sum, and the aspect that adds most to it."""
-    strongest = F.greatest(*(F.struct(F.col(name).alias("nats"), F.lit(aspect).alias("aspect")) for aspect, name in SURPRISES.items()))
-    return with_surprises(fact, "customer_id", "txn_date", "amount_usd").withColumns(
-        {"anomaly_score": reduce(add, map(F.col, SURPRISES.values())), "main_reason": strongest["aspect"]}
-    )
+def _traits() -> list[Column]:
+    """What behaviour is judged by. A row without a customer counts as a customer of its own."""
+    nobody = F.xxhash64("txn_id", F.lit("no customer"))
+    return [
+        F.when(filled("customer_id"), F.xxhash64("customer_id")).otherwise(nobody).alias("customer"),
+        F.xxhash64("merchant_name").alias("merchant"),
+        *map(null_as_empty, _HABITS),
+        F.col("txn_date"),
+        log_amount().alias("size"),
+    ]
 
 
-def _habits(rows: DataFrame) -> DataFrame:
-    """Per customer, channel and currency: the customer's totals and those of everyone."""
+def _habits(history: DataFrame) -> DataFrame:
+    """Per customer, channel and currency: the customer's totals, and what is usual for all."""
     size = F.col("size")
     cells = materialize(
-        rows.groupBy("customer", *_HABITS).agg(
-            F.count("*").alias("n"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")
-        )
-    )
-    everyone = Window.partitionBy()
-    all_rows = F.sum("n").over(everyone)
-    usual_size = F.sum("sizes").over(everyone) / all_rows
-    usual = materialize(
-        cells.groupBy(*_HABITS)
-        .agg(*(F.sum(name).alias(name) for name in ("n", "sizes", "squares")))
-        .select(
-            *_HABITS,
-            *((F.sum("n").over(Window.partitionBy(habit)) / all_rows).alias(f"usual_{habit}") for habit in _HABITS),
-            usual_size.alias("usual_size"),
-            (F.sum("squares").over(everyone) / all_rows).alias("usual_square"),
+        history.groupBy("customer", *_HABITS).agg(
+            F.count("*").alias("rows"),
+            F.sum(size).alias("sizes"),
+            F.sum(size * size).alias("squares"),
         )
     )
     customer = Window.partitionBy("customer")
-    return cells.select(
-        "customer",
+    uses = {
+        f"{habit}_rows": F.sum("rows").over(Window.partitionBy("customer", habit))
+        for habit in _HABITS
+    }
+    return (
+        cells.repartition("customer")
+        .withColumns(uses)
+        .withColumns({f"top_{name}": F.max(name).over(customer) for name in uses})
+        .withColumns({name: F.sum(name).over(customer) for name in _MOMENTS})
+        .join(materialize(_usual_habits(cells)), list(_HABITS))
+    )
+
+
+def _usual_habits(cells: DataFrame) -> DataFrame:
+    def per_row(moment: str, *within: str) -> Column:
+        all_rows = F.sum("rows").over(Window.partitionBy())
+        return F.sum(moment).over(Window.partitionBy(*within)) / all_rows
+
+    totals = cells.groupBy(*_HABITS).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+    return totals.select(
         *_HABITS,
-        F.sum("n").over(customer).alias("rows"),
-        F.sum("sizes").over(customer).alias("sizes"),
-        F.sum("squares").over(customer).alias("squares"),
-        *(F.sum("n").over(Window.partitionBy("customer", habit)).alias(f"{habit}_rows") for habit in _HABITS),
-    ).join(usual, list(_HABITS))
+        *(per_row("rows", habit).alias(f"usual_{habit}") for habit in _HABITS),
+        per_row("sizes").alias("usual_size"),
+        per_row("squares").alias("usual_square"),
+    )
+
 
+def _repeat_visits(history: DataFrame) -> DataFrame:
+    visits = history.groupBy("customer", "merchant").agg(F.count("*").alias("visits"))
+    return visits.where(F.col("visits") > 1)
 
-def _busy_days(rows: DataFrame) -> DataFrame:
-    """Days with several rows, and their `burst`: the Poisson surprise of the rows after the first."""
+
+def _busy_days(history: DataFrame) -> DataFrame:
+    """Days with more rows than usual. `burst` is the Poisson surprise of those after the first."""
     customer = Window.partitionBy("customer")
-    extra = F.col("extra")
-    usual = (F.sum(extra).over(customer) - extra + 1) / (F.count("*").over(customer) - 1 + PRIOR_ROWS)
-    expected = F.col("expected")
+    extra, expected = F.col("extra"), F.col("expected")
+    on_other_days = F.sum(extra).over(customer) - extra
+    other_days = F.count("*").over(customer) - 1
+    burst = extra * F.log(extra / expected) - extra + expected
     return (
-        rows.groupBy("customer", "txn_date")
+        history.groupBy("customer", "txn_date")
         .agg((F.count("*") - 1).alias("extra"))
-        .withColumn("expected", usual)
+        .withColumn("expected", (on_other_days + 1) / (other_days + PRIOR_ROWS))
         .where(extra > expected)
-        .select("customer", "txn_date", (extra * F.log(extra / expected) - extra + expected).alias("burst"))
+        .select("customer", "txn_date", burst.alias("burst"))
     )
 
 
@@ -129,14 +150,7 @@ def _amount_surprise(others: Column) -> Column:
     return F.pow(size - mean, 2) / F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)) / 2
 
 
-def _merchant_surprise(others: Column) -> Column:
-    """Highest for a merchant visited only once by a customer with much history.
-
-    Trying a merchant is common, so this stays below two nats however long the history is.
-    """
-    return 2 * others / (others + PRIOR_ROWS) / F.coalesce("merchant_rows", F.lit(1))
-
-
-def _habit_surprise(habit: str, others: Column) -> Column:
-    alike = F.col(f"{habit}_rows") - 1 + PRIOR_ROWS * F.col(f"usual_{habit}")
-    return F.log((others + PRIOR_ROWS) / alike)
+def _habit_surprise(habit: str) -> Column:
+    """How much rarer this channel or currency is for the customer than their favourite."""
+    prior = PRIOR_ROWS * F.col(f"usual_{habit}")
+    return F.log((F.col(f"top_{habit}_rows") - 1 + prior) / (F.col(f"{habit}_rows") - 1 + prior))

@@ -1,9 +1,10 @@
 """The likely category of a transaction, for repairing missing, unknown and wrong codes.
 
-The model is a table of votes. Every clue (the merchant, the words of its name, their first
-letters, the kind of payment) votes for the categories it came with in the past, the more strongly
-the more consistently. A merchant never seen before is placed by words such as "Dental". Being a
-table, the model can hold any number of merchants.
+The model is a table of votes. Every clue votes for the categories it came with in the past, the
+more strongly the more consistently. The clues of a name are the merchant, its words and their
+first letters, so a merchant never seen before is placed by a word such as "Dental". A row whose
+name says nothing is placed by its kind of payment. Being a table, the model can hold any number
+of merchants.
 """
 
 from __future__ import annotations
@@ -11,88 +12,110 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import null_as_empty
+from tallyhouse.functions.money import log_amount
+from tallyhouse.functions.text import filled
 from tallyhouse.matching.merchants import merchant_key
-from tallyhouse.models.behaviour import log_amount
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.scratch import materialize
 
 CATEGORY_VOTES = TableSpec(
-    "models", "category_votes", {"clue": "string", "category_code": "string", "vote": "double"}
+    "models",
+    "category_votes",
+    {"kind": "string", "clue": "string", "category_code": "string", "vote": "double"},
 )
 
-CLUE_WEIGHTS = {"merchant": 4.0, "word": 1.0, "stem": 0.5, "payment": 0.5, "any": 0.001}
+# The say of the whole name and of a word's first letters, where a word has 1.
+MERCHANT_WEIGHT = 4.0
+STEM_WEIGHT = 0.5
+STEM_LENGTH = 3
 
 # A clue that was seen this often has half of its full say.
 HALF_SUPPORT = 4.0
 
-_STEM_LENGTH = 3
-_CASE = ("merchant_name", "payment")
+_CLUE = ("kind", "clue")
 
 
 def train(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows of `CATEGORY_VOTES`, from the transactions whose code the dimension knows."""
-    sightings = (
-        _cases(fact, categories)
-        .dropna(subset="known_code")
-        .groupBy(*_CASE, "known_code")
-        .count()
-        .transform(_with_clues)
-        .groupBy("kind", "clue", "merchant", "known_code")
-        .agg(F.sum("count").alias("rows"))
+    known = fact.join(categories, "category_code", "left_semi")
+    by_payment = known.groupBy(_payment().alias("clue"), "category_code").agg(
+        F.lit("payment").alias("kind"), F.count("*").alias("seen")
     )
-    # Each merchant has one say in what a word means, or a single chain would define "Group".
-    is_part_of_name = F.col("kind").isin("word", "stem")
-    merchant_rows = F.sum("rows").over(Window.partitionBy("clue", "merchant"))
-    support = F.sum("seen").over(Window.partitionBy("clue"))
+    support = F.sum("seen").over(Window.partitionBy(*_CLUE))
     vote = F.pow(F.col("seen") / support, 2) * support / (support + HALF_SUPPORT)
-    weights = F.create_map(*(F.lit(part) for entry in CLUE_WEIGHTS.items() for part in entry))
-    return (
-        sightings.withColumn("seen", F.col("rows") / F.when(is_part_of_name, merchant_rows).otherwise(1))
-        .groupBy("kind", "clue", F.col("known_code").alias("category_code"))
-        .agg(F.sum("seen").alias("seen"))
-        .select("clue", "category_code", (vote * weights[F.col("kind")]).alias("vote"))
-    )
+    sightings = _name_sightings(known).unionByName(by_payment)
+    return sightings.select(*_CLUE, "category_code", vote.alias("vote"))
 
 
 def predict(fact: DataFrame, categories: DataFrame, votes: DataFrame) -> DataFrame:
     """Each row's `predicted_code`, beside its own code if the dimension has it (`known_code`)."""
-    rows = _cases(fact, categories)
-    clues = materialize(_with_clues(rows.select(*_CASE).distinct()).select(*_CASE, "clue"))
-    winner = F.min(F.struct(-F.round("votes", 9), "category_code"))["category_code"]
-    choices = (
-        salted_join(clues, votes, ["clue"], "merchant_name")
-        .groupBy(*_CASE, "category_code")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy(*_CASE)
-        .agg(winner.alias("predicted_code"))
-    )
-    return salted_join(rows, choices, _CASE, "txn_id", "left").select("txn_id", "known_code", "predicted_code")
+    names = fact.where(filled("merchant_name")).select("merchant_name").distinct()
+    clues = materialize(_with_clues(names.withColumn("merchant", _merchant())))
+    by_name = _winners(salted_join(clues, votes, _CLUE, "merchant_name"), "merchant_name")
+    payment_votes = votes.where(F.col("kind") == "payment")
+    by_payment = _winners(payment_votes, "clue").toDF("payment", "payment_winner")
+    last_resort = _winners(payment_votes).scalar()
 
-
-def _cases(fact: DataFrame, categories: DataFrame) -> DataFrame:
     known = categories.select(F.col("category_code").alias("known_code"))
-    payment = F.concat_ws("/", "channel", "txn_type", F.floor(log_amount()))
-    return fact.join(known, F.col("category_code") == F.col("known_code"), "left").select(
-        "txn_id", "known_code", null_as_empty("merchant_name"), payment.alias("payment")
+    predicted = F.coalesce("winner", "payment_winner", last_resort)
+    return (
+        salted_join(fact, by_name, ["merchant_name"], "txn_id", "left")
+        .join(materialize(by_payment), _payment() == F.col("payment"), "left")
+        .join(known, F.col("category_code") == F.col("known_code"), "left")
+        .select("txn_id", "known_code", predicted.alias("predicted_code"))
     )
 
 
-def _with_clues(cases: DataFrame) -> DataFrame:
-    def tagged(kind: str, values: Column) -> Column:
-        return F.transform(F.array_remove(values, ""), lambda value: F.concat(F.lit(f"{kind}:"), value))
+def _name_sightings(known: DataFrame) -> DataFrame:
+    """How often each clue of a name was `seen` with each category.
+
+    A merchant has one say in all in what a word means, or a single chain would define "Group".
+    """
+    rows = F.col("rows")
+    merchants = (
+        known.where(filled("merchant_name"))
+        .groupBy("merchant_name", "category_code")
+        .count()
+        .groupBy(_merchant().alias("merchant"), "category_code")
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("share", rows / F.sum(rows).over(Window.partitionBy("merchant")))
+    )
+    seen = F.when(F.col("kind") == "merchant", rows).otherwise(F.col("share"))
+    return _with_clues(merchants).groupBy(*_CLUE, "category_code").agg(F.sum(seen).alias("seen"))
+
 
+def _with_clues(merchants: DataFrame) -> DataFrame:
     words = F.split("merchant", " ")
-    clues = F.concat(
-        tagged("merchant", F.array("merchant")),
-        tagged("word", words),
-        tagged("stem", F.transform(words, lambda word: F.left(word, F.lit(_STEM_LENGTH)))),
-        tagged("payment", F.array("payment")),
-        F.lit(["any:"]),
+    stems = F.transform(words, lambda word: F.left(word, F.lit(STEM_LENGTH)))
+    by_kind = F.map_from_arrays(
+        F.lit(["merchant", "word", "stem"]), F.array(F.array("merchant"), words, stems)
     )
     return (
-        cases.withColumn("merchant", merchant_key(F.col("merchant_name")))
-        .withColumn("clue", F.explode(F.array_distinct(clues)))
-        .withColumn("kind", F.substring_index("clue", ":", 1))
+        merchants.select("*", F.explode(by_kind).alias("kind", "clues"))
+        .withColumn("clue", F.explode(F.array_distinct("clues")))
+        .drop("clues")
+    )
+
+
+def _winners(votes: DataFrame, *keys: str) -> DataFrame:
+    """Per key the code with the most votes, as `winner`. Ties go to the lowest code."""
+    kind = F.col("kind")
+    weight = F.when(kind == "merchant", MERCHANT_WEIGHT).when(kind == "stem", STEM_WEIGHT)
+    # Decimals add up the same in any order, so a tie is a tie on every run.
+    tally = F.sum((F.col("vote") * weight.otherwise(1.0)).cast("decimal(18,12)"))
+    best = F.min(F.struct(-F.col("tally"), "category_code"))
+    return (
+        votes.groupBy(*keys, "category_code")
+        .agg(tally.alias("tally"))
+        .groupBy(*keys)
+        .agg(best["category_code"].alias("winner"))
     )
+
+
+def _merchant() -> Column:
+    return merchant_key(F.col("merchant_name"))
+
+
+def _payment() -> Column:
+    return F.concat_ws("/", "channel", "txn_type", F.floor(log_amount()))

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.predicates import failed, succeeded
 from tallyhouse.models import logistic
-from tallyhouse.models.behaviour import log_amount
 
 FEATURES = ("channel", "currency", "txn_type", "category_code", "merchant_name", "size")
 SHRINKAGE = 8.0
 
+# Sizes go in steps, so that the many payments that are alike train as one example.
+SIZE_STEP = 0.5
+
 
 def train(fact: DataFrame, model_dir: str) -> None:
     """Learn from the rows that failed or succeeded, and store the model."""
-    logistic.train(_examples(fact).dropna(subset="failed"), FEATURES, "failed", model_dir, SHRINKAGE)
+    settled = _examples(fact).dropna(subset="failed")
+    logistic.train(settled, FEATURES, "failed", model_dir, SHRINKAGE)
 
 
 def predict(fact: DataFrame, model_dir: str) -> DataFrame:
@@ -25,4 +29,9 @@ def predict(fact: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _examples(fact: DataFrame) -> DataFrame:
-    return fact.withColumns({"size": log_amount(), "failed": F.when(failed(), True).when(succeeded(), False)})
+    return fact.withColumns(
+        {
+            "size": F.rint(log_amount() / SIZE_STEP) * SIZE_STEP,
+            "failed": F.when(failed(), True).when(succeeded(), False),
+        }
+    )

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import log_amount
 from tallyhouse.models import logistic
-from tallyhouse.models.behaviour import SURPRISES, log_amount, with_surprises
+from tallyhouse.models.behaviour import SURPRISES, with_surprises
 from tallyhouse.risk.networks import verdicts
+from tallyhouse.sources.scratch import materialize
 
 _CODES = ("channel", "txn_type", "category_code", "status", "merchant_name")
-FEATURES = (*_CODES, "size", *SURPRISES.values())
+FEATURES = (*_CODES, "size", *SURPRISES)
 SHRINKAGE = 1.0
 
 
-def examples(fact: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every transaction's `FEATURES`, `txn_date` and `verdict`. Reviews feed no feature."""
-    damped = {name: F.log1p(name) for name in SURPRISES.values()}
-    return (
-        with_surprises(fact, *_CODES, "txn_date", "amount_usd")
-        .withColumns({"size": log_amount(), **damped})
-        .join(verdicts(reviews), "txn_id", "left")
+def examples(fact: DataFrame, reviews: DataFrame, since: date) -> DataFrame:
+    """`FEATURES`, `txn_date` and `verdict` of the rows that are reviewed or dated `since` a day.
+
+    Reviews feed no feature.
+    """
+    kept = (*_CODES, "txn_date", "amount_usd", "verdict")
+    chosen = materialize(
+        fact.join(verdicts(reviews), "txn_id", "left")
+        .where(F.col("verdict").isNotNull() | (F.col("txn_date") >= since))
+        .select("txn_id", "customer_id", "currency", *kept)
     )
+    damped = {name: F.log1p(name) for name in SURPRISES}
+    return with_surprises(chosen, fact, *kept).withColumns({"size": log_amount(), **damped})
 
 
 def train(past: DataFrame, model_dir: str) -> None:

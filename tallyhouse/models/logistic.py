@@ -11,11 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.sources.scratch import materialize
 
 # Hashing needs no vocabulary, so null and unseen values are no special case and the model's size
 # does not grow with the number of merchants.
 HASHED_FEATURES = 1 << 15
+MAX_ITERATIONS = 25
 
 
 def train(
@@ -24,16 +25,24 @@ def train(
     """Fit a model for the boolean `label` and store it in `model_dir`, which must not exist.
 
     Text features count as categories and numbers as they are. `shrinkage` is the precision of a
-    normal prior on each weight, so rare values get small weights and frequent ones what they earn.
+    normal prior on each weight: rare values get small weights, and frequent ones what they earn.
+    Equal examples are counted into one, which spares every iteration the repeats.
     """
-    labelled, count = materialize_counted(examples.select(*features, F.col(label).cast("double").alias("label")))
+    counted = examples.groupBy(*features, F.col(label).cast("bigint").alias("label")).count()
     # One blank example of each outcome keeps the fit defined when history lacks one or both.
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(regParam=shrinkage / (count + 2), standardization=False, maxIter=40, tol=1e-5),
-    ]
-    Pipeline(stages=stages).fit(labelled.unionByName(blanks, allowMissingColumns=True)).save(model_dir)
+    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS count")
+    weighted = materialize(counted.unionByName(blanks, allowMissingColumns=True))
+
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=shrinkage / weighted.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    Pipeline(stages=[hasher, regression]).fit(weighted).save(model_dir)
 
 
 def score(rows: DataFrame, model_dir: str, name: str) -> DataFrame:

@@ -25,8 +25,8 @@ def predict_failure(spark: SparkSession, data_dir: str, first_day: date = FIRST_
 
 def score_fraud(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """How much each new transaction deserves a fraud review."""
-    examples = fraud.examples(*read_extracts(spark, data_dir, "fact_history", "txn_reviews"))
-    past, new = _split(materialize(examples), first_day)
+    fact, reviews = read_extracts(spark, data_dir, "fact_history", "txn_reviews")
+    past, new = _split(materialize(fraud.examples(fact, reviews, first_day)), first_day)
     model_dir = scratch_path(spark, "fraud-model")
     fraud.train(past, model_dir)
     return fraud.predict(new, model_dir)

@@ -3,52 +3,55 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.ordering import with_place
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.sources.scratch import materialize, materialize_counted
 
 
 def segment_customers(
-    fact: DataFrame, categories: DataFrame, segments: int = 5, starts: int = 3
+    fact: DataFrame, categories: DataFrame, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each customer's `segment`, and the `distance` of their profile from the segment's mean.
-
-    k-means can settle on a poor grouping, so the best of several seeded starts is taken.
-    """
+    """Each customer's k-means `segment`, and the `distance` of their profile from its mean."""
     profiles, customers = materialize_counted(category_profiles(fact, categories))
     if not customers:
-        return profiles.select("customer_id", "txns", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+        return profiles.drop("shares").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    attempts = [KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment") for seed in range(starts)]
-    fitted = side_by_side(fact.sparkSession, *(lambda kmeans=kmeans: kmeans.fit(points) for kmeans in attempts))
-    assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
-
-    means = dict(assigned.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect())
-    mean_of = F.create_map(*(F.lit(part) for segment, mean in means.items() for part in (segment, mean.toArray().tolist())))
-    gaps = F.zip_with("shares", mean_of[F.col("segment")], lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
-    return assigned.select("customer_id", "txns", "segment", distance.alias("distance"))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
+    assigned = kmeans.fit(points).transform(points)
+
+    # The model's centres are those before its last assignment, so the means are taken anew.
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    means = materialize(assigned.groupBy("segment").agg(mean.alias("means")))
+    squares = F.zip_with("shares", "means", lambda share, usual: F.pow(share - usual, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return assigned.join(means, "segment").select(
+        "customer_id", "txns", "segment", distance.alias("distance")
+    )
 
 
 def category_profiles(fact: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each customer's successful rows (`txns`) and their `shares`: unknown codes, then each known."""
+    """Each customer's successful `txns` and their `shares`: unknown codes, then each known one."""
+
+    def share(slot: Column) -> Column:
+        return F.zeroifnull(F.col("by_slot")[slot]) / F.col("txns")
+
     slots = with_place(categories.select("category_code"), "category_code")
-    counts = (
+    every_slot = F.sequence(F.lit(0), F.lit(categories.count()))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "rows")))
+    return (
         fact.where(succeeded() & filled("customer_id"))
         .join(slots, "category_code", "left")
         .groupBy("customer_id", F.coalesce("place", F.lit(0)).alias("slot"))
         .agg(F.count("*").alias("rows"))
         .groupBy("customer_id")
-        .agg(F.sum("rows").alias("txns"), F.map_from_entries(F.collect_list(F.struct("slot", "rows"))).alias("by_slot"))
+        .agg(F.sum("rows").alias("txns"), by_slot.alias("by_slot"))
+        .select("customer_id", "txns", F.transform(every_slot, share).alias("shares"))
+        .sortWithinPartitions("customer_id")
     )
-    every_slot = F.sequence(F.lit(0), F.lit(categories.count()))
-    shares = F.transform(every_slot, lambda slot: F.coalesce(F.col("by_slot")[slot], F.lit(0)) / F.col("txns"))
-    return counts.select("customer_id", "txns", shares.alias("shares")).sortWithinPartitions("customer_id")

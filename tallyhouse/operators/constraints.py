@@ -48,10 +48,8 @@ def key_violations(rows: DataFrame, key: Sequence[str], primary: bool = True) ->
 
 def enforce_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `ConstraintViolation`, with an example, if rows break one of the table's keys."""
-    if not spec.keys:
-        return
-    described = F.to_json(F.struct("*")).alias("violation")
-    checks = (key_violations(rows, key, key == spec.primary_key).select(described) for key in spec.keys)
-    count, example = reduce(DataFrame.union, checks).agg(F.count("*"), F.min("violation")).first()
-    if count:
-        raise ConstraintViolation(f"{spec.qualified_name}: {count} bad key values, such as {example}")
+    for key in spec.keys:
+        violations = key_violations(rows, key, primary=key == spec.primary_key)
+        if count := violations.count():
+            example = violations.first().asDict()
+            raise ConstraintViolation(f"{spec.qualified_name}: {count} bad keys, such as {example}")

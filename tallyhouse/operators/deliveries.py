@@ -25,7 +25,7 @@ from tallyhouse.schemas import (
     TRANSACTIONS_FILE,
     FileSpec,
 )
-from tallyhouse.sources.landing import DeliveredFiles
+from tallyhouse.sources.landing import FILE, DeliveredFiles
 
 LOAD_ORDER = ("folder", "record_no")
 
@@ -38,7 +38,7 @@ def judge_deliveries(required_files: DataFrame, files: DeliveredFiles) -> DataFr
     findings = [
         ("ok", required_files),
         ("missing_file", required_files.where(~F.col("present"))),
-        ("missing_column", required_files.join(files.headers, ["folder", "file_name"], "left_anti")),
+        ("missing_column", required_files.join(files.headers, FILE, "left_anti")),
         *(finding for spec in DELIVERY_FILES for finding in _file_faults(files, spec)),
         ("bad_rate", files.rows(RATES_FILE).where(number_text(F.col("rate_to_usd")).isNull())),
     ]

@@ -1,11 +1,11 @@
-"""Graph steps as joins and aggregations. Hubs are salted, and each step is written to scratch."""
+"""Graph steps as joins and aggregations. Hubs are salted, and steps are written to scratch."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import HotKeys, salted_join
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.scratch import materialize, materialize_counted
 
 
@@ -26,23 +26,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that has an edge a `component`: one node that stands for all it reaches.
 
     `edges` has two columns of node ids. In each step every node merges into the first of its
-    neighbours and itself, and the graph of merged nodes goes on. From the second step the order
-    is a fresh hash, so the graph shrinks by a constant factor whatever its shape, and long chains
-    take logarithmically many steps (Bögeholz, Brand and Todor, 2020).
+    neighbours and itself, and the graph of merged nodes goes on. Hubs come first. The other nodes
+    go by id in the first step and by a fresh hash in each later one, so even a long chain takes
+    only logarithmically many steps (Bögeholz, Brand and Todor, 2020).
     """
     edges, remaining = materialize_counted(_both_ways(edges))
     steps: list[DataFrame] = []
     while remaining or not steps:
-        leaders = materialize(_choose_leaders(edges, len(steps)))
+        hubs = HotKeys.find(edges, ["node"])
+        leaders = materialize(_choose_leaders(edges, hubs, len(steps)))
         steps.append(leaders)
-        edges, remaining = materialize_counted(_contract(edges, leaders))
+        edges, remaining = materialize_counted(_contract(edges, hubs, leaders))
 
+    # Both sides of these joins are freshly shuffled, so adaptive execution splits a big group.
     components = steps.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(steps):
-        later = components.withColumnRenamed("node", "leader")
-        components = salted_join(leaders, later, ["leader"], "node", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        joined = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
@@ -55,19 +55,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(edge(one, other), edge(other, one)))).distinct()
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, hubs: HotKeys, step: int) -> DataFrame:
     def ranked(column: str) -> Column:
-        priority = F.xxhash64(column, F.lit(step)) if step else F.lit(0)
-        return F.struct(priority.alias("priority"), F.col(column).alias("id"))
+        lot = F.xxhash64(column, F.lit(step)) if step else F.lit(0)
+        is_ordinary = ~hubs.contains(column)
+        return F.struct(is_ordinary.alias("class"), lot.alias("lot"), F.col(column).alias("id"))
 
     first = F.min(F.least(ranked("node"), ranked("neighbour")))
     return edges.groupBy("node").agg(first["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    hubs = HotKeys.find(edges, ["node"])
+def _contract(edges: DataFrame, hubs: HotKeys, leaders: DataFrame) -> DataFrame:
     one_way = edges.where(F.col("node") < F.col("neighbour"))
     half_done = hubs.join(one_way, leaders, "neighbour").select(
-        F.col("neighbour").alias("node"), F.col("node").alias("origin"), F.col("leader").alias("other")
+        F.col("neighbour").alias("node"),
+        F.col("node").alias("origin"),
+        F.col("leader").alias("origin_leader"),
     )
-    return _both_ways(hubs.join(half_done, leaders, "origin").select("leader", "other"))
+    return _both_ways(hubs.join(half_done, leaders, "origin").select("leader", "origin_leader"))

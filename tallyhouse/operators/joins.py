@@ -49,19 +49,20 @@ class HotKeys:
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Add a `salt` that spreads a hot key's rows by the column `by`, the same on every retry."""
         spread = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(self._is_hot(), spread).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.contains(), spread).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat a hot key's rows once for every `salt`."""
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        last = F.when(self.contains(), self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key. `how` is inner or a kind of left."""
         return self.scatter(rows, by).join(self.replicate(lookup), [*self.keys, SALT], how).drop(SALT)
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
+    def contains(self, *columns: str) -> Column:
+        """Whether the columns, by default the key itself, hold a hot key."""
+        return F.xxhash64(*(columns or self.keys)).isin(list(self.hashes))
 
 
 def salted_join(

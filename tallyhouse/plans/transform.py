@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 
+from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.cleaning import reject_invalid
 from tallyhouse.operators.facts import (
     as_copies,
@@ -77,8 +79,8 @@ def run_incremental_transform(
     duplicates.
     """
     staged, load = _staged_load(warehouse)
-    new_rows = build_fact(staged, _rates(warehouse, rates), run_time)
-    warehouse.table(FACT_TRANSACTIONS).merge(new_rows, ["txn_id"], merge_into_fact, load)
+    add_load = partial(merge_into_fact, new=build_fact(staged, _rates(warehouse, rates), run_time))
+    warehouse.table(FACT_TRANSACTIONS).merge(staged.select(null_as_empty("txn_id")), add_load, load)
 
 
 def run_quarantine(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What counts as a large amount for a given customer or category, instead of one fixed threshold."""
+"""What counts as a large amount for a given customer or category, instead of one fixed limit."""
 
 from __future__ import annotations
 
@@ -7,31 +7,36 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import is_debit, succeeded
 from tallyhouse.functions.text import filled
-from tallyhouse.operators.joins import HotKeys
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordering import lower_median, magnitude_band, running_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counted
 
+# A customer with at most this many debits has them sorted in one array.
+MAX_ARRAY_DEBITS = 20_000
 
-def customer_outliers(fact: DataFrame, min_debits: int = 10, deviations: int = 10) -> DataFrame:
+
+def customer_outliers(
+    fact: DataFrame,
+    min_debits: int = 10,
+    deviations: int = 10,
+    max_array_debits: int = MAX_ARRAY_DEBITS,
+) -> DataFrame:
     """Debits that lie more than `deviations` median deviations above their customer's median.
 
-    Both medians are exact. They are taken from a histogram of each customer's amounts.
+    Both medians are exact, also for customers with too many debits for one array.
     """
     debits = fact.where(succeeded() & is_debit() & filled("customer_id"))
-    big_customers = HotKeys.find(debits, ["customer_id"])
-    histogram = materialize(debits.groupBy("customer_id", "amount_usd").count())
-    medians = materialize(
-        lower_median(histogram, ["customer_id"], "amount_usd", "count", min_rows=min_debits)
-    ).withColumnRenamed("median", "median_usd")
-
-    distances = big_customers.join(histogram, medians, "amount_usd").withColumn(
-        "distance", F.abs(F.col("amount_usd") - F.col("median_usd"))
+    big, any_big = materialize_counted(
+        debits.groupBy("customer_id").count().where(F.col("count") > max_array_debits)
     )
-    spreads = materialize(
-        lower_median(distances, ["customer_id", "median_usd"], "distance", "count").where(F.col("median") > 0)
-    ).withColumnRenamed("median", "deviation_usd")
+    spreads = _spreads_by_sorting(debits.join(big, "customer_id", "left_anti"), min_debits)
+    if any_big:
+        of_big = debits.join(big, "customer_id", "left_semi")
+        spreads = spreads.unionByName(_spreads_by_counting(of_big, min_debits))
+
+    limits = materialize(spreads).where(F.col("deviation_usd") > 0)
     return (
-        big_customers.join(debits, spreads, "txn_id")
+        salted_join(debits, limits, ["customer_id"], "txn_id")
         .where(F.col("amount_usd") > F.col("median_usd") + F.col("deviation_usd") * deviations)
         .select("txn_id", "customer_id", "txn_date", "amount_usd", "median_usd", "deviation_usd")
     )
@@ -55,11 +60,12 @@ def clipped_thresholds(fact: DataFrame, sigmas: int = 3) -> DataFrame:
         order=[amount],
         measures={"n": F.col("count"), "sum": cents * rows, "squares": cents * cents * rows},
     )
+    # Mean and deviation are both kept multiplied by n, which leaves them whole numbers for longer.
     n, total = F.col("n"), F.col("sum")
-    scaled_variance = _difference_of_products(n, F.col("squares"), total, total)
-    scaled_reach = F.sqrt(F.greatest(scaled_variance, F.lit(0.0))) * sigmas
-    stable_n = F.when((n * cents - total).cast("double") <= scaled_reach, n)
-    limit = (total.cast("double") + scaled_reach) / n / 100
+    variance = _difference_of_products(n, F.col("squares"), total, total)
+    reach = F.sqrt(F.greatest(variance, F.lit(0.0))) * sigmas
+    stable_n = F.when((n * cents - total).cast("double") <= reach, n)
+    limit = (total.cast("double") + reach) / n / 100
     return sets.groupBy("category_code").agg(
         F.max(n).alias("txns"),
         F.max(stable_n).alias("kept_txns"),
@@ -68,6 +74,30 @@ def clipped_thresholds(fact: DataFrame, sigmas: int = 3) -> DataFrame:
     )
 
 
+def _spreads_by_sorting(debits: DataFrame, min_debits: int) -> DataFrame:
+    def middle(values: Column) -> Column:
+        return F.sort_array(values)[F.shiftright(F.size("amounts") - 1, 1)]
+
+    distances = F.transform("amounts", lambda amount: F.abs(amount - F.col("median_usd")))
+    return (
+        debits.groupBy("customer_id")
+        .agg(F.collect_list("amount_usd").alias("amounts"))
+        .where(F.size("amounts") >= min_debits)
+        .withColumn("median_usd", middle(F.col("amounts")))
+        .select("customer_id", "median_usd", middle(distances).alias("deviation_usd"))
+    )
+
+
+def _spreads_by_counting(debits: DataFrame, min_debits: int) -> DataFrame:
+    histogram = materialize(debits.groupBy("customer_id", "amount_usd").count())
+    medians = lower_median(histogram, ["customer_id"], "amount_usd", "count", min_debits)
+    distances = histogram.join(
+        materialize(medians.withColumnRenamed("median", "median_usd")), "customer_id"
+    ).withColumn("distance", F.abs(F.col("amount_usd") - F.col("median_usd")))
+    spreads = lower_median(distances, ["customer_id", "median_usd"], "distance", "count")
+    return spreads.withColumnRenamed("median", "deviation_usd")
+
+
 def _difference_of_products(a: Column, b: Column, c: Column, d: Column) -> Column:
     """a * b - c * d as a double, without cancellation as long as the products fit a decimal."""
     exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import CUSTOMERS_FILE, DELIVERY_FILES, TRANSACTIONS_FILE, FileSpec
@@ -15,6 +15,8 @@ from tallyhouse.sources.csv_records import read_records, split_fields
 from tallyhouse.sources.files import Files, escape_glob
 from tallyhouse.sources.scratch import materialize
 
+FILE = ["folder", "file_name"]
+
 
 @dataclass(frozen=True)
 class DeliveredFiles:
@@ -30,21 +32,18 @@ class DeliveredFiles:
     @classmethod
     def read(cls, spark: SparkSession, patterns: Sequence[str]) -> DeliveredFiles:
         # In a URI a plus sign is itself, but `url_decode` would take it for a space.
-        steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-        records = materialize(
-            read_records(spark, patterns).select(
-                F.element_at(steps, -2).alias("folder"),
-                F.element_at(steps, -1).alias("file_name"),
-                "record_no",
-                split_fields(F.col("record")).alias("fields"),
-            )
+        name = F.url_decode(F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B")))
+        parsed = read_records(spark, patterns).select(
+            F.substring_index(name, "/", 1).alias("folder"),
+            F.substring_index(name, "/", -1).alias("file_name"),
+            "record_no",
+            split_fields(F.col("record")).alias("fields"),
         )
+        records = materialize(parsed, partition_by="file_name")
         is_header = F.col("record_no") == 0
-        headers = records.groupBy("folder", "file_name").agg(
-            F.flatten(F.collect_list(F.when(is_header, F.col("fields")))).alias("header"),
-            F.max("record_no").alias("record_count"),
-        )
-        return cls(records.where(~is_header), materialize(headers))
+        headers = records.where(is_header).select(*FILE, F.col("fields").alias("header"))
+        counts = records.groupBy(*FILE).agg(F.max("record_no").alias("record_count"))
+        return cls(records.where(~is_header), materialize(headers.join(counts, FILE)))
 
     def headers_of(self, spec: FileSpec) -> DataFrame:
         """The headers of one kind of file, with `has_columns`: whether no needed name is absent."""
@@ -63,17 +62,15 @@ class DeliveredFiles:
         if not include_incomplete:
             headers = headers.where("has_columns")
 
-        def last_index(name):
+        def last_index(name: Column) -> Column:
             from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
             return (F.size("header") - from_end).cast("int")
 
-        def value(index):
+        def value(index: Column) -> Column:
             return F.when(index.isNotNull(), F.coalesce(F.get("fields", index), F.lit("")))
 
-        layouts = headers.select(
-            "folder", "file_name", F.transform(F.lit(list(spec.columns)), last_index).alias("layout")
-        )
-        return self.records.join(layouts, ["folder", "file_name"]).select(
+        layout = F.transform(F.lit(list(spec.columns)), last_index).alias("layout")
+        return self.records.join(headers.select(*FILE, layout), FILE).select(
             "folder",
             "record_no",
             *(value(F.col("layout")[at]).alias(name) for at, name in enumerate(spec.columns)),

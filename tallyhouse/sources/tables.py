@@ -5,7 +5,7 @@ every write goes to a new folder, its keys are checked, and only then does a sma
 name it as the table's contents:
 
     <table>/write=<unique>/...     data, never changed once written
-    <table>/_versions/<n>.json     the folders that make up version n; the highest n is current
+    <table>/_versions/<n>.json     the folders and files of version n; the highest n is current
 
 A table has one writer at a time and any number of readers.
 """
@@ -13,7 +13,7 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -26,6 +26,10 @@ from tallyhouse.operators.constraints import conform, enforce_keys
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.files import Files, escape_glob
+from tallyhouse.sources.scratch import materialize
+
+# Write folders are named like partitions, so that Spark finds the real partitions below them.
+_WRITE = "write="
 
 
 class Load(NamedTuple):
@@ -37,10 +41,13 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders and the latest batch taken from each source."""
+    """One state of a table: where its rows are, and the latest batch taken from each source.
+
+    `paths` are relative to the table, except those of adopted data.
+    """
 
     number: int = 0
-    folders: Sequence[str] = ()
+    paths: Sequence[str] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
@@ -56,6 +63,9 @@ class Table:
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._version_file(1))
+
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one. Version 0 is the absent table."""
         if number is None:
@@ -63,125 +73,122 @@ class Table:
         if number == 0:
             return Version()
         stored = json.loads(self._files.read_text(self._version_file(number)))
-        return Version(number, stored["folders"], stored["loads"])
-
-    def exists(self) -> bool:
-        return self._files.exists(self._version_file(1))
+        return Version(number, stored["paths"], stored["loads"])
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The contents now or at `version`. Whatever is published later does not change them."""
-        return self._scan((version or self.version()).folders)
+        return self._scan((version or self.version()).paths)
 
-    def create(self, existing_parquet: str | None = None) -> None:
-        """Create the table if absent: empty, or on existing Parquet data without copying it."""
-        if self.exists():
-            return
-        adopted = [existing_parquet] if existing_parquet else []
-        self._publish(Version(), [Files(self.spark, path).qualified(path) for path in adopted])
+    def read_last_change(self) -> DataFrame:
+        """The rows of all files that the latest write added or put out of use."""
+        current = self.version()
+        before = self.version(max(current.number - 1, 0))
+        return self._scan(self._data_files(current.paths) ^ self._data_files(before.paths))
+
+    def create(self, adopt: str | None = None) -> None:
+        """Create the table if absent: empty, or on the Parquet data `adopt`, left where it is."""
+        if not self.exists():
+            self._publish(Version(), [Files(self.spark, adopt).qualified(adopt)] if adopt else [])
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the whole contents, and `load` the only one that the table holds."""
-        self._publish(Version(self._current_number()), self._write(rows), load)
+        self._publish(Version(self._current_number()), [self._write(rows)], load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows` to the contents."""
         base = self.version()
         if not base.holds(load):
-            self._publish(base, [*base.folders, *self._write(rows, beside=base.folders)], load)
+            self._publish(base, [*base.paths, self._write(rows, beside=base.paths)], load)
 
     def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load: Load | None = None,
+        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], load: Load | None = None
     ) -> None:
-        """Rewrite the folders that hold a key of `changes` as `combine(their rows, changes)`.
+        """Put `rewrite(matched)` in place of the stored rows that match a row of `keys`.
 
-        All other folders stay as they are, so a partitioned table pays only for the partitions
-        that change.
+        Null matches null, and `rewrite` may add rows for any of the `keys`. Only the files with a
+        matched row are written again; their other rows are copied without being shuffled, as
+        long as the matches are few enough to broadcast.
         """
         base = self.version()
         if base.holds(load):
             return
-        touched = self._folders_holding(changes.select(*keys), base.folders)
-        merged = self.clustered(combine(self._scan(touched), changes))
-        untouched = sorted(set(base.folders) - set(touched))
-        # Only a key that does not include the merge keys can clash with an untouched row.
-        may_clash = any(not set(keys) <= set(key) for key in self.spec.keys)
-        written = self._write(merged, beside=untouched if may_clash else ())
-        self._publish(base, [*untouched, *written], load)
+        key_columns = keys.columns
+        files = self._data_files(base.paths)
+        hits, touched = self._locate(keys.distinct(), base.paths, files)
+        candidates = self._scan(base.paths if touched == files else touched)
+        bystanders = null_safe_join(candidates, hits, key_columns, "left_anti")
+        rewritten = rewrite(null_safe_join(candidates, hits, key_columns, "left_semi"))
+        rows = bystanders.union(self.clustered(conform(rewritten, self.spec)))
+
+        # Only a key that does not include the merge key can clash with an untouched row.
+        untouched = sorted(files - touched)
+        may_clash = any(not set(key_columns) <= set(key) for key in self.spec.keys)
+        self._publish(base, [*untouched, self._write(rows, untouched if may_clash else ())], load)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-        """Put `changes` in place of all stored rows with the same keys; null matches null."""
-
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = null_safe_join(stored, new.select(*keys), keys, "left_anti")
-            return kept.unionByName(conform(new, self.spec))
-
-        self.merge(changes, keys, overwrite, load)
+        """Put `changes` in place of all stored rows with the same keys."""
+        self.merge(changes.select(*keys), lambda matched: changes, load)
 
     def compact(self) -> None:
-        """Rewrite the many small folders that appends and merges leave as one write."""
+        """Rewrite the many small files that appends and merges leave as one write."""
         base = self.version()
-        self._publish(base, self._write(self.clustered(self._scan(base.folders))))
+        self._publish(base, [self._write(self.clustered(self._scan(base.paths)))])
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each partition is written as a few evenly sized files."""
         return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
 
-    def last_changed_partitions(self) -> set[tuple[str, ...]]:
-        """The partition values, as folder names spell them, that the latest write changed."""
-        current = self.version()
-        changed = set(current.folders) ^ set(self.version(max(current.number - 1, 0)).folders)
-        depth = len(self.spec.partition_by)
-        return {tuple(step.partition("=")[2] for step in folder.split("/")[-depth:]) for folder in changed}
-
     def unused_folders(self) -> list[str]:
-        """Data folders that only older versions need, for a retention job to expire."""
-        written = self._files.find_folders(self.path, "write=*" + self._partition_pattern())
-        return sorted(set(written) - set(self.version().folders))
-
-    def _scan(self, folders: Sequence[str], *extra: str) -> DataFrame:
-        own = [escape_glob(folder) for folder in folders if self._owns(folder)]
-        adopted = [escape_glob(folder) for folder in folders if not self._owns(folder)]
-        scans = []
-        if own:
-            scans.append(self.spark.read.schema(self.spec.ddl).load(own, "parquet", basePath=self.path))
-        if adopted:
-            scans.append(self.spark.read.schema(self.spec.ddl).parquet(*adopted))
+        """Write folders that only older versions need, for a retention job to expire."""
+        in_use = {f"{self.path}/{path.partition('/')[0]}" for path in self.version().paths}
+        return sorted(set(self._files.find_folders(self.path, f"{_WRITE}*")) - in_use)
+
+    def _scan(self, paths: Collection[str], *extra: str) -> DataFrame:
+        own = [escape_glob(f"{self.path}/{path}") for path in paths if _is_own(path)]
+        adopted = [escape_glob(path) for path in paths if not _is_own(path)]
+        scans = [
+            self.spark.read.schema(self.spec.ddl).load(group, "parquet", **options)
+            for group, options in ((own, {"basePath": self.path}), (adopted, {}))
+            if group
+        ]
         if not scans:
-            nothing = (F.lit(None).alias(column) for column in self.spec.columns)
-            return conform(self.spark.range(1).select(*nothing).limit(0), self.spec)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return reduce(DataFrame.union, (scan.select(*self.spec.columns, *extra) for scan in scans))
 
-    def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
-        if len(folders) <= 1:
-            return list(folders)
-        own = [folder for folder in folders if self._owns(folder)]
-        stored = self._scan(own, "_metadata.file_path")
-        hits = null_safe_join(stored, keys, keys.columns, "left_semi")
-        names = hits.select(F.regexp_extract("file_path", r".*/(write=.*)/", 1)).distinct()
-        holding = {f"{self.path}/{unquote(name)}" for (name,) in names.collect()}
-        return [folder for folder in folders if folder in holding or not self._owns(folder)]
-
-    def _write(self, rows: DataFrame, beside: Sequence[str] = ()) -> list[str]:
-        """Write rows, check their keys together with those of `beside`, and list the folders."""
-        draft = self._files.new_folder(self.path, "write=w")
+    def _data_files(self, paths: Sequence[str]) -> set[str]:
+        """`paths` with the table's own folders spelled out as files. Adopted data stays whole."""
+        own = [path for path in paths if _is_own(path)]
+        return {*map(_relative_path, self._scan(own).inputFiles()), *set(paths).difference(own)}
+
+    def _locate(
+        self, keys: DataFrame, paths: Sequence[str], files: set[str]
+    ) -> tuple[DataFrame, set[str]]:
+        """Narrow `keys` down to those that are stored, and `files` to those that hold them."""
+        if len(files) <= 1 and all(map(_is_own, files)):
+            return keys, files
+        stored = self._scan(paths, "_metadata.file_path").select(*keys.columns, "file_path")
+        hits = materialize(null_safe_join(stored, keys, keys.columns, "left_semi"))
+        holding = {_relative_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
+        touched = {path for path in files if path in holding or not _is_own(path)}
+        return hits.drop("file_path"), touched
+
+    def _write(self, rows: DataFrame, beside: Sequence[str] = ()) -> str:
+        """Write rows to a new folder and check their keys, along with those of `beside`."""
+        draft = self._files.new_folder(self.path, f"{_WRITE}w")
+        name = draft.path.rpartition("/")[2]
         try:
             conform(rows, self.spec).write.parquet(draft.path, partitionBy=self.spec.partition_by)
-            name = draft.path.rpartition("/")[2]
-            folders = self._files.find_folders(self.path, name + self._partition_pattern())
-            if folders:
-                enforce_keys(self._scan([*beside, draft.path]), self.spec)
+            if self.spec.keys:
+                enforce_keys(self._scan([*beside, name]), self.spec)
         except Exception:
             draft.remove()
             raise
-        return folders
+        return name
 
-    def _publish(self, base: Version, folders: Sequence[str], load: Load | None = None) -> None:
+    def _publish(self, base: Version, paths: Sequence[str], load: Load | None = None) -> None:
         loads = {**base.loads, load.source: load.sequence} if load else base.loads
-        version = Version(base.number + 1, folders, loads)
+        version = Version(base.number + 1, paths, loads)
         text = json.dumps({**asdict(version), "schema": self.spec.ddl}, indent=1)
         self._files.write_text(self._version_file(version.number), text)
 
@@ -198,8 +205,10 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
-    def _partition_pattern(self) -> str:
-        return "".join(f"/{column}=*" for column in self.spec.partition_by)
 
-    def _owns(self, folder: str) -> bool:
-        return folder.startswith(f"{self.path}/write=")
+def _is_own(path: str) -> bool:
+    return path.startswith(_WRITE)
+
+
+def _relative_path(file_uri: str) -> str:
+    return _WRITE + unquote(file_uri).rpartition(f"/{_WRITE}")[2]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.facts import as_copies, loadable, merge_duplicates
 from tallyhouse.schemas import FACT_TRANSACTIONS
 from tallyhouse.sources.tables import Load
@@ -33,12 +34,13 @@ def upsert_facts(
 
 
 def apply_staged_batch(batch: DataFrame, rates: DataFrame, warehouse: Warehouse, load: Load) -> None:
-    """Merge staged rows into the live fact table, rewriting only months that hold their ids."""
+    """Merge staged rows into the live fact table, rewriting only files that hold their ids."""
 
-    def combine(stored: DataFrame, copies: DataFrame) -> DataFrame:
+    def add_copies(stored: DataFrame) -> DataFrame:
+        copies = as_copies(batch, rates)
         return merge_duplicates(stored.select(*copies.columns).union(copies))
 
-    warehouse.table(LIVE_FACT).merge(as_copies(batch, rates), ["txn_id"], combine, load)
+    warehouse.table(LIVE_FACT).merge(batch.select(null_as_empty("txn_id")), add_copies, load)
 
 
 def read_live_fact(warehouse: Warehouse) -> DataFrame:

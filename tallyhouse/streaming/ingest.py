@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def upsert_customers(feed: DataFrame, warehouse: Warehouse, every: str | None =
     )
 
     def store(batch: DataFrame, load: Load) -> None:
-        table.merge(batch, ["customer_id"], _newest_records, load)
+        table.merge(batch.select("customer_id"), partial(_newest_records, records=batch), load)
 
     return feed_table(records, table, store, every)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import month_number
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.marts import MONTH, daily_totals, monthly_volume
 from tallyhouse.schemas import DAILY_MART, MONTHLY_MART, TableSpec
@@ -39,7 +40,7 @@ def follow_monthly_volume(
 
     A later copy can change a transaction's amount, and an earlier one that arrives late even its
     month or status, so figures cannot simply be added to. Each batch recomputes the months whose
-    partitions it changed, and drops those that no longer have a successful row.
+    files it changed, and drops those that no longer have a successful row.
     """
     fact, mart = warehouse.table(LIVE_FACT), warehouse.table(LIVE_MONTHLY_MART)
 
@@ -47,8 +48,9 @@ def follow_monthly_volume(
         if mart.version().holds(load):
             return
         apply_staged_batch(batch, rates, warehouse, load)
-        months = sorted("-".join(month) for month in fact.last_changed_partitions())
-        changed = F.concat_ws("-", *MONTH).isin(months)
+        month = month_number(*map(F.col, MONTH))
+        months = fact.read_last_change().select(month).dropna().distinct().collect()
+        changed = month.isin([number for (number,) in months])
         fresh = monthly_volume(read_live_fact(warehouse).where(changed))
         mart.replace(mart.read().where(~changed).unionByName(fresh), load)
 

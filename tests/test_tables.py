@@ -43,7 +43,7 @@ def test_replace_leaves_earlier_readers_their_rows(table, rows):
     table.replace(earlier.withColumn("id", F.col("id") + 1))
     assert as_text(earlier) == [(1, "a", 1)]
     assert as_text(table.read()) == [(2, "a", 1)]
-    assert table.unused_folders() == table.version(1).folders
+    assert table.unused_folders() == [f"{table.path}/{path}" for path in table.version(1).paths]
 
 
 def test_create_keeps_stored_rows(table, rows):
@@ -94,15 +94,16 @@ def test_a_load_is_applied_once(table, rows):
     table.compact()
     table.upsert(rows((1, "again", 1)), ["id"], Load("feed", 1))
     assert as_text(table.read()) == [(0, None, 1), (1, None, 1)]
-    assert len(table.version().folders) == 1
+    assert len(table.version().paths) == 1
 
 
-def test_upsert_rewrites_only_the_partitions_that_change(table, rows):
-    table.replace(rows((1, "a", 1), (2, "b", 2), (3, "c", 2), (4, "d", None)))
+def test_upsert_rewrites_only_the_files_that_change(table, rows):
+    table.replace(rows((1, "a", 1), (2, "b", 2), (3, "c", 2), (4, "d", None)).coalesce(1))
     table.upsert(rows((2, "moved", 3), (4, "placed", 3)), ["id"])
     assert as_text(table.read()) == [(1, "a", 1), (2, "moved", 3), (3, "c", 2), (4, "placed", 3)]
-    (kept,) = set(table.version(1).folders) & set(table.version(2).folders)
-    assert kept.endswith("part=1")
+    (kept,) = set(table.read(table.version(1)).inputFiles()) & set(table.read().inputFiles())
+    assert "/part=1/" in kept
+    assert {row.id for row in table.read_last_change().collect()} == {2, 3, 4}
 
 
 def test_adopted_parquet_is_read_in_place_and_never_changed(table, rows, tmp_path):
@@ -117,12 +118,14 @@ def test_adopted_parquet_is_read_in_place_and_never_changed(table, rows, tmp_pat
 
 
 def test_the_slower_of_two_writers_fails(table, rows):
-    def overtaken(stored, changes):
+    changes = rows((8, "slower", 1))
+
+    def overtaken(matched):
         table.replace(rows((7, "faster", 1)))
         return changes
 
     with pytest.raises(FileExistsError):
-        table.merge(rows((8, "slower", 1)), ["id"], overtaken)
+        table.merge(changes.select("id"), overtaken)
     assert as_text(table.read()) == [(7, "faster", 1)]
 
 
