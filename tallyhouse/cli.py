@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.alerting import run_alerts
 from tallyhouse.plans.analytics import run_analytics
-from tallyhouse.plans.daily import run_jobs
+from tallyhouse.plans.daily import run_day
 from tallyhouse.plans.ingest import run_ingest
 from tallyhouse.plans.setup import run_setup
 from tallyhouse.plans.transform import run_incremental_transform, run_quarantine, run_transform
@@ -27,59 +30,76 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    warehouse = Warehouse(open_session(f"tallyhouse {options.command}"), options.warehouse)
     try:
-        options.run(warehouse, options)
+        options.run(open_session(f"tallyhouse {options.command}"), options)
     except TallyhouseError as error:
         log.error("%s stopped: %s", options.command, error)
         return 1
     return 0
 
 
-def _setup(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _setup(spark: SparkSession, options: Namespace) -> None:
     """create the tables and the standard categories that are absent"""
-    run_setup(warehouse)
+    run_setup(Warehouse(spark, options.warehouse))
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """load the delivered files into staging and the customer dimension"""
-    run_ingest(warehouse, Landing(warehouse.spark, options.landing), options.run_time)
+    landing = Landing(spark, options.landing)
+    run_ingest(Warehouse(spark, options.warehouse), landing, options.run_time)
 
 
-def _transform(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _transform(spark: SparkSession, options: Namespace) -> None:
     """build the fact table from staging"""
     job = run_incremental_transform if options.merge else run_transform
-    job(warehouse, options.run_time)
+    job(Warehouse(spark, options.warehouse), options.run_time)
 
 
-def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """store the staged rows that do not parse, with the reason"""
-    run_quarantine(warehouse).groupBy("reason").count().show()
+    run_quarantine(Warehouse(spark, options.warehouse)).groupBy("reason").count().show()
 
 
-def _analytics(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _analytics(spark: SparkSession, options: Namespace) -> None:
     """build both marts and export their reports"""
-    run_analytics(warehouse, options.run_time, options.merge)
+    run_analytics(Warehouse(spark, options.warehouse), options.run_time, options.merge)
 
 
-def _alerts(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _alerts(spark: SparkSession, options: Namespace) -> None:
     """apply the alert rules to the fact table"""
-    run_alerts(warehouse.scan_table(FACT_TRANSACTIONS)).summary.show(vertical=True, truncate=False)
+    fact = Warehouse(spark, options.warehouse).scan_table(FACT_TRANSACTIONS)
+    run_alerts(fact).summary.show(vertical=True, truncate=False)
 
 
-def _day(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _day(spark: SparkSession, options: Namespace) -> None:
     """run all jobs in order, or go on with a stopped run of the same run time"""
-    landing = Landing(warehouse.spark, options.landing)
-    run_jobs(warehouse, landing, options.run_time).show(vertical=True)
+    run_day(spark, options.landing, options.warehouse, options.run_time).show(vertical=True)
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """show the result of a SQL statement on the stored tables"""
-    warehouse.register_views()
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    Warehouse(spark, options.warehouse).register_views()
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """run a ready-made query on an extract"""
+    result = options.query(spark, options.extract)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tallyhouse.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise ArgumentTypeError(f"there is no query {name}") from None
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser() -> ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "folder of the tables and reports"},
         "--landing": {"required": True, "help": "folder with one sub-folder per delivery"},
@@ -90,23 +110,27 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--merge": {"action": "store_true", "help": "merge into the stored rows, not replace them"},
         "statement": {"help": "Spark SQL that names the tables without their layer"},
+        "query": {"type": _find_query, "help": "package.function, such as risk.double_charges"},
+        "--extract": {"required": True, "help": "folder with one Parquet dataset per table"},
+        "--output": {"help": "new folder for the whole result as Parquet"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     }
     commands = {
-        "setup": (_setup, []),
-        "ingest": (_ingest, ["--landing", "--run-time"]),
-        "transform": (_transform, ["--run-time", "--merge"]),
-        "quarantine": (_quarantine, []),
-        "analytics": (_analytics, ["--run-time", "--merge"]),
-        "alerts": (_alerts, []),
-        "day": (_day, ["--landing", "--run-time"]),
-        "sql": (_sql, ["statement", "--rows"]),
+        "setup": (_setup, ["--warehouse"]),
+        "ingest": (_ingest, ["--warehouse", "--landing", "--run-time"]),
+        "transform": (_transform, ["--warehouse", "--run-time", "--merge"]),
+        "quarantine": (_quarantine, ["--warehouse"]),
+        "analytics": (_analytics, ["--warehouse", "--run-time", "--merge"]),
+        "alerts": (_alerts, ["--warehouse"]),
+        "day": (_day, ["--warehouse", "--landing", "--run-time"]),
+        "sql": (_sql, ["statement", "--warehouse", "--rows"]),
+        "query": (_query, ["query", "--extract", "--output", "--rows"]),
     }
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True)
     for name, (run, taken) in commands.items():
         command = choices.add_parser(name, help=run.__doc__)
         command.set_defaults(run=run)
-        for argument in ("--warehouse", *taken):
+        for argument in taken:
             command.add_argument(argument, **arguments[argument])
     return parser

@@ -33,9 +33,9 @@ def ascii_upper(text: Column) -> Column:
 
 def without_accents(text: Column) -> Column:
     """Latin letters without their accents, whether those are composed or written separately."""
-    accented = [letter for letter in map(chr, range(0xC0, 0x180)) if normalize("NFD", letter) != letter]
-    plain = "".join(normalize("NFD", letter)[0] for letter in accented)
-    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), "".join(accented), plain)
+    latin = "".join(map(chr, range(ord("À"), ord("ž") + 1)))
+    bare = "".join(normalize("NFD", letter)[0] for letter in latin)
+    return F.translate(F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", ""), latin, bare)
 
 
 def exceeds_width(text: Column, width: int) -> Column:

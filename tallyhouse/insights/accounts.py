@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.predicates import is_credit, is_debit, succeeded
 from tallyhouse.functions.text import filled
+from tallyhouse.operators.ordering import so_far
 from tallyhouse.schemas import TOTAL
 
 MONTHLY_GAP_DAYS = (28, 31)
@@ -15,13 +16,17 @@ MONTHLY_GAP_DAYS = (28, 31)
 
 def daily_balance(fact: DataFrame) -> DataFrame:
     """Each account's credits and debits per day, its running net position and its low so far."""
-    so_far = Window.partitionBy("account_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = so_far(["account_id"], "txn_date")
+    net = F.col("credit_usd") - F.col("debit_usd")
     return (
         fact.where(succeeded() & (is_credit() | is_debit()) & filled("account_id"))
         .groupBy("account_id", "txn_date")
-        .agg(money_sum(where=is_credit()).alias("credit_usd"), money_sum(where=is_debit()).alias("debit_usd"))
-        .withColumn("balance_usd", F.sum(F.col("credit_usd") - F.col("debit_usd")).over(so_far).cast(TOTAL))
-        .withColumn("lowest_balance_usd", F.min("balance_usd").over(so_far))
+        .agg(
+            money_sum(where=is_credit()).alias("credit_usd"),
+            money_sum(where=is_debit()).alias("debit_usd"),
+        )
+        .withColumn("balance_usd", F.sum(net).over(to_date).cast(TOTAL))
+        .withColumn("lowest_balance_usd", F.min("balance_usd").over(to_date))
     )
 
 

@@ -11,6 +11,7 @@ from tallyhouse.functions.predicates import succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.marts import MONTH, spend_by, spend_rolled_up
+from tallyhouse.operators.ordering import so_far
 from tallyhouse.schemas import TOTAL
 
 CHANNELS = ("mobile", "web", "atm", "branch", "pos")
@@ -19,18 +20,19 @@ CHANNELS = ("mobile", "web", "atm", "branch", "pos")
 def group_rollup(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly spend per category, per category group and in all, with each one's share."""
     levels = ["category_group", "category_code"]
-    grouped = join_categories(spend_by(fact, *MONTH, "category_code"), categories, "category_group")
     grain = (
         F.when(F.grouping("category_group") == 1, "month")
         .when(F.grouping("category_code") == 1, "group")
         .otherwise("category")
     )
-    sets = [[*MONTH, *levels[:depth]] for depth in range(len(levels) + 1)]
-    totals = grouped.groupingSets(sets, *MONTH, *levels).agg(grain.alias("grain"), *spend_rolled_up())
     amount = F.col("total_amount_usd")
     month_amount = F.max(F.when(F.col("grain") == "month", amount)).over(Window.partitionBy(*MONTH))
-    return totals.select(
-        *MONTH, "grain", *levels, "total_txns", amount, ratio(amount, month_amount).alias("month_share")
+    return (
+        join_categories(spend_by(fact, *MONTH, "category_code"), categories, "category_group")
+        .groupingSets([[*MONTH], [*MONTH, "category_group"], [*MONTH, *levels]], *MONTH, *levels)
+        .agg(grain.alias("grain"), *spend_rolled_up())
+        .select(*MONTH, "grain", *levels, "total_txns", amount)
+        .withColumn("month_share", ratio(amount, month_amount))
     )
 
 
@@ -51,20 +53,22 @@ def weekday_channel_mix(fact: DataFrame) -> DataFrame:
 
 def rolling_spend(fact: DataFrame) -> DataFrame:
     """Each category's spend on every day of its span, with weekly, monthly and yearly totals."""
-    next_active_day = F.lead("txn_date").over(Window.partitionBy("category_code").orderBy("txn_date"))
+    by_date = Window.partitionBy("category_code").orderBy("txn_date")
+    quiet_until = F.coalesce(F.date_sub(F.lead("txn_date").over(by_date), 1), "txn_date")
     on_the_day = F.when(F.col("spend_date") == F.col("txn_date"), F.col("total_amount_usd"))
-    days = (
-        spend_by(fact, "category_code", "txn_date")
-        .withColumn("quiet_until", F.coalesce(F.date_sub(next_active_day, 1), "txn_date"))
-        .withColumn("spend_date", F.explode(F.sequence("txn_date", "quiet_until")))
-        .select("category_code", "spend_date", or_zero(on_the_day).alias("day_usd"))
-    )
     spans = {
         "last_7_usd": calendar_days(["category_code"], "spend_date", -6, 0),
         "last_30_usd": calendar_days(["category_code"], "spend_date", -29, 0),
-        "year_to_date_usd": Window.partitionBy("category_code", F.year("spend_date")).orderBy("spend_date"),
+        "year_to_date_usd": so_far(["category_code", F.year("spend_date")], "spend_date"),
     }
-    return days.withColumns({name: F.sum("day_usd").over(span).cast(TOTAL) for name, span in spans.items()})
+    totals = {name: F.sum("day_usd").over(span).cast(TOTAL) for name, span in spans.items()}
+    return (
+        spend_by(fact, "category_code", "txn_date")
+        .withColumn("quiet_until", quiet_until)
+        .withColumn("spend_date", F.explode(F.sequence("txn_date", "quiet_until")))
+        .select("category_code", "spend_date", or_zero(on_the_day).alias("day_usd"))
+        .withColumns(totals)
+    )
 
 
 def monthly_growth(fact: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
         spend_by(fact, "category_code", *MONTH)
         .drop("total_txns")
         .withColumns({"prior_month_usd": earlier(1), "prior_year_usd": earlier(12)})
-        .withColumns({"month_growth": growth("prior_month_usd"), "year_growth": growth("prior_year_usd")})
+        .withColumn("month_growth", growth("prior_month_usd"))
+        .withColumn("year_growth", growth("prior_year_usd"))
     )
 
 

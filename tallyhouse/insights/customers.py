@@ -12,28 +12,31 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum, or_zero, ratio
 from tallyhouse.functions.predicates import failed, is_credit, is_debit, succeeded
 from tallyhouse.functions.text import filled
+from tallyhouse.operators.cleaning import add_date_parts
 from tallyhouse.operators.joins import as_of_join
-from tallyhouse.operators.marts import spend_by, spend_rolled_up
+from tallyhouse.operators.marts import MONTH, spend_by, spend_rolled_up
 from tallyhouse.operators.merging import latest_per_key
-from tallyhouse.operators.ordering import global_running_totals
+from tallyhouse.operators.ordering import RANGE, in_ranges, running_totals
 from tallyhouse.schemas import TOTAL
 
 
 def spend_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """A row per known customer: activity, money in and out, and the category spent on most."""
     success_date = F.when(succeeded(), F.col("txn_date"))
+    used_account = F.when(succeeded() & filled("account_id"), F.col("account_id"))
     activity = fact.groupBy("customer_id").agg(
         F.count("*").alias("txns"),
         F.count_if(failed()).alias("failed_txns"),
         money_sum(where=succeeded() & is_debit()).alias("debit_usd"),
         money_sum(where=succeeded() & is_credit()).alias("credit_usd"),
-        F.count_distinct(F.when(succeeded() & filled("account_id"), F.col("account_id"))).alias("accounts"),
+        F.count_distinct(used_account).alias("accounts"),
         F.min(success_date).alias("first_date"),
         F.max(success_date).alias("last_date"),
     )
     best = F.min(F.struct(-F.col("total_amount_usd"), "category_code"))
     favourites = (
-        spend_by(fact.where(is_debit() & F.col("category_code").isNotNull()), "customer_id", "category_code")
+        fact.where(is_debit() & F.col("category_code").isNotNull())
+        .transform(spend_by, "customer_id", "category_code")
         .groupBy("customer_id")
         .agg(best["category_code"].alias("top_category"))
     )
@@ -75,7 +78,8 @@ def spend_by_country_as_of(fact: DataFrame, feed: DataFrame, customers: DataFram
     return (
         as_of_join(spend_by(fact, "customer_id", "txn_date"), moves, ["customer_id"], "txn_date")
         .join(customers.select("customer_id", "country"), "customer_id", "left")
-        .groupBy(F.year("txn_date").alias("txn_year"), F.month("txn_date").alias("txn_month"), country.alias("country"))
+        .transform(add_date_parts)
+        .groupBy(*MONTH, country.alias("country"))
         .agg(*spend_rolled_up())
     )
 
@@ -98,12 +102,14 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def spend_concentration(fact: DataFrame) -> DataFrame:
     """All customers ranked by spend, with the running share that the biggest ones carry."""
-    known = fact.where(succeeded() & filled("customer_id"))
-    ranked = global_running_totals(
-        spend_by(known, "customer_id").drop("total_txns"),
-        order=[F.desc("total_amount_usd"), F.asc("customer_id")],
-        measures={"place": F.lit(1), "running_usd": F.col("total_amount_usd")},
+    ranking = [F.desc("total_amount_usd"), F.asc("customer_id")]
+    spend = spend_by(fact.where(filled("customer_id")), "customer_id").drop("total_txns")
+    ranged = in_ranges(spend, ranking)
+    everyone = ranged.agg(F.sum("total_amount_usd")).scalar()
+    measures = {"place": F.lit(1), "running_usd": F.col("total_amount_usd")}
+    return (
+        running_totals(ranged, [], F.col(RANGE), ranking, measures)
+        .drop(RANGE)
+        .withColumn("running_usd", F.col("running_usd").cast(TOTAL))
+        .withColumn("running_share", ratio(F.col("running_usd"), everyone))
     )
-    running = F.col("running_usd")
-    everyone = known.agg(money_sum()).scalar()
-    return ranked.withColumns({"running_usd": running.cast(TOTAL), "running_share": ratio(running, everyone)})

@@ -1,4 +1,4 @@
-"""Distinct customers and typical amounts from sketches, where exact figures would cost a shuffle."""
+"""Distinct customers and typical amounts from sketches, which spare a shuffle of the rows."""
 
 from __future__ import annotations
 
@@ -36,11 +36,8 @@ def customer_sketches(fact: DataFrame, keys: Sequence[str] = CUSTOMER_SKETCH_KEY
     """Per key, the number of successful rows and a mergeable `sketch` of their customers."""
     # Ids are hashed first because the sketch would skip the id ''.
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
-    return (
-        fact.where(succeeded())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("total_txns"), F.hll_sketch_agg(customer, SKETCH_BITS).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg(customer, SKETCH_BITS).alias("sketch")
+    return fact.where(succeeded()).groupBy(*keys).agg(F.count("*").alias("total_txns"), sketch)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
@@ -53,7 +50,11 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
     return (
         sketches.groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(grain.alias("grain"), F.sum("total_txns").alias("total_txns"), _customers(F.col("sketch")).alias("customers"))
+        .agg(
+            grain.alias("grain"),
+            F.sum("total_txns").alias("total_txns"),
+            _customers(F.col("sketch")).alias("customers"),
+        )
         .select("grain", *levels, "total_txns", "customers")
     )
 
@@ -61,25 +62,26 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def rolling_customers(fact: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each active day, the customers of each span of calendar days that ends on it."""
     age = F.col("age")
+
+    def within(days: int) -> Column:
+        return _customers(F.when(age < days, F.col("sketch"))).alias(f"customers_{days}d")
+
     return (
         customer_sketches(fact, ["txn_date"])
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("txn_date", age).alias("txn_date"))
-        .agg(
-            F.sum(F.when(age == 0, F.col("total_txns"))).alias("total_txns"),
-            *(_customers(F.when(age < days, F.col("sketch"))).alias(f"customers_{days}d") for days in spans),
-        )
+        .agg(F.sum(F.when(age == 0, F.col("total_txns"))).alias("total_txns"), *map(within, spans))
         .where(F.col("total_txns").isNotNull())
     )
 
 
 def amount_percentiles(fact: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the USD amount per month and category; each is an amount that occurs."""
-    keys = [*MONTH, "category_code"]
-    found = F.percentile_approx("amount_usd", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    found = F.percentile_approx("amount_usd", shares, PERCENTILE_ACCURACY)
     return (
         fact.where(succeeded())
-        .groupBy(*keys)
+        .groupBy(*MONTH, "category_code")
         .agg(
             F.count("*").alias("total_txns"),
             *(found[at].alias(f"p{percent}_usd") for at, percent in enumerate(percents)),

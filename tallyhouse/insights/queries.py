@@ -51,7 +51,8 @@ def spend_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, rates, feed, dimension = read_extracts(
         spark, data_dir, "raw_transactions", "fx_rates", "customer_feed", "dim_customer"
     )
-    return customers.spend_by_country_as_of(preview_fact(staged, current_rates(rates)), feed, dimension)
+    fact = preview_fact(staged, current_rates(rates))
+    return customers.spend_by_country_as_of(fact, feed, dimension)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ SELECT customer_id, account_type, count(txn_id) AS txns,
     count(DISTINCT account_id) FILTER (status = 'success' AND account_id <> '') AS accounts,
     min(txn_date) FILTER (status = 'success') AS first_date,
     max(txn_date) FILTER (status = 'success') AS last_date, top_category
-FROM dim_customer LEFT JOIN fact_history USING (customer_id) LEFT JOIN favourites USING (customer_id)
+FROM dim_customer LEFT JOIN fact_history USING (customer_id)
+    LEFT JOIN favourites USING (customer_id)
 GROUP BY customer_id, account_type, top_category
 """
 

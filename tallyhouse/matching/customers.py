@@ -105,14 +105,23 @@ def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
+    """Each distinct remainder of each name once, hashed together with the city.
+
+    Characters are deleted from right to left, and never one that equals the character after it;
+    any other choice would only repeat a remainder. Position 0 stands for deleting no more.
+    """
+    remainder, at = F.col("remainder"), F.col("deleted_at")
+    further_left = F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))
+    ends_a_run = F.substr(remainder, at, F.lit(1)) != F.substr(remainder, at + 1, F.lit(1))
+
     # Each name grows to a hundred or more rows, so even a small file of names is spread out.
     remainders = names.repartition(shuffle_width(names.sparkSession), "name_id").withColumns(
         {"remainder": F.col("full_name"), "deleted_at": F.length("full_name") + 1}
     )
     for _ in range(deletions):
-        # Deleting from right to left visits each set of positions once; position 0 stops.
-        further_left = F.sequence(F.lit(0), F.greatest(F.col("deleted_at") - 1, F.lit(0)))
-        remainders = remainders.withColumn("deleted_at", F.explode(further_left)).withColumn(
-            "remainder", without_character(F.col("remainder"), F.col("deleted_at"))
+        remainders = (
+            remainders.withColumn("deleted_at", F.explode(further_left))
+            .where((at == 0) | ends_a_run)
+            .withColumn("remainder", without_character(remainder, at))
         )
-    return remainders.select(F.xxhash64("city", "remainder").alias("remainder"), "name_id")
+    return remainders.select(F.xxhash64("city", remainder).alias("remainder"), "name_id")

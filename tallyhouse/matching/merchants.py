@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
-from tallyhouse.functions.text import filled, without_accents, without_character
+from tallyhouse.functions.text import filled, without_accents
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.scratch import materialize
 
 _PROCESSOR_TAG = r"^\s*[A-Za-z]{2,8} ?\*"
@@ -50,8 +51,9 @@ def resolve_merchants(fact: DataFrame) -> DataFrame:
         "key", F.coalesce("best.usual_name", "usual_name").alias("merchant"), "slip"
     )
     unchanged = F.when(F.col("merchant_name") == F.col("merchant"), "same").otherwise("format")
+    matched_by = F.coalesce("slip", unchanged).alias("matched_by")
     return salted_join(spellings, merchants, ["key"], "merchant_name").select(
-        "merchant_name", "merchant", F.coalesce("slip", unchanged).alias("matched_by"), "txns", "total_amount_usd"
+        "merchant_name", "merchant", matched_by, "txns", "total_amount_usd"
     )
 
 
@@ -72,39 +74,23 @@ def _corrections(keys: DataFrame) -> DataFrame:
     """The keys that are slips, each with the `best` key it may stem from and the kind of `slip`.
 
     Keys meet through patterns with a wildcard, and only the best key per pattern is kept, so no
-    two keys are ever compared as a pair.
+    two keys are ever compared as a pair. A key that is itself a slip corrects no other.
     """
-    key = F.col("key")
-    long_keys = keys.where(F.length(key) >= MIN_FUZZY_LENGTH)
-
-    def at_each(pattern: Callable[[Column], Column], first: int = 1, beyond: int = 0) -> Column:
-        return F.transform(F.sequence(F.lit(first), F.length(key) + beyond), pattern)
-
-    def spliced(position: Column, text: Column, dropped: int) -> Column:
-        return F.concat(F.left(key, position - 1), text, F.substr(key, position + dropped))
-
-    any_one = F.lit("?")
-    one_unknown = at_each(lambda at: spliced(at, any_one, 1))
-    beginnings = at_each(lambda at: F.concat(F.left(key, at), F.lit("*")), first=MIN_FUZZY_LENGTH)
-    offered = F.concat(F.array(key), one_unknown, beginnings)
-    sought = F.concat(
-        F.array(F.concat(key, F.lit("*"))),
-        one_unknown,
-        at_each(lambda at: spliced(at, any_one, 0), beyond=1),
-        at_each(lambda at: without_character(key, at)),
-        at_each(lambda at: spliced(at, F.reverse(F.substr(key, at, F.lit(2))), 2), beyond=-1),
+    long_keys = keys.where(F.length("key") >= MIN_FUZZY_LENGTH).repartition(
+        shuffle_width(keys.sparkSession), "key"
     )
-
-    standing = F.struct("direct_txns", F.length(key).alias("length"), "key", "usual_name")
+    own_rows, best_rows = F.col("direct_txns"), F.col("best.direct_txns")
     best_offers = (
-        long_keys.withColumn("pattern", F.explode(offered)).groupBy("pattern").agg(F.max(standing).alias("best"))
+        long_keys.withColumn("pattern", F.explode(_patterns_offered(F.col("key"))))
+        .groupBy("pattern")
+        .agg(F.max(F.struct("direct_txns", "key", "usual_name")).alias("best"))
     )
-    own_rows, best_rows = F.col("direct_txns"), F.col("best.direct_txns")
+    slip = F.when(F.col("pattern").endswith("*"), "cut_off").otherwise("typo")
     candidates = materialize(
-        long_keys.withColumn("pattern", F.explode(sought))
+        long_keys.withColumn("pattern", F.explode(_patterns_sought(F.col("key"))))
         .join(best_offers, "pattern")
         .where((own_rows < best_rows) & (own_rows <= SLIP_ROWS + SLIP_SHARE * best_rows))
-        .select("key", "best", F.when(F.col("pattern").endswith("*"), "cut_off").otherwise("typo").alias("slip"))
+        .select("key", "best", slip.alias("slip"))
     )
     slips = candidates.select(F.col("key").alias("slip_key"))
     return (
@@ -113,3 +99,33 @@ def _corrections(keys: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("best", "slip")).alias("choice"))
         .select("key", "choice.*")
     )
+
+
+def _patterns_offered(key: Column) -> Column:
+    """What a right key answers to: itself, any one character as '?', any beginning and '*'."""
+    beginnings = F.transform(
+        F.sequence(F.lit(MIN_FUZZY_LENGTH), F.length(key)),
+        lambda length: F.concat(F.left(key, length), F.lit("*")),
+    )
+    return F.concat(F.array(key), _splices(key, 1, lambda _: F.lit("?")), beginnings)
+
+
+def _patterns_sought(key: Column) -> Column:
+    """What a key was if it is cut off, or has a character wrong, missing, extra or swapped."""
+    return F.concat(
+        F.array(F.concat(key, F.lit("*"))),
+        _splices(key, 1, lambda _: F.lit("?")),
+        _splices(key, 0, lambda _: F.lit("?")),
+        _splices(key, 1, lambda _: F.lit("")),
+        _splices(key, 2, F.reverse),
+    )
+
+
+def _splices(text: Column, width: int, change: Callable[[Column], Column]) -> Column:
+    """The text with each stretch of `width` characters in turn replaced by `change(stretch)`."""
+
+    def spliced(at: Column) -> Column:
+        stretch = F.substr(text, at, F.lit(width))
+        return F.concat(F.left(text, at - 1), change(stretch), F.substr(text, at + width))
+
+    return F.transform(F.sequence(F.lit(1), F.length(text) - width + 1), spliced)

@@ -74,8 +74,9 @@ def with_surprises(chosen: DataFrame, fact: DataFrame, *keep: str) -> DataFrame:
 def _traits() -> list[Column]:
     """What behaviour is judged by. A row without a customer counts as a customer of its own."""
     nobody = F.xxhash64("txn_id", F.lit("no customer"))
+    customer = F.when(filled("customer_id"), F.xxhash64("customer_id")).otherwise(nobody)
     return [
-        F.when(filled("customer_id"), F.xxhash64("customer_id")).otherwise(nobody).alias("customer"),
+        customer.alias("customer"),
         F.xxhash64("merchant_name").alias("merchant"),
         *map(null_as_empty, _HABITS),
         F.col("txn_date"),

@@ -1,4 +1,4 @@
-"""Daily transactions per category, forecast as a recent level times two calendar patterns.
+"""Daily transactions per category, forecast as a recent level times calendar patterns.
 
 The weekday pattern is learnt across all categories and then adjusted per category. The pattern
 over the days of the month (wages, rent) is each category's own. A factor stays near 1 until there
@@ -17,7 +17,6 @@ from tallyhouse.functions.predicates import succeeded
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.scratch import materialize
 
-HISTORY_DAYS = 728
 LEVEL_HALF_LIFE_DAYS = 14
 
 # The expected number of transactions at which a pattern is half believed.
@@ -29,43 +28,50 @@ def forecast_volume(fact: DataFrame, first_day: date, days: int = 28) -> DataFra
 
     Only earlier days are learnt from, and only categories that have any are forecast.
     """
-    day, start = F.col("spend_date"), F.lit(first_day)
-    past = F.when(day < start, F.col("actual_txns"))
-    surrounding_weeks = calendar_days(["category_code"], "spend_date", -14, 13)
-    series = _daily_counts(fact, first_day, days).withColumns(
-        {"past": past, "trend": F.when(day < start, F.avg(past).over(surrounding_weeks)), "pattern": F.lit(1.0)}
+    day = F.col("spend_date")
+    is_past = day < first_day
+    four_weeks_around = calendar_days(["category_code"], "spend_date", -14, 13)
+    series = (
+        _daily_counts(fact, first_day, first_day + timedelta(days - 1))
+        .withColumn("past", F.when(is_past, F.col("actual_txns")))
+        .withColumn("trend", F.when(is_past, F.avg("past").over(four_weeks_around)))
+        .withColumn("pattern", F.lit(1.0))
+        .transform(_refine_pattern, F.weekday(day))
+        .transform(_refine_pattern, "category_code", F.weekday(day))
+        .transform(_refine_pattern, "category_code", F.dayofmonth(day))
     )
-    for peers in ([F.weekday(day)], ["category_code", F.weekday(day)], ["category_code", F.dayofmonth(day)]):
-        series = series.withColumn("pattern", F.col("pattern") * _unexplained_factor(peers))
 
-    category = Window.partitionBy("category_code")
-    recency = F.when(day < start, F.pow(0.5, F.datediff(start, day) / LEVEL_HALF_LIFE_DAYS))
-    level = F.sum(recency * F.col("past")).over(category) / F.sum(recency * F.col("pattern")).over(category)
+    def recent(column: str) -> Column:
+        weight = F.pow(0.5, F.datediff(F.lit(first_day), day) / LEVEL_HALF_LIFE_DAYS)
+        weighted = F.when(is_past, weight * F.col(column))
+        return F.sum(weighted).over(Window.partitionBy("category_code"))
+
+    level = recent("past") / recent("pattern")
     forecast = (level * F.col("pattern")).alias("forecast_txns")
-    return series.select("category_code", day, "actual_txns", forecast).where(day >= start)
+    return series.select("category_code", day, "actual_txns", forecast).where(~is_past)
 
 
-def _unexplained_factor(peers: list[Column | str]) -> Column:
-    """How much busier past days like this one were than the trend and the pattern so far expect."""
-    alike = Window.partitionBy(*peers)
+def _refine_pattern(series: DataFrame, *alike_in: Column | str) -> DataFrame:
+    """Scale the pattern by how much busier such days were than trend and pattern expected."""
+    alike = Window.partitionBy(*alike_in)
     seen = F.zeroifnull(F.sum("past").over(alike))
     expected = F.zeroifnull(F.sum(F.col("trend") * F.col("pattern")).over(alike))
-    return (seen + PATTERN_SUPPORT) / (expected + PATTERN_SUPPORT)
+    factor = (seen + PATTERN_SUPPORT) / (expected + PATTERN_SUPPORT)
+    return series.withColumn("pattern", F.col("pattern") * factor)
 
 
-def _daily_counts(fact: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Successful rows per category on every day from its first to the end of the forecast."""
-    counts = (
+def _daily_counts(fact: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Successful rows on every day up to `last_day`, per category seen before `first_day`."""
+    counts = materialize(
         fact.where(succeeded())
         .groupBy("category_code", F.col("txn_date").alias("spend_date"))
         .agg(F.count("*").alias("actual_txns"))
-        .transform(materialize)
     )
-    since = F.greatest("first_seen", F.lit(first_day - timedelta(HISTORY_DAYS)))
+    every_day = F.explode(F.sequence("first_seen", F.lit(last_day)))
     calendar = (
-        counts.where(F.col("spend_date") < first_day)
-        .groupBy("category_code")
+        counts.groupBy("category_code")
         .agg(F.min("spend_date").alias("first_seen"))
-        .select("category_code", F.explode(F.sequence(since, F.lit(first_day + timedelta(days - 1)))).alias("spend_date"))
+        .where(F.col("first_seen") < first_day)
+        .select("category_code", every_day.alias("spend_date"))
     )
-    return null_safe_join(calendar, counts, ["category_code", "spend_date"], "left").fillna(0, ["actual_txns"])
+    return null_safe_join(calendar, counts, calendar.columns, "left").fillna(0, ["actual_txns"])

@@ -15,7 +15,9 @@ FIRST_SCORED_DAY = date(2024, 1, 1)
 FIRST_FORECAST_DAY = date(2024, 3, 4)
 
 
-def predict_failure(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def predict_failure(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """How likely each new payment is to fail."""
     past, new = _split(read_extract(spark, data_dir, "fact_history"), first_day)
     model_dir = scratch_path(spark, "failure-model")
@@ -23,7 +25,9 @@ def predict_failure(spark: SparkSession, data_dir: str, first_day: date = FIRST_
     return failure.predict(new, model_dir)
 
 
-def score_fraud(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def score_fraud(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """How much each new transaction deserves a fraud review."""
     fact, reviews = read_extracts(spark, data_dir, "fact_history", "txn_reviews")
     past, new = _split(materialize(fraud.examples(fact, reviews, first_day)), first_day)
@@ -32,7 +36,9 @@ def score_fraud(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCOR
     return fraud.predict(new, model_dir)
 
 
-def predict_category(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def predict_category(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """A known category for each new transaction."""
     fact, categories = read_extracts(spark, data_dir, "fact_history", "dim_category")
     past, new = _split(fact, first_day)
@@ -43,7 +49,8 @@ def predict_category(spark: SparkSession, data_dir: str, first_day: date = FIRST
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers by the categories they buy in."""
-    return segments.segment_customers(*read_extracts(spark, data_dir, "fact_history", "dim_category"))
+    fact, categories = read_extracts(spark, data_dir, "fact_history", "dim_category")
+    return segments.segment_customers(fact, categories)
 
 
 def forecast_daily_volume(

@@ -60,7 +60,9 @@ def status_counts(fact: DataFrame) -> DataFrame:
 
 def status_rates(fact: DataFrame) -> DataFrame:
     """One row with the numbers and percentages of failed and pending transactions."""
-    return alert_metrics(fact).select("total_txns", "failed", "pending", "failure_rate", "pending_rate")
+    return alert_metrics(fact).select(
+        "total_txns", "failed", "pending", "failure_rate", "pending_rate"
+    )
 
 
 def alert_large(fact: DataFrame, rules: AlertRules = STANDARD_RULES) -> DataFrame:
@@ -110,5 +112,9 @@ def top_large_transactions(fact: DataFrame, count: int = 10) -> DataFrame:
 
 def duplicate_sample(fact: DataFrame, count: int = 5) -> DataFrame:
     """The duplicate-flagged transactions with the lowest ids, so that the choice is repeatable."""
-    duplicates = filter_transactions(fact, duplicate=True)
-    return duplicates.select("txn_id", "customer_id", "amount_usd", "txn_date").orderBy("txn_id").limit(count)
+    return (
+        filter_transactions(fact, duplicate=True)
+        .select("txn_id", "customer_id", "amount_usd", "txn_date")
+        .orderBy("txn_id")
+        .limit(count)
+    )

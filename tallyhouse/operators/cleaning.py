@@ -19,7 +19,8 @@ def parse_amounts(staged: DataFrame) -> DataFrame:
     number = F.col("amount_number")
     return (
         staged.withColumn("amount_number", number_text(F.col("amount")))
-        .withColumns({"amount_value": number.cast("double"), "amount_original": written_amount(number)})
+        .withColumn("amount_value", number.cast("double"))
+        .withColumn("amount_original", written_amount(number))
         .drop("amount_number")
     )
 
@@ -52,15 +53,14 @@ def rejection_reason() -> Column:
 def reject_invalid(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid staged rows, and the others with their `reason`. Values stay as staged."""
     reason = rejection_reason()
-    return staged.where(reason.isNull()), staged.where(reason.isNotNull()).withColumn("reason", reason)
+    rejected = staged.where(reason.isNotNull()).withColumn("reason", reason)
+    return staged.where(reason.isNull()), rejected
 
 
 def convert_to_usd(rated: DataFrame) -> DataFrame:
     """Add `amount_usd`: `amount_value` times `rate_to_usd` in double precision, then in cents."""
-    return (
-        rated.withColumn("amount_usd", F.col("amount_value") * F.col("rate_to_usd"))
-        .withColumn("amount_usd", round_half_even(F.col("amount_usd")))
-    )
+    converted = rated.withColumn("amount_usd", F.col("amount_value") * F.col("rate_to_usd"))
+    return converted.withColumn("amount_usd", round_half_even(F.col("amount_usd")))
 
 
 def flag_large(rows: DataFrame, threshold: float = LARGE_THRESHOLD_USD) -> DataFrame:
@@ -77,6 +77,6 @@ def price_rows(staged: DataFrame, rates: DataFrame) -> DataFrame:
     priced = convert_to_usd(join_fx_rates(parse_dates(parse_amounts(staged)), rates))
     is_valid = F.col("amount_value").isNotNull() & F.col("txn_date").isNotNull()
     fits = F.col("amount_original").isNotNull() & F.col("amount_usd").isNotNull()
-    overflow = F.raise_error(F.format_string(f"staged row %d overflows {MONEY}: %s", "id", "amount"))
-    amount_usd = F.when(is_valid, F.when(fits, F.col("amount_usd")).otherwise(overflow))
-    return priced.withColumns({"is_valid": is_valid, "amount_usd": amount_usd})
+    complaint = F.format_string(f"staged row %d overflows {MONEY}: %s", "id", "amount")
+    checked = F.when(fits, F.col("amount_usd")).otherwise(F.raise_error(complaint))
+    return priced.withColumns({"is_valid": is_valid, "amount_usd": F.when(is_valid, checked)})

@@ -20,7 +20,9 @@ FLAG_COLUMNS = ("is_large_txn", "is_duplicate")
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the table's columns, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.types.items()))
+    return rows.selectExpr(
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.types.items())
+    )
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:

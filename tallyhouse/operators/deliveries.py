@@ -6,6 +6,7 @@ which record of a customer or currency wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -33,21 +34,25 @@ LOAD_ORDER = ("folder", "record_no")
 VERDICTS = ("missing_file", "missing_column", "too_long", "bad_rate", "ok")
 
 
-def judge_deliveries(required_files: DataFrame, files: DeliveredFiles) -> DataFrame:
-    """Each `folder` with its `verdict`. One fault refuses a delivery and spares the others."""
+def judge_deliveries(
+    required: DataFrame, files: DeliveredFiles, kinds: Sequence[FileSpec] = DELIVERY_FILES
+) -> DataFrame:
+    """Each `folder` with its `verdict`. One fault refuses a delivery and spares the others.
+
+    `required` lists each `folder` and `file_name` that is due, and whether it is `present`.
+    """
     findings = [
-        ("ok", required_files),
-        ("missing_file", required_files.where(~F.col("present"))),
-        ("missing_column", required_files.join(files.headers, FILE, "left_anti")),
-        *(finding for spec in DELIVERY_FILES for finding in _file_faults(files, spec)),
-        ("bad_rate", files.rows(RATES_FILE).where(number_text(F.col("rate_to_usd")).isNull())),
+        ("ok", required),
+        ("missing_file", required.where(~F.col("present"))),
+        ("missing_column", required.join(files.headers, FILE, "left_anti")),
+        *(finding for spec in kinds for finding in _file_faults(files, spec)),
     ]
-    return _first_verdict(findings)
-
-
-def judge_files(files: DeliveredFiles, spec: FileSpec) -> DataFrame:
-    """Like `judge_deliveries`, but on one kind of file alone."""
-    return _first_verdict([("ok", files.headers_of(spec)), *_file_faults(files, spec)])
+    ranked = (
+        rows.select("folder", F.lit(VERDICTS.index(verdict)).alias("rank"))
+        for verdict, rows in findings
+    )
+    first = F.get(F.lit(list(VERDICTS)), F.min("rank"))
+    return reduce(DataFrame.union, ranked).groupBy("folder").agg(first.alias("verdict"))
 
 
 def accepted_files(files: DeliveredFiles, verdicts: DataFrame) -> DeliveredFiles:
@@ -81,7 +86,8 @@ def type_violations(files: DeliveredFiles) -> DataFrame:
     """Count, per file and column, the values 'too_long' for it and the amounts that 'overflow'."""
 
     def finding(applies: Column, column: str, kind: str) -> Column:
-        return F.when(applies, F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("kind")))
+        labels = F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("kind"))
+        return F.when(applies, labels)
 
     def violations(spec: FileSpec, *further: Column) -> DataFrame:
         too_long = [
@@ -100,18 +106,11 @@ def type_violations(files: DeliveredFiles) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("n"))
 
 
-def _file_faults(files: DeliveredFiles, spec: FileSpec) -> list[tuple[str, DataFrame]]:
-    faults = [("missing_column", files.headers_of(spec).where(~F.col("has_columns")))]
+def _file_faults(files: DeliveredFiles, spec: FileSpec) -> Iterator[tuple[str, DataFrame]]:
+    """Each verdict that a kind of file can earn, with the headers or records that earn it."""
+    yield "missing_column", files.headers_of(spec).where(~F.col("has_columns"))
     if spec.widths:
         too_long = (exceeds_width(F.col(column), width) for column, width in spec.widths.items())
-        faults.append(("too_long", files.rows(spec).where(reduce(or_, too_long))))
-    return faults
-
-
-def _first_verdict(findings: list[tuple[str, DataFrame]]) -> DataFrame:
-    ranked = (
-        rows.select("folder", F.lit(VERDICTS.index(verdict)).alias("rank"))
-        for verdict, rows in findings
-    )
-    first = F.lit(list(VERDICTS))[F.min("rank")]
-    return reduce(DataFrame.union, ranked).groupBy("folder").agg(first.alias("verdict"))
+        yield "too_long", files.rows(spec).where(reduce(or_, too_long))
+    if spec == RATES_FILE:
+        yield "bad_rate", files.rows(spec).where(number_text(F.col("rate_to_usd")).isNull())

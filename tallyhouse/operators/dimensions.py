@@ -5,14 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.constraints import conform
 from tallyhouse.operators.merging import latest_per_key, next_id, upsert
-from tallyhouse.operators.ordering import with_place
+from tallyhouse.operators.ordering import (
+    RANGE,
+    in_ranges,
+    running_totals,
+    with_place,
+    with_previous,
+)
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_HISTORY, DIM_CATEGORY
+from tallyhouse.sources.scratch import materialize
 
 # The standard merchant categories: code, name and group.
 STANDARD_CATEGORIES = (
@@ -48,7 +55,9 @@ def seed_categories(
     return categories.unionByName(conform(added, DIM_CATEGORY))
 
 
-def join_categories(rows: DataFrame, categories: DataFrame, column: str = "category_name") -> DataFrame:
+def join_categories(
+    rows: DataFrame, categories: DataFrame, column: str = "category_name"
+) -> DataFrame:
     """Add a column of the category dimension; it is null for a null or unknown code."""
     described = rows.join(categories.select("category_code", column), "category_code", "left")
     return described.select(*rows.columns, column)
@@ -70,19 +79,22 @@ def upsert_customers(
 def customer_versions(feed: DataFrame) -> DataFrame:
     """Every version of every customer in the feed, with its period of validity.
 
-    Only a customer's last record of each load counts, so the windows see at most one row per
-    customer and load, however often a load repeats that customer.
+    Of a customer's records in one load only the last counts. Records are compared and numbered
+    in even ranges, so one id with a large share of the feed is spread over many tasks.
     """
-    attributes = F.struct(*CUSTOMER_ATTRIBUTES)
-    by_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    customer, block = ["customer_id"], F.col(RANGE)
     load = [null_as_empty("customer_id"), F.col("loaded_at").alias("valid_from")]
+    records = latest_per_key(feed, load, ["row_id"], CUSTOMER_ATTRIBUTES)
+    attributes, start = F.struct(*CUSTOMER_ATTRIBUTES), F.col("valid_from")
+    changes = materialize(
+        in_ranges(records, [*customer, start])
+        .transform(with_previous, customer, block, [start], attributes, "before")
+        .where(~attributes.eqNullSafe(F.col("before")))
+        .drop("before")
+    )
     versions = (
-        latest_per_key(feed, load, ["row_id"], CUSTOMER_ATTRIBUTES)
-        .withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_time)))
-        .where(~F.col("unchanged"))
-        .withColumns(
-            {"version_no": F.row_number().over(by_time), "valid_to": F.lead("valid_from").over(by_time)}
-        )
+        running_totals(changes, customer, block, [start], {"version_no": F.lit(1)})
+        .transform(with_previous, customer, -block, [start.desc()], start, "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
     )
     return conform(versions, CUSTOMER_HISTORY)

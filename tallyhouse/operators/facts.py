@@ -105,7 +105,12 @@ def finish_fact(merged: DataFrame, run_time: datetime) -> DataFrame:
 def load_counters() -> list[Column]:
     """Aggregates over one row per id, with `copies` and `valid_copies`: a load's statistics."""
     copies, valid = F.col("copies"), F.col("valid_copies")
-    counts = {"rows_read": copies, "loaded": valid, "duplicates": copies - 1, "errors": copies - valid}
+    counts = {
+        "rows_read": copies,
+        "loaded": valid,
+        "duplicates": copies - 1,
+        "errors": copies - valid,
+    }
     sums = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
     return [*sums, F.count(F.when(valid > 0, 1)).alias("fact_rows")]
 
@@ -119,7 +124,7 @@ def transform_counters(staged: DataFrame) -> DataFrame:
 
 
 def flag_duplicates(staged: DataFrame) -> DataFrame:
-    """Add each row's `occurrence` among the copies of its id, and `is_duplicate` from the second."""
+    """Add each row's `occurrence` among its id's copies, and `is_duplicate` from the second."""
     numbered = running_totals(
         staged.withColumn("copy_of", null_as_empty("txn_id")),
         keys=["copy_of"],

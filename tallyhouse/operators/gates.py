@@ -79,4 +79,7 @@ def monthly_control_totals(fact: DataFrame) -> DataFrame:
 
 
 def _flag_counts() -> list[Column]:
-    return [F.count_if("is_large_txn").alias("large"), F.count_if("is_duplicate").alias("duplicates")]
+    return [
+        F.count_if("is_large_txn").alias("large"),
+        F.count_if("is_duplicate").alias("duplicates"),
+    ]

@@ -47,7 +47,7 @@ class HotKeys:
         return cls(tuple(keys), tuple(hashes), salts)
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
-        """Add a `salt` that spreads a hot key's rows by the column `by`, the same on every retry."""
+        """Add a `salt` that spreads a hot key's rows by the column `by`, alike on every retry."""
         spread = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
         return rows.withColumn(SALT, F.when(self.contains(), spread).otherwise(0))
 
@@ -58,7 +58,8 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key. `how` is inner or a kind of left."""
-        return self.scatter(rows, by).join(self.replicate(lookup), [*self.keys, SALT], how).drop(SALT)
+        joined = self.scatter(rows, by).join(self.replicate(lookup), [*self.keys, SALT], how)
+        return joined.drop(SALT)
 
     def contains(self, *columns: str) -> Column:
         """Whether the columns, by default the key itself, hold a hot key."""

@@ -70,23 +70,27 @@ def daily_category_spend(fact: DataFrame, categories: DataFrame) -> DataFrame:
 def monthly_volume(fact: DataFrame) -> DataFrame:
     """The figures of the monthly mart; `avg_daily_txns` is whole transactions per active day.
 
-    Active days are collected as one bit per day of the month. A second distinct count would make
-    Spark expand every row threefold.
+    Days and customers are counted apart. With both distinct counts in one aggregate, Spark would
+    expand every row threefold; this way only distinct customers make a shuffle of any size.
     """
-    active_days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(txn_date))")))
-    per_active_day = F.call_function("div", F.count("*"), active_days)
-    return (
-        fact.where(succeeded())
-        .groupBy(*MONTH)
-        .agg(
-            F.count("*").alias("total_txns"),
-            money_sum().alias("total_amount_usd"),
-            per_active_day.cast(MONTHLY_MART.types["avg_daily_txns"]).alias("avg_daily_txns"),
-            F.count_distinct("customer_id").alias("total_customers"),
-            F.count_if(is_credit()).alias("credit_txns"),
-            F.count_if(is_debit()).alias("debit_txns"),
-        )
+    successful = fact.where(succeeded())
+    days = successful.groupBy(*MONTH, "txn_date").agg(
+        F.count("*").alias("total_txns"),
+        money_sum().alias("total_amount_usd"),
+        F.count_if(is_credit()).alias("credit_txns"),
+        F.count_if(is_debit()).alias("debit_txns"),
+    )
+    per_active_day = F.call_function("div", F.sum("total_txns"), F.count("*"))
+    months = days.groupBy(*MONTH).agg(
+        *spend_rolled_up(),
+        per_active_day.cast(MONTHLY_MART.types["avg_daily_txns"]).alias("avg_daily_txns"),
+        F.sum("credit_txns").alias("credit_txns"),
+        F.sum("debit_txns").alias("debit_txns"),
+    )
+    customers = successful.groupBy(*MONTH).agg(
+        F.count_distinct("customer_id").alias("total_customers")
     )
+    return months.join(customers, list(MONTH)).select(*MONTH, *MONTHLY_MEASURES)
 
 
 def as_mart_rows(figures: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Numbering, running totals and medians that never sort a whole group in one task.
+"""Numbering, running totals, neighbours and medians that never sort a whole group in one task.
 
 The common idea is to cut a group into blocks that follow each other in the sort order, work
-inside each block in parallel, and look across blocks only at their one-row totals.
+inside each block in parallel, and look across blocks only at their one-row summaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
@@ -16,37 +16,69 @@ from tallyhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+RANGE = "range"
+_BLOCK = "block"
+
+
+def so_far(keys: Order, *order: Column | str) -> WindowSpec:
+    """A key's rows up to and including the current one. For keys with few rows only."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `RANGE`, a block number that cuts the rows into even parts in the given order."""
+    # Range bounds come from a sample, so the blocks are written down before they are used twice.
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, measures: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Order,
+    measures: Mapping[str, Column],
 ) -> DataFrame:
     """Add each measure's running total per key, in the order of `block` and then `order`."""
-    cell = [*keys, "block"]
-    blocked = rows.withColumn("block", block)
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    cell = [*keys, _BLOCK]
+    blocked = rows.withColumn(_BLOCK, block)
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*cell)
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
         .select(*cell, *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in measures))
         .dropna(how="all", subset=[f"carried_{name}" for name in measures])
     )
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocked.withColumns({name: F.sum(value).over(so_far) for name, value in measures.items()})
+    in_block = {name: F.sum(value).over(so_far(cell, *order)) for name, value in measures.items()}
+    joined = null_safe_join(blocked.withColumns(in_block), carried, cell, "left")
     totals = [(F.col(name) + F.zeroifnull(f"carried_{name}")).alias(name) for name in measures]
-    return null_safe_join(local, carried, cell, "left").select(*rows.columns, *totals)
+    return joined.select(*rows.columns, *totals)
 
 
-def global_running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]) -> DataFrame:
-    """`running_totals` over a whole table, in any total order; Spark's sort picks the blocks."""
-    # Range bounds come from a sample, so the blocks are written down before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    return running_totals(ranged, [], F.col("range"), order, measures).drop("range")
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the `value` of the key's row before, in the order of `block` and then `order`."""
+    cell = [*keys, _BLOCK]
+    in_block = Window.partitionBy(*cell).orderBy(*order)
+    blocked = rows.withColumn(_BLOCK, block).withColumns(
+        {
+            name: F.lag(value).over(in_block),
+            "is_first": F.lag(F.lit(False), default=True).over(in_block),
+            "is_last": F.lead(F.lit(False), default=True).over(in_block),
+        }
+    )
+    from_block_before = F.lag(value).over(Window.partitionBy(*keys).orderBy(_BLOCK))
+    carried = blocked.where("is_last").select(*cell, from_block_before.alias("carried"))
+    previous = F.when(F.col("is_first"), F.col("carried")).otherwise(F.col(name))
+    return null_safe_join(blocked, carried, cell, "inner").select(
+        *rows.columns, previous.alias(name)
+    )
 
 
-def assign_ids(rows: DataFrame, order: Sequence[str], start: int = 1, name: str = "id") -> DataFrame:
-    """Number rows from `start` without gaps. Each value of the first column is one block."""
-    numbered = running_totals(rows, [], F.col(order[0]), order, {name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + (start - 1))
+def assign_ids(rows: DataFrame, order: Sequence[str], start: int = 1) -> DataFrame:
+    """Add `id`, from `start` without gaps. Each value of the first order column is one block."""
+    numbered = running_totals(rows, [], F.col(order[0]), order, {"id": F.lit(1)})
+    return numbered.withColumn("id", F.col("id") + (start - 1))
 
 
 def with_place(summary: DataFrame, *order: Column | str) -> DataFrame:
@@ -68,22 +100,20 @@ def lower_median(
     Counting rows per band of magnitude finds the band of the median; only that band is sorted.
     """
     banded = histogram.withColumn("band", magnitude_band(F.col(value)))
-    group = Window.partitionBy(*keys)
-    through_band = F.sum("rows").over(group.orderBy("band"))
+    before_band = F.sum("rows").over(so_far(keys, "band")) - F.col("rows")
     middle = F.floor((F.col("all_rows") + 1) / 2)
     middle_bands = (
         banded.groupBy(*keys, "band")
         .agg(F.sum(weight).alias("rows"))
-        .withColumn("all_rows", F.sum("rows").over(group))
+        .withColumn("all_rows", F.sum("rows").over(Window.partitionBy(*keys)))
         .where(F.col("all_rows") >= min_rows)
-        .withColumn("rank_in_band", middle - (through_band - F.col("rows")))
+        .withColumn("rank_in_band", middle - before_band)
         .where(F.col("rank_in_band").between(1, F.col("rows")))
         .select(*keys, "band", "rank_in_band")
     )
-    through_value = F.sum(weight).over(group.orderBy(value))
     return (
         banded.join(middle_bands, [*keys, "band"])
-        .withColumn("reached", through_value >= F.col("rank_in_band"))
+        .withColumn("reached", F.sum(weight).over(so_far(keys, value)) >= F.col("rank_in_band"))
         .where("reached")
         .groupBy(*keys)
         .agg(F.min(value).alias("median"))

@@ -43,8 +43,8 @@ def convert_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid staged row, repeats included, with its rate, its USD amount and its size class."""
     current = rates.current_rates(read_extract(spark, data_dir, "fx_rates"))
     priced = cleaning.price_rows(read_extract(spark, data_dir, "raw_transactions"), current)
-    return cleaning.flag_large(
-        priced.where("is_valid").select("id", "amount_original", "currency", "rate_to_usd", "amount_usd")
+    return cleaning.flag_large(priced.where("is_valid")).select(
+        "id", "amount_original", "currency", "rate_to_usd", "amount_usd", "is_large_txn"
     )
 
 
@@ -90,7 +90,8 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table of the extract."""
-    return gates.table_row_counts({name: read_extract(spark, data_dir, name) for name in EXTRACT_TABLES})
+    tables = {name: read_extract(spark, data_dir, name) for name in EXTRACT_TABLES}
+    return gates.table_row_counts(tables)
 
 
 def table_gates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -35,13 +35,11 @@ def join_rates_as_of(fact: DataFrame, rate_history: DataFrame) -> DataFrame:
     equi-join. A currency's final rate has no end and is joined on the currency alone.
     """
     load_day = F.col("loaded_at").cast("date").alias("rate_date")
-    closing = latest_per_key(rate_history, ["currency", load_day], ["loaded_at", "line_no"], ["rate_to_usd"])
-    periods = closing.select(
-        "currency",
-        "rate_date",
-        F.struct("rate_date", "rate_to_usd").alias("rate"),
-        F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date")).alias("until"),
+    closing = latest_per_key(
+        rate_history, ["currency", load_day], ["loaded_at", "line_no"], ["rate_to_usd"]
     )
+    until = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    periods = closing.withColumns({"rate": F.struct("rate_date", "rate_to_usd"), "until": until})
     each_day = F.explode(F.sequence("rate_date", F.date_sub("until", 1)))
     calendar = periods.select("currency", each_day.alias("txn_date"), "rate")
     final = periods.where(F.col("until").isNull()).select("currency", F.col("rate").alias("final"))

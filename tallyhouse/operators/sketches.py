@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketches are merged in two levels, so that no task has to take one from every input partition.
@@ -15,16 +15,14 @@ def most_frequent(rows: DataFrame, count: int, tracked: int) -> DataFrame:
     Entries are structs of `item` and `count`; null is an item too. A count is off by at most
     3.5 / `tracked` of all rows. There is no row if `rows` is empty.
     """
-    size = F.lit(tracked)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("total_rows"),
-        *(F.call_function("approx_top_k_accumulate", name, size).alias(name) for name in rows.columns),
-    )
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("total_rows").alias("total_rows"),
-        *(F.call_function("approx_top_k_combine", name, size).alias(name) for name in rows.columns),
-    )
-    return merged.select(
-        "total_rows",
-        *(F.call_function("approx_top_k_estimate", name, F.lit(count)).alias(name) for name in rows.columns),
+
+    def per_column(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, name, F.lit(size)).alias(name) for name in rows.columns]
+
+    return (
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("total_rows"), *per_column("approx_top_k_accumulate", tracked))
+        .groupBy(F.lit(True))
+        .agg(F.sum("total_rows").alias("total_rows"), *per_column("approx_top_k_combine", tracked))
+        .select("total_rows", *per_column("approx_top_k_estimate", count))
     )

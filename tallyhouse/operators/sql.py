@@ -58,7 +58,8 @@ FROM first_copy f JOIN last_copy l USING (txn_key)
 def mean_in_cents(column: str) -> str:
     """The exact mean of a money column, halves away from zero, in integer arithmetic."""
     cents = f"(sum({column}) * 100)::HUGEINT"
-    return f"(sign({cents}) * ((2 * abs({cents}) + count(*)) // (2 * count(*))) * 0.01)::DECIMAL(15, 2)"
+    magnitude = f"((2 * abs({cents}) + count(*)) // (2 * count(*)))"
+    return f"(sign({cents}) * {magnitude} * 0.01)::DECIMAL(15, 2)"
 
 
 def percent(part: str, whole: str) -> str:
@@ -198,7 +199,9 @@ SELECT status, count(*) AS n, {percent("n", "(SELECT count(*) FROM fact_history)
 FROM fact_history GROUP BY status
 """
 
-STATUS_RATES = f"SELECT total_txns, failed, pending, failure_rate, pending_rate FROM ({ALERT_METRICS})"
+STATUS_RATES = f"""
+SELECT total_txns, failed, pending, failure_rate, pending_rate FROM ({ALERT_METRICS})
+"""
 
 ALERT_LARGE = f"SELECT total_large, total_large > 50 AS alert FROM ({ALERT_METRICS})"
 

@@ -15,6 +15,7 @@ from tallyhouse.operators.alerts import (
     top_large_transactions,
 )
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +31,9 @@ class AlertReport:
 
 def run_alerts(fact: DataFrame, rules: AlertRules = STANDARD_RULES) -> AlertReport:
     """Log the summary and the evidence. An alert is a warning and never fails the job."""
-    spark = fact.sparkSession
     summary, largest, duplicates = side_by_side(
-        spark,
-        alert_summary(fact, rules).toArrow,
+        fact.sparkSession,
+        lambda: materialize(alert_summary(fact, rules)),
         top_large_transactions(fact).collect,
         duplicate_sample(fact).collect,
     )
@@ -41,7 +41,8 @@ def run_alerts(fact: DataFrame, rules: AlertRules = STANDARD_RULES) -> AlertRepo
         log.info("Large transaction %d: %s of customer %s, %s USD, %s, on %s", *row)
     for row in duplicates:
         log.info("Duplicate transaction %s of customer %s, %s USD, on %s", *row)
-    (outcome,) = summary.to_pylist()
-    level = logging.INFO if outcome["healthy"] else logging.WARNING
-    log.log(level, "Alert summary: %s", ", ".join(f"{name}={value}" for name, value in outcome.items()))
-    return AlertReport(spark.createDataFrame(summary), largest, duplicates)
+    *metrics, alerts, healthy = summary.first()
+    log.info("%d transactions: %d large, %s%% failed, %s%% pending, %d duplicates", *metrics)
+    if not healthy:
+        log.warning("Alerts: %s", alerts)
+    return AlertReport(summary, largest, duplicates)

@@ -28,7 +28,9 @@ TRANSFORM_SLOT = timedelta(hours=1)
 ANALYTICS_SLOT = timedelta(hours=2)
 
 
-def run_day(spark: SparkSession, landing_dir: str, output_dir: str, run_time: datetime) -> DataFrame:
+def run_day(
+    spark: SparkSession, landing_dir: str, output_dir: str, run_time: datetime
+) -> DataFrame:
     """Take the deliveries in `landing_dir` to tables and reports in `output_dir`.
 
     The first error or failed gate stops the run. Calling again with the same run time and files

@@ -34,7 +34,9 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.scan_table(schemas.DIM_CATEGORY)
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, run_time: datetime = INGEST_TIME) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, run_time: datetime = INGEST_TIME
+) -> DataFrame:
     """Merge the customer feed into the customer dimension."""
     warehouse = working_copy(spark, data_dir, "dim_customer")
     feed = read_extract(spark, data_dir, "customer_feed")
@@ -47,7 +49,9 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_copy(spark, data_dir).refresh_table(schemas.CUSTOMER_HISTORY, versions)
 
 
-def transform_job(spark: SparkSession, data_dir: str, run_time: datetime = TRANSFORM_TIME) -> DataFrame:
+def transform_job(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRANSFORM_TIME
+) -> DataFrame:
     """Rebuild the fact table from staging."""
     warehouse = working_copy(spark, data_dir, "raw_transactions")
     run_transform(warehouse, run_time, current_rates(read_extract(spark, data_dir, "fx_rates")))
@@ -70,7 +74,9 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("id", "txn_id", "txn_date", "amount", "reason")
 
 
-def analytics_job(spark: SparkSession, data_dir: str, run_time: datetime = ANALYTICS_TIME) -> DataFrame:
+def analytics_job(
+    spark: SparkSession, data_dir: str, run_time: datetime = ANALYTICS_TIME
+) -> DataFrame:
     """Rebuild both marts, export both reports, and return the category report."""
     warehouse = working_copy(spark, data_dir, "fact_history", "dim_category")
     analytics.run_analytics(warehouse, run_time)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from tallyhouse.operators.dimensions import seed_categories
 from tallyhouse.schemas import CORE_TABLES, DIM_CATEGORY
-from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -12,7 +11,4 @@ def run_setup(warehouse: Warehouse) -> None:
     """Create the layers, tables and standard categories that are absent. Stored rows stay."""
     for spec in CORE_TABLES:
         warehouse.table(spec).create()
-    categories = warehouse.table(DIM_CATEGORY)
-    seeding = Load("standard-categories")
-    if not categories.version().holds(seeding):
-        categories.replace(seed_categories(categories.read()), seeding)
+    warehouse.refresh_table(DIM_CATEGORY, seed_categories(warehouse.scan_table(DIM_CATEGORY)))

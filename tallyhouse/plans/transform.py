@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.cleaning import reject_invalid
@@ -19,18 +20,22 @@ from tallyhouse.operators.facts import (
     merge_duplicates,
     merge_into_fact,
 )
-from tallyhouse.operators.gates import currency_breakdown, enforce, gate_transform
+from tallyhouse.operators.gates import currency_breakdown, enforce, fact_profile, gate_transform
 from tallyhouse.schemas import (
     CURRENT_RATES,
     FACT_TRANSACTIONS,
     RAW_TRANSACTIONS,
     REJECTED_TRANSACTIONS,
 )
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# More than there are currencies; it only keeps a garbled column out of the log.
+REPORTED_CURRENCIES = 500
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -58,14 +63,13 @@ def run_transform(
     log.info("Transform counted %s", counters.get)
 
     fact = table.read()
-    currencies = currency_breakdown(fact).collect()
-    profile = {
-        "total": sum(row.n for row in currencies),
-        "large": sum(row.large for row in currencies),
-        "duplicates": sum(row.duplicates for row in currencies),
-    }
+    profile, currencies, _ = side_by_side(
+        warehouse.spark,
+        lambda: fact_profile(fact).first().asDict(),
+        lambda: currency_breakdown(fact).where(F.col("place") <= REPORTED_CURRENCIES).collect(),
+        lambda: enforce(gate_transform(fact)),
+    )
     log.info("Fact rows: %s; by currency: %s", profile, {row.currency: row.n for row in currencies})
-    enforce(gate_transform(fact))
     return TransformReport(counters.get, profile, currencies)
 
 

@@ -27,10 +27,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n"))
     )
-    even_if_empty = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
+    even_if_empty = rows.sparkSession.range(1).select(
+        F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("n")
+    )
     top = F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("rank"), value)))
     return (
-        counts.union(even_if_empty)
+        counts.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             rows_where(value.isNull()).alias("null_rows"),
@@ -55,9 +57,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     summary = most_frequent(rows.select(*columns), math.ceil(2 / cut), math.ceil(3.5 / tolerance))
     return (
         summary.unpivot("total_rows", list(columns), "column_name", "candidates")
-        .select("column_name", "total_rows", F.inline("candidates").alias("key_value", "approx_rows"))
+        .select("*", F.inline("candidates").alias("key_value", "approx_rows"))
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= cut * F.col("total_rows")))
-        .drop("total_rows")
+        .select("column_name", "key_value", "approx_rows")
     )
 
 
@@ -65,23 +67,27 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     """For each repeated id, how many variants its copies have and in which columns they differ."""
     compared = TRANSACTION_COLUMNS[1:]
 
-    def differs(column: str) -> Column:
+    def name_if_differing(column: str) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
-        return partly_null | (F.min(column) != F.max(column))
+        return F.when(partly_null | (F.min(column) != F.max(column)), F.lit(column))
 
     rows = staged.withColumn("txn_id", null_as_empty("txn_id"))
     repeated = rows.groupBy("txn_id").count().where(F.col("count") > 1).select("txn_id")
     variants = (
         salted_join(rows, repeated, ["txn_id"], "id", "left_semi")
         .groupBy("txn_id", *compared)
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
     )
     return variants.groupBy("txn_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),
         F.min("first_id").alias("first_id"),
         F.max("last_id").alias("last_id"),
-        F.concat_ws(",", *(F.when(differs(column), column) for column in compared)).alias("differing"),
+        F.concat_ws(",", *map(name_if_differing, compared)).alias("differing"),
     )
 
 
@@ -96,7 +102,8 @@ def arrival_lag(fact: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Data
     histogram = (
         fact.groupBy(*keys, lag)
         .agg(F.count("*").alias("n"))
-        .withColumns({"reached": F.sum("n").over(group.orderBy("lag")), "all": F.sum("n").over(group)})
+        .withColumn("reached", F.sum("n").over(group.orderBy("lag")))
+        .withColumn("all", F.sum("n").over(group))
     )
 
     def percentile(percent: int) -> Column:

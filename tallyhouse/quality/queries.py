@@ -19,13 +19,17 @@ def reconcile_staging_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored marts with each other and with the fact table, month by month."""
-    tables = read_extracts(spark, data_dir, "fact_history", "prior_daily_mart", "prior_monthly_mart")
+    tables = read_extracts(
+        spark, data_dir, "fact_history", "prior_daily_mart", "prior_monthly_mart"
+    )
     return reconciliation.marts_to_fact(*tables)
 
 
 def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reported days the late and corrected rows in staging would change, and by how much."""
-    fact, staged, rates = read_extracts(spark, data_dir, "fact_history", "raw_transactions", "fx_rates")
+    fact, staged, rates = read_extracts(
+        spark, data_dir, "fact_history", "raw_transactions", "fx_rates"
+    )
     return reconciliation.restated_days(fact, preview_fact(staged, current_rates(rates)))
 
 
@@ -69,4 +73,5 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 100 transactions per category and size class."""
     strata = ["category_code", "is_large_txn"]
     fact = read_extract(spark, data_dir, "fact_history")
-    return sampling.stratified_sample(fact.select("txn_id", *strata, "txn_date", "amount_usd"), strata, "txn_id")
+    rows = fact.select("txn_id", *strata, "txn_date", "amount_usd")
+    return sampling.stratified_sample(rows, strata, "txn_id")

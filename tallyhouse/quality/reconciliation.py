@@ -26,9 +26,13 @@ def staging_to_fact(staged: DataFrame, rates: DataFrame) -> DataFrame:
     last_copies = priced.groupBy(null_as_empty("txn_id")).agg(
         *(F.max_by(column, valid_id).alias(column) for column in ("load_date", "amount_usd"))
     )
-    kept = last_copies.groupBy("load_date").agg(F.count("*").alias("kept"), money_sum().alias("kept_usd"))
+    kept = last_copies.groupBy("load_date").agg(
+        F.count("*").alias("kept"), money_sum().alias("kept_usd")
+    )
     read = priced.groupBy("load_date").agg(
-        F.count("*").alias("rows_read"), F.count_if("is_valid").alias("valid"), money_sum().alias("valid_usd")
+        F.count("*").alias("rows_read"),
+        F.count_if("is_valid").alias("valid"),
+        money_sum().alias("valid_usd"),
     )
     return (
         read.join(kept, "load_date", "left")
@@ -54,7 +58,7 @@ def marts_to_fact(fact: DataFrame, daily_mart: DataFrame, monthly_mart: DataFram
         "monthly": monthly_mart.select(*MONTH, *figures),
     }
     return (
-        _side_by_side_totals(sources, MONTH)
+        _totals_per_source(sources, MONTH)
         .withColumn("marts_agree", _agree("daily", "monthly"))
         .withColumn("up_to_date", F.col("marts_agree") & _agree("daily", "fact"))
     )
@@ -70,17 +74,18 @@ def restated_days(fact: DataFrame, new_rows: DataFrame) -> DataFrame:
         for name, rows in (("old", fact), ("new", merged))
     }
     return (
-        _side_by_side_totals(sources, ("spend_date", "category_code"))
+        _totals_per_source(sources, ("spend_date", "category_code"))
         .where((F.col("spend_date") <= last_reported_day) & ~_agree("old", "new"))
         .select("spend_date", "category_code", "old_txns", "new_txns", "old_usd", "new_usd")
         .withColumn("change_usd", (F.col("new_usd") - F.col("old_usd")).cast(TOTAL))
     )
 
 
-def _side_by_side_totals(sources: dict[str, DataFrame], keys: tuple[str, ...]) -> DataFrame:
+def _totals_per_source(sources: dict[str, DataFrame], keys: tuple[str, ...]) -> DataFrame:
     """Per key, `<source>_txns` and `<source>_usd`. Sources hold the keys, a count and an amount."""
     labelled = (
-        rows.toDF(*keys, "txns", "usd").withColumn("source", F.lit(name)) for name, rows in sources.items()
+        rows.toDF(*keys, "txns", "usd").withColumn("source", F.lit(name))
+        for name, rows in sources.items()
     )
     totals = []
     for name in sources:
@@ -91,4 +96,5 @@ def _side_by_side_totals(sources: dict[str, DataFrame], keys: tuple[str, ...]) -
 
 
 def _agree(one: str, other: str) -> Column:
-    return (F.col(f"{one}_txns") == F.col(f"{other}_txns")) & (F.col(f"{one}_usd") == F.col(f"{other}_usd"))
+    same_count = F.col(f"{one}_txns") == F.col(f"{other}_txns")
+    return same_count & (F.col(f"{one}_usd") == F.col(f"{other}_usd"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.sources.scratch import materialize
 
 
 def stratified_sample(
@@ -15,12 +16,22 @@ def stratified_sample(
 ) -> DataFrame:
     """`size` rows of each stratum, or all of a smaller one, with `stratum_rows` and `weight`.
 
-    Rows are drawn by a hash of their unique `key`, so all have the same chance and a table always
-    gives the same sample; another `seed` gives another. Spark applies the rank limit before the
-    shuffle, so each task passes on only its own best rows of a stratum.
+    Each row's ticket is a hash of its unique `key`, and the lowest tickets win. So all rows have
+    the same chance and a table always gives the same sample; another `seed` gives another.
     """
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), key), key)
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return null_safe_join(drawn.drop("draw"), sizes, strata, "inner").withColumn("weight", weight)
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    stratum_rows = F.col("stratum_rows")
+    ticket = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
+
+    # Only the tickets that can win are sorted, about this many of a stratum of any size. The
+    # chance that fewer than `size` pass is below e^-100.
+    shortlist = 4 * size + 100
+    draw = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, key))
+    return (
+        null_safe_join(rows, sizes, strata, "inner")
+        .where(ticket * stratum_rows <= shortlist)
+        .withColumn("draw", draw)
+        .where(F.col("draw") <= size)
+        .drop("draw")
+        .withColumn("weight", stratum_rows / F.least(stratum_rows, F.lit(size)))
+    )

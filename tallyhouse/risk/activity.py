@@ -71,5 +71,13 @@ def reactivated_accounts(fact: DataFrame, min_gap_days: int = 90) -> DataFrame:
         .withColumn("previous_date", previous_date)
         .withColumn("gap_days", F.datediff("txn_date", "previous_date"))
         .where(F.col("gap_days") >= min_gap_days)
-        .select("account_id", "txn_date", "previous_date", "gap_days", "txns", "total_amount_usd", "any_large")
+        .select(
+            "account_id",
+            "txn_date",
+            "previous_date",
+            "gap_days",
+            "txns",
+            "total_amount_usd",
+            "any_large",
+        )
     )

@@ -1,4 +1,4 @@
-"""How confirmed fraud reaches other customers and merchants through shared accounts and custom."""
+"""How confirmed fraud reaches other customers and merchants through what they share."""
 
 from __future__ import annotations
 
@@ -35,11 +35,12 @@ def exposure_hops(fact: DataFrame, reviews: DataFrame) -> DataFrame:
     The search spreads from all sources at once until it finds nobody new. It goes from customers
     to accounts and back, so an account with many users never turns into pairs of them.
     """
-    sources = confirmed_fraud(fact.where(filled("customer_id")), reviews).select("customer_id").distinct()
+    frauds = confirmed_fraud(fact.where(filled("customer_id")), reviews)
+    sources = frauds.select("customer_id", F.col("customer_id").alias("nearest_source")).distinct()
     links = Links(_shared_account_links(fact))
     nearest = F.min("nearest_source").alias("nearest_source")
 
-    frontier, found = materialize_counted(sources.withColumn("nearest_source", F.col("customer_id")))
+    frontier, found = materialize_counted(sources)
     levels = [frontier]
     while found:
         reached = links.send(links.send(frontier, "customer_id", nearest), "account_id", nearest)
@@ -57,13 +58,16 @@ def exposure_hops(fact: DataFrame, reviews: DataFrame) -> DataFrame:
 def merchant_risk(
     fact: DataFrame, reviews: DataFrame, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
-    """Personalised PageRank over merchants and their customers, seeded by confirmed fraud."""
+    """Personalised PageRank over merchants and their customers, seeded by confirmed fraud.
+
+    In each step merchants share their score out among their customers, who share what they got
+    among their merchants. As every merchant sends, a customer passes on the mean of the shares.
+    """
     visits = fact.where(filled("customer_id", "merchant_name"))
     links = Links(materialize(visits.select("customer_id", "merchant_name").distinct()))
-    frauds = confirmed_fraud(visits, reviews).groupBy("merchant_name").agg(F.count("*").alias("frauds"))
+    frauds = _rows_per_merchant(confirmed_fraud(visits, reviews), "frauds")
     merchants = materialize(
-        links.pairs.groupBy("merchant_name")
-        .agg(F.count("*").alias("customers"))
+        _rows_per_merchant(links.pairs, "customers")
         .join(frauds, "merchant_name", "left")
         .fillna(0, ["frauds"])
     )
@@ -77,10 +81,14 @@ def merchant_risk(
         passed_on = links.send(shares, "merchant_name", F.avg("share").alias("share"))
         received = links.send(passed_on, "customer_id", F.sum("share").alias("received"))
         risk = restart * seed + (1 - restart) * F.col("received")
-        scores = merchants.join(received, "merchant_name").select(*merchants.columns, risk.alias("risk"))
+        scores = merchants.join(received, "merchant_name").withColumn("risk", risk).drop("received")
     return scores
 
 
+def _rows_per_merchant(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("merchant_name").agg(F.count("*").alias(name))
+
+
 def _shared_account_links(fact: DataFrame) -> DataFrame:
     columns = ("customer_id", "account_id")
     links = materialize(fact.where(filled(*columns)).select(*columns).distinct())

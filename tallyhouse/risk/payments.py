@@ -16,7 +16,8 @@ PAYMENT_DAY = (*PAYMENT, "txn_date")
 
 def double_charges(fact: DataFrame) -> DataFrame:
     """Debits that repeat an earlier one of the same day in everything but the transaction id."""
-    debits = fact.where(succeeded() & is_debit() & (F.col("amount_original") > 0) & filled(*_PARTIES))
+    is_charge = succeeded() & is_debit() & (F.col("amount_original") > 0)
+    debits = fact.where(is_charge & filled(*_PARTIES))
     first_booked = F.min(F.struct("created_at", "txn_id"))
     repeated = (
         debits.groupBy(*PAYMENT_DAY)
@@ -40,7 +41,9 @@ def retries(fact: DataFrame, within_days: int = 7) -> DataFrame:
     )
     wait = F.datediff("match.txn_date", "txn_date")
     retried_days = (
-        as_of_join(failures.select(*PAYMENT_DAY).distinct(), successes, PAYMENT, "txn_date", forward=True)
+        failures.select(*PAYMENT_DAY)
+        .distinct()
+        .transform(as_of_join, successes, PAYMENT, "txn_date", forward=True)
         .where(wait <= within_days)
         .select(*PAYMENT_DAY, "match.retry_txn_id", wait.alias("days_to_retry"))
     )

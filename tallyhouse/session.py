@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def open_session(name: str) -> SparkSession:
     """A session for the command line. Master and sizes are left to `spark-submit`."""
@@ -17,7 +19,7 @@ def open_session(name: str) -> SparkSession:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can keep busy: its partitions, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

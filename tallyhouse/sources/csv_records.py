@@ -107,12 +107,12 @@ def _place_splits(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy(*_SPLIT).agg(
         F.max_by(_ends_in_quotes(outside), "position").alias("opens"),
         F.max_by(_ends_in_quotes(inside), "position").alias("stays"),
-        F.count_if(_begins_record(outside)).alias("records_from_outside"),
-        F.count_if(_begins_record(inside)).alias("records_from_inside"),
+        F.count_if(_begins_record(outside)).alias("if_outside"),
+        F.count_if(_begins_record(inside)).alias("if_inside"),
     )
     in_file = Window.partitionBy("path").orderBy("split_start")
     in_quotes = _begins_in_quotes(outside)
-    records = F.when(in_quotes, F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+    records = F.when(in_quotes, F.col("if_inside")).otherwise(F.col("if_outside"))
     through_here = F.sum(records).over(in_file.rowsBetween(Window.unboundedPreceding, 0))
     return _trace_quotes(splits, in_file).select(
         *_SPLIT,

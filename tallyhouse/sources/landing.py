@@ -34,10 +34,7 @@ class DeliveredFiles:
         # In a URI a plus sign is itself, but `url_decode` would take it for a space.
         name = F.url_decode(F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B")))
         parsed = read_records(spark, patterns).select(
-            F.substring_index(name, "/", 1).alias("folder"),
-            F.substring_index(name, "/", -1).alias("file_name"),
-            "record_no",
-            split_fields(F.col("record")).alias("fields"),
+            *_file_key(name), "record_no", split_fields(F.col("record")).alias("fields")
         )
         records = materialize(parsed, partition_by="file_name")
         is_header = F.col("record_no") == 0
@@ -87,16 +84,13 @@ class Landing:
 
     def required_files(self) -> DataFrame:
         """One row per delivery and file it must hold: `folder`, `file_name` and `present`."""
-        folders = [path.rsplit("/", 1)[1] for path in self._files.find_folders(self.path, "*")]
-        paths = self._files.find_files(self.path, _pattern(DELIVERY_FILES))
-        found = {tuple(path.split("/")[-2:]) for path in paths}
-        listing = [
-            {"folder": folder, "file_name": spec.name, "present": (folder, spec.name) in found}
-            for folder in folders
-            for spec in DELIVERY_FILES
-        ]
-        schema = pa.schema({"folder": pa.string(), "file_name": pa.string(), "present": pa.bool_()})
-        return self.spark.createDataFrame(pa.Table.from_pylist(listing, schema))
+        folders = self._listing(self._files.find_folders(self.path, "*"))
+        due = folders.select(
+            F.substring_index("path", "/", -1).alias("folder"),
+            F.explode(F.lit([spec.name for spec in DELIVERY_FILES])).alias("file_name"),
+        )
+        found = self._listing(self._files.find_files(self.path, _pattern(DELIVERY_FILES)))
+        return due.join(present_files(found), FILE, "left").fillna(False)
 
     def missing_inputs(self) -> DataFrame:
         """Every `folder` and `file_name` that a delivery should hold and does not."""
@@ -122,6 +116,19 @@ class Landing:
         listing = self._files.describe_files(self.path, _pattern(DELIVERY_FILES))
         return hashlib.sha256(repr(listing).encode()).hexdigest()
 
+    def _listing(self, paths: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def present_files(listing: DataFrame) -> DataFrame:
+    """Files listed by `path` as `folder`, `file_name` and `present`."""
+    return listing.select(*_file_key(F.col("path")), F.lit(True).alias("present"))
+
+
+def _file_key(path: Column) -> list[Column]:
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return [folder.alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
+
 
 def _pattern(specs: Sequence[FileSpec]) -> str:
     return "*/{" + ",".join(spec.name for spec in specs) + "}"

@@ -20,7 +20,6 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import conform, enforce_keys
 from tallyhouse.operators.joins import null_safe_join

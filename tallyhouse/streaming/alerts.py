@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +12,19 @@ from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.alerts import STANDARD_RULES, AlertRules
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.facts import filter_transactions
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import HotKeys, salted_join
 from tallyhouse.schemas import MONEY, PERCENT, TableSpec
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import feed_table
+from tallyhouse.streaming.batches import feed_summary, feed_table
 
 ID_SIGHTINGS = TableSpec(
-    "staging", "id_sightings", {"txn_id": "string", "loaded_at": "timestamp_ntz", "copies": "bigint"}
+    "staging", "id_sightings", {
+        "txn_id": "string",
+        "loaded_at": "timestamp_ntz",
+        "copies": "bigint",
+    }
 )
 DUPLICATE_ALERTS = TableSpec(
     "mart",
@@ -60,7 +64,9 @@ LARGE_NOTICES = TableSpec(
 )
 
 
-def watch_duplicates(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_duplicates(
+    staged: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep a row in `DUPLICATE_ALERTS` for each id seen twice, however far apart.
 
     Every id ever seen must be remembered, which is too much for executor state. Sightings are
@@ -69,9 +75,10 @@ def watch_duplicates(staged: DataFrame, warehouse: Warehouse, every: str | None
     sightings, alerts = warehouse.table(ID_SIGHTINGS), warehouse.table(DUPLICATE_ALERTS)
 
     def store(batch: DataFrame, load: Load) -> None:
-        sightings.append(batch.groupBy("txn_id", "loaded_at").agg(F.count("*").alias("copies")), load)
-        history = sightings.read().join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
-        alerts.upsert(materialize(_repeated_ids(history)), ["txn_id"], load)
+        seen = batch.groupBy("txn_id", "loaded_at").agg(F.count("*").alias("copies"))
+        sightings.append(seen, load)
+        current = _duplicate_alerts(sightings.read(), batch.select("txn_id").distinct())
+        alerts.upsert(materialize(current), ["txn_id"], load)
 
     return feed_table(staged.select(null_as_empty("txn_id"), "loaded_at"), alerts, store, every)
 
@@ -98,7 +105,7 @@ def watch_failure_rates(
     def store(changed: DataFrame, load: Load) -> None:
         windows.upsert(changed, ["window_start", "channel"], load)
 
-    return feed_table(rates, windows, store, every, output_mode="update")
+    return feed_summary(rates, windows, store, every)
 
 
 def notify_large_transactions(
@@ -122,17 +129,24 @@ def notify_large_transactions(
     return feed_table(large, notices, store, every)
 
 
-def _repeated_ids(sightings: DataFrame) -> DataFrame:
-    """Sightings hold a row per id and load time, which bounds the window of even a hot id."""
-    seen_so_far = F.sum("copies").over(Window.partitionBy("txn_id").orderBy("loaded_at"))
-    return (
-        sightings.withColumn("is_repeat", seen_so_far > 1)
+def _duplicate_alerts(sightings: DataFrame, ids: DataFrame) -> DataFrame:
+    """The alerts for those of `ids` that repeat, by aggregates that shrink a hot id early."""
+    hot_ids = HotKeys.find(sightings, ["txn_id"])
+    repeated = materialize(
+        hot_ids.join(sightings, ids, "loaded_at", "left_semi")
         .groupBy("txn_id")
+        .agg(F.sum("copies").alias("all_copies"), F.min("loaded_at").alias("first_seen"))
+        .where(F.col("all_copies") > 1)
+    )
+    is_first = F.col("loaded_at") == F.col("first_seen")
+    twice_at_first = F.sum(F.when(is_first, F.col("copies"))) > 1
+    next_time = F.min(F.when(~is_first, F.col("loaded_at")))
+    return (
+        hot_ids.join(sightings, repeated, "loaded_at")
+        .groupBy("txn_id", "first_seen")
         .agg(
             F.sum("copies").alias("copies"),
-            F.min("loaded_at").alias("first_seen"),
-            F.min(F.when(F.col("is_repeat"), F.col("loaded_at"))).alias("alerted_at"),
+            F.when(twice_at_first, F.col("first_seen")).otherwise(next_time).alias("alerted_at"),
             F.max("loaded_at").alias("last_seen"),
         )
-        .where(F.col("copies") > 1)
     )

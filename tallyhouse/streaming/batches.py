@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import TableSpec
+from tallyhouse.session import SHUFFLE_PARTITIONS
 from tallyhouse.sources.files import escape_glob
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Load, Table
 
 FILES_PER_BATCH = 1000
 
+# Every state store writes files in every batch, so a small state is best kept in few of them.
+MAX_STATE_STORES = 32
+
+Store = Callable[[DataFrame, Load], None]
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
@@ -24,11 +30,7 @@ def watch_parquet(
 
 
 def feed_table(
-    stream: DataFrame,
-    table: Table,
-    store: Callable[[DataFrame, Load], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, table: Table, store: Store, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start calling `store(batch, load)` for each batch. Progress is saved beside `table`.
 
@@ -40,9 +42,7 @@ def feed_table(
     def store_batch(batch: DataFrame, number: int) -> None:
         stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(table.spark):
-            # An aggregate must be computed just once to save its state, even in a skipped batch.
-            rows = materialize(batch) if output_mode == "update" else batch
-            store(rows, Load(f"stream-{stream_id}", number))
+            store(batch, Load(f"stream-{stream_id}", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -51,3 +51,23 @@ def feed_table(
         .trigger(**trigger)
         .start(checkpointLocation=f"{table.path}/_stream")
     )
+
+
+def feed_summary(
+    totals: DataFrame, table: Table, store: Store, every: str | None
+) -> StreamingQuery:
+    """`feed_table` for a running aggregate with few groups; a batch is the groups that changed."""
+
+    def store_changes(changed: DataFrame, load: Load) -> None:
+        # Computing a batch saves its state, which must happen once even if the table skips it.
+        store(materialize(changed), load)
+
+    # A stream takes its number of state stores from this setting when it first starts.
+    spark = totals.sparkSession
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    stores = min(spark.sparkContext.defaultParallelism, MAX_STATE_STORES)
+    spark.conf.set(SHUFFLE_PARTITIONS, stores)
+    try:
+        return feed_table(totals, table, store_changes, every, output_mode="update")
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -33,7 +33,9 @@ def upsert_facts(
     return feed_table(staged, warehouse.table(LIVE_FACT), store, every)
 
 
-def apply_staged_batch(batch: DataFrame, rates: DataFrame, warehouse: Warehouse, load: Load) -> None:
+def apply_staged_batch(
+    batch: DataFrame, rates: DataFrame, warehouse: Warehouse, load: Load
+) -> None:
     """Merge staged rows into the live fact table, rewriting only files that hold their ids."""
 
     def add_copies(stored: DataFrame) -> DataFrame:

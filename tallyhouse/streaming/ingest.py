@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.text import null_as_empty
-from tallyhouse.operators.deliveries import accepted_files, judge_files
+from tallyhouse.operators.deliveries import accepted_files, judge_deliveries
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
     DIM_CUSTOMER,
@@ -19,7 +19,7 @@ from tallyhouse.schemas import (
     TableSpec,
 )
 from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.landing import DeliveredFiles, Landing
+from tallyhouse.sources.landing import DeliveredFiles, Landing, present_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
@@ -51,16 +51,18 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append each transaction file to `ARRIVED_TRANSACTIONS`, or list it in `REFUSED_FILES`.
 
-    The stream carries only the names of new files. Their contents are read as in the daily
-    ingest, so a big file is split over many tasks. Files must appear whole, by a rename.
+    The stream carries only the names of new files, at most `files_per_batch` at a time. Their
+    contents are read as in the daily ingest, so a big file is split over many tasks. Files must
+    appear whole, by a rename; Spark does not see those of zero bytes.
     """
     arrived, refused = warehouse.table(ARRIVED_TRANSACTIONS), warehouse.table(REFUSED_FILES)
 
     def store(names: DataFrame, load: Load) -> None:
         if arrived.version().holds(load):
             return
-        files = DeliveredFiles.read(warehouse.spark, [escape_glob(path) for (path,) in names.collect()])
-        verdicts = materialize(judge_files(files, TRANSACTIONS_FILE))
+        paths = [escape_glob(path) for (path,) in names.collect()]
+        files = DeliveredFiles.read(warehouse.spark, paths)
+        verdicts = materialize(judge_deliveries(present_files(names), files, [TRANSACTIONS_FILE]))
         refusals = verdicts.where(F.col("verdict") != "ok")
         if reasons := dict(refusals.collect()):
             log.warning("Refused %s of %s", TRANSACTIONS_FILE.name, reasons)
@@ -76,7 +78,9 @@ def ingest_files(
     return feed_table(new_files.select("path"), arrived, store, every)
 
 
-def upsert_customers(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def upsert_customers(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the customer dimension current. A record never overwrites one with a higher `row_id`."""
     table = warehouse.table(TRACKED_CUSTOMERS)
     records = feed.select(

@@ -12,10 +12,12 @@ from tallyhouse.operators.marts import MONTH, daily_totals, monthly_volume
 from tallyhouse.schemas import DAILY_MART, MONTHLY_MART, TableSpec
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import feed_table
+from tallyhouse.streaming.batches import feed_summary, feed_table
 from tallyhouse.streaming.facts import LIVE_FACT, apply_staged_batch, read_live_fact
 
-LIVE_DAILY_MART = TableSpec("mart", "live_daily_spend", DAILY_MART.types_without("id", "updated_at"))
+LIVE_DAILY_MART = TableSpec(
+    "mart", "live_daily_spend", DAILY_MART.types_without("id", "updated_at")
+)
 LIVE_MONTHLY_MART = TableSpec(
     "mart", "live_monthly_volume", MONTHLY_MART.types_without("id", "updated_at")
 )
@@ -30,7 +32,7 @@ def follow_daily_spend(
     def store(changed: DataFrame, load: Load) -> None:
         mart.upsert(join_categories(changed, categories), DAILY_MART.unique_key, load)
 
-    return feed_table(daily_totals(fact), mart, store, every, output_mode="update")
+    return feed_summary(daily_totals(fact), mart, store, every)
 
 
 def follow_monthly_volume(

@@ -45,7 +45,8 @@ def match_reviews(
     appended to tables, and the rows of every transaction that a batch touches are replaced. An
     unreviewed transaction thus shows at once, and its null row goes when a review comes.
     """
-    seen_large, seen_reviews, matches = map(warehouse.table, (SEEN_LARGE, SEEN_REVIEWS, REVIEW_MATCHES))
+    seen_large, seen_reviews = warehouse.table(SEEN_LARGE), warehouse.table(SEEN_REVIEWS)
+    matches = warehouse.table(REVIEW_MATCHES)
     arrivals = (
         fact.where("is_large_txn")
         .select(*SEEN_LARGE.columns)

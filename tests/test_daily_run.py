@@ -115,7 +115,14 @@ def test_transform_report_and_quarantine(loaded):
     counters = {"rows_read": 15, "loaded": 12, "duplicates": 3, "errors": 3, "fact_rows": 11}
     assert outcome.counters == counters
     assert outcome.profile == {"total": 11, "large": 3, "duplicates": 2}
-    assert [row.currency for row in outcome.currencies] == ["USD", "GBP", "AED", "EUR", "INR", "JPY"]
+    assert [row.currency for row in outcome.currencies] == [
+        "USD",
+        "GBP",
+        "AED",
+        "EUR",
+        "INR",
+        "JPY",
+    ]
     assert as_text(run_quarantine(loaded), "id", "merchant_name", "reason") == [
         (9, "Cafe", "bad_amount"),
         (12, "Wire", "bad_date"),
@@ -148,7 +155,10 @@ def test_a_restart_goes_on_after_the_last_finished_job(
         with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
             patch.setattr(daily, job, power_cut)
             daily.run_day(spark, landing_dir, warehouse.root, RUN_TIME)
-    finished = [warehouse.table(schemas.RAW_TRANSACTIONS), warehouse.table(schemas.FACT_TRANSACTIONS)]
+    finished = [
+        warehouse.table(schemas.RAW_TRANSACTIONS),
+        warehouse.table(schemas.FACT_TRANSACTIONS),
+    ]
     versions = [table.version() for table in finished]
 
     daily.run_day(spark, landing_dir, warehouse.root, RUN_TIME)
@@ -213,3 +223,12 @@ def test_each_job_starts_alone_from_the_command_line(loaded, warehouse, landing_
     assert "Duplicates found: 2" in printed
     assert "9299.70" in printed
     assert contents(warehouse) == contents(loaded)
+
+
+def test_a_query_runs_from_the_command_line(spark, awkward_extract, tmp_path):
+    output = str(tmp_path / "top")
+    arguments = ["--extract", awkward_extract, "--output", output]
+    assert cli.main(["query", "operators.top_categories", *arguments]) == 0
+    assert spark.read.parquet(output).count() == 3
+    with pytest.raises(SystemExit):
+        cli.main(["query", "operators.nothing", *arguments])

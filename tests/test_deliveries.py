@@ -49,7 +49,9 @@ def test_missing_inputs_need_the_exact_name(landing, tmp_path):
 
 def test_columns_bind_by_each_files_own_header(landing, tmp_path):
     header = "extra,account_type,country,city,phone,email,full_name,customer_id"
-    deliver(tmp_path, "a", customers=[header, 'x,,,,,," Q, ""R"" ",C9,surplus', "", "x,gold", header])
+    deliver(
+        tmp_path, "a", customers=[header, 'x,,,,,," Q, ""R"" ",C9,surplus', "", "x,gold", header]
+    )
     deliver(tmp_path, "b", customers=["customer_id,full_name", "C2,Lacks Columns"])
     rows = landing.scan_customers_csv()
     assert as_text(rows, "folder", "record_no", "customer_id", "full_name", "account_type") == [
@@ -70,8 +72,18 @@ def test_load_order_is_by_folder_then_record(landing, tmp_path):
     def records(*ids):
         return [TRANSACTION_HEADER, *ids]
 
-    deliver(tmp_path, "b", transactions=records("b1", "b2"), fx_rates=["rate_to_usd,currency", "2,EUR", " 3e0 ,EUR"])
-    deliver(tmp_path, "B", transactions=records("B1"), fx_rates=["currency,rate_to_usd", "EUR,1", "eur,4", ",5"])
+    deliver(
+        tmp_path,
+        "b",
+        transactions=records("b1", "b2"),
+        fx_rates=["rate_to_usd,currency", "2,EUR", " 3e0 ,EUR"],
+    )
+    deliver(
+        tmp_path,
+        "B",
+        transactions=records("B1"),
+        fx_rates=["currency,rate_to_usd", "EUR,1", "eur,4", ",5"],
+    )
     deliver(tmp_path, "a", transactions=records("refused"), customers=None)
     deliver(tmp_path, "ab", transactions=records())
 

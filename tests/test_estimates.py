@@ -31,11 +31,15 @@ def exact(data_dir, statement):
     ("query", "statement", "exact_columns"),
     [
         pytest.param(insights.approx_active_customers, sql.EXACT_ACTIVE_CUSTOMERS, 5, id="active"),
-        pytest.param(insights.approx_rolling_customers, sql.EXACT_ROLLING_CUSTOMERS, 2, id="rolling"),
+        pytest.param(
+            insights.approx_rolling_customers, sql.EXACT_ROLLING_CUSTOMERS, 2, id="rolling"
+        ),
     ],
 )
 def test_distinct_customers(spark, data_dir, query, statement, exact_columns):
-    estimates = {row[:exact_columns]: row[exact_columns:] for row in query(spark, data_dir).collect()}
+    estimates = {
+        row[:exact_columns]: row[exact_columns:] for row in query(spark, data_dir).collect()
+    }
     truths = {row[:exact_columns]: row[exact_columns:] for row in exact(data_dir, statement)}
     assert estimates.keys() == truths.keys()
     for key, truth in truths.items():
@@ -69,7 +73,9 @@ def test_percentiles(spark, data_dir):
 
 
 def test_frequent_keys(spark, data_dir):
-    found = {(name, key): n for name, key, n in quality.frequent_staging_keys(spark, data_dir).collect()}
+    found = {
+        (name, key): n for name, key, n in quality.frequent_staging_keys(spark, data_dir).collect()
+    }
     columns = ("customer_id", "account_id", "merchant_name")
     rows = exact(data_dir, f"SELECT {', '.join(columns)} FROM raw_transactions")
     counts = Counter(cell for row in rows for cell in zip(columns, row) if cell[1] is not None)
@@ -81,7 +87,8 @@ def test_frequent_keys(spark, data_dir):
 
 def test_frequent_values_at_the_limit_among_a_million_others(spark):
     row = F.col("id")
-    value = F.when(row % 100 == 0, "just enough").when(row % 112 == 1, "too rare").otherwise(row.cast("string"))
+    common = F.when(row % 100 == 0, "just enough").when(row % 112 == 1, "too rare")
+    value = common.otherwise(row.cast("string"))
     found = frequent_values(spark.range(1_000_000).select(value.alias("key")), ["key"]).collect()
     assert [row.key_value for row in found] == ["just enough"]
     assert found[0].approx_rows == pytest.approx(10_000, abs=500)
@@ -89,7 +96,10 @@ def test_frequent_values_at_the_limit_among_a_million_others(spark):
 
 def test_audit_sample_fills_every_stratum(spark, data_dir):
     sample = quality.audit_sample(spark, data_dir).collect()
-    rows = exact(data_dir, "SELECT txn_id, category_code, is_large_txn, txn_date, amount_usd FROM fact_history")
+    rows = exact(
+        data_dir,
+        "SELECT txn_id, category_code, is_large_txn, txn_date, amount_usd FROM fact_history",
+    )
     sizes = Counter(row[1:3] for row in rows)
     assert len({row[:5] for row in sample} & set(rows)) == len(sample)
     assert Counter(row[1:3] for row in sample) == {key: min(n, 100) for key, n in sizes.items()}
@@ -98,9 +108,12 @@ def test_audit_sample_fills_every_stratum(spark, data_dir):
 
 
 def test_samples_are_even_and_repeatable(spark):
-    rows = spark.range(100_000).select(F.format_string("T%06d", "id").alias("key"), F.lit(1).alias("all"))
-    sample = as_text(stratified_sample(rows, ["all"], "key", size=2000), "key")
+    def drawn(rows, seed=0):
+        return as_text(stratified_sample(rows, ["stratum"], "key", 2000, seed), "key")
+
+    rows = spark.range(100_000).selectExpr("format_string('T%06d', id) AS key", "1 AS stratum")
+    sample = drawn(rows)
     for digit in (2, 6):
         assert all(140 < n < 260 for n in Counter(key[digit] for (key,) in sample).values())
-    assert as_text(stratified_sample(rows.repartition(7), ["all"], "key", size=2000), "key") == sample
-    assert as_text(stratified_sample(rows, ["all"], "key", size=2000, seed=1), "key") != sample
+    assert drawn(rows.repartition(7)) == sample
+    assert drawn(rows, seed=1) != sample

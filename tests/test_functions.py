@@ -45,7 +45,9 @@ def test_cents_follow_the_binary_value_not_the_printed_one(spark):
 
 def test_cents_near_ties_at_every_magnitude(spark):
     draw = random.Random(1)
-    halves = [(draw.randrange(-(10**n), 10**n) + 0.5) / 100 for n in range(1, 15) for _ in range(500)]
+    halves = [
+        (draw.randrange(-(10**n), 10**n) + 0.5) / 100 for n in range(1, 15) for _ in range(500)
+    ]
     values = [math.nextafter(half, side) for half in halves for side in (-math.inf, half, math.inf)]
     assert evaluate(spark, round_half_even, values) == [Decimal(f"{x:.2f}") for x in values]
 
@@ -108,7 +110,9 @@ def test_days_parse_as_in_python(spark):
 
 
 def test_weekday_names(spark):
-    names = evaluate(spark, lambda text: weekday_name(parse_day(text)), ["2024-1-1", "2024-1-7", ""])
+    names = evaluate(
+        spark, lambda text: weekday_name(parse_day(text)), ["2024-1-1", "2024-1-7", ""]
+    )
     assert names == ["Monday", "Sunday", None]
 
 

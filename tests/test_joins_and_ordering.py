@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import SALT, HotKeys, as_of_join, null_safe_join, salted_join
 from tallyhouse.operators.ordering import (
+    RANGE,
     assign_ids,
-    global_running_totals,
+    in_ranges,
     lower_median,
     running_totals,
+    with_previous,
 )
 from tests.building import as_text
 
@@ -71,20 +73,34 @@ def test_running_totals_equal_one_window(skewed):
     measures = {"place": F.lit(1), "sum": F.col("value")}
     blocked = running_totals(skewed, ["key"], F.floor(F.col("id") / 700), ["id"], measures)
     whole = Window.partitionBy("key").orderBy("id")
-    expected = skewed.withColumns({name: F.sum(value).over(whole) for name, value in measures.items()})
+    expected = skewed.withColumns(
+        {name: F.sum(value).over(whole) for name, value in measures.items()}
+    )
     assert as_text(blocked) == as_text(expected)
 
 
-def test_global_running_totals_span_partitions(skewed, configure):
+def test_ranges_split_a_hot_key_and_keep_the_order(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order = [F.desc("key"), F.asc("id")]
-    ranked = global_running_totals(skewed, order, {"place": F.lit(1)})
-    assert as_text(ranked) == as_text(skewed.withColumn("n", F.row_number().over(Window.orderBy(order))))
+    ranged = in_ranges(skewed, order)
+    assert ranged.where("key = 'hot'").select(RANGE).distinct().count() > 2
+    ranked = running_totals(ranged, [], F.col(RANGE), order, {"place": F.lit(1)})
+    expected = ranged.withColumn("place", F.row_number().over(Window.orderBy(order)))
+    assert as_text(ranked) == as_text(expected)
+
+
+def test_previous_values_equal_one_window(skewed):
+    value = F.when(F.col("value") > 0, F.col("value"))
+    blocked = with_previous(skewed, ["key"], F.floor(F.col("id") / 700), ["id"], value, "before")
+    expected = skewed.withColumn(
+        "before", F.lag(value).over(Window.partitionBy("key").orderBy("id"))
+    )
+    assert as_text(blocked) == as_text(expected)
 
 
 def test_ids_have_no_gaps(skewed):
-    numbered = assign_ids(skewed, ["key", "id"], start=2**40, name="number")
-    numbers = [row[2] for row in as_text(numbered, "key", "id", "number")]
+    numbered = assign_ids(skewed.withColumnRenamed("id", "row"), ["key", "row"], start=2**40)
+    numbers = [row[2] for row in as_text(numbered, "key", "row", "id")]
     assert numbers == list(range(2**40, 2**40 + 6000))
 
 
@@ -92,7 +108,8 @@ def test_lower_median_is_exact(skewed):
     groups = skewed.dropna().groupBy("key").agg(F.collect_list("value")).collect()
     expected = {key: statistics.median_low(values) for key, values in groups if len(values) >= 7}
     histogram = skewed.dropna().groupBy("key", "value").count()
-    assert dict(lower_median(histogram, ["key"], "value", "count", min_rows=7).collect()) == expected
+    medians = lower_median(histogram, ["key"], "value", "count", min_rows=7)
+    assert dict(medians.collect()) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):

@@ -36,15 +36,27 @@ def test_each_kind_of_spelling_finds_its_merchant(spark):
 
 
 def test_lookalikes_in_their_own_right_stay_apart(spark):
-    names = {"Tarvo Market": 300, "Tarva Market": 12, "Tarvo Market Ltd": 30, "BP": 50, "BQ": 1, "商店": 1, "***": 1, "#1": 1}
+    names = {
+        "Tarvo Market": 300,
+        "Tarva Market": 12,
+        "Tarvo Market Ltd": 30,
+        "BP": 50,
+        "BQ": 1,
+        "商店": 1,
+        "***": 1,
+        "#1": 1,
+    }
     assert resolved(spark, names) == {name: (name, "same") for name in names}
 
 
 @pytest.mark.parametrize("extract", ["awkward_extract", "empty_extract"])
 def test_no_row_or_dollar_is_lost(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
-    statement = "SELECT count(DISTINCT merchant_name), sum(1), sum(amount_usd) FROM fact_history WHERE merchant_name <> ''"
-    totals = merchant_name_resolution(spark, data_dir).agg(F.count("*"), F.sum("txns"), F.sum("total_amount_usd"))
+    statement = """SELECT count(DISTINCT merchant_name), sum(1), sum(amount_usd)
+                   FROM fact_history WHERE merchant_name <> ''"""
+    totals = merchant_name_resolution(spark, data_dir).agg(
+        F.count("*"), F.sum("txns"), F.sum("total_amount_usd")
+    )
     assert tuple(totals.first()) == open_tables(data_dir).execute(statement).fetchone()
 
 
@@ -53,7 +65,8 @@ def test_merged_spellings_agree_on_the_category_which_matching_never_sees(spark,
     tables = open_tables(data_dir)
     tables.register("spellings", merchant_name_resolution(spark, data_dir).toArrow())
     agreement = tables.execute(
-        """WITH usual AS (SELECT merchant_name, mode(category_code) AS code FROM fact_history GROUP BY ALL)
+        """WITH usual AS (
+               SELECT merchant_name, mode(category_code) AS code FROM fact_history GROUP BY ALL)
            SELECT matched_by, avg((own.code = merchant.code)::INT) FROM spellings
            JOIN usual own USING (merchant_name)
            JOIN usual merchant ON merchant.merchant_name = spellings.merchant GROUP BY ALL"""

@@ -19,7 +19,9 @@ def named(spark, name):
 
 def test_the_last_customer_record_overwrites_even_with_nulls(spark):
     old = {"city": "Elm", "phone": "555", "created_at": LONG_AGO, "updated_at": LONG_AGO}
-    stored = frame(spark, schemas.DIM_CUSTOMER, [old | {"customer_id": key} for key in ("C1", "C2")])
+    stored = frame(
+        spark, schemas.DIM_CUSTOMER, [old | {"customer_id": key} for key in ("C1", "C2")]
+    )
     records = [
         {"row_id": 2, "customer_id": "C2", "city": ""},
         {"row_id": 1, "customer_id": "C2", "city": "Oak", "phone": "556"},
@@ -49,16 +51,35 @@ def test_setup_creates_what_is_absent_and_keeps_the_rest(spark, warehouse):
         run_setup(warehouse)
     assert all(warehouse.table(spec).exists() for spec in schemas.CORE_TABLES)
     assert warehouse.scan_table(schemas.FACT_TRANSACTIONS).count() == 1
-    assert as_text(warehouse.scan_table(schemas.DIM_CATEGORY, "category_id")) == [(n,) for n in range(1, 14)]
+    assert as_text(warehouse.scan_table(schemas.DIM_CATEGORY, "category_id")) == [
+        (n,) for n in range(1, 14)
+    ]
 
 
 def test_a_merged_day_keeps_its_id_and_name(spark):
-    first = facts(spark, [fact_row("2024-01-02"), fact_row("2024-01-02", category_code=None), fact_row("2024-01-03")])
-    later = facts(spark, [fact_row("2024-01-01"), fact_row("2024-01-02", "7"), fact_row("2024-01-02", "8", category_code=None)])
-    mart = marts.as_mart_rows(marts.daily_category_spend(first, named(spark, "Old")), schemas.DAILY_MART, RUN_TIME)
+    first = facts(
+        spark,
+        [
+            fact_row("2024-01-02"),
+            fact_row("2024-01-02", category_code=None),
+            fact_row("2024-01-03"),
+        ],
+    )
+    later = facts(
+        spark,
+        [
+            fact_row("2024-01-01"),
+            fact_row("2024-01-02", "7"),
+            fact_row("2024-01-02", "8", category_code=None),
+        ],
+    )
+    mart = marts.as_mart_rows(
+        marts.daily_category_spend(first, named(spark, "Old")), schemas.DAILY_MART, RUN_TIME
+    )
     figures = marts.daily_category_spend(later, named(spark, "New"))
     merged = marts.upsert_daily_mart(mart, figures, NEXT_DAY)
-    assert as_text(merged, "id", "spend_date", "category_name", "total_amount_usd", "updated_at") == [
+    shown = ("id", "spend_date", "category_name", "total_amount_usd", "updated_at")
+    assert as_text(merged, *shown) == [
         (1, "2024-01-02", None, "8.00", str(NEXT_DAY)),
         (2, "2024-01-02", "Old", "7.00", str(NEXT_DAY)),
         (3, "2024-01-03", "Old", "10.00", str(RUN_TIME)),

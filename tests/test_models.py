@@ -13,6 +13,7 @@ from tests.building import fact_row, facts
 from tests.comparing import assert_same_rows, open_tables
 
 PAST = "txn_date < DATE '2024-01-01'"
+PAST_IDS = f"SELECT txn_id FROM fact_history WHERE {PAST}"
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -52,8 +53,12 @@ def test_failure_model_beats_the_channel_rate(spark, data_dir):
     assert len(rows) == len(baseline)
     assert rows.failure_probability.between(0, 1).all()
     rows = rows.dropna(subset="failed")
-    assert area_under_roc(rows.failure_probability, rows.failed) > area_under_roc(rows.rate, rows.failed)
-    assert squared_error(rows.failure_probability, rows.failed) < squared_error(rows.rate, rows.failed)
+    assert area_under_roc(rows.failure_probability, rows.failed) > area_under_roc(
+        rows.rate, rows.failed
+    )
+    assert squared_error(rows.failure_probability, rows.failed) < squared_error(
+        rows.rate, rows.failed
+    )
 
 
 def test_fraud_model_beats_ranking_by_amount(spark, data_dir):
@@ -75,7 +80,8 @@ def test_category_model_matches_a_lookup_and_beats_it_on_new_names(spark, data_d
     baseline = table(
         data_dir,
         f"""WITH past AS (
-                SELECT * FROM fact_history SEMI JOIN dim_category USING (category_code) WHERE {PAST})
+                SELECT * FROM fact_history SEMI JOIN dim_category USING (category_code)
+                WHERE {PAST})
             SELECT txn_id, usual IS NULL AND merchant_name IS NOT NULL AS is_new,
                 coalesce(usual, (SELECT mode(category_code) FROM past)) AS guess
             FROM fact_history
@@ -110,8 +116,11 @@ def test_segments_are_a_settled_clustering(spark, data_dir):
 
 
 def test_forecast_beats_repeating_the_last_week(spark, data_dir):
-    statement = "SELECT category_code, txn_date, count(*) FROM fact_history WHERE status = 'success' GROUP BY ALL"
-    counts = {(code, day): n for code, day, n in open_tables(data_dir).execute(statement).fetchall()}
+    statement = """SELECT category_code, txn_date, count(*)
+                   FROM fact_history WHERE status = 'success' GROUP BY ALL"""
+    counts = {
+        (code, day): n for code, day, n in open_tables(data_dir).execute(statement).fetchall()
+    }
     start = queries.FIRST_FORECAST_DAY
     rows = queries.forecast_daily_volume(spark, data_dir).collect()
     assert len(rows) == 28 * len({code for code, day in counts if day < start})
@@ -127,7 +136,9 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
 
 def test_anomaly_scores_find_fraud_without_labels(spark, data_dir):
     scores = result(queries.transaction_anomaly_scores, spark, data_dir)
-    assert sorted(scores.txn_id) == sorted(table(data_dir, "SELECT txn_id FROM fact_history").txn_id)
+    assert sorted(scores.txn_id) == sorted(
+        table(data_dir, "SELECT txn_id FROM fact_history").txn_id
+    )
     reviewed = scores.merge(table(data_dir, VERDICTS))
     assert area_under_roc(reviewed.anomaly_score, reviewed.verdict) > 0.8
 
@@ -153,19 +164,43 @@ def test_each_planted_oddity_is_found_and_explained(spark):
 @pytest.mark.parametrize(
     ("query", "output", "changed_table", "change"),
     [
-        (queries.predict_failure, ["txn_id", "failure_probability"], "fact_history", f"if({PAST}, status, 'failed') AS status"),
-        (queries.predict_category, ["txn_id", "predicted_code"], "fact_history", f"if({PAST}, category_code, 'RENT') AS category_code"),
-        (queries.score_fraud, ["txn_id", "fraud_score"], "txn_reviews", f"if(txn_id IN (SELECT txn_id FROM fact_history WHERE {PAST}), is_fraud, true) AS is_fraud"),
-        (queries.forecast_daily_volume, ["category_code", "spend_date", "forecast_txns"], "fact_history", "if(txn_date < DATE '2024-03-04', status, 'failed') AS status"),
+        (
+            queries.predict_failure,
+            ["txn_id", "failure_probability"],
+            "fact_history",
+            f"if({PAST}, status, 'failed') AS status",
+        ),
+        (
+            queries.predict_category,
+            ["txn_id", "predicted_code"],
+            "fact_history",
+            f"if({PAST}, category_code, 'RENT') AS category_code",
+        ),
+        (
+            queries.score_fraud,
+            ["txn_id", "fraud_score"],
+            "txn_reviews",
+            f"if(txn_id IN ({PAST_IDS}), is_fraud, true) AS is_fraud",
+        ),
+        (
+            queries.forecast_daily_volume,
+            ["category_code", "spend_date", "forecast_txns"],
+            "fact_history",
+            "if(txn_date < DATE '2024-03-04', status, 'failed') AS status",
+        ),
     ],
     ids=["failure", "category", "fraud", "forecast"],
 )
-def test_held_out_answers_change_nothing(spark, awkward_extract, tmp_path, query, output, changed_table, change):
+def test_held_out_answers_change_nothing(
+    spark, awkward_extract, tmp_path, query, output, changed_table, change
+):
     tables = open_tables(awkward_extract)
     for name in ("fact_history", "txn_reviews", "dim_category"):
         columns = f"* REPLACE ({change})" if name == changed_table else "*"
         tables.execute(f"COPY (SELECT {columns} FROM {name}) TO '{tmp_path / name}.parquet'")
-    original, altered = (query(spark, folder).select(output).collect() for folder in (awkward_extract, str(tmp_path)))
+    original, altered = (
+        query(spark, folder).select(output).collect() for folder in (awkward_extract, str(tmp_path))
+    )
     assert original
     assert all(pd.notna(row[-1]) for row in original)
     assert_same_rows(altered, original)

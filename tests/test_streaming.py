@@ -90,16 +90,26 @@ def test_files_are_taken_once_or_refused_whole(spark, warehouse, work_off, tmp_p
         ("b [1]", 1, "T1", "two\nlines"),
         ("b [1]", 2, "T2", ""),
     ]
-    assert as_text(warehouse.scan_table(ingest.REFUSED_FILES)) == [("c", "missing_column"), ("d", "too_long")]
+    assert as_text(warehouse.scan_table(ingest.REFUSED_FILES)) == [
+        ("c", "missing_column"),
+        ("d", "too_long"),
+    ]
 
 
 def test_an_older_customer_record_never_overwrites_a_newer(spark, warehouse, inbox, work_off):
-    stored = {"customer_id": "old", "city": "Elm", "created_at": at(days=9), "updated_at": at(days=9)}
+    stored = {
+        "customer_id": "old",
+        "city": "Elm",
+        "created_at": at(days=9),
+        "updated_at": at(days=9),
+    }
     warehouse.refresh_table(schemas.DIM_CUSTOMER, frame(spark, schemas.DIM_CUSTOMER, [stored]))
     feed = inbox(schemas.CUSTOMER_FEED)
     for row_id, city, days in ((20, None, 2), (10, "Oak", 1)):
         record = {"city": city, "loaded_at": at(days=days)}
-        feed.drop(record | {"row_id": row_id, "customer_id": "old"}, record | {"row_id": row_id + 1})
+        feed.drop(
+            record | {"row_id": row_id, "customer_id": "old"}, record | {"row_id": row_id + 1}
+        )
         work_off(ingest.upsert_customers(feed.stream, warehouse))
     customers = warehouse.scan_table(schemas.DIM_CUSTOMER)
     assert as_text(customers, "customer_id", "city", "created_at", "updated_at") == [
@@ -117,7 +127,9 @@ def test_live_fact_equals_the_batch_transform(spark, warehouse, inbox, work_off,
     assert as_text(facts.read_live_fact(warehouse)) == as_text(expected)
 
 
-def test_live_monthly_mart_equals_the_batch_mart(spark, warehouse, inbox, work_off, awkward_extract):
+def test_live_monthly_mart_equals_the_batch_mart(
+    spark, warehouse, inbox, work_off, awkward_extract
+):
     staged, pounds = inbox(schemas.RAW_TRANSACTIONS), rates(spark, GBP=1.27)
     for rows in thirds(awkward_extract, "raw_transactions"):
         staged.drop(*rows)
@@ -137,7 +149,8 @@ def test_a_late_first_copy_takes_a_month_back(spark, warehouse, inbox, work_off)
     for row, months in steps:
         staged.drop(row)
         work_off(marts.follow_monthly_volume(staged.stream, rates(spark), warehouse))
-        assert as_text(warehouse.scan_table(marts.LIVE_MONTHLY_MART, "txn_month", "total_amount_usd")) == months
+        mart = warehouse.scan_table(marts.LIVE_MONTHLY_MART)
+        assert as_text(mart, "txn_month", "total_amount_usd") == months
 
 
 def test_live_daily_mart_equals_the_batch_mart(spark, warehouse, inbox, work_off, awkward_extract):
@@ -153,7 +166,9 @@ def test_live_daily_mart_equals_the_batch_mart(spark, warehouse, inbox, work_off
 def test_duplicate_alerts_follow_load_time_not_arrival(warehouse, inbox, work_off):
     staged, ids = inbox(schemas.RAW_TRANSACTIONS), count()
     for sightings in ([("T", 9), ("once", 1), ("", 4)], [("T", 5)], [("T", 1), (None, 4)]):
-        staged.drop(*(staged_row(next(ids), key, loaded_at=at(days=days)) for key, days in sightings))
+        staged.drop(
+            *(staged_row(next(ids), key, loaded_at=at(days=days)) for key, days in sightings)
+        )
         work_off(alerts.watch_duplicates(staged.stream, warehouse))
     assert sorted(warehouse.scan_table(alerts.DUPLICATE_ALERTS).collect()) == [
         ("", 2, at(days=4), at(days=4), at(days=4)),
@@ -164,10 +179,14 @@ def test_duplicate_alerts_follow_load_time_not_arrival(warehouse, inbox, work_of
 def test_failure_windows_take_late_rows_in_any_time_zone(warehouse, inbox, work_off, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     staged = inbox(schemas.RAW_TRANSACTIONS)
-    for moment, status in ((datetime(2024, 5, 2, 6), "success"), (datetime(2024, 5, 1, 17), "failed")):
+    for moment, status in (
+        (datetime(2024, 5, 2, 6), "success"),
+        (datetime(2024, 5, 1, 17), "failed"),
+    ):
         staged.drop(staged_row(1, "T", loaded_at=moment, status=status))
         work_off(alerts.watch_failure_rates(staged.stream, warehouse))
-    assert as_text(warehouse.scan_table(alerts.FAILURE_WINDOWS, "window_start", "failure_rate", "alert")) == [
+    windows = warehouse.scan_table(alerts.FAILURE_WINDOWS)
+    assert as_text(windows, "window_start", "failure_rate", "alert") == [
         ("2024-04-30 18:00:00", "100.00", True),
         ("2024-05-01 00:00:00", "100.00", True),
         ("2024-05-01 06:00:00", "100.00", True),
@@ -179,14 +198,22 @@ def test_failure_windows_take_late_rows_in_any_time_zone(warehouse, inbox, work_
 
 
 def test_each_large_success_gives_one_notice(spark, warehouse, inbox, work_off, awkward_extract):
-    fact, customers, categories = read_extracts(spark, awkward_extract, "fact_history", "dim_customer", "dim_category")
+    fact, customers, categories = read_extracts(
+        spark, awkward_extract, "fact_history", "dim_customer", "dim_category"
+    )
     arrivals = inbox(schemas.FACT_TRANSACTIONS)
     for rows in thirds(awkward_extract, "fact_history"):
         arrivals.drop(*rows)
-        work_off(alerts.notify_large_transactions(arrivals.stream, customers, categories, warehouse))
+        work_off(
+            alerts.notify_large_transactions(arrivals.stream, customers, categories, warehouse)
+        )
     large = fact.where("is_large_txn AND status = 'success'")
-    expected = large.join(customers, "customer_id", "left").join(categories, "category_code", "left")
-    assert as_text(warehouse.scan_table(alerts.LARGE_NOTICES)) == as_text(expected, *alerts.LARGE_NOTICES.columns)
+    expected = large.join(customers, "customer_id", "left").join(
+        categories, "category_code", "left"
+    )
+    assert as_text(warehouse.scan_table(alerts.LARGE_NOTICES)) == as_text(
+        expected, *alerts.LARGE_NOTICES.columns
+    )
 
 
 def test_reviews_match_whichever_side_comes_first(warehouse, inbox, work_off):
@@ -199,11 +226,15 @@ def test_reviews_match_whichever_side_comes_first(warehouse, inbox, work_off):
         work_off(reviews.match_reviews(booked.stream, reviewed.stream, warehouse))
         return as_text(warehouse.scan_table(reviews.REVIEW_MATCHES, "txn_id", "review_id"))
 
-    booked.drop(*(fact_row(usd="2000", txn_id=key, created_at=RUN_TIME) for key in ("early", "missed")))
+    booked.drop(
+        *(fact_row(usd="2000", txn_id=key, created_at=RUN_TIME) for key in ("early", "missed"))
+    )
     reviewed.drop(review(1, "late", days=30), review(2, None), review(3, "small"))
     assert matches() == [("early", None), ("missed", None)]
 
     booked.drop(fact_row(usd="2000", txn_id="late", created_at=RUN_TIME), fact_row(txn_id="small"))
     reviewed.drop(review(4, "early"), review(5, "early", days=1))
-    reviewed.drop(review(6, "missed", days=30, microseconds=1), review(7, "missed", microseconds=-1))
+    reviewed.drop(
+        review(6, "missed", days=30, microseconds=1), review(7, "missed", microseconds=-1)
+    )
     assert matches() == [("early", 4), ("early", 5), ("late", 1), ("missed", None)]

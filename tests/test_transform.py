@@ -33,20 +33,43 @@ def test_a_null_attribute_of_the_first_copy_is_not_filled_from_later_ones(spark)
 
 
 def test_ids_compare_exactly_but_null_is_empty(spark):
-    rows = staged(spark, *(staged_row(n, txn_id) for n, txn_id in enumerate(["T", "t", "T ", "", None])))
+    rows = staged(
+        spark, *(staged_row(n, txn_id) for n, txn_id in enumerate(["T", "t", "T ", "", None]))
+    )
     fact = build_fact(rows, rates(spark), RUN_TIME)
-    assert as_text(fact, "txn_id", "is_duplicate") == [("", True), ("T", False), ("T ", False), ("t", False)]
+    assert as_text(fact, "txn_id", "is_duplicate") == [
+        ("", True),
+        ("T", False),
+        ("T ", False),
+        ("t", False),
+    ]
     assert tuple(transform_counters(rows).first()) == (5, 5, 1, 0, 4)
 
 
 def test_large_is_strictly_above_the_threshold_after_conversion(spark):
-    amounts = [("1000.004", "USD"), ("1000.006", None), ("600", "GBP"), ("600", "gbp"), ("-5000", "USD")]
-    rows = (staged_row(n, f"T{n}", amount, currency=code) for n, (amount, code) in enumerate(amounts))
+    amounts = [
+        ("1000.004", "USD"),
+        ("1000.006", None),
+        ("600", "GBP"),
+        ("600", "gbp"),
+        ("-5000", "USD"),
+    ]
+    rows = (
+        staged_row(n, f"T{n}", amount, currency=code) for n, (amount, code) in enumerate(amounts)
+    )
     fact = build_fact(staged(spark, *rows), rates(spark, GBP=2.0), RUN_TIME)
-    assert [large for _, large in as_text(fact, "txn_id", "is_large_txn")] == [False, True, True, False, False]
+    assert [large for _, large in as_text(fact, "txn_id", "is_large_txn")] == [
+        False,
+        True,
+        True,
+        False,
+        False,
+    ]
 
 
-@pytest.mark.parametrize(("amount", "currency"), [("1e13", "TINY"), ("9e12", "HUGE"), ("1e999", "USD")])
+@pytest.mark.parametrize(
+    ("amount", "currency"), [("1e13", "TINY"), ("9e12", "HUGE"), ("1e999", "USD")]
+)
 def test_overflow_fails_the_job_even_in_a_superseded_copy(spark, warehouse, amount, currency):
     warehouse.refresh_table(FACT_TRANSACTIONS, facts(spark, [fact_row(txn_id="kept")]))
     copies = [staged_row(1, "T"), staged_row(2, "T", amount, currency=currency), staged_row(3, "T")]
@@ -58,7 +81,8 @@ def test_overflow_fails_the_job_even_in_a_superseded_copy(spark, warehouse, amou
 
 def test_overflow_in_an_invalid_row_is_only_skipped(spark):
     rows = staged(spark, staged_row(1, "T1"), staged_row(2, "T2", "1e13", txn_date="never"))
-    assert as_text(build_fact(rows, rates(spark), RUN_TIME), "txn_id", "amount_usd") == [("T1", "1.00")]
+    fact = build_fact(rows, rates(spark), RUN_TIME)
+    assert as_text(fact, "txn_id", "amount_usd") == [("T1", "1.00")]
 
 
 def test_defaults_fill_only_omitted_columns(spark):
@@ -68,7 +92,9 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 
 def test_filters_combine(spark):
-    fact = facts(spark, [fact_row(usd="2000"), fact_row(status="SUCCESS"), fact_row(is_duplicate=True)])
+    fact = facts(
+        spark, [fact_row(usd="2000"), fact_row(status="SUCCESS"), fact_row(is_duplicate=True)]
+    )
     assert filter_transactions(fact).count() == 3
     assert filter_transactions(fact, status="success").count() == 2
     assert filter_transactions(fact, status="success", large=False, duplicate=True).count() == 1
