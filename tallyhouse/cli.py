@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -15,15 +16,19 @@ from tallyhouse.plans.alerting import run_alerts
 from tallyhouse.plans.analytics import run_analytics
 from tallyhouse.plans.daily import run_day
 from tallyhouse.plans.ingest import run_ingest
+from tallyhouse.plans.publish import MARTS, run_publish
 from tallyhouse.plans.setup import run_setup
 from tallyhouse.plans.transform import run_incremental_transform, run_quarantine, run_transform
-from tallyhouse.schemas import FACT_TRANSACTIONS
-from tallyhouse.session import open_session
+from tallyhouse.runtime.session import open_session
+from tallyhouse.schemas import CORE_TABLES, FACT_TRANSACTIONS
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOGIN_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a gate or a key check stopped it."""
@@ -76,6 +81,13 @@ def _day(spark: SparkSession, options: Namespace) -> None:
     run_day(spark, options.landing, options.warehouse, options.run_time).show(vertical=True)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """copy tables to a database, as TALLYHOUSE_DB_USER with TALLYHOUSE_DB_PASSWORD"""
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    tables = [spec for spec in CORE_TABLES if spec.name in options.tables]
+    run_publish(Warehouse(spark, options.warehouse), Database(options.url, login), tables)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """show the result of a SQL statement on the stored tables"""
     Warehouse(spark, options.warehouse).register_views()
@@ -109,6 +121,14 @@ def _parser() -> ArgumentParser:
             "help": "time to stamp rows with, such as 2025-01-02T06:00 (default: now)",
         },
         "--merge": {"action": "store_true", "help": "merge into the stored rows, not replace them"},
+        "--url": {"required": True, "help": "JDBC address of the database"},
+        "--tables": {
+            "nargs": "+",
+            "choices": [spec.name for spec in CORE_TABLES],
+            "default": [spec.name for spec in MARTS],
+            "metavar": "TABLE",
+            "help": "any of %(choices)s (default: both marts)",
+        },
         "statement": {"help": "Spark SQL that names the tables without their layer"},
         "query": {"type": _find_query, "help": "package.function, such as risk.double_charges"},
         "--extract": {"required": True, "help": "folder with one Parquet dataset per table"},
@@ -123,6 +143,7 @@ def _parser() -> ArgumentParser:
         "analytics": (_analytics, ["--warehouse", "--run-time", "--merge"]),
         "alerts": (_alerts, ["--warehouse"]),
         "day": (_day, ["--warehouse", "--landing", "--run-time"]),
+        "publish": (_publish, ["--warehouse", "--url", "--tables"]),
         "sql": (_sql, ["statement", "--warehouse", "--rows"]),
         "query": (_query, ["query", "--extract", "--output", "--rows"]),
     }

@@ -10,4 +10,4 @@ class ConstraintViolation(TallyhouseError):
 
 
 class GateFailure(TallyhouseError):
-    """A job left a table empty, so the jobs that read it must not start."""
+    """A job left a table empty or did not finish, so the jobs after it must not run."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import ascii_lower, filled, without_character
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import HotKeys, salted_join
-from tallyhouse.session import shuffle_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import shuffle_width
 
 MIN_PHONE_DIGITS = 7
 
@@ -87,7 +87,8 @@ def _shared_contact_edges(customers: DataFrame) -> DataFrame:
 
 def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
     """Each pair of different, close names once: `city`, `full_name`, `other_name` and `edits`."""
-    remainders = _remainder_hashes(names, max_edits)
+    # Spark's size estimate misses what `explode` adds, so without the hint it might broadcast.
+    remainders = _remainder_hashes(names, max_edits).hint("merge")
     candidates = (
         remainders.join(remainders.toDF("remainder", "other_name_id"), "remainder")
         .where(F.col("name_id") < F.col("other_name_id"))

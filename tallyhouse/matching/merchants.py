@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import filled, without_accents
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.session import shuffle_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import shuffle_width
 
 _PROCESSOR_TAG = r"^\s*[A-Za-z]{2,8} ?\*"
 _STORE_NUMBER = r"(?:#|\bno\.|\bstore\b)\s*\d+\s*$|\s\d{3,}\s*$"
@@ -86,9 +86,10 @@ def _corrections(keys: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("direct_txns", "key", "usual_name")).alias("best"))
     )
     slip = F.when(F.col("pattern").endswith("*"), "cut_off").otherwise("typo")
+    # Spark's size estimate misses what `explode` adds, so without the hint it might broadcast.
     candidates = materialize(
         long_keys.withColumn("pattern", F.explode(_patterns_sought(F.col("key"))))
-        .join(best_offers, "pattern")
+        .join(best_offers.hint("merge"), "pattern")
         .where((own_rows < best_rows) & (own_rows <= SLIP_ROWS + SLIP_SHARE * best_rows))
         .select("key", "best", slip.alias("slip"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.text import filled, null_as_empty
 from tallyhouse.operators.joins import HotKeys
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 ASPECTS = ("amount", "merchant", "channel", "currency", "timing")
 SURPRISES = tuple(f"{aspect}_surprise" for aspect in ASPECTS)

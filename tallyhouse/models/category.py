@@ -16,8 +16,8 @@ from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.text import filled
 from tallyhouse.matching.merchants import merchant_key
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.scratch import materialize
 
 CATEGORY_VOTES = TableSpec(
     "models",
@@ -33,6 +33,9 @@ STEM_LENGTH = 3
 # A clue that was seen this often has half of its full say.
 HALF_SUPPORT = 4.0
 
+# Weaker votes are the trace of misfiled rows and would only swell the model.
+MIN_NAME_VOTE = 0.005
+
 _CLUE = ("kind", "clue")
 
 
@@ -45,7 +48,8 @@ def train(fact: DataFrame, categories: DataFrame) -> DataFrame:
     support = F.sum("seen").over(Window.partitionBy(*_CLUE))
     vote = F.pow(F.col("seen") / support, 2) * support / (support + HALF_SUPPORT)
     sightings = _name_sightings(known).unionByName(by_payment)
-    return sightings.select(*_CLUE, "category_code", vote.alias("vote"))
+    votes = sightings.select(*_CLUE, "category_code", vote.alias("vote"))
+    return votes.where((F.col("vote") >= MIN_NAME_VOTE) | (F.col("kind") == "payment"))
 
 
 def predict(fact: DataFrame, categories: DataFrame, votes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_days
 from tallyhouse.functions.predicates import succeeded
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 LEVEL_HALF_LIFE_DAYS = 14
 
@@ -67,7 +67,9 @@ def _daily_counts(fact: DataFrame, first_day: date, last_day: date) -> DataFrame
         .groupBy("category_code", F.col("txn_date").alias("spend_date"))
         .agg(F.count("*").alias("actual_txns"))
     )
-    every_day = F.explode(F.sequence("first_seen", F.lit(last_day)))
+    # A stray code that first came up yesterday is not taken for one that comes up every day.
+    since = F.least("first_seen", F.lit(first_day - timedelta(LEVEL_HALF_LIFE_DAYS)))
+    every_day = F.explode(F.sequence(since, F.lit(last_day)))
     calendar = (
         counts.groupBy("category_code")
         .agg(F.min("spend_date").alias("first_seen"))

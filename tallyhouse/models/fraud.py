@@ -11,7 +11,7 @@ from tallyhouse.functions.money import log_amount
 from tallyhouse.models import logistic
 from tallyhouse.models.behaviour import SURPRISES, with_surprises
 from tallyhouse.risk.networks import verdicts
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 _CODES = ("channel", "txn_type", "category_code", "status", "merchant_name")
 FEATURES = (*_CODES, "size", *SURPRISES)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import behaviour, category, failure, forecast, fraud, segments
+from tallyhouse.runtime.scratch import materialize, scratch_path
 from tallyhouse.sources.extracts import read_extract, read_extracts, working_copy
-from tallyhouse.sources.scratch import materialize, scratch_path
 
 FIRST_SCORED_DAY = date(2024, 1, 1)
 FIRST_FORECAST_DAY = date(2024, 3, 4)

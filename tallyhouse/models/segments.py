@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.predicates import succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.ordering import with_place
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 
 def segment_customers(

@@ -50,8 +50,13 @@ def key_violations(rows: DataFrame, key: Sequence[str], primary: bool = True) ->
 
 def enforce_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `ConstraintViolation`, with an example, if rows break one of the table's keys."""
-    for key in spec.keys:
-        violations = key_violations(rows, key, primary=key == spec.primary_key)
-        if count := violations.count():
-            example = violations.first().asDict()
-            raise ConstraintViolation(f"{spec.qualified_name}: {count} bad keys, such as {example}")
+    if not spec.keys:
+        return
+    per_key = (
+        key_violations(rows, key, key == spec.primary_key).select(F.to_json(F.struct("*")))
+        for key in spec.keys
+    )
+    violations = reduce(DataFrame.union, per_key)
+    if count := violations.count():
+        (example,) = violations.first()
+        raise ConstraintViolation(f"{spec.qualified_name}: {count} bad keys, such as {example}")

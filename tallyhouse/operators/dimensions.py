@@ -18,8 +18,8 @@ from tallyhouse.operators.ordering import (
     with_place,
     with_previous,
 )
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_HISTORY, DIM_CATEGORY
-from tallyhouse.sources.scratch import materialize
 
 # The standard merchant categories: code, name and group.
 STANDARD_CATEGORIES = (

@@ -136,7 +136,10 @@ def flag_duplicates(staged: DataFrame) -> DataFrame:
 
 
 def merge_into_fact(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add a load's fact rows to stored ones. An id sent again only corrects the stored amount."""
+    """Add a load's fact rows to stored ones. An id sent again only corrects the stored amount.
+
+    The result has the columns of `stored`, which may be any that include `txn_id`.
+    """
     kept = [column for column in stored.columns if column != "txn_id"]
     sides = stored.select("txn_id", F.struct(*kept).alias("old")).join(
         new.select("txn_id", F.struct(*kept).alias("new")), "txn_id", "full"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import HotKeys
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 
 class Links:
@@ -16,10 +16,14 @@ class Links:
         self.pairs = pairs
         self._hubs = {side: HotKeys.find(pairs, [side]) for side in pairs.columns}
 
-    def send(self, values: DataFrame, side: str, *received: Column) -> DataFrame:
-        """Pass `values`, one row per node of `side`, along all links; aggregate what arrives."""
+    def send(self, values: DataFrame, side: str, received: Column, how: str = "inner") -> DataFrame:
+        """Pass `values`, one row per node of `side`, along its links; aggregate what arrives.
+
+        When every node has a value, a 'left' join gives the same rows and keeps the work spread
+        over the links: Spark then never broadcasts them to the few tasks that hold the nodes.
+        """
         (other,) = (column for column in self._hubs if column != side)
-        return self._hubs[side].join(self.pairs, values, other).groupBy(other).agg(*received)
+        return self._hubs[side].join(self.pairs, values, other, how).groupBy(other).agg(received)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import most_frequent
-from tallyhouse.session import shuffle_width
+from tallyhouse.runtime.session import shuffle_width
 
 SALT = "salt"
-MAX_SALTS = 2048
+MAX_PIECES = 8192
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -29,41 +30,45 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class HotKeys:
     """The keys that hold so many of a table's rows that no single task should get them all.
 
-    Only these keys are salted, so the other side of a join is barely enlarged. They are known by
-    their hashes; mistaking a key for hot, or missing one, costs time and never changes a result.
+    `salts` gives each such key, by its hash, as many salts as it takes to cut it down to half a
+    shuffle partition. Other keys are not salted, so the other side of a join grows by at most a
+    few rows per partition. A wrong or missed hot key costs time and never changes a result.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find, with one sketch of fixed size, the keys that outweigh half a shuffle partition."""
-        salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-        sketch = most_frequent(rows.select(F.xxhash64(*keys).alias("key")), 2 * salts, 16 * salts)
-        total, candidates = next(iter(sketch.collect()), (0, []))
-        hashes = sorted(key for key, count in candidates if 2 * salts * count > total)
-        return cls(tuple(keys), tuple(hashes), salts)
+        """Find the hot keys in one pass over the key columns, with a sketch of fixed size."""
+        pieces = min(2 * shuffle_width(rows.sparkSession), MAX_PIECES)
+        sketch = most_frequent(rows.select(F.xxhash64(*keys).alias("key")), pieces, 8 * pieces)
+        total, heaviest = next(iter(sketch.collect()), (0, []))
+        needed = {key: math.ceil(pieces * count / total) for key, count in heaviest}
+        return cls(tuple(keys), {key: salts for key, salts in needed.items() if salts > 1})
+
+    def contains(self, *columns: str) -> Column:
+        """Whether the columns, by default the key itself, hold a hot key."""
+        return F.xxhash64(*(columns or self.keys)).isin(list(self.salts))
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Add a `salt` that spreads a hot key's rows by the column `by`, alike on every retry."""
-        spread = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(self.contains(), spread).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(by), self._salt_count()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat a hot key's rows once for every `salt`."""
-        last = F.when(self.contains(), self.salts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat a hot key's rows once for each of its salts."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key. `how` is inner or a kind of left."""
+        if not self.salts:
+            return rows.join(lookup, list(self.keys), how)
         joined = self.scatter(rows, by).join(self.replicate(lookup), [*self.keys, SALT], how)
         return joined.drop(SALT)
 
-    def contains(self, *columns: str) -> Column:
-        """Whether the columns, by default the key itself, hold a hot key."""
-        return F.xxhash64(*(columns or self.keys)).isin(list(self.hashes))
+    def _salt_count(self) -> Column:
+        by_hash = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+        return F.when(self.contains(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def salted_join(

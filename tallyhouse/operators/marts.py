@@ -18,8 +18,8 @@ from tallyhouse.operators.constraints import apply_defaults
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.merging import next_id, upsert
 from tallyhouse.operators.ordering import assign_ids, top_rows, with_place
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import DAILY_MART, MONTHLY_MART, TableSpec
-from tallyhouse.sources.scratch import materialize
 
 MONTH = ("txn_year", "txn_month")
 DAILY_MEASURES = ("total_txns", "total_amount_usd", "avg_txn_amount", "max_txn_amount")

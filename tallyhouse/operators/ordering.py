@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.operators.merging import latest_per_key
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TOTAL
 
 # A currency without a rate is taken to be dollars.
@@ -41,7 +42,7 @@ def join_rates_as_of(fact: DataFrame, rate_history: DataFrame) -> DataFrame:
     until = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
     periods = closing.withColumns({"rate": F.struct("rate_date", "rate_to_usd"), "until": until})
     each_day = F.explode(F.sequence("rate_date", F.date_sub("until", 1)))
-    calendar = periods.select("currency", each_day.alias("txn_date"), "rate")
+    calendar = materialize(periods.select("currency", each_day.alias("txn_date"), "rate"))
     final = periods.where(F.col("until").isNull()).select("currency", F.col("rate").alias("final"))
 
     rate = F.coalesce("rate", F.when(F.col("final.rate_date") <= F.col("txn_date"), F.col("final")))

@@ -14,8 +14,8 @@ from tallyhouse.operators.alerts import (
     duplicate_sample,
     top_large_transactions,
 )
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import side_by_side
 
 log = logging.getLogger(__name__)
 

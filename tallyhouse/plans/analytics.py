@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.operators import marts
 from tallyhouse.operators.gates import enforce, gate_marts
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import DAILY_MART, DIM_CATEGORY, FACT_TRANSACTIONS, MONTHLY_MART
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.reports import export_categories_csv, export_monthly_csv
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -16,7 +16,7 @@ from tallyhouse.plans.analytics import run_analytics
 from tallyhouse.plans.ingest import run_ingest
 from tallyhouse.plans.setup import run_setup
 from tallyhouse.plans.transform import run_transform
-from tallyhouse.sources.files import Files
+from tallyhouse.runtime.files import Files
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.reports import CATEGORY_REPORT, read_report
 from tallyhouse.sources.warehouse import Warehouse

@@ -10,19 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.deliveries import (
+from tallyhouse.operators.dimensions import upsert_customers
+from tallyhouse.operators.gates import enforce, gate_ingest
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import side_by_side
+from tallyhouse.schemas import CURRENT_RATES, CUSTOMERS_FILE, DIM_CUSTOMER, RAW_TRANSACTIONS
+from tallyhouse.sources.deliveries import (
     LOAD_ORDER,
     accepted_files,
     judge_deliveries,
     scan_fx_rates,
     stage_transactions,
 )
-from tallyhouse.operators.dimensions import upsert_customers
-from tallyhouse.operators.gates import enforce, gate_ingest
-from tallyhouse.schemas import CURRENT_RATES, CUSTOMERS_FILE, DIM_CUSTOMER, RAW_TRANSACTIONS
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.landing import DeliveredFiles, Landing
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,14 +40,17 @@ class IngestReport:
 def run_ingest(warehouse: Warehouse, landing: Landing, run_time: datetime) -> IngestReport:
     """Replace staging and the current rates with the sound deliveries and merge their customers.
 
-    Raises `GateFailure` if staging or the customer dimension ends up empty.
+    The load is named after the delivered files, so that later jobs know it again if it is staged
+    twice. Raises `GateFailure` if staging or the customer dimension ends up empty.
     """
+    load = Load(f"delivery-{landing.fingerprint()}")
     files, refused = screen_deliveries(landing)
+    records = stage_transactions(files, run_time)
     staged, customers, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.refresh_table(RAW_TRANSACTIONS, stage_transactions(files, run_time)),
+        lambda: warehouse.refresh_table(RAW_TRANSACTIONS, records, load),
         lambda: merge_customers(warehouse, files.rows(CUSTOMERS_FILE), LOAD_ORDER, run_time),
-        lambda: warehouse.refresh_table(CURRENT_RATES, scan_fx_rates(files)),
+        lambda: warehouse.refresh_table(CURRENT_RATES, scan_fx_rates(files), load),
     )
     row_counts = enforce(gate_ingest(staged, customers))
     log.info("Ingest loaded %s", row_counts)

@@ -16,10 +16,10 @@ from tallyhouse.plans.daily import ANALYTICS_SLOT, TRANSFORM_SLOT
 from tallyhouse.plans.ingest import merge_customers
 from tallyhouse.plans.setup import run_setup
 from tallyhouse.plans.transform import run_incremental_transform, run_quarantine, run_transform
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import read_extract, working_copy
 from tallyhouse.sources.reports import export_categories_csv, export_monthly_csv, read_report
-from tallyhouse.sources.scratch import materialize
 
 # Runs on an extract are dated to one fixed day unless told otherwise, so that they repeat exactly.
 INGEST_TIME = datetime(2025, 1, 2, 6)

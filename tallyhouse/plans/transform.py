@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import GateFailure
 from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.cleaning import reject_invalid
 from tallyhouse.operators.facts import (
@@ -21,13 +22,13 @@ from tallyhouse.operators.facts import (
     merge_into_fact,
 )
 from tallyhouse.operators.gates import currency_breakdown, enforce, fact_profile, gate_transform
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import (
     CURRENT_RATES,
     FACT_TRANSACTIONS,
     RAW_TRANSACTIONS,
     REJECTED_TRANSACTIONS,
 )
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -54,10 +55,10 @@ def run_transform(
     Invalid rows are skipped and counted while the table is written, without another pass.
     Raises `GateFailure` if the fact table ends up empty.
     """
-    staged, load = _staged_load(warehouse)
+    staged, rates, load = _staged_load(warehouse, rates)
     table = warehouse.table(FACT_TRANSACTIONS)
     counters = Observation()
-    merged = merge_duplicates(as_copies(staged, _rates(warehouse, rates)))
+    merged = merge_duplicates(as_copies(staged, rates))
     counted = table.clustered(merged).observe(counters, *load_counters())
     table.replace(finish_fact(counted, run_time), load)
     log.info("Transform counted %s", counters.get)
@@ -78,12 +79,12 @@ def run_incremental_transform(
 ) -> None:
     """Merge what is staged into the stored fact table instead of rebuilding it.
 
-    The fact table notes which version of staging it has taken, in the same step that publishes
-    the rows. A retry therefore does nothing, where it would otherwise flag the whole load as
-    duplicates.
+    The fact table notes the load's name in the same step that publishes its rows. A retry, even
+    after staging the same files again, therefore does nothing; it would otherwise flag the whole
+    load as duplicates.
     """
-    staged, load = _staged_load(warehouse)
-    add_load = partial(merge_into_fact, new=build_fact(staged, _rates(warehouse, rates), run_time))
+    staged, rates, load = _staged_load(warehouse, rates)
+    add_load = partial(merge_into_fact, new=build_fact(staged, rates, run_time))
     warehouse.table(FACT_TRANSACTIONS).merge(staged.select(null_as_empty("txn_id")), add_load, load)
 
 
@@ -93,11 +94,16 @@ def run_quarantine(warehouse: Warehouse) -> DataFrame:
     return warehouse.refresh_table(REJECTED_TRANSACTIONS, rejected)
 
 
-def _staged_load(warehouse: Warehouse) -> tuple[DataFrame, Load]:
+def _staged_load(
+    warehouse: Warehouse, rates: DataFrame | None
+) -> tuple[DataFrame, DataFrame, Load]:
+    """The staged rows, the rates to convert them at, and the name of their load."""
     staging = warehouse.table(RAW_TRANSACTIONS)
     version = staging.version()
-    return staging.read(version), Load(RAW_TRANSACTIONS.qualified_name, version.number)
-
-
-def _rates(warehouse: Warehouse, given: DataFrame | None) -> DataFrame:
-    return warehouse.scan_table(CURRENT_RATES) if given is None else given
+    if rates is None:
+        stored_rates = warehouse.table(CURRENT_RATES)
+        if stored_rates.version().loads != version.loads:
+            raise GateFailure("staging and the rates are of different loads; run the ingest again")
+        rates = stored_rates.read()
+    name = next(iter(version.loads), f"staging-version-{version.number}")
+    return staging.read(version), rates, Load(name)

@@ -9,7 +9,7 @@ from tallyhouse.functions.predicates import is_debit, succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordering import lower_median, magnitude_band, running_totals
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 # A customer with at most this many debits has them sorted in one array.
 MAX_ARRAY_DEBITS = 20_000

@@ -11,7 +11,7 @@ from tallyhouse.functions.text import filled
 from tallyhouse.operators.graphs import Links
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.merging import latest_per_key
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 # Steps that share one plan, and so one shuffle of the links, before the lineage is cut.
 _STEPS_PER_PLAN = 5
@@ -78,8 +78,8 @@ def merchant_risk(
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
         shares = scores.select("merchant_name", (F.col("risk") / F.col("customers")).alias("share"))
-        passed_on = links.send(shares, "merchant_name", F.avg("share").alias("share"))
-        received = links.send(passed_on, "customer_id", F.sum("share").alias("received"))
+        passed_on = links.send(shares, "merchant_name", F.avg("share").alias("share"), "left")
+        received = links.send(passed_on, "customer_id", F.sum("share").alias("received"), "left")
         risk = restart * seed + (1 - restart) * F.col("received")
         scores = merchants.join(received, "merchant_name").withColumn("risk", risk).drop("received")
     return scores

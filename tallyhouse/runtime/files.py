@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,8 @@ class Files:
     """The Hadoop file system that holds `location`, with the session's settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._settings)
@@ -34,20 +35,22 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def find_files(self, folder: str, pattern: str) -> list[str]:
-        """The qualified paths of the files that match a pattern below `folder`, sorted."""
-        return sorted(s.getPath().toString() for s in self._glob(folder, pattern) if s.isFile())
+    def matches(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
 
-    def find_folders(self, folder: str, pattern: str) -> list[str]:
-        """The qualified paths of the folders that match a pattern below `folder`, sorted."""
-        matches = self._glob(folder, pattern)
-        return sorted(s.getPath().toString() for s in matches if s.isDirectory())
+    def find_files(self, pattern: str) -> list[str]:
+        """The qualified paths of the files that match a pattern, sorted."""
+        return sorted(hit.getPath().toString() for hit in self._glob(pattern) if hit.isFile())
 
-    def describe_files(self, folder: str, pattern: str) -> list[tuple[str, int, int]]:
-        """Path, size and modification time of everything that matches, sorted."""
+    def find_folders(self, pattern: str) -> list[str]:
+        """The qualified paths of the folders that match a pattern, sorted."""
+        return sorted(hit.getPath().toString() for hit in self._glob(pattern) if hit.isDirectory())
+
+    def describe_files(self, pattern: str) -> list[tuple[str, int, int]]:
+        """Path, size and modification time of everything that matches a pattern, sorted."""
         return sorted(
-            (s.getPath().toString(), s.getLen(), s.getModificationTime())
-            for s in self._glob(folder, pattern)
+            (hit.getPath().toString(), hit.getLen(), hit.getModificationTime())
+            for hit in self._glob(pattern)
         )
 
     def read_text(self, path: str) -> str:
@@ -81,8 +84,8 @@ class Files:
         """A folder below `parent` under a name that nobody else has."""
         return OwnFolder(self._fs, self._path(self.qualified(f"{parent}/{prefix}{uuid4().hex}")))
 
-    def _glob(self, folder: str, pattern: str) -> list:
-        return list(self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or [])
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._path(pattern)) or []
 
     def _rename_over(self, source: str, target: str) -> None:
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
@@ -94,7 +97,7 @@ class Files:
 class OwnFolder:
     """A folder that this run named itself, and the only kind that the library ever removes."""
 
-    def __init__(self, file_system, path):
+    def __init__(self, file_system: JavaObject, path: JavaObject):
         self._fs = file_system
         self._path = path
         self.path: str = path.toString()

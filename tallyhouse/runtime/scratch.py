@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.sources.files import Files, escape_glob
+from tallyhouse.runtime.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.runtime.files import escape_glob
+from tallyhouse.runtime.scratch import scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 
 EXTRACT_TABLES = {

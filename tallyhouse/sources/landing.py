@@ -1,4 +1,7 @@
-"""The landing folder: one sub-folder per delivery, each with that delivery's CSV files."""
+"""The landing folder: one sub-folder per delivery, each with that delivery's CSV files.
+
+A folder that holds such files itself is taken as the only delivery.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.files import Files, escape_glob
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMERS_FILE, DELIVERY_FILES, TRANSACTIONS_FILE, FileSpec
 from tallyhouse.sources.csv_records import read_records, split_fields
-from tallyhouse.sources.files import Files, escape_glob
-from tallyhouse.sources.scratch import materialize
 
 FILE = ["folder", "file_name"]
 
@@ -43,35 +46,34 @@ class DeliveredFiles:
         return cls(records.where(~is_header), materialize(headers.join(counts, FILE)))
 
     def headers_of(self, spec: FileSpec) -> DataFrame:
-        """The headers of one kind of file, with `has_columns`: whether no needed name is absent."""
-        absent = F.array_except(F.lit(list(spec.columns)), "header")
-        of_kind = self.headers.where(F.col("file_name") == spec.name)
-        return of_kind.withColumn("has_columns", F.size(absent) == 0)
+        """The headers of one kind of file, with `layout` and `has_columns`.
+
+        `layout` is the index in the file of each needed column, null for one that is absent. Of
+        two columns with one name the later counts.
+        """
+        needed = ", ".join(map(repr, spec.columns))
+        index = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
+        return (
+            self.headers.where(F.col("file_name") == spec.name)
+            .withColumn("layout", F.expr(f"transform(array({needed}), name -> {index})"))
+            .withColumn("has_columns", F.expr("forall(layout, index -> index IS NOT NULL)"))
+        )
 
     def rows(self, spec: FileSpec, include_incomplete: bool = False) -> DataFrame:
         """`folder`, `record_no` and the file's columns, bound by each file's own header.
 
         Values stay untouched, and empty and missing fields become ''. A file that lacks a column
-        gives no rows or, with `include_incomplete`, nulls in that column. Of two columns with
-        one name the later counts.
+        gives no rows unless `include_incomplete` is set.
         """
         headers = self.headers_of(spec)
         if not include_incomplete:
             headers = headers.where("has_columns")
-
-        def last_index(name: Column) -> Column:
-            from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
-            return (F.size("header") - from_end).cast("int")
-
-        def value(index: Column) -> Column:
-            return F.when(index.isNotNull(), F.coalesce(F.get("fields", index), F.lit("")))
-
-        layout = F.transform(F.lit(list(spec.columns)), last_index).alias("layout")
-        return self.records.join(headers.select(*FILE, layout), FILE).select(
-            "folder",
-            "record_no",
-            *(value(F.col("layout")[at]).alias(name) for at, name in enumerate(spec.columns)),
+        values = (
+            f"coalesce(get(fields, layout[{at}]), '') AS {name}"
+            for at, name in enumerate(spec.columns)
         )
+        bound = self.records.join(headers.select(*FILE, "layout"), FILE)
+        return bound.selectExpr("folder", "record_no", *values)
 
 
 class Landing:
@@ -79,29 +81,34 @@ class Landing:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self._files = Files(spark, path)
+        self.path = self._files.qualified(path)
+        self._deliveries = escape_glob(self.path)
+        if not any(self._files.exists(f"{path}/{spec.name}") for spec in DELIVERY_FILES):
+            self._deliveries += "/*"
+
+    def pattern(self, *kinds: FileSpec) -> str:
+        """The path pattern of the given kinds of file, by default all three, in every delivery."""
+        names = ",".join(spec.name for spec in kinds or DELIVERY_FILES)
+        return f"{self._deliveries}/{{{names}}}"
 
     def required_files(self) -> DataFrame:
         """One row per delivery and file it must hold: `folder`, `file_name` and `present`."""
-        folders = self._listing(self._files.find_folders(self.path, "*"))
-        due = folders.select(
+        due = self._listing(self._files.find_folders(self._deliveries)).select(
             F.substring_index("path", "/", -1).alias("folder"),
             F.explode(F.lit([spec.name for spec in DELIVERY_FILES])).alias("file_name"),
         )
-        found = self._listing(self._files.find_files(self.path, _pattern(DELIVERY_FILES)))
+        found = self._listing(self._files.find_files(self.pattern()))
         return due.join(present_files(found), FILE, "left").fillna(False)
 
     def missing_inputs(self) -> DataFrame:
         """Every `folder` and `file_name` that a delivery should hold and does not."""
         return self.required_files().where(~F.col("present")).drop("present")
 
-    def read(self, *specs: FileSpec) -> DeliveredFiles:
+    def read(self, *kinds: FileSpec) -> DeliveredFiles:
         """Read the given kinds of file, by default all three, from every delivery."""
-        pattern = _pattern(specs or DELIVERY_FILES)
-        any_file = bool(self._files.find_files(self.path, pattern))
-        patterns = [f"{escape_glob(self.path)}/{pattern}"] if any_file else []
-        return DeliveredFiles.read(self.spark, patterns)
+        pattern = self.pattern(*kinds)
+        return DeliveredFiles.read(self.spark, [pattern] if self._files.matches(pattern) else [])
 
     def scan_transactions_csv(self) -> DataFrame:
         """All delivered transaction records, whether or not their delivery may load."""
@@ -113,7 +120,7 @@ class Landing:
 
     def fingerprint(self) -> str:
         """A digest that changes when a required file is added, removed or delivered again."""
-        listing = self._files.describe_files(self.path, _pattern(DELIVERY_FILES))
+        listing = self._files.describe_files(self.pattern())
         return hashlib.sha256(repr(listing).encode()).hexdigest()
 
     def _listing(self, paths: list[str]) -> DataFrame:
@@ -128,7 +135,3 @@ def present_files(listing: DataFrame) -> DataFrame:
 def _file_key(path: Column) -> list[Column]:
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return [folder.alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
-
-
-def _pattern(specs: Sequence[FileSpec]) -> str:
-    return "*/{" + ",".join(spec.name for spec in specs) + "}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.marts import category_summary, monthly_report
+from tallyhouse.runtime.files import Files, escape_glob
 from tallyhouse.sources.csv_records import format_record, read_records
-from tallyhouse.sources.files import Files, escape_glob
 
 MONTHLY_REPORT = "monthly_volume_report.csv"
 CATEGORY_REPORT = "top_categories_report.csv"
@@ -41,7 +41,7 @@ def write_report(report: DataFrame, export_dir: str, file_name: str) -> str:
     try:
         in_order = lines.repartition(1).sortWithinPartitions("place").select("line")
         in_order.write.text(draft.path, compression="none", lineSep="\r\n")
-        (part,) = files.find_files(draft.path, "part-*")
+        (part,) = files.find_files(f"{escape_glob(draft.path)}/part-*")
         files.rename(part, target, overwrite=True)
     finally:
         draft.remove()

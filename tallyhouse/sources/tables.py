@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import conform, enforce_keys
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.runtime.files import Files, escape_glob
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.files import Files, escape_glob
-from tallyhouse.sources.scratch import materialize
 
 # Write folders are named like partitions, so that Spark finds the real partitions below them.
 _WRITE = "write="
@@ -138,9 +138,10 @@ class Table:
         return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
 
     def unused_folders(self) -> list[str]:
-        """Write folders that only older versions need, for a retention job to expire."""
+        """Write folders outside the current version. Expire them only while no job writes."""
         in_use = {f"{self.path}/{path.partition('/')[0]}" for path in self.version().paths}
-        return sorted(set(self._files.find_folders(self.path, f"{_WRITE}*")) - in_use)
+        written = self._files.find_folders(f"{escape_glob(self.path)}/{_WRITE}*")
+        return sorted(set(written) - in_use)
 
     def _scan(self, paths: Collection[str], *extra: str) -> DataFrame:
         own = [escape_glob(f"{self.path}/{path}") for path in paths if _is_own(path)]
@@ -153,7 +154,8 @@ class Table:
         if not scans:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return reduce(DataFrame.union, (scan.select(*self.spec.columns, *extra) for scan in scans))
+        columns = [*self.spec.columns, *extra]
+        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
 
     def _data_files(self, paths: Sequence[str]) -> set[str]:
         """`paths` with the table's own folders spelled out as files. Adopted data stays whole."""
@@ -178,8 +180,7 @@ class Table:
         name = draft.path.rpartition("/")[2]
         try:
             conform(rows, self.spec).write.parquet(draft.path, partitionBy=self.spec.partition_by)
-            if self.spec.keys:
-                enforce_keys(self._scan([*beside, name]), self.spec)
+            enforce_keys(self._scan([*beside, name]), self.spec)
         except Exception:
             draft.remove()
             raise

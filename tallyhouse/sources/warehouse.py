@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import CORE_TABLES, TableSpec
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Load, Table
 
 
 class Warehouse:
@@ -24,10 +24,12 @@ class Warehouse:
         rows = self.table(spec).read()
         return rows.select(*columns) if columns else rows
 
-    def refresh_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def refresh_table(
+        self, spec: TableSpec, rows: DataFrame, load: Load | None = None
+    ) -> DataFrame:
         """Create the table if absent, replace its contents all or nothing, and read it back."""
         table = self.table(spec)
-        table.replace(rows)
+        table.replace(rows, load)
         return table.read()
 
     def register_views(self) -> None:

@@ -13,8 +13,8 @@ from tallyhouse.operators.alerts import STANDARD_RULES, AlertRules
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.facts import filter_transactions
 from tallyhouse.operators.joins import HotKeys, salted_join
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import MONEY, PERCENT, TableSpec
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import feed_summary, feed_table

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.runtime.files import escape_glob
+from tallyhouse.runtime.scratch import materialize, short_lived_scratch
+from tallyhouse.runtime.session import SHUFFLE_PARTITIONS
 from tallyhouse.schemas import TableSpec
-from tallyhouse.session import SHUFFLE_PARTITIONS
-from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Load, Table
 
 FILES_PER_BATCH = 1000

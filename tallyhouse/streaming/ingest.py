@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.text import null_as_empty
-from tallyhouse.operators.deliveries import accepted_files, judge_deliveries
+from tallyhouse.runtime.files import escape_glob
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
     DIM_CUSTOMER,
@@ -18,9 +19,8 @@ from tallyhouse.schemas import (
     TRANSACTIONS_FILE,
     TableSpec,
 )
-from tallyhouse.sources.files import escape_glob
+from tallyhouse.sources.deliveries import accepted_files, judge_deliveries
 from tallyhouse.sources.landing import DeliveredFiles, Landing, present_files
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import FILES_PER_BATCH, feed_table
@@ -70,7 +70,7 @@ def ingest_files(
         arrived.append(accepted_files(files, verdicts).rows(TRANSACTIONS_FILE), load)
 
     new_files = landing.spark.readStream.load(
-        f"{escape_glob(landing.path)}/*/{TRANSACTIONS_FILE.name}",
+        landing.pattern(TRANSACTIONS_FILE),
         format="binaryFile",
         schema=_BINARY_FILE_SCHEMA,
         maxFilesPerTrigger=files_per_batch,

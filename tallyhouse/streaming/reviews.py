@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import MONEY, TXN_REVIEWS, TableSpec
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import feed_table

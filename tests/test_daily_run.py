@@ -12,8 +12,10 @@ from tallyhouse.plans import daily
 from tallyhouse.plans.alerting import run_alerts
 from tallyhouse.plans.ingest import run_ingest
 from tallyhouse.plans.transform import run_incremental_transform, run_quarantine, run_transform
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.reports import CATEGORY_REPORT, MONTHLY_REPORT
+from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import RUN_TIME, TRANSACTION_HEADER, as_text, deliver
 
@@ -197,8 +199,8 @@ def test_an_incremental_load_is_applied_once(spark, warehouse, tmp_path):
     days = (["T1,,,2024-01-01,5", "T2,,,2024-02-01,6"], ["T2,,,2024-03-01,7", "T3,,,2024-03-01,8"])
     for number, records in enumerate(days):
         deliver(tmp_path / str(number), "north", transactions=[TRANSACTION_HEADER, *records])
-        run_ingest(warehouse, Landing(spark, str(tmp_path / str(number))), RUN_TIME)
         for retry in range(2):
+            run_ingest(warehouse, Landing(spark, str(tmp_path / str(number))), RUN_TIME)
             run_incremental_transform(warehouse, RUN_TIME + timedelta(number, minutes=retry))
     fact = warehouse.scan_table(schemas.FACT_TRANSACTIONS)
     assert as_text(fact, "txn_id", "txn_date", "amount_usd", "is_duplicate", "created_at") == [
@@ -208,6 +210,20 @@ def test_an_incremental_load_is_applied_once(spark, warehouse, tmp_path):
     ]
 
 
+def test_staging_is_never_converted_at_another_loads_rates(loaded, warehouse):
+    staged = loaded.scan_table(schemas.RAW_TRANSACTIONS)
+    warehouse.refresh_table(schemas.RAW_TRANSACTIONS, staged, Load("stopped before the rates"))
+    with pytest.raises(GateFailure, match="different loads"):
+        run_transform(warehouse, RUN_TIME)
+
+
+def test_every_table_can_be_published_to_a_database(spark, loaded):
+    url, names = Database.in_process().url, [spec.name for spec in schemas.CORE_TABLES]
+    assert cli.main(["publish", "--warehouse", loaded.root, "--url", url, "--tables", *names]) == 0
+    for spec in schemas.CORE_TABLES:
+        assert as_text(spark.read.jdbc(url, spec.name)) == as_text(loaded.scan_table(spec))
+
+
 def test_each_job_starts_alone_from_the_command_line(loaded, warehouse, landing_dir, capsys):
     def run(*arguments):
         return cli.main([*arguments, "--warehouse", warehouse.root])

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.operators import deliveries
 from tallyhouse.plans.ingest import screen_deliveries
 from tallyhouse.schemas import RATES_FILE
+from tallyhouse.sources import deliveries
 from tallyhouse.sources.landing import Landing
 from tests.building import CUSTOMER_HEADER, RUN_TIME, TRANSACTION_HEADER, as_text, deliver
 
@@ -111,6 +111,14 @@ def test_type_violations_cover_files_that_lack_columns(landing, tmp_path):
     ]
 
 
+def test_a_folder_of_files_is_a_single_delivery(spark, tmp_path):
+    deliver(tmp_path, "only [1]", fx_rates=None)
+    deliver(tmp_path, "neighbour")
+    landing = Landing(spark, str(tmp_path / "only [1]"))
+    assert as_text(landing.missing_inputs()) == [("only [1]", "fx_rates.csv")]
+    assert as_text(landing.scan_transactions_csv(), "folder", "txn_id") == [("only [1]", "T1")]
+
+
 def test_an_empty_landing_folder_has_no_deliveries(landing):
     files, refused = screen_deliveries(landing)
     assert refused == {}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.insights import queries as insights
+from tallyhouse.matching.queries import similar_customers
 from tallyhouse.operators import queries as operators
 from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.rates import current_rates
@@ -47,6 +48,10 @@ def test_nothing_is_broadcast_against_the_size_limit(spark, configure, data_dir,
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, data_dir)))
 
 
+def test_exploded_names_are_never_broadcast(spark, data_dir):
+    assert re.search(r"SortMergeJoin \[remainder", plan_of(similar_customers(spark, data_dir)))
+
+
 def test_revaluation_never_shuffles_the_fact_table(spark, data_dir):
     plan = plan_of(operators.fx_as_of_revaluation(spark, data_dir))
     assert "Exchange" not in plan[: plan.index("fact_history")]

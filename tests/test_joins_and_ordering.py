@@ -18,6 +18,7 @@ from tallyhouse.operators.ordering import (
     running_totals,
     with_previous,
 )
+from tallyhouse.runtime.session import shuffle_width
 from tests.building import as_text
 
 
@@ -45,7 +46,7 @@ def test_only_hot_keys_are_scattered(skewed):
     hot = HotKeys.find(skewed, ["key"])
     sizes = hot.scatter(skewed, "id").groupBy("key", SALT).count().collect()
     assert {row.key for row in sizes if row[SALT]} == {"hot", None}
-    assert max(row["count"] for row in sizes) < 6000 / hot.salts
+    assert max(row["count"] for row in sizes) < 6000 / shuffle_width(skewed.sparkSession)
 
 
 def test_null_safe_full_join(spark):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
+from tallyhouse.runtime.scratch import materialize, scratch_path, short_lived_scratch
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tallyhouse.sources.tables import Load, Table
 from tests.building import as_text, frame
 
