@@ -31,11 +31,12 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def without_accents(text: Column) -> Column:
-    """Latin letters without their accents, whether those are composed or written separately."""
-    latin = "".join(map(chr, range(ord("À"), ord("ž") + 1)))
-    bare = "".join(normalize("NFD", letter)[0] for letter in latin)
-    return F.translate(F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", ""), latin, bare)
+def folded(text: Column) -> Column:
+    """Latin, Greek and Cyrillic letters in lower case and without accents, composed or not."""
+    letters = "".join(filter(str.isalpha, map(chr, range(ord("A"), ord("ӿ") + 1))))
+    plain = "".join(normalize("NFD", letter.casefold())[0] for letter in letters)
+    unmarked = F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", "")
+    return F.translate(unmarked, letters, plain)
 
 
 def exceeds_width(text: Column, width: int) -> Column:

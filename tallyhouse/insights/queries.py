@@ -88,5 +88,5 @@ def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme transaction sizes, against which to judge the large threshold."""
+    """Typical and extreme transaction sizes, to compare with the large threshold."""
     return estimates.amount_percentiles(read_extract(spark, data_dir, "fact_history"))

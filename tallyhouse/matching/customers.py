@@ -9,11 +9,12 @@ from tallyhouse.functions.text import ascii_lower, filled, without_character
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import HotKeys, salted_join
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.session import shuffle_width
+from tallyhouse.runtime.session import spread_thin
 
 MIN_PHONE_DIGITS = 7
 
 _NAME = ("city", "full_name")
+_NAMES_PER_TASK = 20_000
 
 
 def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -115,8 +116,7 @@ def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
     further_left = F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))
     ends_a_run = F.substr(remainder, at, F.lit(1)) != F.substr(remainder, at + 1, F.lit(1))
 
-    # Each name grows to a hundred or more rows, so even a small file of names is spread out.
-    remainders = names.repartition(shuffle_width(names.sparkSession), "name_id").withColumns(
+    remainders = spread_thin(names, "name_id", _NAMES_PER_TASK).withColumns(
         {"remainder": F.col("full_name"), "deleted_at": F.length("full_name") + 1}
     )
     for _ in range(deletions):

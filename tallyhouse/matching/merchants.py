@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
-from tallyhouse.functions.text import filled, without_accents
+from tallyhouse.functions.text import filled, folded
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.session import shuffle_width
+from tallyhouse.runtime.session import spread_thin
 
 _PROCESSOR_TAG = r"^\s*[A-Za-z]{2,8} ?\*"
-_STORE_NUMBER = r"(?:#|\bno\.|\bstore\b)\s*\d+\s*$|\s\d{3,}\s*$"
+_STORE_NUMBER = r"(?i:#|\bno\.|\bstore\b)\s*\d+\s*$|\s\d{3,}\s*$"
 
 # Shorter names are too easily one slip away from a different merchant.
 MIN_FUZZY_LENGTH = 6
@@ -24,11 +24,12 @@ MIN_FUZZY_LENGTH = 6
 SLIP_ROWS = 2
 SLIP_SHARE = 0.002
 
+_KEYS_PER_TASK = 20_000
+
 
 def merchant_key(name: Column) -> Column:
     """A name without processor tag, store number, case, accents, punctuation and extra spaces."""
-    lowered = F.lower(F.regexp_replace(name, _PROCESSOR_TAG, ""))
-    bare = without_accents(F.regexp_replace(lowered, _STORE_NUMBER, ""))
+    bare = folded(F.regexp_replace(name, f"{_PROCESSOR_TAG}|{_STORE_NUMBER}", ""))
     words = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}&]+", " "))
     return F.coalesce(F.nullif(words, F.lit("")), name)
 
@@ -61,8 +62,8 @@ def _describe_keys(spellings: DataFrame) -> DataFrame:
     """Per key: the rows that came without a processor tag, and the spelling to show."""
     name = F.col("merchant_name")
     tagged = name.rlike(_PROCESSOR_TAG)
-    numbered = F.lower(name).rlike(_STORE_NUMBER)
-    one_case = (name == F.upper(name)) | (name == F.lower(name))
+    numbered = name.rlike(_STORE_NUMBER)
+    one_case = ~(name.rlike(r"\p{Lu}") & name.rlike(r"\p{Ll}"))
     preference = F.struct(tagged, numbered, -F.col("txns"), one_case, F.length(name), name)
     return spellings.groupBy("key").agg(
         F.sum(F.when(tagged, 0).otherwise(F.col("txns"))).alias("direct_txns"),
@@ -76,9 +77,7 @@ def _corrections(keys: DataFrame) -> DataFrame:
     Keys meet through patterns with a wildcard, and only the best key per pattern is kept, so no
     two keys are ever compared as a pair. A key that is itself a slip corrects no other.
     """
-    long_keys = keys.where(F.length("key") >= MIN_FUZZY_LENGTH).repartition(
-        shuffle_width(keys.sparkSession), "key"
-    )
+    long_keys = spread_thin(keys, "key", _KEYS_PER_TASK).where(F.length("key") >= MIN_FUZZY_LENGTH)
     own_rows, best_rows = F.col("direct_txns"), F.col("best.direct_txns")
     best_offers = (
         long_keys.withColumn("pattern", F.explode(_patterns_offered(F.col("key"))))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.predicates import succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.ordering import with_place
-from tallyhouse.runtime.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize
 
 
 def segment_customers(
     fact: DataFrame, categories: DataFrame, segments: int = 5, seed: int = 0
 ) -> DataFrame:
     """Each customer's k-means `segment`, and the `distance` of their profile from its mean."""
-    profiles, customers = materialize_counted(category_profiles(fact, categories))
-    if not customers:
+    profiles = materialize(category_profiles(fact, categories))
+    if profiles.isEmpty():
         return profiles.drop("shares").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))

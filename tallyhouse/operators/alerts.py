@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import percentage
@@ -54,7 +54,7 @@ def alert_metrics(fact: DataFrame, *keys: str) -> DataFrame:
 def status_counts(fact: DataFrame) -> DataFrame:
     """Each `status` with its number of rows, `n`, and their percentage of all rows, `pct`."""
     counts = fact.groupBy("status").agg(F.count("*").alias("n"))
-    with_total = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    with_total = counts.withColumn("total", fact.agg(F.count("*")).scalar())
     return with_total.select("status", "n", percentage(F.col("n"), F.col("total")).alias("pct"))
 
 

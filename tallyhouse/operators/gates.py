@@ -36,14 +36,17 @@ def gate(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def gate_ingest(staged: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whether staging and the customer dimension have rows."""
     return gate("ingest", {RAW_TRANSACTIONS.name: staged, DIM_CUSTOMER.name: customers})
 
 
 def gate_transform(fact: DataFrame) -> DataFrame:
+    """Whether the fact table has rows."""
     return gate("transform", {FACT_TRANSACTIONS.name: fact})
 
 
 def gate_marts(daily_mart: DataFrame, monthly_mart: DataFrame) -> DataFrame:
+    """Whether both marts have rows."""
     return gate("analytics", {DAILY_MART.name: daily_mart, MONTHLY_MART.name: monthly_mart})
 
 

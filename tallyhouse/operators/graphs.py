@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import HotKeys
-from tallyhouse.runtime.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize
 
 
 class Links:
@@ -34,13 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     go by id in the first step and by a fresh hash in each later one, so even a long chain takes
     only logarithmically many steps (Bögeholz, Brand and Todor, 2020).
     """
-    edges, remaining = materialize_counted(_both_ways(edges))
+    edges = materialize(_both_ways(edges))
     steps: list[DataFrame] = []
-    while remaining or not steps:
+    while not steps or not edges.isEmpty():
         hubs = HotKeys.find(edges, ["node"])
         leaders = materialize(_choose_leaders(edges, hubs, len(steps)))
         steps.append(leaders)
-        edges, remaining = materialize_counted(_contract(edges, hubs, leaders))
+        edges = materialize(_contract(edges, hubs, leaders))
 
     # Both sides of these joins are freshly shuffled, so adaptive execution splits a big group.
     components = steps.pop().withColumnRenamed("leader", "component")

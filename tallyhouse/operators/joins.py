@@ -67,6 +67,8 @@ class HotKeys:
         return joined.drop(SALT)
 
     def _salt_count(self) -> Column:
+        if not self.salts:
+            return F.lit(1)
         by_hash = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
         return F.when(self.contains(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 

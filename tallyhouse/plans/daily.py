@@ -33,16 +33,18 @@ def run_day(
 ) -> DataFrame:
     """Take the deliveries in `landing_dir` to tables and reports in `output_dir`.
 
-    The first error or failed gate stops the run. Calling again with the same run time and files
-    goes on after the last job that finished. Returns one row of control totals.
+    A new warehouse is set up first. The first error or failed gate stops the run, and calling
+    again with the same run time and files goes on after the last job that finished. Returns one
+    row of control totals.
     """
     return run_jobs(Warehouse(spark, output_dir), Landing(spark, landing_dir), run_time)
 
 
 def run_jobs(warehouse: Warehouse, landing: Landing, run_time: datetime) -> DataFrame:
     """`run_day` for a warehouse and a landing folder that are already open."""
+    if not warehouse.table(schemas.DIM_CATEGORY).exists():
+        run_setup(warehouse)
     jobs = {
-        "setup": lambda: run_setup(warehouse),
         "ingest": lambda: run_ingest(warehouse, landing, run_time),
         "transform": lambda: run_transform(warehouse, run_time + TRANSFORM_SLOT),
         "analytics": lambda: run_analytics(warehouse, run_time + ANALYTICS_SLOT),

@@ -9,7 +9,7 @@ from tallyhouse.functions.predicates import is_debit, succeeded
 from tallyhouse.functions.text import filled
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordering import lower_median, magnitude_band, running_totals
-from tallyhouse.runtime.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize
 
 # A customer with at most this many debits has them sorted in one array.
 MAX_ARRAY_DEBITS = 20_000
@@ -26,11 +26,10 @@ def customer_outliers(
     Both medians are exact, also for customers with too many debits for one array.
     """
     debits = fact.where(succeeded() & is_debit() & filled("customer_id"))
-    big, any_big = materialize_counted(
-        debits.groupBy("customer_id").count().where(F.col("count") > max_array_debits)
-    )
+    sizes = debits.groupBy("customer_id").count()
+    big = materialize(sizes.where(F.col("count") > max_array_debits))
     spreads = _spreads_by_sorting(debits.join(big, "customer_id", "left_anti"), min_debits)
-    if any_big:
+    if not big.isEmpty():
         of_big = debits.join(big, "customer_id", "left_semi")
         spreads = spreads.unionByName(_spreads_by_counting(of_big, min_debits))
 

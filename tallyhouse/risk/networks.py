@@ -11,7 +11,7 @@ from tallyhouse.functions.text import filled
 from tallyhouse.operators.graphs import Links
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.merging import latest_per_key
-from tallyhouse.runtime.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize
 
 # Steps that share one plan, and so one shuffle of the links, before the lineage is cut.
 _STEPS_PER_PLAN = 5
@@ -40,14 +40,12 @@ def exposure_hops(fact: DataFrame, reviews: DataFrame) -> DataFrame:
     links = Links(_shared_account_links(fact))
     nearest = F.min("nearest_source").alias("nearest_source")
 
-    frontier, found = materialize_counted(sources)
-    levels = [frontier]
-    while found:
-        reached = links.send(links.send(frontier, "customer_id", nearest), "account_id", nearest)
+    levels = [materialize(sources)]
+    while not levels[-1].isEmpty():
+        reached = links.send(links.send(levels[-1], "customer_id", nearest), "account_id", nearest)
         # Links go both ways, so anyone reached again lies on one of the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
-        frontier, found = materialize_counted(reached.join(known, "customer_id", "left_anti"))
-        levels.append(frontier)
+        levels.append(materialize(reached.join(known, "customer_id", "left_anti")))
     numbered = (
         level.select("customer_id", F.lit(hops).alias("hops"), "nearest_source")
         for hops, level in enumerate(levels)

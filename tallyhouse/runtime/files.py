@@ -35,9 +35,6 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        return len(self._glob(pattern)) > 0
-
     def find_files(self, pattern: str) -> list[str]:
         """The qualified paths of the files that match a pattern, sorted."""
         return sorted(hit.getPath().toString() for hit in self._glob(pattern) if hit.isFile())

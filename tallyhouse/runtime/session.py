@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -22,6 +22,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def spread_thin(stored: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Repartition a stored table whose rows are about to multiply, which Spark cannot foresee."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, stored.count() // rows_per_task), key)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -17,19 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.files import escape_glob
+
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_FIELD}),)*+"{_IN_QUOTES}\z'
 _SPLIT = ["path", "split_start"]
 
 
-def read_records(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per record that is not empty: `path` (a URI), `record_no` and `record`.
 
     `record_no` is 0 for a file's first record, its header. `record` is the text without the
     line end, which may be LF or CRLF.
     """
-    lines = _number_records(_read_lines(spark, patterns))
+    lines = _number_records(_read_lines(spark, paths))
     in_order = F.array_sort(F.collect_list(F.struct("split_start", "position", "text")))
     rejoined = (
         lines.where("is_fragment")
@@ -66,9 +68,9 @@ def format_record(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *map(field, columns))
 
 
-def _read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # The position only orders the lines of one split, so a retried task reproduces it.
-    lines = spark.read.text(list(patterns), lineSep="\n").select(
+    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),

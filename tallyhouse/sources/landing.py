@@ -33,10 +33,11 @@ class DeliveredFiles:
     headers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, patterns: Sequence[str]) -> DeliveredFiles:
+    def read(cls, spark: SparkSession, paths: Sequence[str]) -> DeliveredFiles:
+        """Parse the files into scratch tables. A file's parent folder names its delivery."""
         # In a URI a plus sign is itself, but `url_decode` would take it for a space.
         name = F.url_decode(F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B")))
-        parsed = read_records(spark, patterns).select(
+        parsed = read_records(spark, paths).select(
             *_file_key(name), "record_no", split_fields(F.col("record")).alias("fields")
         )
         records = materialize(parsed, partition_by="file_name")
@@ -107,8 +108,7 @@ class Landing:
 
     def read(self, *kinds: FileSpec) -> DeliveredFiles:
         """Read the given kinds of file, by default all three, from every delivery."""
-        pattern = self.pattern(*kinds)
-        return DeliveredFiles.read(self.spark, [pattern] if self._files.matches(pattern) else [])
+        return DeliveredFiles.read(self.spark, self._files.find_files(self.pattern(*kinds)))
 
     def scan_transactions_csv(self) -> DataFrame:
         """All delivered transaction records, whether or not their delivery may load."""

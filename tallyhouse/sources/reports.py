@@ -50,6 +50,6 @@ def write_report(report: DataFrame, export_dir: str, file_name: str) -> str:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """An exported file's records, header included, as `line_no` (from 1) and `line_text`."""
-    return read_records(spark, [escape_glob(path)]).select(
+    return read_records(spark, [path]).select(
         (F.col("record_no") + 1).alias("line_no"), F.col("record").alias("line_text")
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.text import null_as_empty
-from tallyhouse.runtime.files import escape_glob
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
@@ -60,8 +59,7 @@ def ingest_files(
     def store(names: DataFrame, load: Load) -> None:
         if arrived.version().holds(load):
             return
-        paths = [escape_glob(path) for (path,) in names.collect()]
-        files = DeliveredFiles.read(warehouse.spark, paths)
+        files = DeliveredFiles.read(warehouse.spark, [path for (path,) in names.collect()])
         verdicts = materialize(judge_deliveries(present_files(names), files, [TRANSACTIONS_FILE]))
         refusals = verdicts.where(F.col("verdict") != "ok")
         if reasons := dict(refusals.collect()):

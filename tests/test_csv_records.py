@@ -11,7 +11,7 @@ from tallyhouse.sources.csv_records import format_record, read_records, split_fi
 
 
 def read_back(spark, folder):
-    records = read_records(spark, [f"{folder}/*.csv"])
+    records = read_records(spark, [str(path) for path in folder.iterdir()])
     rows = records.select("path", "record_no", split_fields(F.col("record"))).collect()
     return sorted((path.rpartition("/")[2], number, fields) for path, number, fields in rows)
 

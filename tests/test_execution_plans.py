@@ -84,7 +84,8 @@ def test_one_csv_file_is_scanned_once_and_by_many_tasks(spark, configure, tmp_pa
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    (tmp_path / "big.csv").write_text('plain,record\n"two\nlines",record\n' * 2000)
-    records = read_records(spark, [str(tmp_path)]).withColumn("task", F.spark_partition_id())
+    path = tmp_path / "big.csv"
+    path.write_text('plain,record\n"two\nlines",record\n' * 2000)
+    records = read_records(spark, [str(path)]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in records.collect()}) > 8
     assert plan_of(records).partition("== Initial Plan ==")[0].count("FileScan") == 1

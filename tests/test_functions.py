@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import wall_clock, weekday_name
 from tallyhouse.functions.money import money_mean, percentage, round_half_even
 from tallyhouse.functions.parsing import number_text, parse_day, parse_number, written_amount
-from tallyhouse.functions.text import ascii_lower, exceeds_width, without_accents
+from tallyhouse.functions.text import ascii_lower, exceeds_width, folded
 
 in_bulk = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -129,4 +129,5 @@ def test_width_counts_code_points_but_not_trailing_spaces(spark):
 
 def test_folding_text(spark):
     assert evaluate(spark, ascii_lower, ["ÉCOLE"]) == ["École"]
-    assert evaluate(spark, without_accents, ["café", "café"]) == ["cafe", "cafe"]
+    names = ["CAFÉ", "cafe\N{COMBINING ACUTE ACCENT}", "МИР", "商店"]
+    assert evaluate(spark, folded, names) == ["cafe", "cafe", "мир", "商店"]

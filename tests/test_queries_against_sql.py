@@ -8,13 +8,24 @@ import pytest
 from tallyhouse.errors import GateFailure
 from tests.comparing import assert_matches_sql
 
+# These have no single right answer; other tests hold them to their bounds.
+WITHOUT_SQL = {
+    "approx_active_customers",
+    "approx_amount_percentiles",
+    "approx_rolling_customers",
+    "audit_sample",
+    "frequent_staging_keys",
+    "merchant_name_resolution",
+}
+
 
 def _queries_with_sql():
+    """Each function of a package's `queries` with the constant of the same name in its `sql`."""
     for package in ("operators", "plans", "quality", "insights", "risk", "matching"):
         queries = import_module(f"tallyhouse.{package}.queries")
         sql = import_module(f"tallyhouse.{package}.sql")
         for name, query in getmembers(queries, isfunction):
-            if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
+            if query.__module__ == queries.__name__ and name not in WITHOUT_SQL:
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 

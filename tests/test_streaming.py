@@ -37,7 +37,10 @@ class Inbox:
         self._paths = (folder / f"{number}.parquet" for number in count())
 
     def drop(self, *rows):
-        pq.write_table(arrow_table(self._spec, rows), next(self._paths))
+        path = next(self._paths)
+        hidden = path.with_name("_arriving")
+        pq.write_table(arrow_table(self._spec, rows), hidden)
+        hidden.rename(path)
 
 
 @pytest.fixture
@@ -163,6 +166,24 @@ def test_live_daily_mart_equals_the_batch_mart(spark, warehouse, inbox, work_off
     assert as_text(warehouse.scan_table(marts.LIVE_DAILY_MART)) == as_text(expected)
 
 
+def test_a_timed_stream_keeps_running_and_leaves_the_session_as_it_was(
+    spark, configure, warehouse, inbox
+):
+    configure({"spark.sql.shuffle.partitions": "77"})
+    arrivals, categories = inbox(schemas.FACT_TRANSACTIONS), frame(spark, schemas.DIM_CATEGORY, [])
+    query = marts.follow_daily_spend(arrivals.stream, categories, warehouse, every="1 second")
+    try:
+        for rows_so_far in (1, 2):
+            arrivals.drop(fact_row())
+            # The first wait may end on a look at the folder that was taken before the drop.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse.scan_table(marts.LIVE_DAILY_MART).first().total_txns == rows_so_far
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "77"
+
+
 def test_duplicate_alerts_follow_load_time_not_arrival(warehouse, inbox, work_off):
     staged, ids = inbox(schemas.RAW_TRANSACTIONS), count()
     for sightings in ([("T", 9), ("once", 1), ("", 4)], [("T", 5)], [("T", 1), (None, 4)]):
