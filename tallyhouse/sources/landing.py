@@ -44,7 +44,8 @@ class DeliveredFiles:
         is_header = F.col("record_no") == 0
         headers = records.where(is_header).select(*FILE, F.col("fields").alias("header"))
         counts = records.groupBy(*FILE).agg(F.max("record_no").alias("record_count"))
-        return cls(records.where(~is_header), materialize(headers.join(counts, FILE)))
+        per_file = materialize(headers.join(counts, FILE).hint("rebalance"))
+        return cls(records.where(~is_header), per_file)
 
     def headers_of(self, spec: FileSpec) -> DataFrame:
         """The headers of one kind of file, with `layout` and `has_columns`.

@@ -7,7 +7,7 @@ name it as the table's contents:
     <table>/write=<unique>/...     data, never changed once written
     <table>/_versions/<n>.json     the folders and files of version n; the highest n is current
 
-A table has one writer at a time and any number of readers.
+A table has one writer at a time and any number of readers. Version files must all be kept.
 """
 
 from __future__ import annotations
