@@ -33,15 +33,21 @@ def daily_balance(fact: DataFrame) -> DataFrame:
 def recurring_payments(
     fact: DataFrame, gap_days: tuple[int, int] = MONTHLY_GAP_DAYS, min_payments: int = 3
 ) -> DataFrame:
-    """Series of equal payments between one account and one merchant at regular intervals."""
+    """Series of equal payments between one account and one merchant at regular intervals.
+
+    Each payment's distinct dates are gathered in a set, which the calendar bounds. That takes a
+    single shuffle and drops the many one-off payments before the window.
+    """
     parties = ["account_id", "merchant_name", "txn_type", "currency"]
     payment = [*parties, "amount_original"]
     by_date = Window.partitionBy(*payment).orderBy("txn_date")
     on_time = F.datediff("txn_date", F.lag("txn_date").over(by_date)).between(*gap_days)
     return (
         fact.where(succeeded() & filled(*parties))
-        .select(*payment, "txn_date")
-        .distinct()
+        .groupBy(*payment)
+        .agg(F.collect_set("txn_date").alias("dates"))
+        .where(F.size("dates") >= min_payments)
+        .select(*payment, F.explode("dates").alias("txn_date"))
         .withColumn("starts_series", F.when(on_time, 0).otherwise(1))
         .withColumn("series", F.sum("starts_series").over(by_date))
         .groupBy(*payment, "series")

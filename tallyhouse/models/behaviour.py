@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.text import filled, null_as_empty
-from tallyhouse.operators.joins import HotKeys
+from tallyhouse.operators.joins import HotKeys, as_lookup
 from tallyhouse.runtime.scratch import materialize
 
 ASPECTS = ("amount", "merchant", "channel", "currency", "timing")
@@ -104,7 +104,7 @@ def _habits(history: DataFrame) -> DataFrame:
         .withColumns(uses)
         .withColumns({f"top_{name}": F.max(name).over(customer) for name in uses})
         .withColumns({name: F.sum(name).over(customer) for name in _MOMENTS})
-        .join(materialize(_usual_habits(cells)), list(_HABITS))
+        .join(as_lookup(_usual_habits(cells)), list(_HABITS))
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import log_amount
 from tallyhouse.functions.text import filled
 from tallyhouse.matching.merchants import merchant_key
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import as_lookup, salted_join
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TableSpec
 
@@ -41,7 +41,7 @@ _CLUE = ("kind", "clue")
 
 def train(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows of `CATEGORY_VOTES`, from the transactions whose code the dimension knows."""
-    known = fact.join(categories, "category_code", "left_semi")
+    known = fact.join(as_lookup(categories), "category_code", "left_semi")
     by_payment = known.groupBy(_payment().alias("clue"), "category_code").agg(
         F.lit("payment").alias("kind"), F.count("*").alias("seen")
     )
@@ -65,8 +65,8 @@ def predict(fact: DataFrame, categories: DataFrame, votes: DataFrame) -> DataFra
     predicted = F.coalesce("winner", "payment_winner", last_resort)
     return (
         salted_join(fact, by_name, ["merchant_name"], "txn_id", "left")
-        .join(materialize(by_payment), _payment() == F.col("payment"), "left")
-        .join(known, F.col("category_code") == F.col("known_code"), "left")
+        .join(as_lookup(by_payment), _payment() == F.col("payment"), "left")
+        .join(as_lookup(known), F.col("category_code") == F.col("known_code"), "left")
         .select("txn_id", "known_code", predicted.alias("predicted_code"))
     )
 

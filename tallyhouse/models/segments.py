@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import succeeded
 from tallyhouse.functions.text import filled
+from tallyhouse.operators.joins import as_lookup
 from tallyhouse.operators.ordering import with_place
 from tallyhouse.runtime.scratch import materialize
 
@@ -28,10 +29,10 @@ def segment_customers(
 
     # The model's centres are those before its last assignment, so the means are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = materialize(assigned.groupBy("segment").agg(mean.alias("means")))
+    means = assigned.groupBy("segment").agg(mean.alias("means"))
     squares = F.zip_with("shares", "means", lambda share, usual: F.pow(share - usual, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(means, "segment").select(
+    return assigned.join(as_lookup(means, segments), "segment").select(
         "customer_id", "txns", "segment", distance.alias("distance")
     )
 
@@ -42,8 +43,9 @@ def category_profiles(fact: DataFrame, categories: DataFrame) -> DataFrame:
     def share(slot: Column) -> Column:
         return F.zeroifnull(F.col("by_slot")[slot]) / F.col("txns")
 
-    slots = with_place(categories.select("category_code"), "category_code")
-    every_slot = F.sequence(F.lit(0), F.lit(categories.count()))
+    codes = categories.count()
+    slots = as_lookup(with_place(categories.select("category_code"), "category_code"), codes)
+    every_slot = F.sequence(F.lit(0), F.lit(codes))
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "rows")))
     return (
         fact.where(succeeded() & filled("customer_id"))

@@ -1,4 +1,4 @@
-"""Joins that Spark lacks or that need care: null keys, hot keys and as-of lookups."""
+"""Joins that Spark lacks or that need care: lookups, null keys, hot keys and as-of matches."""
 
 from __future__ import annotations
 
@@ -15,6 +15,19 @@ from tallyhouse.runtime.session import shuffle_width
 SALT = "salt"
 MAX_PIECES = 8192
 
+# Lookup rows are narrow, so this many take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def as_lookup(table: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """Ready a table with a row per code, day or file for a join to transactions.
+
+    Such keys are hot by nature, so the table is broadcast once its size is checked. A bigger one
+    is shuffled afresh, which lets adaptive execution split the join's skewed partitions.
+    """
+    rows = table.count() if known_rows is None else known_rows
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table.hint("rebalance")
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, but a null key matches a null key."""

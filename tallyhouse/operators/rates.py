@@ -1,8 +1,4 @@
-"""Exchange rates: the current ones, and those in force on a given day.
-
-Rate tables hold a row per currency or per currency and day. No join here forces a broadcast;
-Spark chooses one from the table's size.
-"""
+"""Exchange rates: the current ones, and those in force on a given day."""
 
 from __future__ import annotations
 
@@ -10,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
+from tallyhouse.operators.joins import as_lookup
 from tallyhouse.operators.merging import latest_per_key
-from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TOTAL
 
 # A currency without a rate is taken to be dollars.
@@ -25,7 +21,7 @@ def current_rates(rate_history: DataFrame) -> DataFrame:
 
 def join_fx_rates(rows: DataFrame, rates: DataFrame, default: float = DEFAULT_RATE) -> DataFrame:
     """Add `rate_to_usd` for exactly the row's `currency`, or `default` if it has none."""
-    rated = rows.join(rates.select("currency", "rate_to_usd"), "currency", "left")
+    rated = rows.join(as_lookup(rates.select("currency", "rate_to_usd")), "currency", "left")
     return rated.withColumn("rate_to_usd", F.coalesce("rate_to_usd", F.lit(default)))
 
 
@@ -42,13 +38,13 @@ def join_rates_as_of(fact: DataFrame, rate_history: DataFrame) -> DataFrame:
     until = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
     periods = closing.withColumns({"rate": F.struct("rate_date", "rate_to_usd"), "until": until})
     each_day = F.explode(F.sequence("rate_date", F.date_sub("until", 1)))
-    calendar = materialize(periods.select("currency", each_day.alias("txn_date"), "rate"))
+    calendar = periods.select("currency", each_day.alias("txn_date"), "rate")
     final = periods.where(F.col("until").isNull()).select("currency", F.col("rate").alias("final"))
 
     rate = F.coalesce("rate", F.when(F.col("final.rate_date") <= F.col("txn_date"), F.col("final")))
     return (
-        fact.join(calendar, ["currency", "txn_date"], "left")
-        .join(final, "currency", "left")
+        fact.join(as_lookup(calendar), ["currency", "txn_date"], "left")
+        .join(as_lookup(final), "currency", "left")
         .select(
             *fact.columns,
             rate["rate_date"].alias("rate_date"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import as_lookup, null_safe_join
 from tallyhouse.runtime.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def stratified_sample(
     shortlist = 4 * size + 100
     draw = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, key))
     return (
-        null_safe_join(rows, sizes, strata, "inner")
+        null_safe_join(rows, as_lookup(sizes), strata, "inner")
         .where(ticket * stratum_rows <= shortlist)
         .withColumn("draw", draw)
         .where(F.col("draw") <= size)

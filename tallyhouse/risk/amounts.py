@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import is_debit, succeeded
 from tallyhouse.functions.text import filled
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import as_lookup, salted_join
 from tallyhouse.operators.ordering import lower_median, magnitude_band, running_totals
 from tallyhouse.runtime.scratch import materialize
 
@@ -27,7 +27,7 @@ def customer_outliers(
     """
     debits = fact.where(succeeded() & is_debit() & filled("customer_id"))
     sizes = debits.groupBy("customer_id").count()
-    big = materialize(sizes.where(F.col("count") > max_array_debits))
+    big = as_lookup(materialize(sizes.where(F.col("count") > max_array_debits)))
     spreads = _spreads_by_sorting(debits.join(big, "customer_id", "left_anti"), min_debits)
     if not big.isEmpty():
         of_big = debits.join(big, "customer_id", "left_semi")
@@ -90,9 +90,11 @@ def _spreads_by_sorting(debits: DataFrame, min_debits: int) -> DataFrame:
 def _spreads_by_counting(debits: DataFrame, min_debits: int) -> DataFrame:
     histogram = materialize(debits.groupBy("customer_id", "amount_usd").count())
     medians = lower_median(histogram, ["customer_id"], "amount_usd", "count", min_debits)
-    distances = histogram.join(
-        materialize(medians.withColumnRenamed("median", "median_usd")), "customer_id"
-    ).withColumn("distance", F.abs(F.col("amount_usd") - F.col("median_usd")))
+    distances = (
+        histogram.join(as_lookup(materialize(medians)), "customer_id")
+        .withColumnRenamed("median", "median_usd")
+        .withColumn("distance", F.abs(F.col("amount_usd") - F.col("median_usd")))
+    )
     spreads = lower_median(distances, ["customer_id", "median_usd"], "distance", "count")
     return spreads.withColumnRenamed("median", "deviation_usd")
 

@@ -7,6 +7,7 @@ which record of a customer or currency wins.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import number_text, parse_number, written_amount
 from tallyhouse.functions.text import exceeds_width
 from tallyhouse.operators.constraints import apply_defaults
+from tallyhouse.operators.joins import as_lookup
 from tallyhouse.operators.merging import latest_per_key
 from tallyhouse.schemas import (
     CUSTOMERS_FILE,
@@ -58,7 +60,7 @@ def judge_deliveries(
 def accepted_files(files: DeliveredFiles, verdicts: DataFrame) -> DeliveredFiles:
     """Only the files of the folders found 'ok'."""
     accepted = verdicts.where(F.col("verdict") == "ok")
-    return DeliveredFiles(files.records, files.headers.join(accepted, "folder", "left_semi"))
+    return replace(files, headers=files.headers.join(accepted, "folder", "left_semi"))
 
 
 def stage_transactions(files: DeliveredFiles, run_time: datetime) -> DataFrame:
@@ -67,7 +69,7 @@ def stage_transactions(files: DeliveredFiles, run_time: datetime) -> DataFrame:
     offsets = files.headers_of(TRANSACTIONS_FILE).select(
         "folder", F.zeroifnull(F.sum("record_count").over(earlier_files)).alias("offset")
     )
-    records = files.rows(TRANSACTIONS_FILE).join(offsets, "folder")
+    records = files.rows(TRANSACTIONS_FILE).join(as_lookup(offsets, files.file_count), "folder")
     numbered = records.withColumn("id", F.col("offset") + F.col("record_no"))
     return apply_defaults(numbered, RAW_TRANSACTIONS, run_time)
 

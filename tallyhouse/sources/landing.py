@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import as_lookup
 from tallyhouse.runtime.files import Files, escape_glob
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMERS_FILE, DELIVERY_FILES, TRANSACTIONS_FILE, FileSpec
@@ -31,6 +32,7 @@ class DeliveredFiles:
 
     records: DataFrame
     headers: DataFrame
+    file_count: int
 
     @classmethod
     def read(cls, spark: SparkSession, paths: Sequence[str]) -> DeliveredFiles:
@@ -45,7 +47,7 @@ class DeliveredFiles:
         headers = records.where(is_header).select(*FILE, F.col("fields").alias("header"))
         counts = records.groupBy(*FILE).agg(F.max("record_no").alias("record_count"))
         per_file = materialize(headers.join(counts, FILE).hint("rebalance"))
-        return cls(records.where(~is_header), per_file)
+        return cls(records.where(~is_header), per_file, len(paths))
 
     def headers_of(self, spec: FileSpec) -> DataFrame:
         """The headers of one kind of file, with `layout` and `has_columns`.
@@ -74,7 +76,7 @@ class DeliveredFiles:
             f"coalesce(get(fields, layout[{at}]), '') AS {name}"
             for at, name in enumerate(spec.columns)
         )
-        bound = self.records.join(headers.select(*FILE, "layout"), FILE)
+        bound = self.records.join(as_lookup(headers.select(*FILE, "layout"), self.file_count), FILE)
         return bound.selectExpr("folder", "record_no", *values)
 
 

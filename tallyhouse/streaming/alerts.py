@@ -12,7 +12,7 @@ from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.alerts import STANDARD_RULES, AlertRules
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.facts import filter_transactions
-from tallyhouse.operators.joins import HotKeys, salted_join
+from tallyhouse.operators.joins import HotKeys, as_lookup, salted_join
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import MONEY, PERCENT, TableSpec
 from tallyhouse.sources.tables import Load
@@ -118,13 +118,14 @@ def notify_large_transactions(
     """Append a notice with contact data to `LARGE_NOTICES` for each large successful row."""
     notices = warehouse.table(LARGE_NOTICES)
     contacts = customers.select("customer_id", "full_name", "email")
+    names = as_lookup(categories)
     large = filter_transactions(fact, status="success", large=True).select(
         "txn_id", "customer_id", "txn_date", "amount_usd", "category_code"
     )
 
     def store(batch: DataFrame, load: Load) -> None:
         addressed = salted_join(batch, contacts, ["customer_id"], "txn_id", "left")
-        notices.append(join_categories(addressed, categories), load)
+        notices.append(join_categories(addressed, names), load)
 
     return feed_table(large, notices, store, every)
 

@@ -54,6 +54,13 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Make every join take the way that it takes when its tables are huge."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def awkward_extract(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

@@ -11,7 +11,7 @@ from tallyhouse.insights import queries as insights
 from tallyhouse.matching.queries import similar_customers
 from tallyhouse.operators import queries as operators
 from tallyhouse.operators.facts import build_fact
-from tallyhouse.operators.rates import current_rates
+from tallyhouse.operators.rates import current_rates, join_fx_rates
 from tallyhouse.risk import queries as risk
 from tallyhouse.schemas import FACT_TRANSACTIONS
 from tallyhouse.sources.csv_records import read_records
@@ -43,11 +43,24 @@ def test_the_transform_shuffles_staging_once_after_combining_copies(spark, data_
 @pytest.mark.parametrize(
     "query", [operators.daily_category_spend, operators.fx_as_of_revaluation, risk.double_charges]
 )
-def test_nothing_is_broadcast_against_the_size_limit(spark, configure, data_dir, query):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_nothing_is_broadcast_against_the_size_limits(spark, no_broadcasts, data_dir, query):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, data_dir)))
 
 
+def test_a_hot_currency_is_split_when_the_rates_are_too_many(spark, no_broadcasts, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(50_000, numPartitions=8).selectExpr("id", "if(id < 9, id, 0) AS currency")
+    history = spark.range(9).selectExpr("id AS line_no", "id AS currency", "2.0D AS rate_to_usd")
+    rated = join_fx_rates(rows, current_rates(history))
+    assert {row.rate_to_usd for row in rated.collect()} == {2.0}
+    assert "skew=true" in plan_of(rated)
+
+
 def test_exploded_names_are_never_broadcast(spark, data_dir):
     assert re.search(r"SortMergeJoin \[remainder", plan_of(similar_customers(spark, data_dir)))
 

@@ -37,10 +37,10 @@ def test_on_realistic_tables(spark, data_root, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_on_awkward_tables_without_broadcasts(spark, configure, awkward_extract, query, sql):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.files.maxPartitionBytes": "16k",
             "spark.sql.session.timeZone": "Pacific/Chatham",
