@@ -58,11 +58,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(path, text.encode(), overwrite)
+
+    def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
         """Write a small file so that readers see either all of it or none."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path, overwrite)
