@@ -114,6 +114,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_columns(docs, lambda texts: shared.value.identify(texts), columns)
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """Keep the rows whose language is identified with `min_score`, and fill in a null `lang`.
+
+    A model that learned nothing cannot judge, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    row = F.col("row")
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    filled = row.withField("lang", F.coalesce(row["lang"], "lang_pred"))
+    return kept.select(filled.alias("row")).select("row.*")
+
+
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace `words`: each `word` of the text in order, its `lang` and `probability`.
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import byte_pairs, language, quality, records, toxicity
+from tallyhouse.llm import byte_pairs, jaccard, language, mixing, quality, records, repeats, toxicity
+from tallyhouse.llm.near_vectors import near_duplicates
+from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.operators.joins import as_lookup, null_safe_join
 from tallyhouse.runtime.files import escape_glob
-from tallyhouse.runtime.scratch import scratch_path
+from tallyhouse.runtime.scratch import materialize, scratch_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +29,52 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def cycling_weights(sources: list[str | None]) -> dict[str | None, int]:
+    """Weigh the sources, in their order, by `SOURCE_WEIGHTS` over and over."""
+    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of 0.98 or more, and keep one of each."""
+    linked = near_duplicates(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, count=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reweigh the sources at the same total size; return the words taken from each document."""
+    docs, size = read_table(spark, data_dir, "documents"), F.col("size")
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    mix = mixing.mix_sources(sized, size, F.array("source"), cycling_weights)
+    return null_safe_join(mix.docs, as_lookup(mix.sources), ["source"], "inner").select(
+        "doc_id", "size", "source_size", "target", (size * F.col("copies")).alias("taken"), "copies"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85% alike."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(docs, words=4, threshold=0.85)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every repeated string of 400 bytes; return what goes, and a digest of what stays."""
+    found = repeats.find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(F.coalesce(repeats.kept_bytes(), F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by compression, holding out a third of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)

@@ -63,6 +63,12 @@ def lot(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
+def digest(*columns: Column | str) -> Column:
+    """Sixteen bytes that stand for the values: enough to tell trillions of rows apart."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
+
+
 def with_text_columns(
     docs: DataFrame,
     compute: Callable[[Texts], Sequence],
