@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +22,45 @@ from tallyhouse.llm.training import SampleBound, in_drawn_order, labelled_sample
 
 SAMPLE = SampleBound(rows=20_000, text_bytes=32 << 20)
 HASH_BITS = 40
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 6, 8)
+MAX_MENTIONS = 3
 
 _BATCH_ROWS = 256
-_NEUTRAL_VALUE = 0.05
+_TOP_VALUE, _PAIRED_VALUE = 5.0, 2.0
+# Among so many terms, and so many more pairs, chance alone gives this many standard deviations.
+_CHANCE_TERM, _CHANCE_PAIR = 3.0, 5.0
 
 
 @dataclass(frozen=True)
 class Settings:
     """The size of the machine and how it is trained.
 
-    Parameters go to the `telling_terms` that are most clearly tied to a label, and to the
-    `common_terms` that are most frequent, since those may matter in pairs only.
+    Parameters go to the `telling_terms` that point most clearly to toxicity, and to those of the
+    `common_terms` that do so together with another term. Other terms count for nothing, and no
+    weight is negative, so harmless words cannot outweigh an insult however many they are.
     """
 
-    telling_terms: int = 2048
-    common_terms: int = 256
+    telling_terms: int = 1024
+    common_terms: int = 512
     factors: int = 8
     epochs: int = 10
     min_steps: int = 400
     learning_rate: float = 0.05
-    weight_penalty: float = 1e-4
-    factor_penalty: float = 2e-3
+    weight_penalty: float = 1e-3
+    factor_penalty: float = 1e-2
 
 
+@dataclass(frozen=True)
 class Vocabulary:
-    """The hashed terms that have parameters, and the input value of each when it is present."""
+    """The column of each hashed term that has parameters, and its input value per mention."""
 
-    def __init__(self, terms: np.ndarray, values: np.ndarray):
-        self.values = values.astype(np.float32)
-        self._columns = arrays.HashTable(terms.astype(np.uint64), np.arange(len(terms)), -1)
+    columns: arrays.HashTable
+    values: np.ndarray
 
     def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The columns of the known terms of each text, as values and offsets."""
-        owners, terms = _hashed_terms(texts)
-        columns = self._columns.get(terms)
+        """The columns of each text's mentions of known terms, as values and offsets."""
+        owners, terms = _hashed_terms(texts, MAX_MENTIONS)
+        columns = self.columns.get(terms)
         known = columns >= 0
         return columns[known], np.searchsorted(owners[known], np.arange(len(texts) + 1))
 
@@ -65,7 +69,7 @@ class Vocabulary:
         counts = offsets[rows + 1] - offsets[rows]
         present = columns[arrays.ranges(offsets[rows], counts)]
         matrix = np.zeros((len(rows), len(self.values)), np.float32)
-        matrix[arrays.owners_of(counts), present] = self.values[present]
+        np.add.at(matrix, (arrays.owners_of(counts), present), self.values[present])
         return matrix
 
 
@@ -112,20 +116,23 @@ def fit_toxicity(
     )
     rows = in_drawn_order(listed.select("terms", "label", "lot"))
     targets = (rows["label"].to_numpy() == 1).astype(np.float32)
-    return _train(vocabulary, arrays.from_lists(rows["terms"]), targets, settings, bound.seed)
+    found = arrays.from_lists(rows["terms"])
+    additive = _train(vocabulary, found, targets, replace(settings, factors=0), bound.seed)
+    vocabulary = _with_paired_terms(additive, found, targets)
+    return _train(vocabulary, found, targets, settings, bound.seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1 and higher if the whole `text` is toxic, replacing any such column.
 
-    A term counts once, however often it occurs, and a long text does not dilute it. Every row is
+    A term counts up to `MAX_MENTIONS` times, and a long text does not dilute it. Every row is
     scored on its own; null and empty texts get the score of a text without known terms.
     """
     return with_text_columns(docs, lambda texts: [model.score(texts)], "score double")
 
 
-def _hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and term, sorted. Terms are words and their stems."""
+def _hashed_terms(texts: Texts, mentions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of text number and term, each up to `mentions` times: words and their stems."""
     texts = texts.lower()
     starts, lengths, offsets = texts.letter_words()
     owners = arrays.owners_of(np.diff(offsets)).astype(np.uint64) << HASH_BITS
@@ -135,7 +142,7 @@ def _hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         stems = arrays.scramble(texts.load(starts[longer], size))
         pairs.append(owners[longer] | stems >> (64 - HASH_BITS))
     pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[arrays.differs(pairs)]
+    pairs = np.append(pairs[:mentions], pairs[mentions:][pairs[mentions:] != pairs[:-mentions]])
     return (pairs >> HASH_BITS).view(np.int64), pairs & np.uint64((1 << HASH_BITS) - 1)
 
 
@@ -143,34 +150,55 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, is_toxic = Texts.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
         for rows in arrays.portions(texts.lengths, 4 * CHUNK_BYTES):
-            owners, terms = _hashed_terms(texts[rows])
+            owners, terms = _hashed_terms(texts[rows], mentions=1)
             terms, numbers, counts = np.unique(terms, return_inverse=True, return_counts=True)
             toxic = np.bincount(numbers[is_toxic[rows][owners]], minlength=len(terms))
             yield pa.record_batch({"term": terms.view(np.int64), "texts": counts, "toxic": toxic})
 
 
 def _choose_terms(sample: DataFrame, settings: Settings) -> Vocabulary:
-    """Give a term an input value that grows with how surely, and how far, it shifts the odds."""
+    """Give a term an input value that grows with how surely, and how far, it raises the odds."""
     marked = sample.select("text", (F.col("label").cast("int") == 1).alias("toxic"))
     share = marked.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     texts, toxic = F.col("texts"), F.col("toxic")
-    surprise = F.abs(toxic - share * texts) / F.sqrt(share * (1 - share) * texts)
-    shift = F.log((toxic + share) / share) - F.log((texts - toxic + 1 - share) / (1 - share))
+    sides = [(toxic, share), (texts - toxic, 1 - share)]
+    deviance = 2 * sum(F.zeroifnull(seen * F.log(seen / (texts * usual))) for seen, usual in sides)
+    shift = F.log1p(toxic / share) - F.log1p((texts - toxic) / (1 - share))
+    surprise = F.signum(shift) * F.sqrt(F.abs(deviance))
     counts = (
         fill_cores(marked)
         .mapInArrow(_count_terms, "term long, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where(texts > 1)
-        .select("term", "texts", surprise.alias("surprise"), F.abs(shift).alias("shift"))
+        .select("term", "texts", surprise.alias("surprise"), shift.alias("shift"))
     )
     telling = counts.orderBy(F.desc("surprise"), "term").limit(settings.telling_terms)
     common = counts.orderBy(F.desc("texts"), "term").limit(settings.common_terms)
     chosen = telling.union(common).distinct().toArrow().sort_by("term")
-    # Among so many terms, chance alone gives some a surprise of about four standard deviations.
-    certainty = arrays.sigmoid(2 * (chosen["surprise"].to_numpy() - 4))
-    values = _NEUTRAL_VALUE + certainty * chosen["shift"].to_numpy()
-    return Vocabulary(chosen["term"].to_numpy(), values / values.max(initial=_NEUTRAL_VALUE))
+    certainty = arrays.sigmoid(2 * (chosen["surprise"].to_numpy() - _CHANCE_TERM))
+    values = (certainty * chosen["shift"].to_numpy().clip(0)).astype(np.float32)
+    terms = chosen["term"].to_numpy().astype(np.uint64)
+    columns = arrays.HashTable(terms, np.arange(len(terms)), -1)
+    return Vocabulary(columns, _TOP_VALUE * values / values.max(initial=1))
+
+
+def _with_paired_terms(
+    additive: ToxicityModel, found: tuple[np.ndarray, np.ndarray], targets: np.ndarray
+) -> Vocabulary:
+    """Raise the values of terms whose texts are, in some pair, more toxic than weights explain."""
+    vocabulary, rows = additive.vocabulary, np.arange(len(targets))
+    counting = replace(vocabulary, values=np.ones_like(vocabulary.values))
+    excess, spread = np.zeros((2, len(counting.values), len(counting.values)), np.float32)
+    for batch in arrays.slices(len(targets), 4 * _BATCH_ROWS):
+        mentions = counting.inputs(*found, rows[batch])
+        residuals = targets[batch] - arrays.sigmoid(additive.logits(mentions * vocabulary.values))
+        unexplained = mentions * residuals[:, None]
+        excess += unexplained.T @ mentions
+        spread += unexplained.T @ unexplained
+    paired = (excess > _CHANCE_PAIR * np.sqrt(spread + 1)).any(axis=1)
+    raised = np.maximum(vocabulary.values, paired * np.float32(_PAIRED_VALUE))
+    return replace(vocabulary, values=raised)
 
 
 def _train(
@@ -180,25 +208,25 @@ def _train(
     settings: Settings,
     seed: int,
 ) -> ToxicityModel:
-    """Adam on random batches, with a step size that falls to zero."""
+    """Adam, with a step size that falls to zero, on random batches that favour the rarer label."""
     random, terms = np.random.default_rng(seed), len(vocabulary.values)
     factors = random.normal(0, 0.01, (terms, settings.factors)).astype(np.float32)
     parameters = [np.zeros((), np.float32), np.zeros(terms, np.float32), factors]
     model = ToxicityModel(vocabulary, *parameters)
     if not len(targets):
         return model
-    penalties = [0, settings.weight_penalty, settings.factor_penalty]
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     steps = max(settings.min_steps, math.ceil(settings.epochs * len(targets) / _BATCH_ROWS))
-    for step in range(1, steps + 1):
-        rows = random.integers(len(targets), size=_BATCH_ROWS)
+    chances = np.where(targets, targets.mean(), 1 - targets.mean()).astype(float) ** -0.5
+    batches = random.choice(len(targets), (steps, _BATCH_ROWS), p=chances / chances.sum())
+    for step, rows in enumerate(batches, 1):
         gradients = model.gradients(vocabulary.inputs(*found, rows), targets[rows])
+        gradients[1] += settings.weight_penalty * model.weights
+        gradients[2] += settings.factor_penalty * model.factors
         rate = 2 * settings.learning_rate * (1 - step / steps)
-        for values, gradient, penalty, (mean, power) in zip(
-            parameters, gradients, penalties, moments
-        ):
-            gradient = gradient + penalty * values
+        for values, gradient, (mean, power) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             power += 0.01 * (np.square(gradient) - power)
             values -= rate * mean / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
+        np.maximum(model.weights, 0, out=model.weights)
     return model
