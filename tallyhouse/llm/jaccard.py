@@ -173,15 +173,15 @@ def _tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         return F.struct(*columns, tile)
 
     two_sides = F.array(seat("group", "pack", _LEFT), seat("partner", "partner_pack", _RIGHT))
+    sides = F.when(one == other, F.array(seat("group", "pack", _BOTH))).otherwise(two_sides)
+    packs = groups.select("group", _each_pack("packs").alias("pack"))
     seats = (
         _joined_on_prefixes(nodes, threshold)
         .union(within)
-        .join(groups.select("group", _each_pack("packs").alias("pack")), "group")
-        .join(groups.select("group", _each_pack("packs")).toDF("partner", "partner_pack"), "partner")
+        .join(packs, "group")
+        .join(packs.toDF("partner", "partner_pack"), "partner")
         .where(one <= other)
-        .select(
-            F.inline(F.when(one == other, F.array(seat("group", "pack", _BOTH))).otherwise(two_sides))
-        )
+        .select(F.inline(sides))
     )
     packed = nodes.join(groups, "group").select(*_SET, "group", _own_pack().alias("pack"))
     return packed.join(materialize(seats), ["group", "pack"])

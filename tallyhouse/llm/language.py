@@ -156,7 +156,8 @@ def _features(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> _Feature
         ((values + np.uint64(kind << 40)) * arrays.GOLDEN >> (64 - FEATURE_BITS)).view(np.int64)
         for kind, values in enumerate([*whole, *grams])
     ]
-    return _Features(np.array(rows[: len(whole)]), np.array(rows[len(whole) :]), lengths, occurrences)
+    whole, grams = np.array(rows[: len(whole)]), np.array(rows[len(whole) :])
+    return _Features(whole, grams, lengths, occurrences)
 
 
 def _train(

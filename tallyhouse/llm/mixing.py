@@ -89,9 +89,9 @@ def mix_sources(
     drawn = Counter()
     for (members, _), tokens in routes.items():
         drawn[members] += tokens
-    passes = np.array([divmod(drawn[members], max(n, 1)) for members, n in supply.items()], np.int64)
+    passes = [divmod(drawn[members], max(tokens, 1)) for members, tokens in supply.items()]
     plan = patterns.select(["pattern", "longest"])
-    for name, values in zip(("passes", "rest"), passes.reshape(-1, 2).T):
+    for name, values in zip(("passes", "rest"), np.array(passes, np.int64).reshape(-1, 2).T):
         plan = plan.append_column(name, pa.array(values))
     planned = units.join(as_lookup(spark.createDataFrame(plan), len(plan)), "pattern")
     blocks = tasks.block_count(spark, max(patterns["rows"].to_pylist(), default=0), _BLOCK_ROWS)

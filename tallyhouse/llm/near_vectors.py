@@ -35,6 +35,7 @@ _MAX_AXES, _AXIS_BITS = 3, 20
 _UNIT = 1 << 16
 _ROWS_AT_ONCE = 128
 _CELL = ["scope", "block", "cell"]
+_LINKS = "node binary, root binary, links long"
 
 
 @dataclass(frozen=True)
@@ -188,7 +189,7 @@ def _join_tiles(seated: DataFrame, subspaces: Subspaces) -> DataFrame:
         return pa.table({"node": node, "root": root, "links": links[linked]})
 
     by_tile = seated.repartition(shuffle_width(seated.sparkSession), *_CELL, "tile")
-    return by_tile.groupBy(*_CELL, "tile").applyInArrow(join, "node binary, root binary, links long")
+    return by_tile.groupBy(*_CELL, "tile").applyInArrow(join, _LINKS)
 
 
 def _linked_pairs(tile: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,7 +8,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import byte_pairs, jaccard, language, mixing, quality, records, repeats, toxicity
+from tallyhouse.llm import byte_pairs, language, mixing, quality, records, repeats, toxicity
+from tallyhouse.llm.jaccard import similarity_classes
 from tallyhouse.llm.near_vectors import near_duplicates
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.operators.joins import as_lookup, null_safe_join
@@ -59,7 +60,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% alike."""
     docs = read_table(spark, data_dir, "documents")
-    return jaccard.similarity_classes(docs, words=4, threshold=0.85)
+    return similarity_classes(docs, words=4, threshold=0.85)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,11 @@ def route_tokens(
     for step in range(1, max_repeats * COST_STEPS + 1):
         still_open = []
         for pattern in patterns:
-            offered = supply[pattern] * step // COST_STEPS
-            while used[pattern] < offered and (sent := network.push(pattern, offered - used[pattern])):
+            room = supply[pattern] * step // COST_STEPS - used[pattern]
+            while room and (sent := network.push(pattern, room)):
                 used[pattern] += sent
-            if used[pattern] == offered:
+                room -= sent
+            if not room:
                 still_open.append(pattern)
         patterns = still_open
     return network.flows()

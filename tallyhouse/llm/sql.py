@@ -52,7 +52,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
     FROM worded
 ),
 shingles AS (

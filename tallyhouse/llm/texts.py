@@ -112,9 +112,8 @@ class Texts:
         longer = np.flatnonzero(lengths > 8)
         counts = (lengths[longer] - 1) // 8
         skipped = 8 * ranges(1, counts)
-        parts = self.load(
-            np.repeat(starts[longer], counts) + skipped, np.repeat(lengths[longer], counts) - skipped
-        )
+        owners = np.repeat(longer, counts)
+        parts = self.load(starts[owners] + skipped, lengths[owners] - skipped)
         parts = scramble(parts + skipped.astype(np.uint64) * GOLDEN)
         hashes[longer] += sum_lists(parts, offsets_of(counts))
         return scramble(hashes)
