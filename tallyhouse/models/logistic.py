@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,10 +14,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Hashing needs no vocabulary, so null and unseen values are no special case and the model's size
 # does not grow with the number of merchants.
 HASHED_FEATURES = 1 << 15
-MAX_ITERATIONS = 25
+
+# A fit ends when its loss or gradient changes by less than this share. The limit is only a guard.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2000
 
 
 def train(
@@ -40,9 +46,13 @@ def train(
         weightCol="count",
         regParam=shrinkage / weighted.agg(F.sum("count")).first()[0],
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
-    Pipeline(stages=[hasher, regression]).fit(weighted).save(model_dir)
+    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The model of %s did not converge in %d iterations", label, MAX_ITERATIONS)
+    model.save(model_dir)
 
 
 def score(rows: DataFrame, model_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,6 +16,12 @@ from tallyhouse.operators.joins import as_lookup
 from tallyhouse.operators.ordering import with_place
 from tallyhouse.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# A fit ends when no centre moves further than this. The limit is only a guard.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 1000
+
 
 def segment_customers(
     fact: DataFrame, categories: DataFrame, segments: int = 5, seed: int = 0
@@ -24,8 +32,11 @@ def segment_customers(
         return profiles.drop("shares").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
-    assigned = kmeans.fit(points).transform(points)
+    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = kmeans.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments did not converge in %d iterations", MAX_ITERATIONS)
+    assigned = model.transform(points)
 
     # The model's centres are those before its last assignment, so the means are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features")))

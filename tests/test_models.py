@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse.models import queries
+from tallyhouse.models import category, logistic, queries, segments
 from tallyhouse.models.behaviour import anomaly_scores
 from tallyhouse.risk.sql import VERDICTS
-from tests.building import fact_row, facts
+from tallyhouse.schemas import DIM_CATEGORY
+from tests.building import as_text, fact_row, facts, frame
 from tests.comparing import assert_same_rows, open_tables
 
 PAST = "txn_date < DATE '2024-01-01'"
@@ -226,3 +227,21 @@ def test_odd_rows_get_finite_figures(spark, awkward_extract, query):
 )
 def test_no_history_gives_no_rows(spark, empty_extract, query):
     assert query(spark, empty_extract).collect() == []
+
+
+def test_even_the_weakest_vote_is_kept(spark):
+    codes = [{"category_code": code} for code in ("FUEL", "RENT")]
+    rows = facts(spark, [fact_row()] * 200 + [fact_row(category_code="RENT")])
+    votes = category.train(rows, frame(spark, DIM_CATEGORY, codes)).where("kind = 'merchant'")
+    assert as_text(votes, "category_code") == [("FUEL",), ("RENT",)]
+
+
+@pytest.mark.parametrize(
+    ("query", "module"), [(queries.score_fraud, logistic), (queries.customer_segments, segments)]
+)
+def test_a_fit_ends_by_tolerance_or_says_so(spark, data_root, monkeypatch, caplog, query, module):
+    query(spark, str(data_root / "sf0.01"))
+    assert "did not converge" not in caplog.text
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    query(spark, str(data_root / "sf0.01"))
+    assert "did not converge" in caplog.text
