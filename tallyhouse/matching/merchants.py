@@ -16,13 +16,12 @@ from tallyhouse.runtime.session import spread_thin
 _PROCESSOR_TAG = r"^\s*[A-Za-z]{2,8} ?\*"
 _STORE_NUMBER = r"(?i:#|\bno\.|\bstore\b)\s*\d+\s*$|\s\d{3,}\s*$"
 
-# Shorter names are too easily one slip away from a different merchant.
-MIN_FUZZY_LENGTH = 6
-
-# One particular slip is rare: it has at most this many rows plus this share of the right
-# spelling's. A name that is used more often is a merchant in its own right.
-SLIP_ROWS = 2
-SLIP_SHARE = 0.002
+# A slip has at most this share of the right spelling's rows for each of its characters: the longer
+# two names are, the less likely it is that they are alike by chance.
+SHARE_PER_CHARACTER = 0.002
+# Further evidence multiplies that share: the same usual category, and a cut inside a word.
+SAME_CATEGORY = 15
+BROKEN_WORD = 4
 
 _KEYS_PER_TASK = 20_000
 
@@ -39,15 +38,20 @@ def resolve_merchants(fact: DataFrame) -> DataFrame:
 
     Spellings with one `merchant_key` are the same merchant ('format'). A key then joins a better
     established one that it is a 'cut_off' of, or of which it is a 'typo': one character wrong,
-    missing, extra or swapped. The merchant is named by its most usual spelling ('same').
+    missing, extra or swapped. The merchant is named by its most usual spelling ('same'). Only
+    ratios decide, so the size of the table does not.
     """
-    spellings = materialize(
+    filed = materialize(
         fact.where(filled("merchant_name"))
-        .groupBy("merchant_name")
-        .agg(F.count("*").alias("txns"), money_sum().alias("total_amount_usd"))
+        .groupBy("merchant_name", "category_code")
+        .agg(F.count("*").alias("txns"), money_sum().alias("amount_usd"))
         .withColumn("key", merchant_key(F.col("merchant_name")))
     )
-    keys = materialize(_describe_keys(spellings))
+    txns, dollars = F.sum("txns").alias("txns"), money_sum().alias("total_amount_usd")
+    spellings = filed.groupBy("merchant_name", "key").agg(txns, dollars)
+    usual = F.max(F.struct("txns", "category_code"))["category_code"].alias("category")
+    categories = filed.groupBy("key", "category_code").agg(txns).groupBy("key").agg(usual)
+    keys = materialize(_describe_keys(spellings).join(categories, "key"))
     merchants = keys.join(_corrections(keys), "key", "left").select(
         "key", F.coalesce("best.usual_name", "usual_name").alias("merchant"), "slip"
     )
@@ -77,20 +81,23 @@ def _corrections(keys: DataFrame) -> DataFrame:
     Keys meet through patterns with a wildcard, and only the best key per pattern is kept, so no
     two keys are ever compared as a pair. A key that is itself a slip corrects no other.
     """
-    long_keys = spread_thin(keys, "key", _KEYS_PER_TASK).where(F.length("key") >= MIN_FUZZY_LENGTH)
-    own_rows, best_rows = F.col("direct_txns"), F.col("best.direct_txns")
+    keys = spread_thin(keys, "key", _KEYS_PER_TASK)
+    own_rows, best_rows, length = F.col("direct_txns"), F.col("best.direct_txns"), F.length("key")
     best_offers = (
-        long_keys.withColumn("pattern", F.explode(_patterns_offered(F.col("key"))))
+        keys.withColumn("pattern", F.explode(_patterns_offered(F.col("key"))))
         .groupBy("pattern")
-        .agg(F.max(F.struct("direct_txns", "key", "usual_name")).alias("best"))
+        .agg(F.max(F.struct("direct_txns", "key", "usual_name", "category")).alias("best"))
     )
-    slip = F.when(F.col("pattern").endswith("*"), "cut_off").otherwise("typo")
+    is_cut = F.col("pattern").endswith("*")
+    in_a_word = is_cut & (F.substr("best.key", length + 1, F.lit(1)) != " ")
+    share = SHARE_PER_CHARACTER * length * F.when(in_a_word, BROKEN_WORD).otherwise(1)
+    share *= F.when(F.col("category") == F.col("best.category"), SAME_CATEGORY).otherwise(1)
     # Spark's size estimate misses what `explode` adds, so without the hint it might broadcast.
     candidates = materialize(
-        long_keys.withColumn("pattern", F.explode(_patterns_sought(F.col("key"))))
+        keys.withColumn("pattern", F.explode(_patterns_sought(F.col("key"))))
         .join(best_offers.hint("merge"), "pattern")
-        .where((own_rows < best_rows) & (own_rows <= SLIP_ROWS + SLIP_SHARE * best_rows))
-        .select("key", "best", slip.alias("slip"))
+        .where(F.try_divide(own_rows, best_rows) < F.least(share, F.lit(1)))
+        .select("key", "best", F.when(is_cut, "cut_off").otherwise("typo").alias("slip"))
     )
     slips = candidates.select(F.col("key").alias("slip_key"))
     return (
@@ -104,7 +111,7 @@ def _corrections(keys: DataFrame) -> DataFrame:
 def _patterns_offered(key: Column) -> Column:
     """What a right key answers to: itself, any one character as '?', any beginning and '*'."""
     beginnings = F.transform(
-        F.sequence(F.lit(MIN_FUZZY_LENGTH), F.length(key)),
+        F.sequence(F.lit(1), F.length(key)),
         lambda length: F.concat(F.left(key, length), F.lit("*")),
     )
     return F.concat(F.array(key), _splices(key, 1, lambda _: F.lit("?")), beginnings)

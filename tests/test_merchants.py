@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.matching.merchants import resolve_merchants
 from tallyhouse.matching.queries import merchant_name_resolution
-from tests.building import fact_row, facts
+from tallyhouse.sources.extracts import read_extract
+from tests.building import as_text, fact_row, facts
 from tests.comparing import open_tables
 
 CAFE = "Quillon Street Café"
@@ -24,8 +25,12 @@ SPELLINGS = {
 }
 
 
-def resolved(spark, rows_by_name):
-    rows = [fact_row(merchant_name=name) for name, n in rows_by_name.items() for _ in range(n)]
+def resolved(spark, rows_by_name, category_of=lambda name: "DINING"):
+    rows = [
+        fact_row(merchant_name=name, category_code=category_of(name))
+        for name, count in rows_by_name.items()
+        for _ in range(count)
+    ]
     found = resolve_merchants(facts(spark, rows)).collect()
     return {row.merchant_name: (row.merchant, row.matched_by) for row in found}
 
@@ -46,9 +51,27 @@ def test_lookalikes_in_their_own_right_stay_apart(spark):
         "***": 1,
         "#1": 1,
     }
+    assert resolved(spark, names, category_of=str.upper) == {name: (name, "same") for name in names}
+
+
+def test_a_busy_lookalike_stays_apart_even_in_the_same_category(spark):
+    names = {"Tarvo Market": 300, "Tarva Market": 150, "BP": 50, "BQ": 5}
     assert resolved(spark, names) == {name: (name, "same") for name in names}
 
 
+def test_habitual_cuts_and_short_names_are_resolved(spark):
+    found = resolved(spark, {CAFE: 400, "Quillon Street C": 300, "Zorba": 100, "Zorbs": 3})
+    assert found["Quillon Street C"] == (CAFE, "cut_off")
+    assert found["Zorbs"] == ("Zorba", "typo")
+
+
+def test_the_mapping_is_the_same_for_ten_times_the_rows(spark, data_root):
+    fact = read_extract(spark, str(data_root / "sf0.01"), "fact_history")
+    tenfold = fact.withColumn("copy", F.explode(F.lit(list(range(10)))))
+    shown = ("merchant_name", "merchant", "matched_by")
+    assert as_text(resolve_merchants(tenfold), *shown) == as_text(resolve_merchants(fact), *shown)
+
+
 @pytest.mark.parametrize("extract", ["awkward_extract", "empty_extract"])
 def test_no_row_or_dollar_is_lost(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
@@ -60,7 +83,7 @@ def test_no_row_or_dollar_is_lost(spark, request, extract):
     assert tuple(totals.first()) == open_tables(data_dir).execute(statement).fetchone()
 
 
-def test_merged_spellings_agree_on_the_category_which_matching_never_sees(spark, data_root):
+def test_merged_spellings_agree_on_the_category_and_share_customers(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     tables = open_tables(data_dir)
     tables.register("spellings", merchant_name_resolution(spark, data_dir).toArrow())
@@ -73,3 +96,13 @@ def test_merged_spellings_agree_on_the_category_which_matching_never_sees(spark,
     ).fetchall()
     assert {how for how, _ in agreement} == {"same", "format", "cut_off", "typo"}
     assert all(share > 0.85 for _, share in agreement)
+
+    # Matching never looks at customers, and few of them would know a merchant picked at random.
+    regulars = tables.execute(
+        """SELECT avg((regular.customer_id IS NOT NULL)::INT) FROM spellings
+           JOIN fact_history own USING (merchant_name)
+           LEFT JOIN (SELECT DISTINCT merchant_name, customer_id FROM fact_history) regular
+               ON regular.merchant_name = merchant AND regular.customer_id = own.customer_id
+           GROUP BY matched_by"""
+    ).fetchall()
+    assert all(share > 0.35 for (share,) in regulars)
