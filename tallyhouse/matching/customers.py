@@ -9,10 +9,15 @@ from tallyhouse.functions.text import ascii_lower, filled, without_character
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import HotKeys, salted_join
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.session import spread_thin
+from tallyhouse.runtime.session import shuffle_width, spread_thin
 
 MIN_PHONE_DIGITS = 7
 
+# From this length on, names meet by their segments, since their remainders would be too many.
+LONG_NAME = 28
+# A task compares at most this many names of a bucket with the bucket's other names.
+TILE_NAMES = 256
+
 _NAME = ("city", "full_name")
 _NAMES_PER_TASK = 20_000
 
@@ -23,7 +28,8 @@ def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     Case and outer spaces do not count. Names that close have a common remainder after deleting
     at most `max_edits` characters from each (Bocek, Hunt and Stiller, 2007). Only names that
     share such a remainder are compared, so the work follows the number of near matches and not
-    the size of the city. Namesakes go through the search as one name.
+    the size of the city. Namesakes go through the search as one name, and long names meet by an
+    unedited segment instead (Li, Deng, Wang and Feng, 2011).
     """
     tidied = (ascii_lower(F.trim(column)).alias(column) for column in _NAME)
     people = customers.select("customer_id", *tidied).where(filled(*_NAME))
@@ -88,14 +94,7 @@ def _shared_contact_edges(customers: DataFrame) -> DataFrame:
 
 def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
     """Each pair of different, close names once: `city`, `full_name`, `other_name` and `edits`."""
-    # Spark's size estimate misses what `explode` adds, so without the hint it might broadcast.
-    remainders = _remainder_hashes(names, max_edits).hint("merge")
-    candidates = (
-        remainders.join(remainders.toDF("remainder", "other_name_id"), "remainder")
-        .where(F.col("name_id") < F.col("other_name_id"))
-        .select("name_id", "other_name_id")
-        .distinct()
-    )
+    candidates = _bucket_pairs(names, max_edits).distinct()
     others = names.select("name_id", *_NAME).toDF("other_name_id", "city", "other_name")
     edits = F.levenshtein("full_name", "other_name", max_edits)
     return (
@@ -106,6 +105,55 @@ def _close_names(names: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _bucket_pairs(names: DataFrame, max_edits: int) -> DataFrame:
+    """Each `name_id` with every higher `other_name_id` in a bucket that one of them `owns`."""
+    names, length = spread_thin(names, "name_id", _NAMES_PER_TASK), F.length("full_name")
+    entries = _remainder_hashes(names.where(length < LONG_NAME + max_edits), max_edits).union(
+        _segment_hashes(names.where(length >= LONG_NAME), max_edits)
+    )
+    is_shared = (F.min("name_id") < F.max("name_id")) & F.bool_or("owns")
+    buckets = (
+        entries.groupBy("bucket")
+        .agg(is_shared.alias("shared"), F.ceil(F.count("*") / TILE_NAMES).alias("tiles"))
+        .where("shared")
+    )
+    # Spark's size estimate misses what `explode` adds, so without the hint it might broadcast.
+    members = materialize(entries.join(materialize(buckets).hint("shuffle_hash"), "bucket"))
+    tiles, width = F.col("tiles"), shuffle_width(names.sparkSession)
+    owners = members.where("owns").withColumn("tile", F.pmod(F.xxhash64("name_id"), tiles))
+    visitors = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # A fixed width keeps adaptive execution, which sees only small inputs, from joining tiles up.
+    left, right = (side.repartition(width, "bucket", "tile") for side in (owners, visitors))
+    one, other = ids = F.col("owner.name_id"), F.col("visitor.name_id")
+    return (
+        left.alias("owner")
+        .join(right.alias("visitor").hint("merge"), ["bucket", "tile"])
+        .where(F.when(F.col("visitor.owns"), one < other).otherwise(one != other))
+        .select(F.least(*ids).alias("name_id"), F.greatest(*ids).alias("other_name_id"))
+    )
+
+
+def _segment_hashes(names: DataFrame, edits: int) -> DataFrame:
+    """The segments that a name `owns`, and the stretches where another name's may lie in it.
+
+    Of one more segments than there are edits, one stays whole and moves by no more than the edits.
+    """
+    own_length, length, part = F.length("full_name"), F.col("length"), F.col("part")
+    start, end = (F.floor(at * length / (edits + 1)).cast("int") for at in (part, part + 1))
+    text = F.substr("full_name", start + F.col("shift") + 1, end - start)
+    return (
+        names.withColumn("length", F.explode(F.sequence(own_length - edits, own_length)))
+        .withColumn("part", F.explode(F.lit(list(range(edits + 1)))))
+        .withColumn("shift", F.explode(F.lit(list(range(-edits, edits + 1)))))
+        .where(start + F.col("shift") >= 0)
+        .select(
+            F.xxhash64("city", length, part, text).alias("bucket"),
+            "name_id",
+            ((length == own_length) & (F.col("shift") == 0)).alias("owns"),
+        )
+    )
+
+
 def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
     """Each distinct remainder of each name once, hashed together with the city.
 
@@ -116,7 +164,7 @@ def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
     further_left = F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))
     ends_a_run = F.substr(remainder, at, F.lit(1)) != F.substr(remainder, at + 1, F.lit(1))
 
-    remainders = spread_thin(names, "name_id", _NAMES_PER_TASK).withColumns(
+    remainders = names.withColumns(
         {"remainder": F.col("full_name"), "deleted_at": F.length("full_name") + 1}
     )
     for _ in range(deletions):
@@ -125,4 +173,5 @@ def _remainder_hashes(names: DataFrame, deletions: int) -> DataFrame:
             .where((at == 0) | ends_a_run)
             .withColumn("remainder", without_character(remainder, at))
         )
-    return remainders.select(F.xxhash64("city", remainder).alias("remainder"), "name_id")
+    bucket = F.xxhash64("city", remainder).alias("bucket")
+    return remainders.select(bucket, "name_id", F.lit(True).alias("owns"))

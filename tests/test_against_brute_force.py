@@ -39,8 +39,10 @@ def dollars(draw, spread):
     return Decimal(1 + int(draw.lognormvariate(7, spread))) / 100
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_names(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "long_name"), [(1, 28), (2, 28), (3, 28), (1, 4), (2, 5)])
+def test_similar_names(spark, monkeypatch, max_edits, long_name):
+    monkeypatch.setattr("tallyhouse.matching.customers.LONG_NAME", long_name)
+    monkeypatch.setattr("tallyhouse.matching.customers.TILE_NAMES", 16)
     draw = random.Random(max_edits)
     names = ["".join(draw.choices("aaé😀b", k=draw.randrange(1, 9))) for _ in range(150)]
     names += ["z" * 100, "z" * 98, "z" * 50 + "y" + "z" * 49]
