@@ -16,11 +16,13 @@ from tallyhouse.plans.alerting import run_alerts
 from tallyhouse.plans.analytics import run_analytics
 from tallyhouse.plans.daily import run_day
 from tallyhouse.plans.ingest import run_ingest
+from tallyhouse.plans.loading import account_for, run_load
+from tallyhouse.plans.maintenance import run_maintenance
 from tallyhouse.plans.publish import MARTS, run_publish
 from tallyhouse.plans.setup import run_setup
 from tallyhouse.plans.transform import run_incremental_transform, run_quarantine, run_transform
 from tallyhouse.runtime.session import open_session
-from tallyhouse.schemas import CORE_TABLES, FACT_TRANSACTIONS
+from tallyhouse.schemas import CORE_TABLES, FACT_TRANSACTIONS, TRACKED_CUSTOMERS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.warehouse import Warehouse
@@ -60,6 +62,21 @@ def _transform(spark: SparkSession, options: Namespace) -> None:
     job(Warehouse(spark, options.warehouse), options.run_time)
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """merge new and mended deliveries into the fact table, and account for every delivery"""
+    warehouse = Warehouse(spark, options.warehouse)
+    screening = run_load(warehouse, Landing(spark, options.landing), options.run_time)
+    account_for(warehouse, screening).orderBy("folder").show(options.rows, truncate=False)
+
+
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """compact a table, and print the folders of it that may now be deleted"""
+    specs = {spec.name: spec for spec in (*CORE_TABLES, TRACKED_CUSTOMERS)}
+    table = Warehouse(spark, options.warehouse).table(specs[options.table])
+    for folder in run_maintenance(table, options.keep):
+        print(folder)
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """store the staged rows that do not parse, with the reason"""
     run_quarantine(Warehouse(spark, options.warehouse)).groupBy("reason").count().show()
@@ -129,6 +146,8 @@ def _parser() -> ArgumentParser:
             "metavar": "TABLE",
             "help": "any of %(choices)s (default: both marts)",
         },
+        "table": {"choices": [spec.name for spec in CORE_TABLES]},
+        "--keep": {"type": int, "default": 1, "help": "earlier versions to keep for readers"},
         "statement": {"help": "Spark SQL that names the tables without their layer"},
         "query": {"type": _find_query, "help": "package.function, such as risk.double_charges"},
         "--extract": {"required": True, "help": "folder with one Parquet dataset per table"},
@@ -139,6 +158,8 @@ def _parser() -> ArgumentParser:
         "setup": (_setup, ["--warehouse"]),
         "ingest": (_ingest, ["--warehouse", "--landing", "--run-time"]),
         "transform": (_transform, ["--warehouse", "--run-time", "--merge"]),
+        "load": (_load, ["--warehouse", "--landing", "--run-time", "--rows"]),
+        "maintain": (_maintain, ["table", "--warehouse", "--keep"]),
         "quarantine": (_quarantine, ["--warehouse"]),
         "analytics": (_analytics, ["--warehouse", "--run-time", "--merge"]),
         "alerts": (_alerts, ["--warehouse"]),

@@ -6,7 +6,16 @@ class TallyhouseError(Exception):
 
 
 class ConstraintViolation(TallyhouseError):
-    """New contents break a table's keys, so they were not published."""
+    """New contents break a table's rules, so they were not published."""
+
+
+class WidthViolation(ConstraintViolation):
+    """A strict write was offered so many `rows` with text that is too long for these `columns`."""
+
+    def __init__(self, table: str, rows: int, columns: list[str]):
+        super().__init__(f"{table}: {rows} rows have too long a value in {', '.join(columns)}")
+        self.rows = rows
+        self.columns = columns
 
 
 class GateFailure(TallyhouseError):

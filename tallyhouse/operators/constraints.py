@@ -1,17 +1,19 @@
-"""What a database would enforce and Parquet does not: column types, defaults and keys."""
+"""What a database would enforce and Parquet does not: column types, widths, defaults and keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import compress
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConstraintViolation
+from tallyhouse.errors import ConstraintViolation, WidthViolation
 from tallyhouse.functions.dates import wall_clock
+from tallyhouse.functions.text import exceeds_width
 from tallyhouse.schemas import TableSpec
 
 AUDIT_COLUMNS = ("loaded_at", "created_at", "updated_at")
@@ -36,14 +38,16 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> Data
     return conform(rows.withColumns(omitted), spec)
 
 
-def key_violations(rows: DataFrame, key: Sequence[str], primary: bool = True) -> DataFrame:
+def key_violations(
+    rows: DataFrame, key: Sequence[str], primary: bool = True, nulls_match: bool = False
+) -> DataFrame:
     """The values that break a key: its columns, `kind` ('repeated' or 'null_key') and `n` rows."""
     has_null = reduce(or_, (F.col(column).isNull() for column in key))
-    repeated = F.col("n") > 1
+    repeated = (F.col("n") > 1) & (~has_null | nulls_match)
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("n"))
-        .where(repeated | has_null if primary else repeated & ~has_null)
+        .where(repeated | has_null if primary else repeated)
         .select(*key, F.when(has_null, "null_key").otherwise("repeated").alias("kind"), "n")
     )
 
@@ -53,10 +57,19 @@ def enforce_keys(rows: DataFrame, spec: TableSpec) -> None:
     if not spec.keys:
         return
     per_key = (
-        key_violations(rows, key, key == spec.primary_key).select(F.to_json(F.struct("*")))
-        for key in spec.keys
+        key_violations(rows, key, key == spec.primary_key, spec.nulls_match) for key in spec.keys
     )
-    violations = reduce(DataFrame.union, per_key)
-    if count := violations.count():
-        (example,) = violations.first()
-        raise ConstraintViolation(f"{spec.qualified_name}: {count} bad keys, such as {example}")
+    violations = reduce(DataFrame.union, (bad.select(F.to_json(F.struct("*"))) for bad in per_key))
+    if example := violations.first():
+        count = violations.count()
+        raise ConstraintViolation(f"{spec.qualified_name}: {count} bad keys, such as {example[0]}")
+
+
+def enforce_widths(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise `WidthViolation` if any row has text that is too long for the table's column."""
+    widths = {name: width for name, width in spec.widths.items() if name in rows.columns}
+    too_long = [exceeds_width(F.col(name), width) for name, width in widths.items()]
+    in_any = reduce(or_, too_long, F.lit(False))
+    bad_rows, *per_column = rows.agg(F.count_if(in_any), *map(F.count_if, too_long)).first()
+    if bad_rows:
+        raise WidthViolation(spec.qualified_name, bad_rows, list(compress(widths, per_column)))

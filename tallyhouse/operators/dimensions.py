@@ -58,8 +58,12 @@ def seed_categories(
 def join_categories(
     rows: DataFrame, categories: DataFrame, column: str = "category_name"
 ) -> DataFrame:
-    """Add a column of the category dimension; it is null for a null or unknown code."""
-    described = rows.join(categories.select("category_code", column), "category_code", "left")
+    """Add a column of the category dimension; it is null for a null or unknown code.
+
+    If the dimension repeats a code, its row with the lowest id counts.
+    """
+    first = categories.groupBy("category_code").agg(F.min_by(column, "category_id").alias(column))
+    described = rows.join(first, "category_code", "left")
     return described.select(*rows.columns, column)
 
 

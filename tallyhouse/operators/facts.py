@@ -131,6 +131,7 @@ def flag_duplicates(staged: DataFrame) -> DataFrame:
         block=F.shiftright("id", _ID_BLOCK_BITS),
         order=["id"],
         measures={"occurrence": F.lit(1)},
+        nullable=False,
     )
     return numbered.drop("copy_of").withColumn("is_duplicate", F.col("occurrence") > 1)
 

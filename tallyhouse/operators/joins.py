@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import most_frequent
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import shuffle_width
 
 SALT = "salt"
@@ -39,6 +40,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a big table whose keys are among the offered ones. Null matches null.
+
+    Few keys are broadcast. Many are first narrowed to those that are stored, which shuffles only
+    the table's key columns, and Spark then joins by the true size of what is left.
+    """
+    wanted = offered.select(*keys)
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    else:
+        known = stored.select(*keys).distinct()
+        wanted = materialize(null_safe_join(known, wanted.distinct(), keys, "left_semi"))
+    return null_safe_join(stored, wanted, keys, "left_semi")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold so many of a table's rows that no single task should get them all.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_mean, money_sum
@@ -99,7 +99,10 @@ def as_mart_rows(figures: DataFrame, spec: TableSpec, run_time: datetime) -> Dat
 
 
 def upsert_daily_mart(mart: DataFrame, figures: DataFrame, run_time: datetime) -> DataFrame:
-    """Merge fresh daily figures into the mart. A stored row keeps its id and category name."""
+    """Merge fresh daily figures into the mart. A stored row keeps its id and category name.
+
+    Of stored rows with one date and code, null included, only that with the lowest id stays.
+    """
     return _upsert_mart(mart, figures, DAILY_MART.unique_key, DAILY_MEASURES, run_time)
 
 
@@ -108,6 +111,11 @@ def upsert_monthly_mart(mart: DataFrame, figures: DataFrame, run_time: datetime)
     return _upsert_mart(mart, figures, MONTHLY_MART.unique_key, MONTHLY_MEASURES, run_time)
 
 
+def repeated_rows(mart: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that a merge drops, because one with a lower id has the same key."""
+    return _ranked(mart, key).where(F.col("copy") > 1).drop("copy")
+
+
 def monthly_report(monthly_mart: DataFrame) -> DataFrame:
     """The monthly figures with their `place` in calendar order."""
     return with_place(monthly_mart.select(*MONTH, *MONTHLY_MEASURES), *MONTH)
@@ -133,6 +141,10 @@ def top_categories(daily_mart: DataFrame, count: int = 3) -> DataFrame:
     return top_rows(totals, count, F.desc("total"), F.asc_nulls_last("category_code"))
 
 
+def _ranked(mart: DataFrame, key: Sequence[str]) -> DataFrame:
+    return mart.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("id")))
+
+
 def _upsert_mart(
     mart: DataFrame,
     figures: DataFrame,
@@ -140,7 +152,8 @@ def _upsert_mart(
     measures: Sequence[str],
     run_time: datetime,
 ) -> DataFrame:
-    merged = materialize(upsert(mart, figures, key, measures, run_time))
+    stored = _ranked(mart, key).where(F.col("copy") == 1).drop("copy")
+    merged = materialize(upsert(stored, figures, key, measures, run_time))
     is_new = F.col("id").isNull()
     added = assign_ids(merged.where(is_new).drop("id"), key, start=next_id(mart))
     return merged.where(~is_new).unionByName(added)

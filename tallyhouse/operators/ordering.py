@@ -37,8 +37,12 @@ def running_totals(
     block: Column,
     order: Order,
     measures: Mapping[str, Column],
+    nullable: bool = True,
 ) -> DataFrame:
-    """Add each measure's running total per key, in the order of `block` and then `order`."""
+    """Add each measure's running total per key, in the order of `block` and then `order`.
+
+    Keys and blocks that are not `nullable` save a shuffle, as the join reuses that of the window.
+    """
     cell = [*keys, _BLOCK]
     blocked = rows.withColumn(_BLOCK, block)
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -49,7 +53,8 @@ def running_totals(
         .dropna(how="all", subset=[f"carried_{name}" for name in measures])
     )
     in_block = {name: F.sum(value).over(so_far(cell, *order)) for name, value in measures.items()}
-    joined = null_safe_join(blocked.withColumns(in_block), carried, cell, "left")
+    join = null_safe_join if nullable else DataFrame.join
+    joined = join(blocked.withColumns(in_block), carried, cell, "left")
     totals = [(F.col(name) + F.zeroifnull(f"carried_{name}")).alias(name) for name in measures]
     return joined.select(*rows.columns, *totals)
 

@@ -165,6 +165,7 @@ GROUP BY table_name, key_value HAVING n > 1 OR key_value IS NULL
 
 TABLE_ROW_COUNTS = """
 SELECT 'raw_transactions' AS table_name, count(*) AS row_count FROM raw_transactions
+UNION ALL SELECT 'landing_lines', count(*) FROM landing_lines
 UNION ALL SELECT 'customer_feed', count(*) FROM customer_feed
 UNION ALL SELECT 'fx_rates', count(*) FROM fx_rates
 UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer

@@ -17,6 +17,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DROPPED_DAYS = DAILY_MART.variant("dropped_daily_rows", primary_key=(), unique_key=())
+
 
 @dataclass(frozen=True)
 class AnalyticsReport:
@@ -67,6 +69,10 @@ def refresh_monthly_mart(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def merge_daily_mart(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Upsert the fact table's days into the daily category mart and return it as stored."""
     stored = warehouse.scan_table(DAILY_MART)
+    repeats = marts.repeated_rows(stored, DAILY_MART.unique_key)
+    if dropped := repeats.count():
+        warehouse.refresh_table(DROPPED_DAYS, repeats)
+        log.warning("Dropping %d repeated mart rows; see %s", dropped, DROPPED_DAYS.qualified_name)
     rows = marts.upsert_daily_mart(stored, _daily_figures(warehouse), run_time)
     return warehouse.refresh_table(DAILY_MART, rows)
 

@@ -6,19 +6,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse import schemas
+from tallyhouse.errors import GateFailure
+from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.dimensions import upsert_customers
 from tallyhouse.operators.gates import enforce, gate_ingest
-from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import side_by_side
-from tallyhouse.schemas import CURRENT_RATES, CUSTOMERS_FILE, DIM_CUSTOMER, RAW_TRANSACTIONS
+from tallyhouse.sources import ledger
 from tallyhouse.sources.deliveries import (
     LOAD_ORDER,
-    accepted_files,
-    judge_deliveries,
+    Delivery,
+    inspect_deliveries,
     scan_fx_rates,
     stage_transactions,
 )
@@ -37,39 +40,68 @@ class IngestReport:
     row_counts: dict[str, int]
 
 
+class Screening(NamedTuple):
+    """The deliveries that may load, in load order, their files, and the others' verdicts."""
+
+    accepted: list[Delivery]
+    files: DeliveredFiles
+    refused: dict[str, str]
+
+
 def run_ingest(warehouse: Warehouse, landing: Landing, run_time: datetime) -> IngestReport:
     """Replace staging and the current rates with the sound deliveries and merge their customers.
 
-    The load is named after the delivered files, so that later jobs know it again if it is staged
-    twice. Raises `GateFailure` if staging or the customer dimension ends up empty.
+    Raises `GateFailure` before anything is written if no delivery is sound, and afterwards if
+    staging or the customer dimension ends up empty.
     """
+    accepted, files, refused = screen_deliveries(landing)
+    if not accepted:
+        raise GateFailure(f"none of the {len(refused)} deliveries in {landing.path} can be loaded")
+
+    # The tables of one ingest carry one name, by which the transform sees that all were written.
     load = Load(f"delivery-{landing.fingerprint()}")
-    files, refused = screen_deliveries(landing)
-    records = stage_transactions(files, run_time)
-    staged, customers, _ = side_by_side(
+    staging, records = warehouse.table(schemas.RAW_TRANSACTIONS), files.rows(schemas.CUSTOMERS_FILE)
+    listed = ledger.as_table(warehouse.spark, accepted)
+    customers, *_ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.refresh_table(RAW_TRANSACTIONS, records, load),
-        lambda: merge_customers(warehouse, files.rows(CUSTOMERS_FILE), LOAD_ORDER, run_time),
-        lambda: warehouse.refresh_table(CURRENT_RATES, scan_fx_rates(files), load),
+        lambda: merge_customers(warehouse, records, LOAD_ORDER, run_time),
+        lambda: staging.replace(stage_transactions(files, run_time), load, keyed=True),
+        lambda: warehouse.table(schemas.CURRENT_RATES).replace(scan_fx_rates(files), load),
+        lambda: warehouse.table(schemas.STAGED_DELIVERIES).replace(listed, load),
     )
-    row_counts = enforce(gate_ingest(staged, customers))
+    row_counts = enforce(gate_ingest(staging.read(), customers))
     log.info("Ingest loaded %s", row_counts)
     return IngestReport(refused, row_counts)
 
 
-def screen_deliveries(landing: Landing) -> tuple[DeliveredFiles, dict[str, str]]:
-    """The files of the deliveries that may load, and the verdicts of those that may not."""
-    files = landing.read()
-    verdicts = materialize(judge_deliveries(landing.required_files(), files))
-    refused = dict(sorted(verdicts.where(F.col("verdict") != "ok").collect()))
-    for folder, verdict in refused.items():
-        log.warning("Refused delivery %s: %s", folder, verdict)
-    return accepted_files(files, verdicts), refused
+def screen_deliveries(landing: Landing) -> Screening:
+    """Read and judge every delivery, and report each one that is refused."""
+    files, accepted, refused, first_id = landing.read(), [], {}, 1
+    findings = inspect_deliveries(landing.required_files(), files).collect()
+    for folder, verdict, digest, rows in sorted(findings):
+        if verdict == "ok":
+            accepted.append(Delivery(folder, digest, first_id, rows))
+            first_id += rows
+        else:
+            refused[folder] = verdict
+            reason = " ".join([verdict, *landing.lacking(folder)])
+            log.warning("Refused delivery %s: %s", folder, reason)
+    return Screening(accepted, files.only([each.folder for each in accepted]), refused)
 
 
 def merge_customers(
-    warehouse: Warehouse, records: DataFrame, order: Sequence[str], run_time: datetime
+    warehouse: Warehouse,
+    records: DataFrame,
+    order: Sequence[str],
+    run_time: datetime,
+    strict: bool = False,
 ) -> DataFrame:
-    """Upsert customer records into the stored dimension and return it as stored."""
-    merged = upsert_customers(warehouse.scan_table(DIM_CUSTOMER), records, order, run_time)
-    return warehouse.refresh_table(DIM_CUSTOMER, merged)
+    """Upsert customer records into the stored dimension and return it as stored.
+
+    What the customer stream has noted about the order of its own records stays as it is.
+    """
+    offered = records.withColumn("customer_id", null_as_empty("customer_id"))
+    update = partial(upsert_customers, records=offered, order=order, run_time=run_time)
+    table = warehouse.table(schemas.TRACKED_CUSTOMERS)
+    table.merge(offered, ["customer_id"], update, strict=strict)
+    return warehouse.scan_table(schemas.DIM_CUSTOMER)

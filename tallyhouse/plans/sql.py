@@ -107,11 +107,14 @@ p.spend_date = f.spend_date AND p.category_code IS NOT DISTINCT FROM f.category_
 """
 
 UPSERT_DAILY_MART = f"""
-WITH fresh AS ({DAILY_FIGURES})
-SELECT p.* FROM prior_daily_mart p ANTI JOIN fresh f ON {_SAME_DAY_AND_CODE}
+WITH fresh AS ({DAILY_FIGURES}), stored AS (
+    SELECT * FROM prior_daily_mart
+    WHERE id IN (SELECT min(id) FROM prior_daily_mart GROUP BY spend_date, category_code)
+)
+SELECT p.* FROM stored p ANTI JOIN fresh f ON {_SAME_DAY_AND_CODE}
 UNION ALL
 SELECT p.id, f.* REPLACE (p.category_name AS category_name), {_ANALYTICS_TIME}
-FROM prior_daily_mart p JOIN fresh f ON {_SAME_DAY_AND_CODE}
+FROM stored p JOIN fresh f ON {_SAME_DAY_AND_CODE}
 UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM prior_daily_mart)
         + row_number() OVER (ORDER BY f.spend_date, f.category_code NULLS FIRST),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import GateFailure
@@ -21,22 +22,22 @@ from tallyhouse.operators.facts import (
     merge_duplicates,
     merge_into_fact,
 )
-from tallyhouse.operators.gates import currency_breakdown, enforce, fact_profile, gate_transform
-from tallyhouse.runtime.session import side_by_side
+from tallyhouse.operators.gates import currency_breakdown, enforce, gate_transform
 from tallyhouse.schemas import (
+    CURRENCY_REPORT,
     CURRENT_RATES,
     FACT_TRANSACTIONS,
     RAW_TRANSACTIONS,
     REJECTED_TRANSACTIONS,
+    STAGED_DELIVERIES,
 )
+from tallyhouse.sources import ledger
+from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# More than there are currencies; it only keeps a garbled column out of the log.
-REPORTED_CURRENCIES = 500
-
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -44,7 +45,7 @@ class TransformReport:
 
     counters: dict[str, int]
     profile: dict[str, int]
-    currencies: list[Row]
+    currencies: DataFrame
 
 
 def run_transform(
@@ -52,26 +53,25 @@ def run_transform(
 ) -> TransformReport:
     """Replace the fact table with what is staged, at `rates` or else those of the last ingest.
 
-    Invalid rows are skipped and counted while the table is written, without another pass.
-    Raises `GateFailure` if the fact table ends up empty.
+    Invalid rows are skipped and counted while the table is written, without another pass. One scan
+    of the result gives the report. Raises `GateFailure` if the fact table ends up empty.
     """
-    staged, rates, load = _staged_load(warehouse, rates)
+    staged, rates, deliveries, load = _staged_load(warehouse, rates)
+    if deliveries:
+        load = ledger.enter(warehouse, deliveries, run_time)
     table = warehouse.table(FACT_TRANSACTIONS)
     counters = Observation()
     merged = merge_duplicates(as_copies(staged, rates))
     counted = table.clustered(merged).observe(counters, *load_counters())
-    table.replace(finish_fact(counted, run_time), load)
+    table.replace(finish_fact(counted, run_time), load, keyed=True)
     log.info("Transform counted %s", counters.get)
 
-    fact = table.read()
-    profile, currencies, _ = side_by_side(
-        warehouse.spark,
-        lambda: fact_profile(fact).first().asDict(),
-        lambda: currency_breakdown(fact).where(F.col("place") <= REPORTED_CURRENCIES).collect(),
-        lambda: enforce(gate_transform(fact)),
-    )
-    log.info("Fact rows: %s; by currency: %s", profile, {row.currency: row.n for row in currencies})
-    return TransformReport(counters.get, profile, currencies)
+    currencies = warehouse.refresh_table(CURRENCY_REPORT, currency_breakdown(table.read()))
+    enforce(gate_transform(currencies))
+    totals = currencies.agg(*map(F.sum, ("n", "large", "duplicates"))).first()
+    profile = dict(zip(("total", "large", "duplicates"), totals))
+    log.info("Fact rows: %s; by currency in %s", profile, CURRENCY_REPORT.qualified_name)
+    return TransformReport(counters.get, profile, currencies.orderBy("place"))
 
 
 def run_incremental_transform(
@@ -79,13 +79,25 @@ def run_incremental_transform(
 ) -> None:
     """Merge what is staged into the stored fact table instead of rebuilding it.
 
-    The fact table notes the load's name in the same step that publishes its rows. A retry, even
-    after staging the same files again, therefore does nothing; it would otherwise flag the whole
-    load as duplicates.
+    Deliveries that the fact table already holds are passed over, however often they are staged and
+    with whichever others; they would otherwise be flagged as duplicates of themselves.
     """
-    staged, rates, load = _staged_load(warehouse, rates)
+    staged, rates, deliveries, load = _staged_load(warehouse, rates)
+    if deliveries:
+        new = ledger.pending(warehouse, deliveries)
+        if not new:
+            return
+        staged, load = staged.where(_staged_from(new)), ledger.enter(warehouse, new, run_time)
+    merge_staged(warehouse, staged, rates, run_time, load)
+
+
+def merge_staged(
+    warehouse: Warehouse, staged: DataFrame, rates: DataFrame, run_time: datetime, load: Load
+) -> None:
+    """Add staged rows to the stored fact table, all or nothing, unless it holds their `load`."""
     add_load = partial(merge_into_fact, new=build_fact(staged, rates, run_time))
-    warehouse.table(FACT_TRANSACTIONS).merge(staged.select(null_as_empty("txn_id")), add_load, load)
+    ids = staged.select(null_as_empty("txn_id"))
+    warehouse.table(FACT_TRANSACTIONS).merge(ids, ["txn_id"], add_load, load)
 
 
 def run_quarantine(warehouse: Warehouse) -> DataFrame:
@@ -94,16 +106,26 @@ def run_quarantine(warehouse: Warehouse) -> DataFrame:
     return warehouse.refresh_table(REJECTED_TRANSACTIONS, rejected)
 
 
+def _staged_from(deliveries: Sequence[Delivery]) -> Column:
+    """Whether a staged row is from one of the deliveries, by a binary search on their ids."""
+    first, last, row = deliveries[0], deliveries[-1], F.col("id")
+    end = last.first_id + last.staged_rows
+    if end - first.first_id == sum(delivery.staged_rows for delivery in deliveries):
+        return (row >= first.first_id) & (row < end)
+    lower, upper = deliveries[: len(deliveries) // 2], deliveries[len(deliveries) // 2 :]
+    return F.when(row < upper[0].first_id, _staged_from(lower)).otherwise(_staged_from(upper))
+
+
 def _staged_load(
     warehouse: Warehouse, rates: DataFrame | None
-) -> tuple[DataFrame, DataFrame, Load]:
-    """The staged rows, the rates to convert them at, and the name of their load."""
+) -> tuple[DataFrame, DataFrame, list[Delivery], Load]:
+    """The staged rows, their rates, their deliveries if an ingest staged them, and their name."""
     staging = warehouse.table(RAW_TRANSACTIONS)
     version = staging.version()
-    if rates is None:
-        stored_rates = warehouse.table(CURRENT_RATES)
-        if stored_rates.version().loads != version.loads:
-            raise GateFailure("staging and the rates are of different loads; run the ingest again")
-        rates = stored_rates.read()
-    name = next(iter(version.loads), f"staging-version-{version.number}")
-    return staging.read(version), rates, Load(name)
+    stored_rates, listed = warehouse.table(CURRENT_RATES), warehouse.table(STAGED_DELIVERIES)
+    in_use = {stored_rates: rates is None, listed: bool(version.loads)}
+    if any(used and table.version().loads != version.loads for table, used in in_use.items()):
+        raise GateFailure("the staging tables are of different loads; run the ingest again")
+    deliveries = sorted(map(Delivery._make, listed.read().collect())) if version.loads else []
+    rates = stored_rates.read() if rates is None else rates
+    return staging.read(version), rates, deliveries, Load(f"staging-version-{version.number}")

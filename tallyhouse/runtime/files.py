@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder, with its qualified path."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 def escape_glob(path: str) -> str:
@@ -15,6 +29,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def load_files(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Load exactly these qualified files, whatever characters their names hold."""
+    if any(":" in path.partition("/")[2] and escape_glob(path) != path for path in paths):
+        # Hadoop cannot expand a pattern with a colon. Without patterns Spark lists some files
+        # several times, unless the lookup is recursive.
+        return reader.load(list(paths), __globPaths__=False, recursiveFileLookup=True)
+    return reader.load(list(map(escape_glob, paths)))
+
+
 class Files:
     """The Hadoop file system that holds `location`, with the session's settings."""
 
@@ -35,21 +58,23 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def find_files(self, pattern: str) -> list[str]:
-        """The qualified paths of the files that match a pattern, sorted."""
-        return sorted(hit.getPath().toString() for hit in self._glob(pattern) if hit.isFile())
-
-    def find_folders(self, pattern: str) -> list[str]:
-        """The qualified paths of the folders that match a pattern, sorted."""
-        return sorted(hit.getPath().toString() for hit in self._glob(pattern) if hit.isDirectory())
-
-    def describe_files(self, pattern: str) -> list[tuple[str, int, int]]:
-        """Path, size and modification time of everything that matches a pattern, sorted."""
+    def list(self, folder: str) -> Sequence[Entry]:
+        """What is directly in a folder, sorted by name; nothing if the folder is absent."""
+        found = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(
-            (hit.getPath().toString(), hit.getLen(), hit.getModificationTime())
-            for hit in self._glob(pattern)
+            Entry(it.getPath().toString(), it.isDirectory(), it.getLen(), it.getModificationTime())
+            for it in found
         )
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def find_files(self, pattern: str) -> Sequence[str]:
+        """The qualified paths of the files that match a pattern, sorted."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(hit.getPath().toString() for hit in found if hit.isFile())
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -82,10 +107,7 @@ class Files:
 
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """A folder below `parent` under a name that nobody else has."""
-        return OwnFolder(self._fs, self._path(self.qualified(f"{parent}/{prefix}{uuid4().hex}")))
-
-    def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        return self._fs.globStatus(self._path(pattern)) or []
+        return OwnFolder(self._fs, self._path, self.qualified(f"{parent}/{prefix}{uuid4().hex}"))
 
     def _rename_over(self, source: str, target: str) -> None:
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
@@ -97,15 +119,15 @@ class Files:
 class OwnFolder:
     """A folder that this run named itself, and the only kind that the library ever removes."""
 
-    def __init__(self, file_system: JavaObject, path: JavaObject):
+    def __init__(self, file_system: JavaObject, parse: JavaClass, path: str):
         self._fs = file_system
-        self._path = path
-        self.path: str = path.toString()
+        self._parse = parse
+        self.path = path
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._parse(self.path), True)
 
     def remove_at_exit(self) -> None:
         """Create the folder now and have it removed when the application ends."""
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._fs.mkdirs(self._parse(self.path))
+        self._fs.deleteOnExit(self._parse(self.path))

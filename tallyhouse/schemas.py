@@ -24,7 +24,7 @@ class TableSpec:
     """A stored table.
 
     As in SQL, a primary key is unique and never null, while a unique key only binds the rows
-    in which none of its columns is null.
+    in which none of its columns is null, unless `nulls_match`.
     """
 
     layer: str
@@ -33,6 +33,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     unique_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    nulls_match: bool = False
 
     @property
     def qualified_name(self) -> str:
@@ -46,6 +47,12 @@ class TableSpec:
     def keys(self) -> list[tuple[str, ...]]:
         return [key for key in (self.primary_key, self.unique_key) if key]
 
+    @property
+    def widths(self) -> dict[str, int]:
+        """The most characters that a strict write lets each text column hold."""
+        texts = (column for column, kind in self.types.items() if kind == "string")
+        return {column: COLUMN_WIDTHS[column] for column in texts if column in COLUMN_WIDTHS}
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
@@ -81,6 +88,14 @@ CUSTOMER_WIDTHS = {
     "country": 50,
     "account_type": 30,
 }
+COLUMN_WIDTHS = {
+    **TRANSACTION_WIDTHS,
+    **CUSTOMER_WIDTHS,
+    "txn_weekday": 15,
+    "category_code": 50,
+    "category_name": 100,
+    "category_group": 50,
+}
 
 TRANSACTION_COLUMNS = tuple(TRANSACTION_WIDTHS)
 CUSTOMER_COLUMNS = tuple(CUSTOMER_WIDTHS)
@@ -125,6 +140,25 @@ CURRENT_RATES = TableSpec(
     "staging", "current_rates", {"currency": "string", "rate_to_usd": "double"}
 )
 
+STAGED_DELIVERIES = TableSpec(
+    "staging",
+    "staged_deliveries",
+    {"folder": "string", "digest": "bigint", "first_id": "bigint", "staged_rows": "bigint"},
+)
+
+DELIVERY_LEDGER = TableSpec(
+    "warehouse",
+    "delivery_ledger",
+    STAGED_DELIVERIES.types_without("first_id") | {"load": "string", "applied_at": "timestamp_ntz"},
+)
+
+LANDING_LINES = TableSpec(
+    "staging",
+    "landing_lines",
+    {"line_id": "bigint", "folder": "string", "file_name": "string", "line_text": "string"},
+    primary_key=("line_id",),
+)
+
 DIM_CUSTOMER = TableSpec(
     "warehouse",
     "dim_customer",
@@ -136,6 +170,12 @@ DIM_CUSTOMER = TableSpec(
     primary_key=("customer_id",),
 )
 
+# The customer dimension as writers see it, with two columns that only the stream reads: the feed
+# row that gave the attributes, and whether the feed brought the customer in.
+TRACKED_CUSTOMERS = DIM_CUSTOMER.variant(
+    DIM_CUSTOMER.name, types={**DIM_CUSTOMER.types, "row_id": "bigint", "from_feed": "boolean"}
+)
+
 CUSTOMER_HISTORY = TableSpec(
     "warehouse",
     "customer_history",
@@ -218,6 +258,7 @@ DAILY_MART = TableSpec(
     },
     primary_key=("id",),
     unique_key=("spend_date", "category_code"),
+    nulls_match=True,
 )
 
 MONTHLY_MART = TableSpec(
@@ -239,6 +280,12 @@ MONTHLY_MART = TableSpec(
     unique_key=("txn_year", "txn_month"),
 )
 
+CURRENCY_REPORT = TableSpec(
+    "mart",
+    "currency_breakdown",
+    {"place": "int", "currency": "string", **dict.fromkeys(("n", "large", "duplicates"), "bigint")},
+)
+
 CORE_TABLES = (
     RAW_TRANSACTIONS,
     DIM_CUSTOMER,

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime.files import escape_glob
+from tallyhouse.runtime.files import load_files
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+'
@@ -70,7 +70,7 @@ def format_record(columns: Sequence[str]) -> Column:
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # The position only orders the lines of one split, so a retried task reproduces it.
-    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n").select(
+    lines = load_files(spark.read.format("text").option("lineSep", "\n"), paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),

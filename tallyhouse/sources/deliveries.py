@@ -6,11 +6,10 @@ which record of a customer or currency wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,59 +17,78 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import number_text, parse_number, written_amount
 from tallyhouse.functions.text import exceeds_width
 from tallyhouse.operators.constraints import apply_defaults
-from tallyhouse.operators.joins import as_lookup
 from tallyhouse.operators.merging import latest_per_key
 from tallyhouse.schemas import (
     CUSTOMERS_FILE,
-    DELIVERY_FILES,
     RATES_FILE,
     RAW_TRANSACTIONS,
     TRANSACTIONS_FILE,
     FileSpec,
 )
-from tallyhouse.sources.landing import FILE, DeliveredFiles
+from tallyhouse.sources.landing import DeliveredFiles, values_of
 
 LOAD_ORDER = ("folder", "record_no")
 
-# A delivery gets the first verdict that applies to it.
-VERDICTS = ("missing_file", "missing_column", "too_long", "bad_rate", "ok")
 
+class Delivery(NamedTuple):
+    """A sound delivery, a digest of its transaction file, and the staging ids of its records."""
 
-def judge_deliveries(
-    required: DataFrame, files: DeliveredFiles, kinds: Sequence[FileSpec] = DELIVERY_FILES
-) -> DataFrame:
-    """Each `folder` with its `verdict`. One fault refuses a delivery and spares the others.
+    folder: str
+    digest: int
+    first_id: int
+    staged_rows: int
+
+
+def judge_deliveries(required: DataFrame, files: DeliveredFiles) -> DataFrame:
+    """Each `folder` with the first `verdict` that applies. A fault spares all other deliveries.
 
     `required` lists each `folder` and `file_name` that is due, and whether it is `present`.
     """
-    findings = [
-        ("ok", required),
-        ("missing_file", required.where(~F.col("present"))),
-        ("missing_column", required.join(files.headers, FILE, "left_anti")),
-        *(finding for spec in kinds for finding in _file_faults(files, spec)),
-    ]
-    ranked = (
-        rows.select("folder", F.lit(VERDICTS.index(verdict)).alias("rank"))
-        for verdict, rows in findings
-    )
-    first = F.get(F.lit(list(VERDICTS)), F.min("rank"))
-    return reduce(DataFrame.union, ranked).groupBy("folder").agg(first.alias("verdict"))
+    return inspect_deliveries(required, files).select("folder", "verdict")
+
+
+def inspect_deliveries(required: DataFrame, files: DeliveredFiles) -> DataFrame:
+    """`judge_deliveries`, with the `digest` and `record_count` of each transaction file."""
 
+    def too_long(spec: FileSpec) -> Column:
+        values = values_of(spec)
+        return reduce(or_, (exceeds_width(values[name], n) for name, n in spec.widths.items()))
 
-def accepted_files(files: DeliveredFiles, verdicts: DataFrame) -> DeliveredFiles:
-    """Only the files of the folders found 'ok'."""
-    accepted = verdicts.where(F.col("verdict") == "ok")
-    return replace(files, headers=files.headers.join(accepted, "folder", "left_semi"))
+    def only_in(spec: FileSpec, value: Column) -> Column:
+        return F.when(F.col("file_name") == spec.name, value)
+
+    bad_rate = only_in(RATES_FILE, number_text(values_of(RATES_FILE)["rate_to_usd"]).isNull())
+    overlong = (only_in(spec, too_long(spec)) for spec in (TRANSACTIONS_FILE, CUSTOMERS_FILE))
+    records = files.bound_to(files.headers).select(
+        "folder", F.coalesce(*overlong).alias("too_long"), bad_rate.alias("bad_rate")
+    )
+    verdict = (
+        F.when(~F.bool_and("present"), "missing_file")
+        .when(F.count_if("has_columns") < F.count("present"), "missing_column")
+        .when(F.bool_or("too_long"), "too_long")
+        .when(F.bool_or("bad_rate"), "bad_rate")
+        .otherwise("ok")
+    )
+    described = (
+        F.max(only_in(TRANSACTIONS_FILE, F.col(name))).alias(name)
+        for name in ("digest", "record_count")
+    )
+    return (
+        required.unionByName(files.headers, allowMissingColumns=True)
+        .unionByName(records, allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(verdict.alias("verdict"), *described)
+    )
 
 
 def stage_transactions(files: DeliveredFiles, run_time: datetime) -> DataFrame:
     """Every transaction record, bad and repeated ones too, with `id` from 1 in load order."""
     earlier_files = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.headers_of(TRANSACTIONS_FILE).select(
-        "folder", F.zeroifnull(F.sum("record_count").over(earlier_files)).alias("offset")
+    offset = F.zeroifnull(F.sum("record_count").over(earlier_files))
+    headers = files.headers_of(TRANSACTIONS_FILE).where("has_columns").withColumn("offset", offset)
+    numbered = files.bound_to(headers).select(
+        (F.col("offset") + F.col("record_no")).alias("id"), *values_of(TRANSACTIONS_FILE).values()
     )
-    records = files.rows(TRANSACTIONS_FILE).join(as_lookup(offsets, files.file_count), "folder")
-    numbered = records.withColumn("id", F.col("offset") + F.col("record_no"))
     return apply_defaults(numbered, RAW_TRANSACTIONS, run_time)
 
 

@@ -11,6 +11,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 EXTRACT_TABLES = {
     "raw_transactions": schemas.RAW_TRANSACTIONS,
+    "landing_lines": schemas.LANDING_LINES,
     "customer_feed": schemas.CUSTOMER_FEED,
     "fx_rates": schemas.RATE_HISTORY,
     "dim_customer": schemas.DIM_CUSTOMER,

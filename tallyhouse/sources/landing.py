@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import as_lookup
-from tallyhouse.runtime.files import Files, escape_glob
+from tallyhouse.runtime.files import Entry, Files
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import CUSTOMERS_FILE, DELIVERY_FILES, TRANSACTIONS_FILE, FileSpec
 from tallyhouse.sources.csv_records import read_records, split_fields
@@ -27,7 +28,9 @@ class DeliveredFiles:
     """CSV files, read once so that checking and loading see the same contents.
 
     `records` has `folder`, `file_name`, `record_no` (from 1) and `fields`. `headers` has one row
-    per file that is not empty: `folder`, `file_name`, `header` and `record_count`.
+    per file that is not empty: `folder`, `file_name`, `record_count`, a `digest` of its contents,
+    `has_columns`, and `layout`. That is the index in the file of each needed column, null for one
+    that is absent. Of two columns with one name the later counts.
     """
 
     records: DataFrame
@@ -44,66 +47,84 @@ class DeliveredFiles:
         )
         records = materialize(parsed, partition_by="file_name")
         is_header = F.col("record_no") == 0
-        headers = records.where(is_header).select(*FILE, F.col("fields").alias("header"))
-        counts = records.groupBy(*FILE).agg(F.max("record_no").alias("record_count"))
-        per_file = materialize(headers.join(counts, FILE).hint("rebalance"))
-        return cls(records.where(~is_header), per_file, len(paths))
-
-    def headers_of(self, spec: FileSpec) -> DataFrame:
-        """The headers of one kind of file, with `layout` and `has_columns`.
-
-        `layout` is the index in the file of each needed column, null for one that is absent. Of
-        two columns with one name the later counts.
-        """
-        needed = ", ".join(map(repr, spec.columns))
+        needed = ", ".join(f"{spec.name!r}, array{spec.columns}" for spec in DELIVERY_FILES)
         index = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
-        return (
-            self.headers.where(F.col("file_name") == spec.name)
-            .withColumn("layout", F.expr(f"transform(array({needed}), name -> {index})"))
+        per_file = (
+            records.groupBy(*FILE)
+            .agg(
+                F.get(F.collect_list(F.when(is_header, F.col("fields"))), 0).alias("header"),
+                F.max("record_no").alias("record_count"),
+                F.bit_xor(F.xxhash64("record_no", "fields")).alias("digest"),
+            )
+            .withColumn("layout", F.expr(f"transform(map({needed})[file_name], name -> {index})"))
             .withColumn("has_columns", F.expr("forall(layout, index -> index IS NOT NULL)"))
         )
+        return cls(records.where(~is_header), materialize(per_file.drop("header")), len(paths))
+
+    def only(self, folders: Sequence[str]) -> DeliveredFiles:
+        """The files of some deliveries."""
+        return replace(self, headers=self.headers.where(F.col("folder").isin(list(folders))))
+
+    def headers_of(self, spec: FileSpec) -> DataFrame:
+        return self.headers.where(F.col("file_name") == spec.name)
+
+    def bound_to(self, headers: DataFrame) -> DataFrame:
+        """The records of the files in `headers`, each with the columns of its file's row there."""
+        return self.records.join(as_lookup(headers, self.file_count), FILE)
 
     def rows(self, spec: FileSpec, include_incomplete: bool = False) -> DataFrame:
         """`folder`, `record_no` and the file's columns, bound by each file's own header.
 
-        Values stay untouched, and empty and missing fields become ''. A file that lacks a column
-        gives no rows unless `include_incomplete` is set.
+        A file that lacks a column gives no rows unless `include_incomplete` is set.
         """
-        headers = self.headers_of(spec)
-        if not include_incomplete:
-            headers = headers.where("has_columns")
-        values = (
-            f"coalesce(get(fields, layout[{at}]), '') AS {name}"
-            for at, name in enumerate(spec.columns)
-        )
-        bound = self.records.join(as_lookup(headers.select(*FILE, "layout"), self.file_count), FILE)
-        return bound.selectExpr("folder", "record_no", *values)
+        headers = self.headers_of(spec).where(F.col("has_columns") | F.lit(include_incomplete))
+        return self.bound_to(headers).select("folder", "record_no", *values_of(spec).values())
+
+
+def values_of(spec: FileSpec) -> dict[str, Column]:
+    """The columns of a record that is bound to its header. Empty and missing fields become ''."""
+    return {
+        name: F.expr(f"coalesce(get(fields, layout[{at}]), '')").alias(name)
+        for at, name in enumerate(spec.columns)
+    }
 
 
 class Landing:
-    """A landing folder. Only names are listed here; the contents are read by the executors."""
+    """A landing folder, as it is when it is first looked at. Only executors read the contents."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
-        self._deliveries = escape_glob(self.path)
-        if not any(self._files.exists(f"{path}/{spec.name}") for spec in DELIVERY_FILES):
-            self._deliveries += "/*"
 
-    def pattern(self, *kinds: FileSpec) -> str:
-        """The path pattern of the given kinds of file, by default all three, in every delivery."""
-        names = ",".join(spec.name for spec in kinds or DELIVERY_FILES)
-        return f"{self._deliveries}/{{{names}}}"
+    @cached_property
+    def deliveries(self) -> dict[str, list[Entry]]:
+        """The name of each delivery, with those of its required files that are there."""
+        entries = self._files.list(self.path)
+        if own_files := _required(entries):
+            return {self.path.rpartition("/")[2]: own_files}
+        folders = (entry for entry in entries if entry.is_folder)
+        return {folder.name: _required(self._files.list(folder.path)) for folder in folders}
+
+    def paths(self, *kinds: FileSpec) -> list[str]:
+        """Where the given kinds of file, by default all three, are in every delivery."""
+        names = {spec.name for spec in kinds or DELIVERY_FILES}
+        return [file.path for own in self.deliveries.values() for file in own if file.name in names]
+
+    def lacking(self, folder: str) -> list[str]:
+        """The names of the required files that a delivery does not have."""
+        present = {file.name for file in self.deliveries[folder]}
+        return [spec.name for spec in DELIVERY_FILES if spec.name not in present]
 
     def required_files(self) -> DataFrame:
         """One row per delivery and file it must hold: `folder`, `file_name` and `present`."""
-        due = self._listing(self._files.find_folders(self._deliveries)).select(
-            F.substring_index("path", "/", -1).alias("folder"),
-            F.explode(F.lit([spec.name for spec in DELIVERY_FILES])).alias("file_name"),
-        )
-        found = self._listing(self._files.find_files(self.pattern()))
-        return due.join(present_files(found), FILE, "left").fillna(False)
+        schema = pa.schema({"folder": pa.string(), "file_name": pa.string(), "present": pa.bool_()})
+        due = [
+            dict(zip(schema.names, (folder, spec.name, spec.name not in self.lacking(folder))))
+            for folder in self.deliveries
+            for spec in DELIVERY_FILES
+        ]
+        return self.spark.createDataFrame(pa.Table.from_pylist(due, schema))
 
     def missing_inputs(self) -> DataFrame:
         """Every `folder` and `file_name` that a delivery should hold and does not."""
@@ -111,7 +132,7 @@ class Landing:
 
     def read(self, *kinds: FileSpec) -> DeliveredFiles:
         """Read the given kinds of file, by default all three, from every delivery."""
-        return DeliveredFiles.read(self.spark, self._files.find_files(self.pattern(*kinds)))
+        return DeliveredFiles.read(self.spark, self.paths(*kinds))
 
     def scan_transactions_csv(self) -> DataFrame:
         """All delivered transaction records, whether or not their delivery may load."""
@@ -123,11 +144,7 @@ class Landing:
 
     def fingerprint(self) -> str:
         """A digest that changes when a required file is added, removed or delivered again."""
-        listing = self._files.describe_files(self.pattern())
-        return hashlib.sha256(repr(listing).encode()).hexdigest()
-
-    def _listing(self, paths: list[str]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        return hashlib.sha256(repr(self.deliveries).encode()).hexdigest()
 
 
 def present_files(listing: DataFrame) -> DataFrame:
@@ -135,6 +152,11 @@ def present_files(listing: DataFrame) -> DataFrame:
     return listing.select(*_file_key(F.col("path")), F.lit(True).alias("present"))
 
 
+def _required(entries: Sequence[Entry]) -> list[Entry]:
+    names = {spec.name for spec in DELIVERY_FILES}
+    return [entry for entry in entries if entry.name in names and not entry.is_folder]
+
+
 def _file_key(path: Column) -> list[Column]:
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return [folder.alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]

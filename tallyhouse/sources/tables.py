@@ -2,10 +2,13 @@
 
 Spark's overwrite mode deletes the old files first, so a failed job would leave nothing. Here
 every write goes to a new folder, its keys are checked, and only then does a small version file
-name it as the table's contents:
+name it as part of the table's contents:
 
     <table>/write=<unique>/...     data, never changed once written
-    <table>/_versions/<n>.json     the folders and files of version n; the highest n is current
+    <table>/_versions/<n>.json     the folders of version n; the highest n is current
+
+A merge writes only its new and corrected rows, and beside them the rows that those replace.
+Readers leave the replaced rows out with one anti-join.
 
 A table has one writer at a time and any number of readers. Version files must all be kept.
 """
@@ -14,21 +17,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import conform, enforce_keys
-from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.runtime.files import Files, escape_glob
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.operators.constraints import conform, enforce_keys, enforce_widths
+from tallyhouse.operators.joins import matching_rows
+from tallyhouse.runtime.files import Files, OwnFolder, escape_glob
 from tallyhouse.schemas import TableSpec
 
+# Beyond this many folders, a write first folds the latest small ones together.
+MAX_FOLDERS = 24
+
 # Write folders are named like partitions, so that Spark finds the real partitions below them.
-_WRITE = "write="
+_WRITE = "write"
+
+_written_in_this_run: dict[str, OwnFolder] = {}
 
 
 class Load(NamedTuple):
@@ -42,19 +49,33 @@ class Load(NamedTuple):
 class Version:
     """One state of a table: where its rows are, and the latest batch taken from each source.
 
-    `paths` are relative to the table, except those of adopted data.
+    `paths` go from old to new, and are relative to the table except for adopted data. `replaced`
+    names, for some of them, the folder of the older rows that they replace by their `merge_key`.
     """
 
     number: int = 0
     paths: Sequence[str] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
+    replaced: Mapping[str, str] = field(default_factory=dict)
+    merge_key: Sequence[str] = ()
 
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.source, -1) >= load.sequence
 
+    def plus(self, path: str, replaced: str | None = None) -> Version:
+        replacing = {**self.replaced, path: replaced} if replaced else self.replaced
+        return replace(self, paths=[*self.paths, path], replaced=replacing)
+
+    def only(self, paths: Sequence[str]) -> Version:
+        replacing = {path: self.replaced[path] for path in paths if path in self.replaced}
+        return replace(self, paths=paths, replaced=replacing)
+
 
 class Table:
-    """A stored table with a fixed schema. One that was never written reads as empty."""
+    """A stored table with a fixed schema. One that was never written reads as empty.
+
+    Every write takes `strict`, with which one over-long text among the offered rows refuses all.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -72,123 +93,180 @@ class Table:
         if number == 0:
             return Version()
         stored = json.loads(self._files.read_text(self._version_file(number)))
-        return Version(number, stored["paths"], stored["loads"])
+        del stored["schema"]
+        return Version(**stored)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The contents now or at `version`. Whatever is published later does not change them."""
-        return self._scan((version or self.version()).paths)
+        version = version or self.version()
+        if not version.replaced:
+            return self._scan(version.paths)
+        ages = {path: age for age, path in enumerate(version.paths)}
+        replaced_at = {folder: ages[path] for path, folder in version.replaced.items()}
+        rows = self._scan(ages, _age(ages)).alias("rows")
+        gone = self._scan(replaced_at, _age(replaced_at)).alias("gone")
+        same_key = [F.expr(f"rows.{name} <=> gone.{name}") for name in version.merge_key]
+        current = rows.join(gone, [*same_key, F.expr("rows._age < gone._age")], "left_anti")
+        return current.drop("_age").toDF(*self.spec.columns)
 
     def read_last_change(self) -> DataFrame:
-        """The rows of all files that the latest write added or put out of use."""
-        current = self.version()
-        before = self.version(max(current.number - 1, 0))
-        return self._scan(self._data_files(current.paths) ^ self._data_files(before.paths))
+        """What the latest merge or append did: rows added, with `sign` 1, and replaced, with -1."""
+        version = self.version()
+        last = version.only(version.paths[-1:])
+        added = self._scan(last.paths).withColumn("sign", F.lit(1))
+        return added.union(self._scan(last.replaced.values()).withColumn("sign", F.lit(-1)))
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table if absent: empty, or on the Parquet data `adopt`, left where it is."""
         if not self.exists():
-            self._publish(Version(), [Files(self.spark, adopt).qualified(adopt)] if adopt else [])
+            paths = [Files(self.spark, adopt).qualified(adopt)] if adopt else []
+            self._publish(Version(paths=paths))
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Make `rows` the whole contents, and `load` the only one that the table holds."""
-        self._publish(Version(self._current_number()), [self._write(rows)], load)
+    def replace(
+        self, rows: DataFrame, load: Load | None = None, strict: bool = False, keyed: bool = False
+    ) -> None:
+        """Make `rows` the whole contents, and `load` the only one that the table holds.
+
+        `keyed` spares the key check for rows that were just grouped or numbered by the key.
+        """
+        if strict:
+            enforce_widths(rows, self.spec)
+        self._publish(Version(self._current_number(), [self._write(rows, keyed=keyed)]), load)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, strict: bool = False) -> None:
         """Add `rows` to the contents."""
-        base = self.version()
-        if not base.holds(load):
-            self._publish(base, [*base.paths, self._write(rows, beside=base.paths)], load)
+        if base := self._begin(rows, load, strict):
+            self._publish(base.plus(self._write(rows, beside=base)), load)
 
     def merge(
-        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], load: Load | None = None
+        self,
+        offered: DataFrame,
+        key: Sequence[str],
+        rewrite: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+        strict: bool = False,
     ) -> None:
-        """Put `rewrite(matched)` in place of the stored rows that match a row of `keys`.
+        """Put `rewrite(matched)` in place of the stored rows whose `key` is among the `offered`.
 
-        Null matches null, and `rewrite` may add rows for any of the `keys`. Only the files with a
-        matched row are written again; their other rows are copied without being shuffled, as
-        long as the matches are few enough to broadcast.
+        Null matches null, and `rewrite` may add rows for any offered key. No other row is written.
         """
-        base = self.version()
-        if base.holds(load):
+        base = self._begin(offered, load, strict)
+        if not base:
             return
-        key_columns = keys.columns
-        files = self._data_files(base.paths)
-        hits, touched = self._locate(keys.distinct(), base.paths, files)
-        candidates = self._scan(base.paths if touched == files else touched)
-        bystanders = null_safe_join(candidates, hits, key_columns, "left_anti")
-        rewritten = rewrite(null_safe_join(candidates, hits, key_columns, "left_semi"))
-        rows = bystanders.union(self.clustered(conform(rewritten, self.spec)))
-
-        # Only a key that does not include the merge key can clash with an untouched row.
-        untouched = sorted(files - touched)
-        may_clash = any(not set(key_columns) <= set(key) for key in self.spec.keys)
-        self._publish(base, [*untouched, self._write(rows, untouched if may_clash else ())], load)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
+        if base.replaced and list(base.merge_key) != list(key):
+            base = self._fold(base, 0)
+        base = replace(base, merge_key=list(key))
+        matched, replaced = self._scan([]), None
+        if base.paths:
+            replaced = self._write(matching_rows(self.read(base), offered, key), keyed=True)
+            matched = self._scan([replaced])
+
+        # Only a key that does not include the merge key can clash with a row that stays.
+        may_clash = any(not set(key) <= set(own) for own in self.spec.keys)
+        rows = self.clustered(conform(rewrite(matched), self.spec))
+        path = self._write(rows, base if may_clash else Version(), replaced if may_clash else None)
+        self._publish(base.plus(path, replaced), load)
+
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], load: Load | None = None, strict: bool = False
+    ) -> None:
         """Put `changes` in place of all stored rows with the same keys."""
-        self.merge(changes.select(*keys), lambda matched: changes, load)
+        self.merge(changes, key, lambda matched: changes, load, strict)
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends and merges leave as one write."""
+        """Rewrite the many small files and the corrections that appends and merges leave as one."""
         base = self.version()
-        self._publish(base, [self._write(self.clustered(self._scan(base.paths)))])
+        if len(base.paths) > 1:
+            self._publish(self._fold(base, 0))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each partition is written as a few evenly sized files."""
         return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
 
-    def unused_folders(self) -> list[str]:
-        """Write folders outside the current version. Expire them only while no job writes."""
-        in_use = {f"{self.path}/{path.partition('/')[0]}" for path in self.version().paths}
-        written = self._files.find_folders(f"{escape_glob(self.path)}/{_WRITE}*")
-        return sorted(set(written) - in_use)
+    def unused_folders(self, keep: int = 0) -> list[str]:
+        """Write folders that neither the current version nor the `keep` before it need."""
+        current = self._current_number()
+        kept = map(self.version, range(max(current - keep, 0), current + 1))
+        needed = {_folder(path) for each in kept for path in (*each.paths, *each.replaced.values())}
+        written = (entry for entry in self._files.list(self.path) if _is_own(entry.name))
+        return [entry.path for entry in written if entry.name not in needed]
+
+    def expire(self, keep: int = 0) -> list[str]:
+        """Delete the unused folders that this run wrote itself, and return the other unused ones.
+
+        Those are for the owner of the storage to delete. No job may be writing meanwhile.
+        """
+        for path in self.unused_folders(keep):
+            if path in _written_in_this_run:
+                _written_in_this_run.pop(path).remove()
+        return self.unused_folders(keep)
 
-    def _scan(self, paths: Collection[str], *extra: str) -> DataFrame:
-        own = [escape_glob(f"{self.path}/{path}") for path in paths if _is_own(path)]
-        adopted = [escape_glob(path) for path in paths if not _is_own(path)]
+    def _begin(self, offered: DataFrame, load: Load | None, strict: bool) -> Version | None:
+        """The version to add to, or None if it already holds the load."""
+        base = self.version()
+        if base.holds(load):
+            return None
+        if strict:
+            enforce_widths(offered, self.spec)
+        if len(base.paths) < MAX_FOLDERS:
+            return base
+        # A folder is folded again only with as much newer data, which bounds a row's rewrites.
+        sizes = [self._files.size(self._located(path)) for path in base.paths]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return self._fold(base, first)
+
+    def _fold(self, base: Version, first: int) -> Version:
+        """The same contents, with the folders from number `first` on written as one."""
+        older, newer = base.only(base.paths[:first]), base.only(base.paths[first:])
+
+        def rewritten(rows: DataFrame) -> str:
+            return self._write(rows.hint("rebalance", *self.spec.partition_by), keyed=True)
+
+        still_replaces = older.paths and newer.replaced
+        replaced = rewritten(self._scan(newer.replaced.values())) if still_replaces else None
+        return older.plus(rewritten(self.read(newer)), replaced)
+
+    def _scan(self, paths: Collection[str], *extra: Column) -> DataFrame:
+        own = [path for path in paths if _is_own(path)]
+        adopted = [path for path in paths if not _is_own(path)]
         scans = [
-            self.spark.read.schema(self.spec.ddl).load(group, "parquet", **options)
+            self.spark.read.schema(f"{self.spec.ddl}, {_WRITE} string").load(
+                [escape_glob(self._located(path)) for path in group], "parquet", **options
+            )
             for group, options in ((own, {"basePath": self.path}), (adopted, {}))
             if group
         ]
         if not scans:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        columns = [*self.spec.columns, *extra]
-        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
-
-    def _data_files(self, paths: Sequence[str]) -> set[str]:
-        """`paths` with the table's own folders spelled out as files. Adopted data stays whole."""
-        own = [path for path in paths if _is_own(path)]
-        return {*map(_relative_path, self._scan(own).inputFiles()), *set(paths).difference(own)}
-
-    def _locate(
-        self, keys: DataFrame, paths: Sequence[str], files: set[str]
-    ) -> tuple[DataFrame, set[str]]:
-        """Narrow `keys` down to those that are stored, and `files` to those that hold them."""
-        if len(files) <= 1 and all(map(_is_own, files)):
-            return keys, files
-        stored = self._scan(paths, "_metadata.file_path").select(*keys.columns, "file_path")
-        hits = materialize(null_safe_join(stored, keys, keys.columns, "left_semi"))
-        holding = {_relative_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
-        touched = {path for path in files if path in holding or not _is_own(path)}
-        return hits.drop("file_path"), touched
-
-    def _write(self, rows: DataFrame, beside: Sequence[str] = ()) -> str:
-        """Write rows to a new folder and check their keys, along with those of `beside`."""
-        draft = self._files.new_folder(self.path, f"{_WRITE}w")
+        return reduce(DataFrame.union, (scan.select(*self.spec.columns, *extra) for scan in scans))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        beside: Version = Version(),
+        replaced: str | None = None,
+        keyed: bool = False,
+    ) -> str:
+        """Write rows to a new folder, and check the keys that they would give with `beside`."""
+        draft = self._files.new_folder(self.path, f"{_WRITE}=w")
         name = draft.path.rpartition("/")[2]
         try:
             conform(rows, self.spec).write.parquet(draft.path, partitionBy=self.spec.partition_by)
-            enforce_keys(self._scan([*beside, name]), self.spec)
+            if self.spec.keys and not keyed:
+                enforce_keys(self.read(beside.plus(name, replaced)), self.spec)
         except Exception:
             draft.remove()
             raise
+        _written_in_this_run[draft.path] = draft
         return name
 
-    def _publish(self, base: Version, paths: Sequence[str], load: Load | None = None) -> None:
-        loads = {**base.loads, load.source: load.sequence} if load else base.loads
-        version = Version(base.number + 1, paths, loads)
+    def _publish(self, draft: Version, load: Load | None = None) -> None:
+        """Make `draft` the version after the one whose number it still has."""
+        loads = {**draft.loads, load.source: load.sequence} if load else draft.loads
+        version = replace(draft, number=draft.number + 1, loads=loads)
         text = json.dumps({**asdict(version), "schema": self.spec.ddl}, indent=1)
         self._files.write_text(self._version_file(version.number), text)
 
@@ -202,13 +280,23 @@ class Table:
                 step //= 2
         return number
 
+    def _located(self, path: str) -> str:
+        return f"{self.path}/{path}" if _is_own(path) else path
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
 def _is_own(path: str) -> bool:
-    return path.startswith(_WRITE)
+    return path.startswith(f"{_WRITE}=")
+
+
+def _folder(path: str) -> str:
+    return path.partition("/")[0]
 
 
-def _relative_path(file_uri: str) -> str:
-    return _WRITE + unquote(file_uri).rpartition(f"/{_WRITE}")[2]
+def _age(ages: Mapping[str, int]) -> Column:
+    """Each row's place among the writes. Adopted data, which has no write folder, comes first."""
+    by_name = {_folder(path).partition("=")[2]: age for path, age in ages.items() if _is_own(path)}
+    lookup = F.map_from_arrays(F.lit(list(by_name)), F.lit(list(by_name.values())))
+    return F.coalesce(lookup[F.col(_WRITE)], F.lit(-1)).alias("_age")

@@ -25,11 +25,11 @@ class Warehouse:
         return rows.select(*columns) if columns else rows
 
     def refresh_table(
-        self, spec: TableSpec, rows: DataFrame, load: Load | None = None
+        self, spec: TableSpec, rows: DataFrame, load: Load | None = None, strict: bool = False
     ) -> DataFrame:
         """Create the table if absent, replace its contents all or nothing, and read it back."""
         table = self.table(spec)
-        table.replace(rows, load)
+        table.replace(rows, load, strict)
         return table.read()
 
     def register_views(self) -> None:

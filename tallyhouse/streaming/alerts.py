@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,20 +14,12 @@ from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.alerts import STANDARD_RULES, AlertRules
 from tallyhouse.operators.dimensions import join_categories
 from tallyhouse.operators.facts import filter_transactions
-from tallyhouse.operators.joins import HotKeys, as_lookup, salted_join
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.operators.joins import as_lookup, salted_join
 from tallyhouse.schemas import MONEY, PERCENT, TableSpec
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import feed_summary, feed_table
 
-ID_SIGHTINGS = TableSpec(
-    "staging", "id_sightings", {
-        "txn_id": "string",
-        "loaded_at": "timestamp_ntz",
-        "copies": "bigint",
-    }
-)
 DUPLICATE_ALERTS = TableSpec(
     "mart",
     "duplicate_alerts",
@@ -37,6 +31,7 @@ DUPLICATE_ALERTS = TableSpec(
         "last_seen": "timestamp_ntz",
     },
 )
+SEEN_IDS = TableSpec("staging", "seen_ids", DUPLICATE_ALERTS.types)
 FAILURE_WINDOWS = TableSpec(
     "mart",
     "failure_windows",
@@ -69,16 +64,14 @@ def watch_duplicates(
 ) -> StreamingQuery:
     """Keep a row in `DUPLICATE_ALERTS` for each id seen twice, however far apart.
 
-    Every id ever seen must be remembered, which is too much for executor state. Sightings are
-    appended to a narrow table instead, and each batch works out the alerts of its own ids anew.
+    Every id ever seen must be remembered, which is too much for executor state. `SEEN_IDS` has one
+    row for each instead, and a batch writes only the rows of its own ids.
     """
-    sightings, alerts = warehouse.table(ID_SIGHTINGS), warehouse.table(DUPLICATE_ALERTS)
+    seen, alerts = warehouse.table(SEEN_IDS), warehouse.table(DUPLICATE_ALERTS)
 
     def store(batch: DataFrame, load: Load) -> None:
-        seen = batch.groupBy("txn_id", "loaded_at").agg(F.count("*").alias("copies"))
-        sightings.append(seen, load)
-        current = _duplicate_alerts(sightings.read(), batch.select("txn_id").distinct())
-        alerts.upsert(materialize(current), ["txn_id"], load)
+        seen.merge(batch, ["txn_id"], partial(_add_sightings, sightings=batch), load)
+        alerts.upsert(seen.read_last_change().where("sign > 0 AND copies > 1"), ["txn_id"], load)
 
     return feed_table(staged.select(null_as_empty("txn_id"), "loaded_at"), alerts, store, every)
 
@@ -130,24 +123,21 @@ def notify_large_transactions(
     return feed_table(large, notices, store, every)
 
 
-def _duplicate_alerts(sightings: DataFrame, ids: DataFrame) -> DataFrame:
-    """The alerts for those of `ids` that repeat, by aggregates that shrink a hot id early."""
-    hot_ids = HotKeys.find(sightings, ["txn_id"])
-    repeated = materialize(
-        hot_ids.join(sightings, ids, "loaded_at", "left_semi")
+def _add_sightings(seen: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per id, the count, the two earliest times and the latest. Hot ids shrink before shuffling."""
+    earliest = F.explode(F.array_compact(F.array("first_seen", "alerted_at")))
+    place, time = F.col("place"), F.col("loaded_at")
+    first_two = (
+        sightings.union(seen.select("txn_id", earliest))
+        .withColumn("place", F.row_number().over(Window.partitionBy("txn_id").orderBy(time)))
+        .where(place <= 2)
         .groupBy("txn_id")
-        .agg(F.sum("copies").alias("all_copies"), F.min("loaded_at").alias("first_seen"))
-        .where(F.col("all_copies") > 1)
+        .agg(F.min(time).alias("first_seen"), F.max(F.when(place == 2, time)).alias("alerted_at"))
     )
-    is_first = F.col("loaded_at") == F.col("first_seen")
-    twice_at_first = F.sum(F.when(is_first, F.col("copies"))) > 1
-    next_time = F.min(F.when(~is_first, F.col("loaded_at")))
-    return (
-        hot_ids.join(sightings, repeated, "loaded_at")
-        .groupBy("txn_id", "first_seen")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.when(twice_at_first, F.col("first_seen")).otherwise(next_time).alias("alerted_at"),
-            F.max("loaded_at").alias("last_seen"),
-        )
+    totals = (
+        seen.select("txn_id", "copies", "last_seen")
+        .union(sightings.select("txn_id", F.lit(1), time))
+        .groupBy("txn_id")
+        .agg(F.sum("copies").alias("copies"), F.max("last_seen").alias("last_seen"))
     )
+    return totals.join(first_two, "txn_id")

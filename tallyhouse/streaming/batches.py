@@ -15,6 +15,10 @@ from tallyhouse.sources.tables import Load, Table
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips files dated a week before the newest one, and a rename keeps a file's date.
+# The price is that a stream remembers the name of every file that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Every state store writes files in every batch, so a small state is best kept in few of them.
 MAX_STATE_STORES = 32
 
@@ -26,7 +30,7 @@ def watch_parquet(
 ) -> DataFrame:
     """The Parquet files that appear anywhere below `folder`, as a stream with a fixed schema."""
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(escape_glob(folder), recursiveFileLookup=True)
+    return reader.options(**ANY_FILE_AGE).parquet(escape_glob(folder), recursiveFileLookup=True)
 
 
 def feed_table(

@@ -16,9 +16,12 @@ _FACT_TYPES = FACT_TRANSACTIONS.types_without("created_at")
 _TRACKING = ("first_id", "first_valid_id", "last_valid_id", "copies", "valid_copies")
 
 # The table is the stream's only state: it keeps the staging ids behind each row, and also the
-# transaction ids that have had no valid copy yet.
+# transaction ids that have had no valid copy yet. Batches are too small to be split by month.
 LIVE_FACT = FACT_TRANSACTIONS.variant(
-    "live_transactions", types={**_FACT_TYPES, **dict.fromkeys(_TRACKING, "bigint")}, primary_key=()
+    "live_transactions",
+    types={**_FACT_TYPES, **dict.fromkeys(_TRACKING, "bigint")},
+    primary_key=(),
+    partition_by=(),
 )
 
 
@@ -36,13 +39,14 @@ def upsert_facts(
 def apply_staged_batch(
     batch: DataFrame, rates: DataFrame, warehouse: Warehouse, load: Load
 ) -> None:
-    """Merge staged rows into the live fact table, rewriting only files that hold their ids."""
+    """Merge staged rows into the live fact table, writing only the rows of their ids."""
 
     def add_copies(stored: DataFrame) -> DataFrame:
         copies = as_copies(batch, rates)
         return merge_duplicates(stored.select(*copies.columns).union(copies))
 
-    warehouse.table(LIVE_FACT).merge(batch.select(null_as_empty("txn_id")), add_copies, load)
+    ids = batch.select(null_as_empty("txn_id"))
+    warehouse.table(LIVE_FACT).merge(ids, ["txn_id"], add_copies, load)
 
 
 def read_live_fact(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.text import null_as_empty
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.files import escape_glob
 from tallyhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
-    DIM_CUSTOMER,
+    TRACKED_CUSTOMERS,
     TRANSACTION_COLUMNS,
     TRANSACTIONS_FILE,
     TableSpec,
 )
-from tallyhouse.sources.deliveries import accepted_files, judge_deliveries
+from tallyhouse.sources.deliveries import judge_deliveries
 from tallyhouse.sources.landing import DeliveredFiles, Landing, present_files
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import FILES_PER_BATCH, feed_table
+from tallyhouse.streaming.batches import ANY_FILE_AGE, FILES_PER_BATCH, feed_table
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,6 @@ ARRIVED_TRANSACTIONS = TableSpec(
 )
 REFUSED_FILES = TableSpec("staging", "refused_files", {"folder": "string", "verdict": "string"})
 
-# The customer dimension itself, with two columns that only the stream reads: the feed row that
-# gave the attributes, and whether the feed brought the customer in.
-TRACKED_CUSTOMERS = DIM_CUSTOMER.variant(
-    DIM_CUSTOMER.name, types={**DIM_CUSTOMER.types, "row_id": "bigint", "from_feed": "boolean"}
-)
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -52,7 +47,8 @@ def ingest_files(
 
     The stream carries only the names of new files, at most `files_per_batch` at a time. Their
     contents are read as in the daily ingest, so a big file is split over many tasks. Files must
-    appear whole, by a rename; Spark does not see those of zero bytes.
+    appear whole, by a rename; Spark does not see those of zero bytes. A new folder whose name
+    starts with '_' or '.' counts as hidden, and is taken up when the stream next starts.
     """
     arrived, refused = warehouse.table(ARRIVED_TRANSACTIONS), warehouse.table(REFUSED_FILES)
 
@@ -60,20 +56,24 @@ def ingest_files(
         if arrived.version().holds(load):
             return
         files = DeliveredFiles.read(warehouse.spark, [path for (path,) in names.collect()])
-        verdicts = materialize(judge_deliveries(present_files(names), files, [TRANSACTIONS_FILE]))
-        refusals = verdicts.where(F.col("verdict") != "ok")
-        if reasons := dict(refusals.collect()):
+        judged = judge_deliveries(present_files(names), files)
+        verdicts = dict(judged.collect())
+        if reasons := {folder: verdict for folder, verdict in verdicts.items() if verdict != "ok"}:
             log.warning("Refused %s of %s", TRANSACTIONS_FILE.name, reasons)
-            refused.append(refusals, load)
-        arrived.append(accepted_files(files, verdicts).rows(TRANSACTIONS_FILE), load)
+            refused.append(judged.where(F.col("verdict") != "ok"), load)
+        arrived.append(files.only(sorted(verdicts.keys() - reasons)).rows(TRANSACTIONS_FILE), load)
 
     new_files = landing.spark.readStream.load(
-        landing.pattern(TRANSACTIONS_FILE),
+        _watched_folders(landing),
         format="binaryFile",
         schema=_BINARY_FILE_SCHEMA,
+        recursiveFileLookup=True,
+        pathGlobFilter=TRANSACTIONS_FILE.name,
         maxFilesPerTrigger=files_per_batch,
+        **ANY_FILE_AGE,
     )
-    return feed_table(new_files.select("path"), arrived, store, every)
+    in_a_delivery = F.regexp_count("path", F.lit("/")) <= landing.path.count("/") + 2
+    return feed_table(new_files.select("path").where(in_a_delivery), arrived, store, every)
 
 
 def upsert_customers(
@@ -91,11 +91,25 @@ def upsert_customers(
     )
 
     def store(batch: DataFrame, load: Load) -> None:
-        table.merge(batch.select("customer_id"), partial(_newest_records, records=batch), load)
+        table.merge(batch, ["customer_id"], partial(_newest_records, records=batch), load)
 
     return feed_table(records, table, store, every)
 
 
+def _watched_folders(landing: Landing) -> str:
+    """The landing folder and its hidden deliveries, without a wildcard, which fails on a colon."""
+    parent, _, own = landing.path.rpartition("/")
+    hidden = [name for name in landing.deliveries if name.startswith(("_", "."))]
+    if unreachable := [name for name in hidden if ":" in name]:
+        log.warning("Cannot watch the deliveries %s until they are renamed", unreachable)
+    folders = [own, *(f"{own}/{name}" for name in hidden if name not in unreachable)]
+    if len(folders) == 1:
+        return escape_glob(landing.path)
+    # Expanding the braces takes one level of escapes away.
+    choices = (re.sub(r"[\\{},]", r"\\\g<0>", escape_glob(f"/{folder}")) for folder in folders)
+    return f"{escape_glob(parent)}{{{','.join(choices)}}}"
+
+
 def _newest_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     # Both tracking columns are null for rows from before the stream, and null sorts first.
     newest = F.max(F.struct("row_id", *CUSTOMER_ATTRIBUTES, "updated_at"))

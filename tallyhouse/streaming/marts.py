@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import month_number
+from tallyhouse.functions.predicates import is_credit, is_debit, succeeded
 from tallyhouse.operators.dimensions import join_categories
-from tallyhouse.operators.marts import MONTH, daily_totals, monthly_volume
+from tallyhouse.operators.marts import MONTH, daily_totals
 from tallyhouse.schemas import DAILY_MART, MONTHLY_MART, TableSpec
-from tallyhouse.sources.tables import Load
+from tallyhouse.sources.tables import Load, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import feed_summary, feed_table
-from tallyhouse.streaming.facts import LIVE_FACT, apply_staged_batch, read_live_fact
+from tallyhouse.streaming.facts import LIVE_FACT, apply_staged_batch
 
 LIVE_DAILY_MART = TableSpec(
     "mart", "live_daily_spend", DAILY_MART.types_without("id", "updated_at")
@@ -22,6 +22,19 @@ LIVE_MONTHLY_MART = TableSpec(
     "mart", "live_monthly_volume", MONTHLY_MART.types_without("id", "updated_at")
 )
 
+# The successful transactions of each customer in each month.
+MONTH_CUSTOMERS = TableSpec(
+    "staging",
+    "month_customers",
+    {"txn_year": "int", "txn_month": "int", "customer_id": "string", "total_txns": "bigint"},
+)
+# Figures that add up to the monthly mart: a row per day, and one without a day for the customers.
+MONTH_TALLIES = TableSpec(
+    "staging",
+    "month_tallies",
+    {"txn_date": "date", **LIVE_MONTHLY_MART.types_without("avg_daily_txns")},
+)
+
 
 def follow_daily_spend(
     fact: DataFrame, categories: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -41,19 +54,53 @@ def follow_monthly_volume(
     """Keep the live fact table and `LIVE_MONTHLY_MART` current; run it instead of `upsert_facts`.
 
     A later copy can change a transaction's amount, and an earlier one that arrives late even its
-    month or status, so figures cannot simply be added to. Each batch recomputes the months whose
-    files it changed, and drops those that no longer have a successful row.
+    month or status. So each batch takes back what its replaced fact rows had counted, and adds what
+    its new ones count. A month goes when it no longer has a successful row.
     """
     fact, mart = warehouse.table(LIVE_FACT), warehouse.table(LIVE_MONTHLY_MART)
+    customers, tallies = warehouse.table(MONTH_CUSTOMERS), warehouse.table(MONTH_TALLIES)
+    sign, has_rows = F.col("sign"), F.col("total_txns") > 0
+
+    def signed(condition: Column) -> Column:
+        return F.when(condition, sign).otherwise(0)
 
     def store(batch: DataFrame, load: Load) -> None:
         if mart.version().holds(load):
             return
         apply_staged_batch(batch, rates, warehouse, load)
-        month = month_number(*map(F.col, MONTH))
-        months = fact.read_last_change().select(month).dropna().distinct().collect()
-        changed = month.isin([number for (number,) in months])
-        fresh = monthly_volume(read_live_fact(warehouse).where(changed))
-        mart.replace(mart.read().where(~changed).unionByName(fresh), load)
+        # The very first batch counts whatever the live fact table already holds.
+        rows = fact.read_last_change() if mart.exists() else fact.read().selectExpr("*", "1 sign")
+        changes = rows.where(succeeded()).withColumns(
+            {
+                "total_txns": sign,
+                "total_amount_usd": sign * F.col("amount_usd"),
+                "credit_txns": signed(is_credit()),
+                "debit_txns": signed(is_debit()),
+            }
+        )
+        _add_to(customers, [*MONTH, "customer_id"], changes.dropna(subset="customer_id"), load)
+        active = customers.read_last_change().where(has_rows)
+        heads = active.select(*MONTH, sign.alias("total_customers"))
+        changes = changes.unionByName(heads, allowMissingColumns=True)
+        _add_to(tallies, [*MONTH, "txn_date"], changes, load)
+
+        active_days = F.nullifzero(F.count_if(has_rows))
+        per_day = F.call_function("div", F.sum("total_txns"), active_days).alias("avg_daily_txns")
+        months = tallies.read().groupBy(*MONTH).agg(*_sums(tallies, [*MONTH, "txn_date"]), per_day)
+        mart.replace(months.where(has_rows), load)
 
     return feed_table(staged, mart, store, every)
+
+
+def _add_to(table: Table, key: list[str], changes: DataFrame, load: Load) -> None:
+    """Add signed changes to a table in which every column but the key is a sum."""
+    changes = changes.select(*table.spec.columns)
+
+    def added(stored: DataFrame) -> DataFrame:
+        return stored.union(changes).groupBy(*key).agg(*_sums(table, key))
+
+    table.merge(changes, key, added, load)
+
+
+def _sums(table: Table, key: list[str]) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in table.spec.types_without(*key)]

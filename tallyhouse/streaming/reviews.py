@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import matching_rows
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import MONEY, TXN_REVIEWS, TableSpec
 from tallyhouse.sources.tables import Load
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import feed_table
 
-SEEN_LARGE = TableSpec(
-    "staging",
-    "seen_large_transactions",
-    {"txn_id": "string", "amount_usd": MONEY, "created_at": "timestamp_ntz"},
-)
-SEEN_REVIEWS = TableSpec("staging", "seen_reviews", TXN_REVIEWS.types)
+_LARGE_TYPES = {"txn_id": "string", "amount_usd": MONEY, "created_at": "timestamp_ntz"}
+
+REVIEW_ARRIVALS = TableSpec("staging", "review_arrivals", {**_LARGE_TYPES, **TXN_REVIEWS.types})
 REVIEW_MATCHES = TableSpec(
     "mart",
     "review_matches",
@@ -42,14 +39,13 @@ def match_reviews(
     """Keep each large transaction in `REVIEW_MATCHES`, with its timely reviews or with nulls.
 
     Spark's outer join of two streams needs watermarks, which drop late rows. So both sides are
-    appended to tables, and the rows of every transaction that a batch touches are replaced. An
-    unreviewed transaction thus shows at once, and its null row goes when a review comes.
+    appended to one table, from which a batch fetches the rows of its own transactions and matches
+    them anew. An unreviewed transaction thus shows at once, until a review comes.
     """
-    seen_large, seen_reviews = warehouse.table(SEEN_LARGE), warehouse.table(SEEN_REVIEWS)
-    matches = warehouse.table(REVIEW_MATCHES)
+    seen, matches = warehouse.table(REVIEW_ARRIVALS), warehouse.table(REVIEW_MATCHES)
     arrivals = (
         fact.where("is_large_txn")
-        .select(*SEEN_LARGE.columns)
+        .select(*_LARGE_TYPES)
         .unionByName(reviews.dropna(subset="txn_id"), allowMissingColumns=True)
     )
     is_review = F.col("review_id").isNotNull()
@@ -57,12 +53,13 @@ def match_reviews(
     in_time = F.col("reviewed_at").between(F.col("created_at"), deadline)
 
     def store(batch: DataFrame, load: Load) -> None:
-        seen_large.append(batch.where(~is_review), load)
-        seen_reviews.append(batch.where(is_review), load)
-        touched = seen_large.read().join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
-        reviewed = salted_join(seen_reviews.read(), touched, ["txn_id"], "review_id").where(in_time)
-        waiting = touched.join(reviewed.select("txn_id").distinct(), "txn_id", "left_anti")
-        current = materialize(reviewed.unionByName(waiting, allowMissingColumns=True))
-        matches.upsert(current, ["txn_id"], load)
+        seen.append(batch, load)
+        touched = materialize(matching_rows(seen.read(), seen.read_last_change(), ["txn_id"]))
+        large = touched.where(~is_review).select(*_LARGE_TYPES)
+        verdicts = touched.where(is_review).select(*TXN_REVIEWS.columns)
+        reviewed = verdicts.join(large, "txn_id").where(in_time)
+        waiting = large.join(reviewed.select("txn_id").distinct(), "txn_id", "left_anti")
+        current = reviewed.unionByName(waiting, allowMissingColumns=True)
+        matches.merge(large, ["txn_id"], lambda earlier: current, load)
 
     return feed_table(arrivals, matches, store, every)

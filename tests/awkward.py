@@ -37,7 +37,9 @@ def write_awkward_extract(folder, seed=7):
     draw = _Draw(seed)
     known = [customer for customer in CUSTOMERS[:-2] if customer is not None]
     days_and_codes = [(FIRST_DAY + timedelta(n), code) for n in (-40, 0, 1, 34) for code in CODES]
+    days_and_codes += [(FIRST_DAY, None), (FIRST_DAY - timedelta(40), "FUEL")]
     tables = {
+        "landing_lines": [{"line_id": 1, "folder": "a", "file_name": "notes", "line_text": ""}],
         "raw_transactions": [draw.staged(row_id) for row_id in draw.ids(600)],
         "fact_history": [draw.fact(f"T{n}") for n in range(100, 1600)],
         "customer_feed": [draw.feed_record(row_id) for row_id in draw.ids(200)],

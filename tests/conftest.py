@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +64,22 @@ def no_broadcasts(configure, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_ROWS", 0)
 
 
+@pytest.fixture
+def jobs_of(spark):
+    """Run an action and return the Spark jobs that it started."""
+
+    def run(action):
+        group = uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_extract(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

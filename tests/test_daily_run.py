@@ -117,7 +117,7 @@ def test_transform_report_and_quarantine(loaded):
     counters = {"rows_read": 15, "loaded": 12, "duplicates": 3, "errors": 3, "fact_rows": 11}
     assert outcome.counters == counters
     assert outcome.profile == {"total": 11, "large": 3, "duplicates": 2}
-    assert [row.currency for row in outcome.currencies] == [
+    assert [row.currency for row in outcome.currencies.collect()] == [
         "USD",
         "GBP",
         "AED",
@@ -234,6 +234,8 @@ def test_each_job_starts_alone_from_the_command_line(loaded, warehouse, landing_
     assert run("transform", "--run-time", "2025-03-01T07:00") == 0
     assert run("analytics", "--run-time", "2025-03-01T08:00") == 0
     assert run("alerts") == 0
+    assert run("load", "--landing", landing_dir) == 0
+    assert run("maintain", "dim_customer") == 0
     assert run("sql", "SELECT sum(amount_usd) FROM fact_transactions") == 0
     printed = capsys.readouterr().out
     assert "Duplicates found: 2" in printed

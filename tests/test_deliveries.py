@@ -62,10 +62,12 @@ def test_columns_bind_by_each_files_own_header(landing, tmp_path):
 
 
 def test_folder_names_survive_whatever_they_hold(landing, tmp_path):
-    names = sorted(["a b", "a+b", "50%", "x=1", "[x]*{y}", "_held", ".dot", "Zürich"])
+    names = ["a b", "a+b", "50%", "x=1", "[x]*{y}", "_held", ".dot", "Zürich"]
+    names = sorted([*names, "south 06:00", "[at] 7:00"])
     for name in names:
         deliver(tmp_path, name)
     assert as_text(landing.scan_transactions_csv(), "folder") == [(name,) for name in names]
+    assert [delivery.folder for delivery in screen_deliveries(landing).accepted] == names
 
 
 def test_load_order_is_by_folder_then_record(landing, tmp_path):
@@ -87,7 +89,7 @@ def test_load_order_is_by_folder_then_record(landing, tmp_path):
     deliver(tmp_path, "a", transactions=records("refused"), customers=None)
     deliver(tmp_path, "ab", transactions=records())
 
-    files, refused = screen_deliveries(landing)
+    _, files, refused = screen_deliveries(landing)
     assert refused == {"a": "missing_file"}
     staged = deliveries.stage_transactions(files, RUN_TIME)
     assert as_text(staged, "id", "txn_id") == [(1, "B1"), (2, "b1"), (3, "b2")]
@@ -120,6 +122,6 @@ def test_a_folder_of_files_is_a_single_delivery(spark, tmp_path):
 
 
 def test_an_empty_landing_folder_has_no_deliveries(landing):
-    files, refused = screen_deliveries(landing)
+    _, files, refused = screen_deliveries(landing)
     assert refused == {}
     assert deliveries.stage_transactions(files, RUN_TIME).count() == 0

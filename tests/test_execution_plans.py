@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.insights import queries as insights
-from tallyhouse.matching.queries import similar_customers
+from tallyhouse.matching import customers
 from tallyhouse.operators import queries as operators
 from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.rates import current_rates, join_fx_rates
+from tallyhouse.plans.transform import run_transform
 from tallyhouse.risk import queries as risk
 from tallyhouse.schemas import FACT_TRANSACTIONS
 from tallyhouse.sources.csv_records import read_records
-from tallyhouse.sources.extracts import read_extracts
-from tests.building import RUN_TIME, fact_row, facts
+from tallyhouse.sources.extracts import read_extracts, working_copy
+from tallyhouse.sources.tables import Table
+from tests.building import RUN_TIME, fact_row, facts, rates
 
 
 def plan_of(rows):
@@ -31,15 +33,50 @@ def data_dir(data_root, configure):
     return str(data_root / "sf0.001")
 
 
-def test_the_transform_shuffles_staging_once_after_combining_copies(spark, data_dir):
-    staged, rates = read_extracts(spark, data_dir, "raw_transactions", "fx_rates")
-    plan = plan_of(build_fact(staged, current_rates(rates), RUN_TIME))
+def test_a_merge_shuffles_staging_once_after_combining_copies(spark, data_dir):
+    staged, history = read_extracts(spark, data_dir, "raw_transactions", "fx_rates")
+    plan = plan_of(build_fact(staged, current_rates(history), RUN_TIME))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["txn_id", "currency"]
     assert "partial_min_by" in plan
     assert "BroadcastHashJoin" in plan
     assert "Window" not in plan
 
 
+def test_the_transform_groups_by_id_then_month_and_reads_its_result_once(
+    spark, data_dir, monkeypatch
+):
+    plans, reads, write, read = {}, [], Table.replace, Table.read
+
+    def replace(table, rows, *arguments, **options):
+        plans[table.spec.name] = plan_of(rows)
+        write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", replace)
+    monkeypatch.setattr(Table, "read", lambda it, *at: reads.append(it.spec) or read(it, *at))
+    warehouse = working_copy(spark, data_dir, "raw_transactions")
+    run_transform(warehouse, RUN_TIME, rates(spark, GBP=2.0))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plans[FACT_TRANSACTIONS.name])
+    assert shuffles == ["txn_year", "txn_id"]
+    assert reads.count(FACT_TRANSACTIONS) == 1
+
+
+def test_a_corrected_table_is_read_without_a_shuffle_and_by_month(spark, warehouse):
+    table = warehouse.table(FACT_TRANSACTIONS)
+    table.replace(facts(spark, [fact_row(txn_id="T"), fact_row("2024-02-01")]))
+    table.upsert(facts(spark, [fact_row(usd="5", txn_id="T")]), ["txn_id"])
+    plan = plan_of(table.read().where(F.col("txn_month") == 2))
+    assert "hashpartitioning" not in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*txn_month#\d+ = 2", plan)
+
+
+def test_numbering_copies_shuffles_the_staged_rows_once(spark, no_broadcasts, data_dir):
+    assert plan_of(operators.flag_duplicates(spark, data_dir)).count("Exchange") == 4
+
+
+def test_status_shares_take_one_scan(spark, data_dir):
+    assert plan_of(operators.status_breakdown(spark, data_dir)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "query", [operators.daily_category_spend, operators.fx_as_of_revaluation, risk.double_charges]
 )
@@ -61,8 +98,15 @@ def test_a_hot_currency_is_split_when_the_rates_are_too_many(spark, no_broadcast
     assert "skew=true" in plan_of(rated)
 
 
-def test_exploded_names_are_never_broadcast(spark, data_dir):
-    assert re.search(r"SortMergeJoin \[remainder", plan_of(similar_customers(spark, data_dir)))
+def test_the_pairs_of_a_dense_bucket_are_made_by_many_tasks_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(customers, "TILE_NAMES", 8)
+    name = "concat('common beginning', md5(string(id))) AS full_name"
+    names = spark.range(300).selectExpr("id AS name_id", "'elm' AS city", name)
+    pairs = customers._bucket_pairs(names, 2)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 299 // 2
+    assert max(per_task) < sum(per_task) / 3
+    assert "Broadcast" not in plan_of(pairs)
 
 
 def test_revaluation_never_shuffles_the_fact_table(spark, data_dir):

@@ -1,10 +1,14 @@
 """Merges into dimensions and marts: what they overwrite, what they keep, and that they repeat."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from tallyhouse import schemas
+from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators import marts
 from tallyhouse.operators.dimensions import STANDARD_CATEGORIES, seed_categories, upsert_customers
+from tallyhouse.plans.analytics import DROPPED_DAYS, merge_daily_mart
 from tallyhouse.plans.setup import run_setup
 from tests.building import RUN_TIME, as_text, fact_row, facts, frame
 
@@ -88,6 +92,29 @@ def test_a_merged_day_keeps_its_id_and_name(spark):
     assert as_text(marts.upsert_daily_mart(merged, figures, NEXT_DAY)) == as_text(merged)
 
 
+def test_of_stored_days_with_one_key_the_lowest_id_stays(spark, warehouse, tmp_path):
+    stored = [(5, 1), (3, 1), (7, 9), (8, 9)]
+    rows = ({"id": row_id, "spend_date": date(2024, 1, day)} for row_id, day in stored)
+    repeating = frame(spark, schemas.DAILY_MART, rows)
+    with pytest.raises(ConstraintViolation):
+        warehouse.refresh_table(schemas.DAILY_MART, repeating)
+    repeating.write.parquet(str(tmp_path / "inherited"))
+    warehouse.table(schemas.DAILY_MART).create(str(tmp_path / "inherited"))
+    fact = facts(spark, [fact_row(category_code=None), fact_row(category_code="")])
+    warehouse.refresh_table(schemas.FACT_TRANSACTIONS, fact)
+
+    merged = as_text(merge_daily_mart(warehouse, RUN_TIME), "id", "category_code", "total_txns")
+
+    assert merged == [(3, None, 1), (7, None, None), (9, "", 1)]
+    assert as_text(warehouse.scan_table(DROPPED_DAYS, "id")) == [(5,), (8,)]
+
+
+def test_a_repeated_category_code_takes_the_name_with_the_lowest_id(spark):
+    categories = named(spark, "Another").union(named(spark, "First").replace(7, 2))
+    figures = marts.daily_category_spend(facts(spark, [fact_row()]), categories)
+    assert as_text(figures, "category_name", "total_txns") == [("First", 1)]
+
+
 def test_daily_average_is_whole_transactions_per_active_day(spark):
     rows = [fact_row(day) for day in ["2024-01-01"] * 3 + ["2024-01-31"] * 2]
     volume = marts.monthly_volume(facts(spark, [*rows, fact_row("2024-01-15", status="failed")]))

@@ -1,5 +1,7 @@
 """Streams end where the batch jobs do, whatever the order of arrival, and survive replays."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,8 +12,10 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.operators.facts import preview_fact
 from tallyhouse.operators.marts import daily_category_spend, monthly_volume
+from tallyhouse.plans.ingest import merge_customers
 from tallyhouse.sources.extracts import read_extract, read_extracts
 from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import alerts, facts, ingest, marts, reviews
 from tallyhouse.streaming.batches import watch_parquet
 from tests.building import (
@@ -27,6 +31,11 @@ from tests.building import (
 )
 
 
+def backdate(path):
+    a_year_ago = time.time() - timedelta(365).total_seconds()
+    os.utime(path, (a_year_ago, a_year_ago))
+
+
 class Inbox:
     """A watched folder into which a test drops one file at a time."""
 
@@ -40,7 +49,7 @@ class Inbox:
         path = next(self._paths)
         hidden = path.with_name("_arriving")
         pq.write_table(arrow_table(self._spec, rows), hidden)
-        hidden.rename(path)
+        return hidden.rename(path)
 
 
 @pytest.fixture
@@ -99,6 +108,56 @@ def test_files_are_taken_once_or_refused_whole(spark, warehouse, work_off, tmp_p
     ]
 
 
+def test_a_delivery_dated_a_year_back_loads_once_whatever_its_name(
+    spark, warehouse, work_off, tmp_path
+):
+    landing_dir = tmp_path / "landing {a,b}"
+    names = ["_held, [1]", "first", "south 06:00"]
+    for arriving in (names[1:2], [*names[::2], "first/too deep"], []):
+        for folder in arriving:
+            deliver(landing_dir, folder)
+            if folder != "first":
+                backdate(landing_dir / folder / "transactions.csv")
+        work_off(ingest.ingest_files(Landing(spark, str(landing_dir)), warehouse))
+    arrived = warehouse.scan_table(ingest.ARRIVED_TRANSACTIONS, "folder")
+    assert as_text(arrived) == [(name,) for name in names]
+
+
+def test_a_parquet_file_dated_a_year_back_loads_once(warehouse, inbox, work_off):
+    staged = inbox(schemas.RAW_TRANSACTIONS)
+    staged.drop(staged_row(1, "T"))
+    work_off(alerts.watch_duplicates(staged.stream, warehouse))
+    backdate(staged.drop(staged_row(2, "T")))
+    for _ in range(2):
+        work_off(alerts.watch_duplicates(staged.stream, warehouse))
+    assert as_text(warehouse.scan_table(alerts.DUPLICATE_ALERTS, "copies")) == [(2,)]
+
+
+def test_only_the_small_tallies_are_read_twice_in_a_batch(spark, warehouse, inbox, monkeypatch):
+    specs = (schemas.RAW_TRANSACTIONS, schemas.FACT_TRANSACTIONS, schemas.TXN_REVIEWS)
+    staged, booked, reviewed = map(inbox, specs)
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda it, *at: reads.append(it.spec.name) or read(it, *at))
+    for batch in range(2):
+        reads.clear()
+        staged.drop(staged_row(batch, "T", customer_id="C"))
+        booked.drop(fact_row(usd="2000"))
+        marts.follow_monthly_volume(staged.stream, rates(spark), warehouse).awaitTermination()
+        alerts.watch_duplicates(staged.stream, warehouse).awaitTermination()
+        reviews.match_reviews(booked.stream, reviewed.stream, warehouse).awaitTermination()
+    assert [name for name in set(reads) if reads.count(name) > 1] == [marts.MONTH_TALLIES.name]
+
+
+def test_a_daily_merge_keeps_the_streams_order(spark, warehouse, inbox, work_off):
+    feed = inbox(schemas.CUSTOMER_FEED)
+    unrelated = frame(spark, schemas.CUSTOMER_FEED, [{"row_id": 1, "customer_id": "other"}])
+    for row_id, city in ((20, "Newer"), (10, "Older")):
+        feed.drop({"row_id": row_id, "customer_id": "C", "city": city, "loaded_at": RUN_TIME})
+        work_off(ingest.upsert_customers(feed.stream, warehouse))
+        customers = merge_customers(warehouse, unrelated, ["row_id"], RUN_TIME)
+    assert as_text(customers, "customer_id", "city") == [("C", "Newer"), ("other", None)]
+
+
 def test_an_older_customer_record_never_overwrites_a_newer(spark, warehouse, inbox, work_off):
     stored = {
         "customer_id": "old",

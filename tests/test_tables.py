@@ -1,13 +1,17 @@
 """Stored tables change all at once or not at all."""
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConstraintViolation
+from tallyhouse.errors import ConstraintViolation, TallyhouseError, WidthViolation
+from tallyhouse.plans.maintenance import run_maintenance
 from tallyhouse.runtime.scratch import materialize, scratch_path, short_lived_scratch
-from tallyhouse.schemas import TableSpec
+from tallyhouse.schemas import DIM_CUSTOMER, TableSpec
+from tallyhouse.sources import tables
 from tallyhouse.sources.tables import Load, Table
 from tests.building import as_text, frame
 
@@ -31,6 +35,11 @@ def rows(spark):
     return lambda *values: frame(spark, SPEC, (dict(zip(SPEC.columns, row)) for row in values))
 
 
+def rows_on_disk(table):
+    files = Path(table.path.removeprefix("file:")).rglob("part-*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def test_an_unwritten_table_is_empty_with_its_schema(table):
     assert not table.exists()
     assert table.read().dtypes == list(SPEC.types.items())
@@ -97,13 +106,67 @@ def test_a_load_is_applied_once(table, rows):
     assert len(table.version().paths) == 1
 
 
-def test_upsert_rewrites_only_the_files_that_change(table, rows):
-    table.replace(rows((1, "a", 1), (2, "b", 2), (3, "c", 2), (4, "d", None)).coalesce(1))
-    table.upsert(rows((2, "moved", 3), (4, "placed", 3)), ["id"])
-    assert as_text(table.read()) == [(1, "a", 1), (2, "moved", 3), (3, "c", 2), (4, "placed", 3)]
-    (kept,) = set(table.read(table.version(1)).inputFiles()) & set(table.read().inputFiles())
-    assert "/part=1/" in kept
-    assert {row.id for row in table.read_last_change().collect()} == {2, 3, 4}
+@pytest.mark.parametrize("history", [1_000, 10_000])
+def test_a_merge_writes_the_same_rows_whatever_the_history(spark, table, rows, history):
+    table.replace(spark.range(history).selectExpr("id", "id AS code", "id % 3 AS part"))
+    table.upsert(rows((1, "moved", 7), (2, "moved too", None), (-1, "new", 0)), ["id"])
+    assert rows_on_disk(table) == history + 3 + 2
+    assert table.read().count() == history + 1
+    assert as_text(table.read().where("id < 3 AND part > 0")) == [(1, "moved", 7)]
+    changes = [(-1, 1), (1, -1), (1, 1), (2, -1), (2, 1)]
+    assert as_text(table.read_last_change(), "id", "sign") == changes
+
+
+def test_small_writes_are_folded_without_rewriting_the_history(
+    spark, table, rows, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.replace(spark.range(5_000).selectExpr("id", "id AS code", "0 AS part"))
+    for step, changed in enumerate([1, 2, 1, 3]):
+        table.upsert(rows((changed, f"step {step}", 0)), ["id"])
+    assert len(table.version().paths) == 3
+    assert table.version().paths[0] == table.version(1).paths[0]
+    codes = [("0",), ("4",), ("step 1",), ("step 2",), ("step 3",)]
+    assert as_text(table.read().where("id < 5"), "code") == codes
+
+
+def test_merges_may_use_different_keys_and_match_nulls(table, rows):
+    table.replace(rows((1, "a", 1), (2, None, 1)))
+    table.upsert(rows((1, "b", 1)), ["id"])
+    table.upsert(rows((3, None, 2)), ["code"])
+    assert as_text(table.read()) == [(1, "b", 1), (3, None, 2)]
+
+
+def test_maintenance_spares_kept_versions_and_the_folders_of_other_runs(table, rows):
+    table.replace(rows((9, "gone", 1)))
+    table.replace(rows((1, "a", 1), (2, "b", 1)))
+    table.upsert(rows((2, "c", 1)), ["id"], Load("feed"))
+    foreign = Path(table.path.removeprefix("file:"), "write=wkilled")
+    foreign.mkdir()
+    reader = table.read()
+
+    assert run_maintenance(table, keep=1) == [f"file:{foreign}"]
+    assert as_text(reader) == as_text(table.read()) == [(1, "a", 1), (2, "c", 1)]
+    assert rows_on_disk(table) == 6
+    compacted = table.version()
+    assert run_maintenance(table, keep=0) == [f"file:{foreign}"]
+    assert rows_on_disk(table) == 2
+    assert table.version() == compacted and compacted.holds(Load("feed"))
+
+
+def test_a_strict_write_refuses_all_rows_for_one_long_value(spark, warehouse):
+    table = warehouse.table(DIM_CUSTOMER)
+    fitting = {"customer_id": "C1", "phone": "😀" * 20 + "  "}
+    too_long = [{"customer_id": "C2", "phone": "5" * 21, "city": "x" * 51}, {"customer_id": "C3"}]
+    offered = frame(spark, DIM_CUSTOMER, too_long)
+    table.replace(frame(spark, DIM_CUSTOMER, [fitting]), strict=True)
+    for write in (table.replace, table.append, partial(table.upsert, key=["customer_id"])):
+        with pytest.raises(WidthViolation) as refusal:
+            write(offered, strict=True)
+        assert (refusal.value.rows, refusal.value.columns) == (1, ["phone", "city"])
+    assert as_text(table.read(), "phone") == [(fitting["phone"],)]
+    table.append(offered)
+    assert table.read().count() == 3
 
 
 def test_adopted_parquet_is_read_in_place_and_never_changed(table, rows, tmp_path):
@@ -125,7 +188,7 @@ def test_the_slower_of_two_writers_fails(table, rows):
         return changes
 
     with pytest.raises(FileExistsError):
-        table.merge(changes.select("id"), overtaken)
+        table.merge(changes, ["id"], overtaken)
     assert as_text(table.read()) == [(7, "faster", 1)]
 
 
@@ -137,3 +200,11 @@ def test_short_lived_scratch_removes_only_its_own_data(spark):
         assert folder.exists()
     assert not folder.exists()
     assert lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
+        scratch_path(spark, "probe")
