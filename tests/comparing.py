@@ -5,6 +5,9 @@ from pathlib import Path
 
 import duckdb
 
+# The DuckDB types that Spark calls by another name.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def open_tables(data_dir):
     """A DuckDB connection with each Parquet dataset of the folder as a view."""
@@ -16,10 +19,11 @@ def open_tables(data_dir):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    """The same columns in the same order, and the same rows in any order."""
+    """The same columns and types in the same order, and the same rows in any order."""
     with open_tables(data_dir) as connection:
         expected = connection.execute(sql)
-        assert result.columns == [column[0] for column in expected.description]
+        kinds = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+        assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in kinds]
         assert_same_rows(result.collect(), expected.fetchall())
 
 
