@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import compress
 
@@ -17,6 +18,8 @@ from tallyhouse.llm.training import SampleBound, in_drawn_order, labelled_sample
 SAMPLE = SampleBound(rows=8_000, text_bytes=12 << 20)
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+# Texts are compressed piece by piece, or a long one would soon be its own dictionary.
+PIECE_BYTES = 512
 
 _FOLDS = 3
 _RIDGE = 0.3
@@ -33,6 +36,9 @@ class Dictionaries:
 
     @classmethod
     def build(cls, texts: list[bytes], is_good: np.ndarray) -> Dictionaries:
+        """Lines that several texts share are left out: they would favour one side by chance."""
+        holders = Counter(line for text in texts for line in set(text.split(b"\n")))
+        texts = [b"\n".join(ln for ln in text.split(b"\n") if holders[ln] == 1) for text in texts]
         sides = [list(compress(texts, chosen)) for chosen in (is_good, ~is_good)]
         size = min(DICTIONARY_BYTES, *(sum(map(len, side)) for side in sides))
         return cls(*(_dictionary(side, size) for side in sides))
@@ -89,9 +95,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_text_columns(docs, lambda texts: [model.score(texts)], "score double")
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
+    pieces = [piece for text in texts for piece in _pieces(text)]
     try:
-        return zstandard.train_dictionary(size, texts, k=200, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=200, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # There is too little text to choose from, so it serves as the dictionary as it is.
         return b"".join(texts)[:size]
@@ -104,7 +115,7 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
         write_content_size=False,
         write_dict_id=False,
     )
-    return np.array([len(compressor.compress(text)) for text in texts])
+    return np.array([sum(map(len, map(compressor.compress, _pieces(text)))) for text in texts])
 
 
 def _calibrate(
