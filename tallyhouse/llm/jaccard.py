@@ -119,7 +119,7 @@ def _by_family(nodes: DataFrame) -> DataFrame:
 def _packs() -> Column:
     """Into how many packs the aggregated nodes are cut."""
     weight = F.greatest(F.col("size"), F.lit(PACK_TOKENS // PACK_NODES))
-    return F.ceil(F.sum(weight) / PACK_TOKENS).alias("packs")
+    return F.least(F.ceil(F.sum(weight) / PACK_TOKENS), F.count("*")).alias("packs")
 
 
 def _each_pack(packs: Column | str) -> Column:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.llm import arrays
 from tallyhouse.llm.chains import Posterior, forward_backward
 from tallyhouse.llm.tasks import with_text_columns
@@ -23,6 +24,8 @@ from tallyhouse.llm.training import SampleBound, in_drawn_order, labelled_sample
 SAMPLE = SampleBound(rows=8_000, text_bytes=8 << 20)
 UNDETERMINED = "und"
 FEATURE_BITS = 18
+# Every executor holds the model, which takes a megabyte per language.
+MAX_LANGUAGES = 256
 AFFIX_BYTES = (1, 2, 3, 4)
 GRAM_BYTES = (2, 3)
 
@@ -94,6 +97,8 @@ def fit_languages(docs: DataFrame, bound: SampleBound = SAMPLE, steps: int = 150
     words = texts.letter_words()
     worded = np.flatnonzero(np.diff(words.offsets))
     languages, numbers = np.unique(sample["label"].to_numpy()[worded], return_inverse=True)
+    if len(languages) > MAX_LANGUAGES:
+        raise TallyhouseError(f"{len(languages)} values of lang; a model holds {MAX_LANGUAGES}")
     weights = np.zeros((1 << FEATURE_BITS, len(languages)), np.float32)
     model = LanguageModel(tuple(languages), weights, np.zeros((len(languages),) * 2))
     if len(languages) > 1:

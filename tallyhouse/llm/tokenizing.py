@@ -47,6 +47,7 @@ class TextEncoder:
         columns, firsts = [], []
         for chunk in texts.chunks(CHUNK_BYTES):
             is_cut = _word_starts(chunk.data)
+            is_cut[chunk.offsets - 1] = False
             is_cut[chunk.offsets] = True
             cuts = np.flatnonzero(is_cut)
             columns.append(Texts(chunk.data, cuts).to_arrow())

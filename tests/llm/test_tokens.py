@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import random
 import zlib
 from pathlib import Path
@@ -108,6 +109,14 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(encoder, by_definit
     assert [own.tolist() for own in ids] == list(map(by_definition, strings))
 
 
+def test_a_trailing_space_does_not_start_the_next_texts_word():
+    definition = json.loads(Path(DEFINITION).read_text())
+    model = definition["model"]
+    model["vocab"]["ĠĠ"], model["merges"] = len(model["vocab"]), [["Ġ", "Ġ"]]
+    ids = TextEncoder(json.dumps(definition)).encode(Texts.of([b"a  ", b"b"]))
+    assert ids[0].tolist() == [model["vocab"]["a"], model["vocab"]["ĠĠ"]]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = queries.tokenizer_path("word_bpe_49k.json"), "Two  Words, again"
     (ids,) = TextEncoder(Path(path).read_text()).encode(Texts.of([text.encode()]))
