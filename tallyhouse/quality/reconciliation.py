@@ -13,6 +13,7 @@ from tallyhouse.functions.text import null_as_empty
 from tallyhouse.operators.cleaning import price_rows
 from tallyhouse.operators.facts import merge_into_fact
 from tallyhouse.operators.marts import MONTH
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import TOTAL
 
 
@@ -22,6 +23,7 @@ def staging_to_fact(staged: DataFrame, rates: DataFrame) -> DataFrame:
     A valid row is superseded by any later valid copy of its id, whenever that was loaded.
     """
     priced = price_rows(staged, rates).withColumn("load_date", F.col("loaded_at").cast("date"))
+    priced = materialize(priced.select("id", "txn_id", "load_date", "is_valid", "amount_usd"))
     valid_id = F.when(F.col("is_valid"), F.col("id"))
     last_copies = priced.groupBy(null_as_empty("txn_id")).agg(
         *(F.max_by(column, valid_id).alias(column) for column in ("load_date", "amount_usd"))
