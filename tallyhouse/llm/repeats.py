@@ -31,7 +31,6 @@ CROWDED_BYTES = 512 << 10
 
 _TASK_BYTES = 16 << 20
 _SCAN_WINDOWS = 1 << 15
-_PASSAGE_WINDOWS = 4096
 _SPANS = "array<struct<start: long, end: long>>"
 _PASSAGES = "id binary, start int, length int, core long, passage binary, copies int, sightings int"
 
@@ -162,9 +161,7 @@ def _cut_passages(
             content, starts = texts.data.tobytes(), firsts - texts.offsets[owners]
             cores = [xxhash.xxh3_64_intdigest(content[at : at + core]) for at in anchors.tolist()]
             cores = np.array(cores, np.uint64).view(np.int64)
-            # In periodic text, run after run has the same core. They make one passage.
-            opens = arrays.differs(cores) | arrays.differs(owners)
-            heads = np.flatnonzero(opens | arrays.differs(starts // _PASSAGE_WINDOWS))
+            heads = _passage_heads(owners, anchors, cores, core)
             runs = np.diff(heads, append=len(cores))
             firsts, ends, owners = firsts[heads], ends[heads + runs - 1] + window - 1, owners[heads]
             spans = map(slice, firsts.tolist(), ends.tolist())
@@ -182,6 +179,19 @@ def _cut_passages(
             )
 
 
+def _passage_heads(
+    owners: np.ndarray, anchors: np.ndarray, cores: np.ndarray, stride: int
+) -> np.ndarray:
+    """The runs of windows that start a passage.
+
+    In periodic text, run after run has the same core. Those within `stride` bytes make one passage,
+    so that a stretch of any length gives the same few passages.
+    """
+    opens = arrays.differs(cores) | arrays.differs(owners)
+    into_stretch = anchors - np.maximum.accumulate(anchors * opens)
+    return np.flatnonzero(opens | arrays.differs(into_stretch // stride))
+
+
 def _window_runs(texts: Texts, window: int, core: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one core: their text, first window, end, and where the core starts.
 
