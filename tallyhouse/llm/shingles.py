@@ -12,17 +12,18 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.tasks import CHUNK_BYTES, block_count
 from tallyhouse.llm.texts import Texts
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 12 << 20
 HASH_BITS = 56
 GRADES_PER_DOUBLING = 3
 
+_MESSAGE = "sender int, bucket int, cells binary"
 _SETS = "doc_id long, size long, node binary, family long, prefix array<long>, tokens binary"
 
 
@@ -81,14 +82,14 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         grades = _grade_table(answers).get(cells(hashes))
         return _ranked(block["doc_id"], hashes, offsets, grades, threshold)
 
-    numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    blocks = numbered.groupBy("block")
-    answers = (
-        blocks.applyInArrow(ask, "sender long, bucket long, cells binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer_requests, "sender long, bucket long, cells binary, grades binary")
-    )
-    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(rank, _SETS)
+    def task_per(number: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(count, number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    blocks = task_per("block", texts.withColumn("block", block))
+    requests = task_per("bucket", blocks.applyInArrow(ask, f"{_MESSAGE}, counts binary"))
+    answers = requests.applyInArrow(_answer_requests, f"{_MESSAGE}, grades binary")
+    return blocks.cogroup(task_per("sender", answers)).applyInArrow(rank, _SETS)
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -103,7 +104,7 @@ def unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]
 
 def _count_requests(sender: pa.Scalar, cells: np.ndarray) -> pa.Table:
     cells, counts = np.unique(cells, return_counts=True)
-    buckets = (cells >> 32).view(np.int64)
+    buckets = (cells >> 32).astype(np.int32)
     firsts = np.flatnonzero(arrays.differs(buckets))
     offsets = np.append(firsts, len(cells))
     return pa.table(
