@@ -112,7 +112,7 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     own_key, *names = facts.columns
     match, holder = unused_name(rows, "key"), unused_name(rows)
     packed = facts.select(F.col(own_key).alias(match), F.struct(*names).alias(holder))
-    joined = rows.join(packed, key == F.col(match), "left")
+    joined = rows.withColumn(match, key).join(packed, match, "left")
     return joined.withColumns({name: F.col(holder)[name] for name in names}).drop(match, holder)
 
 
