@@ -14,6 +14,7 @@ not always check out to the same value.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -138,6 +139,8 @@ def _checksum(content: bytes) -> bytes:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
