@@ -90,9 +90,12 @@ def fit_languages(docs: DataFrame, bound: SampleBound = SAMPLE, steps: int = 150
 
     Documents carry one language each, so code-switched chains are spliced from runs of their
     words. Each of the `steps` is an Adagrad step on the conditional likelihood of fresh chains.
+    Rows that share a `doc_id` each teach their own `lang`; rows without one teach nothing.
     """
-    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = in_drawn_order(labelled_sample(docs, labels, bound))
+    label = F.col("lang").cast("string")
+    own_id = F.xxhash64("doc_id", label).alias("doc_id")
+    labelled = docs.dropna(subset="doc_id").select(own_id, "text", label.alias("label"))
+    sample = in_drawn_order(labelled_sample(labelled, labelled, bound))
     texts = Texts.of(sample["text"]).lower()
     words = texts.letter_words()
     worded = np.flatnonzero(np.diff(words.offsets))

@@ -67,18 +67,18 @@ def mix_sources(
     That comes within half a document of their tokens, and reruns agree.
 
     Null is a source like any other. A row without sources or positive size is never taken. Rows
-    that agree in `doc_id`, size and sources all count, and are all taken equally often. A `copies`
-    column is replaced and all others are kept.
+    that agree in `doc_id`, size and sources all count, and are taken together, like one document.
+    A `copies` column is replaced and all others are kept.
     """
     spark = docs.sparkSession
     size = F.greatest(size.cast("long"), F.lit(0))
     pattern = F.to_json(F.array_sort(F.array_distinct(sources.cast("array<string>"))))
     pattern = F.coalesce(pattern, F.lit("[]"))
     key = tasks.digest(F.lit(seed), "doc_id", size, pattern)
-    units = docs.select(key.alias("key"), pattern.alias("pattern"), size.alias("tokens"))
-    units = materialize(units.groupBy("key", "pattern").agg(F.sum("tokens").alias("tokens")))
+    units = docs.select(key.alias("key"), pattern.alias("pattern"), size.alias("size"))
+    units = materialize(units.groupBy(units.columns).agg(F.sum("size").alias("tokens")))
 
-    summary = units.groupBy("pattern").agg(F.sum("tokens"), F.max("tokens"), F.count("*"))
+    summary = units.groupBy("pattern").agg(F.sum("tokens"), F.max("size"), F.count("*"))
     patterns = summary.toDF("pattern", "tokens", "longest", "rows").limit(MAX_PATTERNS + 1)
     patterns = patterns.toArrow().sort_by("pattern")
     if len(patterns) > MAX_PATTERNS:
@@ -90,14 +90,14 @@ def mix_sources(
     for (members, _), tokens in routes.items():
         drawn[members] += tokens
     passes = [divmod(drawn[members], max(tokens, 1)) for members, tokens in supply.items()]
-    plan = patterns.select(["pattern", "longest"])
+    plan = patterns.select(["pattern", "longest"]).append_column("supply", patterns["tokens"])
     for name, values in zip(("passes", "rest"), np.array(passes, np.int64).reshape(-1, 2).T):
         plan = plan.append_column(name, pa.array(values))
     planned = units.join(as_lookup(spark.createDataFrame(plan), len(plan)), "pattern")
     blocks = tasks.block_count(spark, max(patterns["rows"].to_pylist(), default=0), _BLOCK_ROWS)
     times = tasks.unused_name(docs, "times")
-    chosen = tasks.stored_result(spark, lambda: _choose(planned, blocks)).toDF("key", times)
-    marked = tasks.attach(docs, key, chosen)
+    chosen = tasks.stored_result(spark, lambda: _choose(planned, blocks, len(plan)))
+    marked = tasks.attach(docs, key, chosen.toDF("key", times))
     counted = marked.withColumn("copies", F.zeroifnull(times)).drop(times)
     repeated = marked.withColumn(times, F.explode(F.array_repeat(times, times))).drop(times)
     return Mix(counted, repeated, spark.createDataFrame(source_table), routes)
@@ -130,25 +130,40 @@ def _plan(
     return pa.table(columns), routes
 
 
-def _choose(planned: DataFrame, blocks: int) -> DataFrame:
+def _choose(planned: DataFrame, blocks: int, patterns: int) -> DataFrame:
     """Give each `key` its `copies`: the whole passes, and one more until the `rest` is used up."""
     sized = planned.where(F.col("tokens") > 0).withColumn("lot", tasks.lot(0, "key"))
     block = F.floor(F.col("lot") * blocks)
     lined_up = running_totals(sized, ["pattern"], block, ["lot", "key"], {"end": F.col("tokens")})
-    lined_up = materialize(lined_up)
-    fits = F.col("end") <= F.col("rest")
-    is_next = ~fits & (F.col("end") <= F.col("rest") + _LOOK_AHEAD * F.col("longest"))
+    lined_up = _pass_over_first_misfit(materialize(lined_up), patterns)
+    fits = (F.col("end") <= F.col("rest")) & ~F.col("is_misfit")
+    is_next = ~fits & (F.col("start") <= F.col("rest") + _LOOK_AHEAD * F.col("longest"))
     copies = (F.col("passes") + fits.cast("int")).cast("int").alias("copies")
     closing = lined_up.where(is_next).groupBy("pattern")
     settled = lined_up.where(~is_next).select("key", copies)
     return settled.union(closing.applyInArrow(_close_gap, "key binary, copies int"))
 
 
+def _pass_over_first_misfit(lined_up: DataFrame, patterns: int) -> DataFrame:
+    """Let the line move up on the first key that no longer fits, and add each key's `start`.
+
+    That key may stand for a great many equal rows, whose place one task could not fill alone.
+    """
+    end, tokens, rest = F.col("end"), F.col("tokens"), F.col("rest")
+    is_behind = end - tokens > rest
+    marked = lined_up.withColumn("is_misfit", (end > rest) & ~is_behind)
+    misfits = marked.where("is_misfit").select("pattern", tokens.alias("passed_over"))
+    moved = F.when(is_behind, end - F.col("passed_over")).otherwise(end)
+    joined = marked.join(as_lookup(misfits, patterns), "pattern")
+    return joined.withColumns({"end": moved, "start": moved - tokens})
+
+
 def _close_gap(following: pa.Table) -> pa.Table:
     """Pass over the documents that no longer fit, then add the shortest if that comes closer."""
-    following = following.sort_by("end")
-    sizes = following["tokens"].to_numpy()
-    gap = following["rest"][0].as_py() - (following["end"][0].as_py() - sizes[0])
+    following = following.sort_by([("is_misfit", "ascending"), ("start", "ascending")])
+    sizes, first = following["tokens"].to_numpy(), following[:1].to_pylist()[0]
+    used = first["supply"] - first["tokens"] if first["is_misfit"] else first["start"]
+    gap = first["rest"] - used
     taken = np.zeros(len(sizes), bool)
     for row, size in enumerate(sizes):
         if size <= gap:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.copies import number_copies
 from tallyhouse.llm.tasks import ship_library
 from tallyhouse.llm.vectors import as_matrix, is_usable, norms
 from tallyhouse.runtime.session import shuffle_width
@@ -66,13 +67,15 @@ def nearest_neighbours(
     from 1, `vec_id` and `score`, with ties to the lower id. With `skip_own`, a query does not find
     its own id. Rows without an id, and vectors that are null, zero or not finite, take no part;
     vectors of different lengths never meet. A repeated candidate is found as often as it is there,
-    and queries that share an id share one list.
+    a repeated query asks once, and different queries that share an id share one list.
     """
     if count < 1:
         raise ValueError("count must be positive")
     spark = queries.sparkSession
     ship_library(spark)
-    queries, candidates = _searchable(queries), _searchable(candidates)
+    queries = _searchable(queries).distinct()
+    candidates = candidates.select("vec_id", "embedding")
+    candidates = _searchable(number_copies(candidates, "vec_id", enough=count))
     # A square grid of tiles that keeps every core busy is the one with the fewest copies.
     at_least = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
     rows, parts = (max(at_least, _blocks_needed(side)) for side in (queries, candidates))
@@ -132,13 +135,22 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int, skip_own:
             surely_reached = np.partition(least, last, axis=1)[:, last, None]
             rows, columns = np.nonzero(~((most < surely_reached) | barred))
             scores = _inner_products(asking[part], rows, offered, columns)
-            order = np.lexsort((ids[columns], -scores, rows))
-            order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-            found.append((part.start + rows[order], scores[order], ids[columns[order]]))
-    owners, scores, ids = map(np.concatenate, zip(*found))
+            found.append(_nearest(query_ids[part][rows], scores, ids[columns], count))
+    owners, scores, ids = _nearest(*map(np.concatenate, zip(*found)), count)
+    answered, firsts = np.unique(owners, return_index=True)
     hits = pa.StructArray.from_arrays([scores, ids], ["score", "vec_id"])
-    hits = arrays.to_lists(hits, np.searchsorted(owners, np.arange(len(queries) + 1)))
-    return pa.table({"query_id": queries["vec_id"], "part": queries["part"], "hits": hits})
+    hits = arrays.to_lists(hits, np.append(firsts, len(owners)))
+    return pa.table({"query_id": answered, "part": queries["part"][: len(answered)], "hits": hits})
+
+
+def _nearest(
+    query_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first `count` hits of each query, sorted by query and then nearest first."""
+    order = np.lexsort((ids, -scores, query_ids))
+    owners = query_ids[order]
+    order = order[np.arange(len(order)) - np.searchsorted(owners, owners) < count]
+    return query_ids[order], scores[order], ids[order]
 
 
 def _inner_products(

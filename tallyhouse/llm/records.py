@@ -27,11 +27,13 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.llm import arrays
+from tallyhouse.llm.copies import number_copies
 from tallyhouse.llm.tasks import ship_library
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.tokenizing import TextEncoder
@@ -49,7 +51,7 @@ _FRAME_BYTES = _HEADER_BYTES + _CHECKSUM.size
 _MASK_OFFSET = 0xA282EAD8
 _ENCODE_BYTES = 16 << 20
 _READ_TOKENS = 1 << 20
-_SHARD_COLUMNS = "shard string, id_bytes int, first_doc_id long, number int, n_tokens long"
+_SHARD_COLUMNS = "shard string, id_bytes int, first_doc_id long, n_tokens long, place long"
 _INDEX_COLUMNS = "shard string, id_bytes int, doc_id long, offset long, start long, n_tokens long"
 
 
@@ -76,8 +78,9 @@ def write_records(
     """Encode each whole `text`, append `end_id`, and write a record per row into a new `folder`.
 
     A null or empty text is just `end_id`. Rows without `doc_id` have no place in the order and are
-    left out; rows that share one are all written, ordered by text. Other columns are ignored.
-    Every attempt of a task names its own files, so a lost or doubled task corrupts nothing.
+    left out; rows that share one are all written, in the same order on every run, and by several
+    tasks if they are many. Other columns are ignored. Every attempt of a task names its own files,
+    so a lost or doubled task corrupts nothing.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -92,21 +95,21 @@ def write_records(
         encoder = _encoder(definition.value)
         id_type = np.dtype("<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4")
         payloads = _payloads(batches, encoder, np.array([end_id], id_type))
-        for number, first in enumerate(payloads):
+        for place, first in enumerate(payloads, TaskContext.get().partitionId() << 32):
             shard = _write_shard(chain([first], payloads), folder, id_type.itemsize, shard_bytes)
-            yield pa.record_batch(shard | {"number": np.int32([number])}).select(
-                ["shard", "id_bytes", "first_doc_id", "number", "n_tokens"]
-            )
+            yield pa.record_batch(shard | {"place": [place]})
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text")).dropna(subset="doc_id")
+    tie_break = F.when(F.col("copy") > 0, F.xxhash64("text", "copy")).alias("tie_break")
     shards = (
-        docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-        .where(F.col("doc_id").isNotNull())
-        .repartitionByRange(shuffle_width(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        number_copies(texts, "doc_id")
+        .select("doc_id", "text", tie_break)
+        .repartitionByRange(shuffle_width(spark), "doc_id", "tie_break")
+        .sortWithinPartitions("doc_id", "tie_break", "text")
         .mapInArrow(write, _SHARD_COLUMNS)
     )
-    start = F.sum("n_tokens").over(so_far([], "first_doc_id", "number")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(so_far([], "place")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
 

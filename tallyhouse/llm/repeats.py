@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, bwt, tasks
+from tallyhouse.llm.copies import number_copies
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.joins import as_lookup
 from tallyhouse.runtime.scratch import materialize
@@ -46,8 +47,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     key = tasks.digest("doc_id", "text")
-    texts = docs.select(key.alias("id"), _bytes("text").alias("bytes"), F.lit(1).alias("copies"))
-    search = partial(_repeated_spans, texts, min_bytes, max(1, min_bytes // 3))
+
+    def search() -> DataFrame:
+        rows = number_copies(docs.select("doc_id", "text"), "doc_id", enough=2)
+        texts = rows.select(key, _bytes("text"), F.lit(1)).toDF("id", "bytes", "copies")
+        return _repeated_spans(texts, min_bytes, max(1, min_bytes // 3))
+
     found = tasks.attach(docs, key, tasks.stored_result(docs.sparkSession, search))
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 

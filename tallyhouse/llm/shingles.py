@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.copies import number_copies
 from tallyhouse.llm.tasks import CHUNK_BYTES, block_count
 from tallyhouse.llm.texts import Texts
 
@@ -85,13 +86,18 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     def task_per(number: str, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(count, number).groupBy(number)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = task_per("block", texts.withColumn("block", block))
+    blocks = task_per("block", in_blocks(texts, count))
     requests = task_per("bucket", blocks.applyInArrow(ask, f"{_MESSAGE}, counts binary"))
     answers = requests.applyInArrow(_answer_requests, f"{_MESSAGE}, grades binary")
     return blocks.cogroup(task_per("sender", answers)).applyInArrow(rank, _SETS)
 
 
+def in_blocks(texts: DataFrame, count: int) -> DataFrame:
+    """Give each `doc_id` and `text` one of `count` even blocks, however often a row is repeated."""
+    block = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(count)).cast("int")
+    return number_copies(texts, "doc_id").select("doc_id", "text", block.alias("block"))
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Lists of numbers as a binary column, which Spark moves without looking at each number."""
     return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast(pa.binary())

@@ -35,8 +35,8 @@ EMBEDDING_NEIGHBOURS = f"""
 WITH {_USABLE_VECTORS},
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector) AS score
-    FROM usable q JOIN usable c ON q.vec_id <> c.vec_id AND len(q.vector) = len(c.vector)
-    WHERE q.vec_id % 20 = 0
+    FROM (SELECT DISTINCT vec_id, vector FROM usable WHERE vec_id % 20 = 0) q
+    JOIN usable c ON q.vec_id <> c.vec_id AND len(q.vector) = len(c.vector)
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
        vec_id, score

@@ -36,7 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
 
     def draw() -> DataFrame:
         texts = docs.select("doc_id", "text", F.octet_length("text").alias("bytes"))
-        known = labels.select("doc_id", "label").where(F.col("label").isNotNull())
+        known = labels.select("doc_id", "label").where(F.col("label").isNotNull()).distinct()
         sizes = texts.where(F.col("bytes") > 0).drop("text")
         drawn = _draw_ids(materialize(sizes.join(known, "doc_id").distinct()), bound)
         chosen = texts.join(as_lookup(drawn, bound.rows), ["doc_id", "bytes"])
