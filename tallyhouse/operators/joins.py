@@ -33,21 +33,29 @@ def as_lookup(table: DataFrame, known_rows: int | None = None) -> DataFrame:
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, but a null key matches a null key."""
     twins = {key: f"right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same, how)
+
+    def same(key: str) -> Column:
+        # Only plain equality can reuse the partitioning of a side that was just grouped by the key.
+        both_nullable = left.schema[key].nullable and right.schema[key].nullable
+        own, twin = F.col(key), F.col(twins[key])
+        return own.eqNullSafe(twin) if both_nullable else own == twin
+
+    joined = left.join(right.withColumnsRenamed(twins), list(map(same, keys)), how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
-def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching_rows(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], offered_rows: int | None = None
+) -> DataFrame:
     """The rows of a big table whose keys are among the offered ones. Null matches null.
 
     Few keys are broadcast. Many are first narrowed to those that are stored, which shuffles only
     the table's key columns, and Spark then joins by the true size of what is left.
     """
     wanted = offered.select(*keys)
-    if wanted.count() <= MAX_BROADCAST_ROWS:
+    if (wanted.count() if offered_rows is None else offered_rows) <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     else:
         known = stored.select(*keys).distinct()

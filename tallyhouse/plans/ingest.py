@@ -41,10 +41,11 @@ class IngestReport:
 
 
 class Screening(NamedTuple):
-    """The deliveries that may load, in load order, their files, and the others' verdicts."""
+    """The sound deliveries in load order, their files and customer rows; the others' verdicts."""
 
     accepted: list[Delivery]
     files: DeliveredFiles
+    customer_rows: int
     refused: dict[str, str]
 
 
@@ -54,7 +55,7 @@ def run_ingest(warehouse: Warehouse, landing: Landing, run_time: datetime) -> In
     Raises `GateFailure` before anything is written if no delivery is sound, and afterwards if
     staging or the customer dimension ends up empty.
     """
-    accepted, files, refused = screen_deliveries(landing)
+    accepted, files, customer_rows, refused = screen_deliveries(landing)
     if not accepted:
         raise GateFailure(f"none of the {len(refused)} deliveries in {landing.path} can be loaded")
 
@@ -64,7 +65,7 @@ def run_ingest(warehouse: Warehouse, landing: Landing, run_time: datetime) -> In
     listed = ledger.as_table(warehouse.spark, accepted)
     customers, *_ = side_by_side(
         warehouse.spark,
-        lambda: merge_customers(warehouse, records, LOAD_ORDER, run_time),
+        lambda: merge_customers(warehouse, records, LOAD_ORDER, run_time, rows=customer_rows),
         lambda: staging.replace(stage_transactions(files, run_time), load, keyed=True),
         lambda: warehouse.table(schemas.CURRENT_RATES).replace(scan_fx_rates(files), load),
         lambda: warehouse.table(schemas.STAGED_DELIVERIES).replace(listed, load),
@@ -76,17 +77,19 @@ def run_ingest(warehouse: Warehouse, landing: Landing, run_time: datetime) -> In
 
 def screen_deliveries(landing: Landing) -> Screening:
     """Read and judge every delivery, and report each one that is refused."""
-    files, accepted, refused, first_id = landing.read(), [], {}, 1
+    files, accepted, refused, first_id, customer_rows = landing.read(), [], {}, 1, 0
     findings = inspect_deliveries(landing.required_files(), files).collect()
-    for folder, verdict, digest, rows in sorted(findings):
+    for folder, verdict, digest, rows, customers in sorted(findings):
         if verdict == "ok":
             accepted.append(Delivery(folder, digest, first_id, rows))
             first_id += rows
+            customer_rows += customers
         else:
             refused[folder] = verdict
             reason = " ".join([verdict, *landing.lacking(folder)])
             log.warning("Refused delivery %s: %s", folder, reason)
-    return Screening(accepted, files.only([each.folder for each in accepted]), refused)
+    sound_files = files.only([each.folder for each in accepted])
+    return Screening(accepted, sound_files, customer_rows, refused)
 
 
 def merge_customers(
@@ -95,13 +98,14 @@ def merge_customers(
     order: Sequence[str],
     run_time: datetime,
     strict: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Upsert customer records into the stored dimension and return it as stored.
+    """Upsert customer records, `rows` many if that is known, and return the dimension as stored.
 
     What the customer stream has noted about the order of its own records stays as it is.
     """
     offered = records.withColumn("customer_id", null_as_empty("customer_id"))
     update = partial(upsert_customers, records=offered, order=order, run_time=run_time)
     table = warehouse.table(schemas.TRACKED_CUSTOMERS)
-    table.merge(offered, ["customer_id"], update, strict=strict)
+    table.merge(offered, ["customer_id"], update, strict=strict, offered_rows=rows)
     return warehouse.scan_table(schemas.DIM_CUSTOMER)

@@ -48,7 +48,7 @@ def judge_deliveries(required: DataFrame, files: DeliveredFiles) -> DataFrame:
 
 
 def inspect_deliveries(required: DataFrame, files: DeliveredFiles) -> DataFrame:
-    """`judge_deliveries`, with the `digest` and `record_count` of each transaction file."""
+    """`judge_deliveries`, with the transactions' `digest` and `record_count`, and `customers`."""
 
     def too_long(spec: FileSpec) -> Column:
         values = values_of(spec)
@@ -73,11 +73,12 @@ def inspect_deliveries(required: DataFrame, files: DeliveredFiles) -> DataFrame:
         F.max(only_in(TRANSACTIONS_FILE, F.col(name))).alias(name)
         for name in ("digest", "record_count")
     )
+    customers = F.max(only_in(CUSTOMERS_FILE, F.col("record_count"))).alias("customers")
     return (
         required.unionByName(files.headers, allowMissingColumns=True)
         .unionByName(records, allowMissingColumns=True)
         .groupBy("folder")
-        .agg(verdict.alias("verdict"), *described)
+        .agg(verdict.alias("verdict"), *described, customers)
     )
 
 
@@ -85,8 +86,8 @@ def stage_transactions(files: DeliveredFiles, run_time: datetime) -> DataFrame:
     """Every transaction record, bad and repeated ones too, with `id` from 1 in load order."""
     earlier_files = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum("record_count").over(earlier_files))
-    headers = files.headers_of(TRANSACTIONS_FILE).where("has_columns").withColumn("offset", offset)
-    numbered = files.bound_to(headers).select(
+    row_per_file = files.headers_of(TRANSACTIONS_FILE).where("has_columns").coalesce(1)
+    numbered = files.bound_to(row_per_file.withColumn("offset", offset)).select(
         (F.col("offset") + F.col("record_no")).alias("id"), *values_of(TRANSACTIONS_FILE).values()
     )
     return apply_defaults(numbered, RAW_TRANSACTIONS, run_time)
@@ -124,13 +125,3 @@ def type_violations(files: DeliveredFiles) -> DataFrame:
     overflow = finding(number.isNotNull() & written_amount(number).isNull(), "amount", "overflow")
     found = violations(TRANSACTIONS_FILE, overflow).union(violations(CUSTOMERS_FILE))
     return found.groupBy(*found.columns).agg(F.count("*").alias("n"))
-
-
-def _file_faults(files: DeliveredFiles, spec: FileSpec) -> Iterator[tuple[str, DataFrame]]:
-    """Each verdict that a kind of file can earn, with the headers or records that earn it."""
-    yield "missing_column", files.headers_of(spec).where(~F.col("has_columns"))
-    if spec.widths:
-        too_long = (exceeds_width(F.col(column), width) for column, width in spec.widths.items())
-        yield "too_long", files.rows(spec).where(reduce(or_, too_long))
-    if spec == RATES_FILE:
-        yield "bad_rate", files.rows(spec).where(number_text(F.col("rate_to_usd")).isNull())

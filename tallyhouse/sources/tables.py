@@ -145,10 +145,12 @@ class Table:
         rewrite: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
         strict: bool = False,
+        offered_rows: int | None = None,
     ) -> None:
         """Put `rewrite(matched)` in place of the stored rows whose `key` is among the `offered`.
 
         Null matches null, and `rewrite` may add rows for any offered key. No other row is written.
+        A caller that knows the number of `offered_rows` saves the scan that counts them.
         """
         base = self._begin(offered, load, strict)
         if not base:
@@ -158,7 +160,8 @@ class Table:
         base = replace(base, merge_key=list(key))
         matched, replaced = self._scan([]), None
         if base.paths:
-            replaced = self._write(matching_rows(self.read(base), offered, key), keyed=True)
+            hits = matching_rows(self.read(base), offered, key, offered_rows)
+            replaced = self._write(hits, keyed=True)
             matched = self._scan([replaced])
 
         # Only a key that does not include the merge key can clash with a row that stays.

@@ -89,7 +89,7 @@ def test_load_order_is_by_folder_then_record(landing, tmp_path):
     deliver(tmp_path, "a", transactions=records("refused"), customers=None)
     deliver(tmp_path, "ab", transactions=records())
 
-    _, files, refused = screen_deliveries(landing)
+    _, files, _, refused = screen_deliveries(landing)
     assert refused == {"a": "missing_file"}
     staged = deliveries.stage_transactions(files, RUN_TIME)
     assert as_text(staged, "id", "txn_id") == [(1, "B1"), (2, "b1"), (3, "b2")]
@@ -122,6 +122,6 @@ def test_a_folder_of_files_is_a_single_delivery(spark, tmp_path):
 
 
 def test_an_empty_landing_folder_has_no_deliveries(landing):
-    _, files, refused = screen_deliveries(landing)
+    _, files, _, refused = screen_deliveries(landing)
     assert refused == {}
     assert deliveries.stage_transactions(files, RUN_TIME).count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.insights import queries as insights
 from tallyhouse.matching import customers
 from tallyhouse.operators import queries as operators
+from tallyhouse.operators.dimensions import upsert_customers
 from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.rates import current_rates, join_fx_rates
 from tallyhouse.plans.transform import run_transform
@@ -73,6 +74,11 @@ def test_numbering_copies_shuffles_the_staged_rows_once(spark, no_broadcasts, da
     assert plan_of(operators.flag_duplicates(spark, data_dir)).count("Exchange") == 4
 
 
+def test_an_upsert_shuffles_each_side_once(spark, data_dir):
+    stored, feed = read_extracts(spark, data_dir, "dim_customer", "customer_feed")
+    assert plan_of(upsert_customers(stored, feed, ["row_id"], RUN_TIME)).count("Exchange") == 2
+
+
 def test_status_shares_take_one_scan(spark, data_dir):
     assert plan_of(operators.status_breakdown(spark, data_dir)).count("FileScan") == 1
 
