@@ -125,6 +125,7 @@ def _nearest_first(hit: dict) -> tuple[float, int]:
 def _search_tile(queries: pa.Table, candidates: pa.Table, count: int, skip_own: bool) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
     if len(queries) and len(candidates):
+        candidates = _able_to_place(candidates, count)
         asking, offered = as_matrix(queries["embedding"]), as_matrix(candidates["embedding"])
         query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
         codes, last = Codes.of(offered), max(0, len(ids) - count)
@@ -143,6 +144,19 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int, skip_own:
     return pa.table({"query_id": answered, "part": queries["part"][: len(answered)], "hits": hits})
 
 
+def _able_to_place(candidates: pa.Table, count: int) -> pa.Table:
+    """Leave out the copies of a vector that lose every tie, which no error bound can rule out.
+
+    Only its `count` lowest ids can be in a list, and one more if a query skips its own.
+    """
+    vectors, ids = as_matrix(candidates["embedding"]), candidates["vec_id"].to_numpy()
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kinds))
+    opens = arrays.differs(kinds[order])
+    numbers = np.cumsum(opens | arrays.differs(ids[order]))
+    return candidates.take(order[numbers - np.maximum.accumulate(numbers * opens) <= count])
+
+
 def _nearest(
     query_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -83,6 +83,22 @@ def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_copies_of_one_vector_are_not_all_recomputed(monkeypatch):
+    recomputed, products = [], neighbours._inner_products
+
+    def counting(left, rows, right, columns):
+        recomputed.append(len(rows))
+        return products(left, rows, right, columns)
+
+    monkeypatch.setattr(neighbours, "_inner_products", counting)
+    ids = [*range(999, 0, -1), 0, 0]
+    copies = pa.table({"vec_id": ids, "embedding": [[1.0, 2.0]] * len(ids), "part": [0] * len(ids)})
+    found = neighbours._search_tile(copies.take([0, 998, 999]), copies, 3, skip_own=True)
+    lists = {row["query_id"]: [hit["vec_id"] for hit in row["hits"]] for row in found.to_pylist()}
+    assert lists == {0: [1, 2, 3], 1: [0, 0, 2], 999: [0, 0, 1]}
+    assert sum(recomputed) < 20
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert near_vectors.near_duplicates(empty).collect() == []
