@@ -23,6 +23,7 @@ from tallyhouse.llm.components import join_roots, with_component_ids
 from tallyhouse.llm.set_filters import similar_sets
 from tallyhouse.llm.shingles import ranked_sets, unpack
 from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.joins import as_lookup, salted_join
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import shuffle_width
 
@@ -160,10 +161,32 @@ def _spanning_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return known.union(others.select("node", "other"))
 
 
+def _groups(nodes: DataFrame) -> DataFrame:
+    """Each `group`, its `packs`, and whether it has inner pairs that are still `open`."""
+    has_inner_pairs = (F.count("*") > 1) & ~F.max("settled")
+    return materialize(nodes.groupBy("group").agg(_packs(), has_inner_pairs.alias("open")))
+
+
+def _dealt_apart(nodes: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal the members of huge groups into groups of about a pack, which only prefixes can join.
+
+    Pages that have just a template in common share no token early enough, so their packs never
+    meet. Sets with the same early first token are likely to match, and stay together.
+    """
+    is_early = _reach(F.size("prefix"), threshold) >= F.col("size")
+    lot = F.when(is_early, F.xxhash64(F.get("prefix", 0))).otherwise(F.xxhash64("node"))
+    dealt = F.when(F.col("packs").isNotNull(), tasks.digest("group", F.pmod(lot, "packs")))
+    joined = nodes.join(crowds, "group", "left")
+    return joined.withColumn("group", F.coalesce(dealt, "group")).drop("packs")
+
+
 def _tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Repeat each node for every `tile` that it is in, with its `side` there."""
-    has_inner_pairs = (F.count("*") > 1) & ~F.max("settled")
-    groups = materialize(nodes.groupBy("group").agg(_packs(), has_inner_pairs.alias("open")))
+    groups = _groups(nodes)
+    crowds = groups.where(F.col("open") & (F.col("packs") > CROWD_PACKS)).drop("open")
+    if crowd_count := crowds.count():
+        nodes = _dealt_apart(nodes, as_lookup(crowds, crowd_count), threshold)
+        groups = _groups(nodes)
     within = groups.where("open").select("group", F.col("group").alias("partner"))
     tile = F.struct("group", "pack", "partner", "partner_pack").alias("tile")
     one, other = F.struct("group", "pack"), F.struct("partner", "partner_pack")
@@ -187,26 +210,36 @@ def _tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return packed.join(materialize(seats), ["group", "pack"])
 
 
-def _joined_on_prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of `group` and higher `partner` that share a prefix token early enough to match.
+def _reach(remaining: Column, threshold: Fraction) -> Column:
+    """The longest set that a set can match if they first meet `remaining` tokens from its suffix.
 
-    `reach` is the size of the longest set that a set can match if this is their first common token.
     At the first position that is the length filter, and at later ones the positional filter.
     """
     above, below = threshold.as_integer_ratio()
-    position = F.expr(f"size * {below - above} div {below} + 1 - listed + place")
-    reach = F.floor((F.col("size") - position) * (above + below) / above) - F.col("size")
+    position = F.expr(f"size * {below - above} div {below} + 1") - remaining
+    return F.floor((F.col("size") - position) * (above + below) / above) - F.col("size")
+
+
+def _joined_on_prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of `group` and higher `partner` that share a prefix token early enough to match.
+
+    The shorter of two matching sets reaches at least its own size, so only such postings are
+    indexed. All postings probe that index, those of a hot token in several tasks.
+    """
+    reach = _reach(F.col("listed") - F.col("place"), threshold)
     postings = materialize(
         nodes.select("group", "size", F.size("prefix").alias("listed"), F.posexplode("prefix"))
         .toDF("group", "size", "listed", "place", "token")
         .groupBy("token", "group")
         .agg(F.min("size").alias("shortest"), F.max(reach).alias("reach"))
     )
-    partners = postings.toDF("token", "partner", "partner_shortest", "partner_reach")
+    index = postings.where("reach >= shortest")
+    index = index.toDF("token", "partner", "partner_shortest", "partner_reach")
     return (
-        postings.join(partners, "token")
-        .where("group < partner AND shortest <= partner_reach AND partner_shortest <= reach")
-        .select("group", "partner")
+        salted_join(postings, index, ["token"], "group")
+        .where("group != partner AND shortest <= partner_reach AND partner_shortest <= reach")
+        .select(F.least("group", "partner"), F.greatest("group", "partner"))
+        .toDF("group", "partner")
         .distinct()
     )
 

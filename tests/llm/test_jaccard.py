@@ -73,8 +73,28 @@ def test_huge_families_are_tiled_and_settled_without_loss(spark, monkeypatch, no
     assert sorted(map(tuple, result.collect())) == expected_classes(corpus(), 5, 0.8)
 
 
-def test_every_pair_of_different_sets_is_listed_once(spark, monkeypatch):
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    seats, verify = [], jaccard._verify
+
+    def counting(seated, *settings):
+        seats.append(seated.count())
+        return verify(seated, *settings)
+
+    monkeypatch.setattr(jaccard, "PACK_NODES", 4)
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    # Their prefixes reach into the template, but any two are only 74% alike.
+    pages = [prose(200, 5) + "".join(f" own{page}x{n}" for n in range(35)) for page in range(200)]
+    near_copies = [edited(page, 2, seed) for seed, page in enumerate(pages[30:60])]
+    texts = [*pages, *pages[:40], *near_copies]
+    result = jaccard.similarity_classes(documents(spark, texts))
+    assert sorted(map(tuple, result.collect())) == expected_classes(texts, 5, 0.8)
+    assert sum(seats) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("crowd_packs", [jaccard.CROWD_PACKS, 1])
+def test_every_pair_of_different_sets_is_listed_once(spark, monkeypatch, crowd_packs):
     monkeypatch.setattr(jaccard, "PACK_NODES", 16)
+    monkeypatch.setattr(jaccard, "CROWD_PACKS", crowd_packs)
     sets = [shingles(text, 5) for text in corpus()]
     expected = [
         (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
