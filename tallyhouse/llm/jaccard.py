@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word n-grams, by rare-first prefix filtering.
 
-Equal sets are one *node*. Nodes that are likely to be near copies form a *group*, and Spark joins
-groups on their prefix tokens, under the length and positional filters. Big groups are cut into
-packs, and two packs that may hold a match make a *tile*. Every pair of nodes lies in one tile at
-most, where it is filtered on its own and verified.
+Equal sets are one *node*. Nodes that are likely to be near copies form a *group*, which is cut into
+*packs*. Spark joins the packs of different groups on their prefix tokens, under the length and
+positional filters, and two packs that may hold a match make a *tile*. Every pair of nodes lies in
+one tile at most, where it is filtered on its own and verified.
 
 Texts are compared with A to Z in lower case, as words between ASCII white space. A text with fewer
 words than a shingle is one shingle. Null texts and those without words link with nothing.
@@ -187,7 +187,12 @@ def _tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     if crowd_count := crowds.count():
         nodes = _dealt_apart(nodes, as_lookup(crowds, crowd_count), threshold)
         groups = _groups(nodes)
-    within = groups.where("open").select("group", F.col("group").alias("partner"))
+    packed = nodes.join(groups, "group").withColumn("pack", _own_pack())
+    within = (
+        groups.where("open")
+        .select("group", _each_pack("packs").alias("pack"))
+        .select("group", _each_pack("pack"), "group", "pack")
+    )
     tile = F.struct("group", "pack", "partner", "partner_pack").alias("tile")
     one, other = F.struct("group", "pack"), F.struct("partner", "partner_pack")
 
@@ -197,17 +202,8 @@ def _tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
     two_sides = F.array(seat("group", "pack", _LEFT), seat("partner", "partner_pack", _RIGHT))
     sides = F.when(one == other, F.array(seat("group", "pack", _BOTH))).otherwise(two_sides)
-    packs = groups.select("group", _each_pack("packs").alias("pack"))
-    seats = (
-        _joined_on_prefixes(nodes, threshold)
-        .union(within)
-        .join(packs, "group")
-        .join(packs.toDF("partner", "partner_pack"), "partner")
-        .where(one <= other)
-        .select(F.inline(sides))
-    )
-    packed = nodes.join(groups, "group").select(*_SET, "group", _own_pack().alias("pack"))
-    return packed.join(materialize(seats), ["group", "pack"])
+    seats = _joined_on_prefixes(packed, threshold).union(within).select(F.inline(sides))
+    return packed.select(*_SET, "group", "pack").join(materialize(seats), ["group", "pack"])
 
 
 def _reach(remaining: Column, threshold: Fraction) -> Column:
@@ -220,26 +216,32 @@ def _reach(remaining: Column, threshold: Fraction) -> Column:
     return F.floor((F.col("size") - position) * (above + below) / above) - F.col("size")
 
 
-def _joined_on_prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of `group` and higher `partner` that share a prefix token early enough to match.
+def _joined_on_prefixes(packed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The packs of a `group` and a higher `partner` that share a token early enough to match.
 
     The shorter of two matching sets reaches at least its own size, so only such postings are
-    indexed. All postings probe that index, those of a hot token in several tasks.
+    indexed. A posting first finds the other groups that index its token and only then their packs,
+    so the many packs of one group are never paired with each other here.
     """
     reach = _reach(F.col("listed") - F.col("place"), threshold)
     postings = materialize(
-        nodes.select("group", "size", F.size("prefix").alias("listed"), F.posexplode("prefix"))
-        .toDF("group", "size", "listed", "place", "token")
-        .groupBy("token", "group")
+        packed.select("group", "pack", "size", F.size("prefix"), F.posexplode("prefix"))
+        .toDF("group", "pack", "size", "listed", "place", "token")
+        .groupBy("token", "group", "pack")
         .agg(F.min("size").alias("shortest"), F.max(reach).alias("reach"))
     )
     index = postings.where("reach >= shortest")
-    index = index.toDF("token", "partner", "partner_shortest", "partner_reach")
+    index = index.toDF("token", "partner", "partner_pack", "partner_shortest", "partner_reach")
+    one = F.struct("group", "pack")
+    other = F.struct(F.col("partner").alias("group"), F.col("partner_pack").alias("pack"))
     return (
-        salted_join(postings, index, ["token"], "group")
-        .where("group != partner AND shortest <= partner_reach AND partner_shortest <= reach")
-        .select(F.least("group", "partner"), F.greatest("group", "partner"))
-        .toDF("group", "partner")
+        salted_join(postings, index.select("token", "partner").distinct(), ["token"], "group")
+        .where("group != partner")
+        .join(index, ["token", "partner"])
+        .where("shortest <= partner_reach AND partner_shortest <= reach")
+        .select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+        .select("low.*", "high.*")
+        .toDF("group", "pack", "partner", "partner_pack")
         .distinct()
     )
 

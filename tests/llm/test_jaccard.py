@@ -73,15 +73,31 @@ def test_huge_families_are_tiled_and_settled_without_loss(spark, monkeypatch, no
     assert sorted(map(tuple, result.collect())) == expected_classes(corpus(), 5, 0.8)
 
 
-def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
-    seats, verify = [], jaccard._verify
+@pytest.fixture
+def seats(monkeypatch):
+    """With packs of four sets, how many sets each step of the join sends to tiles."""
+    counts, verify = [], jaccard._verify
 
-    def counting(seated, *settings):
-        seats.append(seated.count())
-        return verify(seated, *settings)
+    def counting(seated, *options):
+        counts.append(seated.count())
+        return verify(seated, *options)
 
     monkeypatch.setattr(jaccard, "PACK_NODES", 4)
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def test_quoting_one_of_many_near_copies_does_not_meet_them_all(spark, seats):
+    endings = [" ".join(f"end{copy}x{n}" for n in range(5)) for copy in range(120)]
+    others = [prose(200, 100 + seed) for seed in range(30)]
+    quoting = [f"{text} {ending}" for text, ending in zip(others, endings)]
+    texts = [*(f"{prose(200, 5)} {ending}" for ending in endings), *quoting, *others, *others]
+    result = jaccard.similarity_classes(documents(spark, texts))
+    assert sorted(map(tuple, result.collect())) == expected_classes(texts, 5, 0.8)
+    assert sum(seats) < 5 * len(texts)
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, seats):
     # Their prefixes reach into the template, but any two are only 74% alike.
     pages = [prose(200, 5) + "".join(f" own{page}x{n}" for n in range(35)) for page in range(200)]
     near_copies = [edited(page, 2, seed) for seed, page in enumerate(pages[30:60])]
