@@ -37,6 +37,10 @@ FIRST_COPY_COLUMNS = (
     "channel",
 )
 
+# Every min_by takes a staging id of its own through the shuffle, so these columns share one. Those
+# that reports group or filter by stay apart, so that Spark can leave out the rest for a report.
+_DETAILS = ("account_id", "amount_original", "currency", "txn_type", "channel", "merchant_name")
+
 # Staging ids are unique, so a block of this many bits holds at most 65,536 copies of one id.
 _ID_BLOCK_BITS = 16
 
@@ -79,8 +83,13 @@ def merge_duplicates(copies: DataFrame, threshold: float = LARGE_THRESHOLD_USD)
     The result can be merged again with further copies, in any order and to the same effect.
     That lets Spark reduce a hot id before the shuffle, and lets a stream work batch by batch.
     """
+    details = F.min_by(F.struct(*_DETAILS), "first_valid_id")
+
+    def of_first_copy(column: str) -> Column:
+        return details[column] if column in _DETAILS else F.min_by(column, "first_valid_id")
+
     merged = copies.groupBy("txn_id").agg(
-        *(F.min_by(column, "first_valid_id").alias(column) for column in FIRST_COPY_COLUMNS),
+        *(of_first_copy(column).alias(column) for column in FIRST_COPY_COLUMNS),
         F.max_by("amount_usd", "last_valid_id").alias("amount_usd"),
         F.min("first_id").alias("first_id"),
         F.min("first_valid_id").alias("first_valid_id"),

@@ -32,9 +32,12 @@ def fact_footprint(table: Table) -> DataFrame:
     """One row, measured now: the fact table's totals, and its files and rows on disk."""
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True}
     on_disk = table.spark.read.load(escape_glob(table.path), "parquet", "txn_id string", **options)
-    totals = table.read().agg(
+    rows = table.read()
+    # Counted apart, or every id would carry all the other totals through the shuffle.
+    distinct_ids = rows.agg(F.count_distinct("txn_id")).first()[0]
+    totals = rows.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("txn_id").alias("distinct_ids"),
+        F.lit(distinct_ids).cast("bigint").alias("distinct_ids"),
         F.count_if("is_large_txn").alias("total_large"),
         F.count_if("is_duplicate").alias("dupe_count"),
         money_sum().alias("total_amount_usd"),

@@ -16,9 +16,12 @@ A table has one writer at a time and any number of readers. Version files must a
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +30,22 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import conform, enforce_keys, enforce_widths
 from tallyhouse.operators.joins import matching_rows
 from tallyhouse.runtime.files import Files, OwnFolder, escape_glob
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import TableSpec
 
 # Beyond this many folders, a write first folds the latest small ones together.
 MAX_FOLDERS = 24
 
+# A row takes about four times as many bytes in a shuffle as in a file. So a partition of this size
+# is compacted by a job of its own, which needs no shuffle, into files of about FILE_BYTES.
+LARGE_PARTITION_BYTES = 1 << 20
+FILE_BYTES = 64 << 20
+
+# For the same reason, a merge of this many rows is written as it comes and then compacted.
+LARGE_MERGE_ROWS = 1_000_000
+
+_COMPRESSION = "zstd"
+
 # Write folders are named like partitions, so that Spark finds the real partitions below them.
 _WRITE = "write"
 
@@ -98,16 +112,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The contents now or at `version`. Whatever is published later does not change them."""
-        version = version or self.version()
-        if not version.replaced:
-            return self._scan(version.paths)
-        ages = {path: age for age, path in enumerate(version.paths)}
-        replaced_at = {folder: ages[path] for path, folder in version.replaced.items()}
-        rows = self._scan(ages, _age(ages)).alias("rows")
-        gone = self._scan(replaced_at, _age(replaced_at)).alias("gone")
-        same_key = [F.expr(f"rows.{name} <=> gone.{name}") for name in version.merge_key]
-        current = rows.join(gone, [*same_key, F.expr("rows._age < gone._age")], "left_anti")
-        return current.drop("_age").toDF(*self.spec.columns)
+        return self._read(version or self.version(), lambda path: [path])
 
     def read_last_change(self) -> DataFrame:
         """What the latest merge or append did: rows added, with `sign` 1, and replaced, with -1."""
@@ -158,6 +163,8 @@ class Table:
         if base.replaced and list(base.merge_key) != list(key):
             base = self._fold(base, 0)
         base = replace(base, merge_key=list(key))
+        if self.spec.partition_by and offered_rows is None:
+            offered_rows = offered.count()
         matched, replaced = self._scan([]), None
         if base.paths:
             hits = matching_rows(self.read(base), offered, key, offered_rows)
@@ -166,8 +173,14 @@ class Table:
 
         # Only a key that does not include the merge key can clash with a row that stays.
         may_clash = any(not set(key) <= set(own) for own in self.spec.keys)
-        rows = self.clustered(conform(rewrite(matched), self.spec))
-        path = self._write(rows, base if may_clash else Version(), replaced if may_clash else None)
+        write = partial(self._write, beside=base, replaced=replaced) if may_clash else self._write
+        rows = conform(rewrite(matched), self.spec)
+        if self.spec.partition_by and offered_rows >= LARGE_MERGE_ROWS:
+            scattered = write(rows)
+            path = self._compacted(Version(paths=[scattered]))
+            _written_in_this_run.pop(self._located(scattered)).remove()
+        else:
+            path = write(self.clustered(rows))
         self._publish(base.plus(path, replaced), load)
 
     def upsert(
@@ -223,13 +236,67 @@ class Table:
     def _fold(self, base: Version, first: int) -> Version:
         """The same contents, with the folders from number `first` on written as one."""
         older, newer = base.only(base.paths[:first]), base.only(base.paths[first:])
+        gone = Version(paths=list(newer.replaced.values()))
+        replaced = self._compacted(gone) if older.paths and gone.paths else None
+        return older.plus(self._compacted(newer), replaced)
 
-        def rewritten(rows: DataFrame) -> str:
-            return self._write(rows.hint("rebalance", *self.spec.partition_by), keyed=True)
+    def _compacted(self, version: Version) -> str:
+        """Write the contents of `version` to a new folder, as a few files per partition.
 
-        still_replaces = older.paths and newer.replaced
-        replaced = rewritten(self._scan(newer.replaced.values())) if still_replaces else None
-        return older.plus(rewritten(self.read(newer)), replaced)
+        A replaced row is recorded in its own partition, so each can be rewritten without the rest.
+        Only small partitions are shuffled, or all if there is adopted data, whose layout is open.
+        """
+        partitions, sizes = cache(self._partitions), Counter()
+        if all(map(_is_own, version.paths)):
+            for path in version.paths:
+                for name in partitions(path):
+                    sizes[name] += self._files.size(self._located(path + name))
+        large = [name for name, size in sizes.most_common() if size >= LARGE_PARTITION_BYTES]
+
+        def rows_in(names: set[str]) -> DataFrame:
+            return self._read(version, lambda path: [path + it for it in partitions(path) & names])
+
+        def combine(name: str, folder: str) -> None:
+            rows = rows_in({name}).drop(*self.spec.partition_by)
+            files = min(math.ceil(sizes[name] / FILE_BYTES), len(rows.inputFiles()))
+            rows.coalesce(files).write.parquet(folder + name, compression=_COMPRESSION)
+
+        with self._new_folder() as written:
+            small = sizes.keys() - large
+            if small or not large:
+                rest = rows_in(small) if large else self.read(version)
+                self._store(rest.hint("rebalance", *self.spec.partition_by), written)
+            jobs = (partial(combine, name, self._located(written)) for name in large)
+            side_by_side(self.spark, *jobs, at_once=self.spark.sparkContext.defaultParallelism)
+        return written
+
+    def _partitions(self, path: str) -> set[str]:
+        """The endings that lead from a write folder to its partitions, like '/year=1/month=2'."""
+        names = {""}
+        for column in self.spec.partition_by:
+            names = {
+                f"{name}/{entry.name}"
+                for name in names
+                for entry in self._files.list(self._located(path + name))
+                if entry.name.startswith(f"{column}=")
+            }
+        return names
+
+    def _read(self, version: Version, within: Callable[[str], Sequence[str]]) -> DataFrame:
+        """The contents of `version`, from the folders that `within` picks of each write."""
+        ages = {part: age for age, path in enumerate(version.paths) for part in within(path)}
+        replaced_at = {
+            part: version.paths.index(path)
+            for path, folder in version.replaced.items()
+            for part in within(folder)
+        }
+        if not replaced_at:
+            return self._scan(ages)
+        rows = self._scan(ages, _age(ages)).alias("rows")
+        gone = self._scan(replaced_at, _age(replaced_at)).alias("gone")
+        same_key = [F.expr(f"rows.{name} <=> gone.{name}") for name in version.merge_key]
+        current = rows.join(gone, [*same_key, F.expr("rows._age < gone._age")], "left_anti")
+        return current.drop("_age").toDF(*self.spec.columns)
 
     def _scan(self, paths: Collection[str], *extra: Column) -> DataFrame:
         own = [path for path in paths if _is_own(path)]
@@ -254,17 +321,27 @@ class Table:
         keyed: bool = False,
     ) -> str:
         """Write rows to a new folder, and check the keys that they would give with `beside`."""
-        draft = self._files.new_folder(self.path, f"{_WRITE}=w")
-        name = draft.path.rpartition("/")[2]
-        try:
-            conform(rows, self.spec).write.parquet(draft.path, partitionBy=self.spec.partition_by)
+        with self._new_folder() as name:
+            self._store(rows, name)
             if self.spec.keys and not keyed:
                 enforce_keys(self.read(beside.plus(name, replaced)), self.spec)
+        return name
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        conform(rows, self.spec).write.parquet(
+            self._located(path), partitionBy=self.spec.partition_by, compression=_COMPRESSION
+        )
+
+    @contextmanager
+    def _new_folder(self) -> Iterator[str]:
+        """The name of a new write folder, which is removed again if the block fails."""
+        draft = self._files.new_folder(self.path, f"{_WRITE}=w")
+        try:
+            yield draft.path.rpartition("/")[2]
         except Exception:
             draft.remove()
             raise
         _written_in_this_run[draft.path] = draft
-        return name
 
     def _publish(self, draft: Version, load: Load | None = None) -> None:
         """Make `draft` the version after the one whose number it still has."""

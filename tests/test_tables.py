@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -40,6 +41,16 @@ def rows_on_disk(table):
     return sum(pq.read_metadata(path).num_rows for path in files)
 
 
+def files_per_folder(table, path=""):
+    files = Path(table.path.removeprefix("file:"), path).rglob("part-*.parquet")
+    return sorted(Counter(file.parent for file in files).values())
+
+
+def bulky(spark, count, part="id % 2"):
+    """Rows that hardly compress: 20,000 of them take over a megabyte."""
+    return spark.range(count).selectExpr("id", "sha2(string(id), 512) code", f"int({part}) part")
+
+
 def test_an_unwritten_table_is_empty_with_its_schema(table):
     assert not table.exists()
     assert table.read().dtypes == list(SPEC.types.items())
@@ -154,6 +165,70 @@ def test_maintenance_spares_kept_versions_and_the_folders_of_other_runs(table, r
     assert table.version() == compacted and compacted.holds(Load("feed"))
 
 
+@pytest.mark.parametrize("partition_by, files", [(("part",), [1, 1]), ((), [1])])
+def test_large_partitions_are_compacted_without_a_shuffle(
+    spark, tmp_path, rows, jobs_of, partition_by, files
+):
+    table = Table(spark, str(tmp_path), SPEC.variant("things", partition_by=partition_by))
+    table.replace(bulky(spark, 40_000))
+    table.upsert(rows((1, "moved", 0), (2, "corrected", 0), (-1, "new", 1)), ["id"])
+    before = sorted(table.read().collect())
+
+    jobs = jobs_of(partial(run_maintenance, table, keep=0))
+    tracker = spark.sparkContext.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in jobs} == {1}
+    assert sorted(table.read().collect()) == before
+    assert rows_on_disk(table) == len(before) == 40_001
+    assert files_per_folder(table) == files
+
+
+def test_compaction_follows_rows_between_large_small_and_null_partitions(
+    spark, table, rows, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(tables, "FILE_BYTES", 1 << 20)
+    table.replace(bulky(spark, 40_000, "nullif(id % 2, 0)").union(rows((-1, "alone", 5))))
+    table.upsert(rows((1, "away", 7), (2, "away too", 1), (-1, "joined", None)), ["id"])
+    table.upsert(rows((1, "back", 1), (3, "small", 8)), ["id"])
+    before = sorted(table.read().collect())
+
+    assert run_maintenance(table, keep=0) == []
+    assert sorted(table.read().collect()) == before
+    assert rows_on_disk(table) == len(before) == 40_001
+    assert len(files_per_folder(table)) == 3 and max(files_per_folder(table)) <= 2
+
+
+def test_a_compaction_that_fails_in_one_partition_changes_nothing(spark, table, rows, monkeypatch):
+    table.replace(bulky(spark, 40_000))
+    table.append(rows((-1, "new", 1)))
+    version, side_by_side = table.version(), tables.side_by_side
+
+    def fail():
+        raise OSError("disk on fire")
+
+    def last_fails(session, *jobs, **options):
+        return side_by_side(session, *jobs[:-1], fail, **options)
+
+    monkeypatch.setattr(tables, "side_by_side", last_fails)
+    with pytest.raises(OSError, match="disk on fire"):
+        table.compact()
+    assert table.version() == version and table.unused_folders() == []
+    assert table.read().count() == rows_on_disk(table) == 40_001
+
+
+def test_a_large_merge_is_checked_and_leaves_one_file_per_partition(
+    spark, table, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "LARGE_MERGE_ROWS", 40_000)
+    table.replace(rows((1, "old", 9), (-1, "stays", 9)))
+    changes = bulky(spark, 40_000, "if(id % 9000 = 0, 5, id % 2)")
+    table.upsert(changes, ["id"])
+    assert files_per_folder(table, table.version().paths[-1]) == [1, 1, 1]
+    assert table.unused_folders() == []
+    with pytest.raises(ConstraintViolation):
+        table.upsert(changes.union(rows((-2, "stays", 0))), ["id"])
+    assert sorted(table.read().collect()) == [(-1, "stays", 9), *changes.collect()]
+
+
 def test_a_strict_write_refuses_all_rows_for_one_long_value(spark, warehouse):
     table = warehouse.table(DIM_CUSTOMER)
     fitting = {"customer_id": "C1", "phone": "😀" * 20 + "  "}
